@@ -1,0 +1,83 @@
+"""Queries on runs, captures and raw files."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.analytics import extractions
+from tillhouse.functions.payloads import fingerprint
+from tillhouse.plans.capture import capture_reports, extraction_outcomes
+from tillhouse.plans.catalog import archive_objects, catalog, export_folder
+from tillhouse.plans.requests import listed_branches, requested_files
+from tillhouse.plans.validation import validate
+from tillhouse.sources.folder import fetch_files
+from tillhouse.sources.tables import load
+from tillhouse.storage.lake import Lake
+from tillhouse.storage.scratch import new_folder
+
+
+def branch_list_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The branches that each run lists, in order, as typed and as slugs."""
+    return listed_branches(load(spark, data_dir, "refresh_runs")).select("run_id", "item_no", "perfil", "filial")
+
+
+def branch_slug_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Branch names that differ but share a slug, and so would overwrite each other's files."""
+    return extractions.slug_collisions(load(spark, data_dir, "refresh_runs"))
+
+
+def lake_object_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze, silver and gold key of every feed, branch and batch date that the runs ask for."""
+    requests = requested_files(load(spark, data_dir, "refresh_runs"))
+    return requests.select("feed", "filial", "batch_date", "bronze_key", "silver_key", "gold_key")
+
+
+def seller_report_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the first PDF of each extraction in bronze, and list what bronze then holds."""
+    lake = Lake.scratch(spark)
+    capture_reports(lake, load(spark, data_dir, "captured_responses"))
+    stored = lake.captured_reports.read().withColumns(fingerprint("payload"))
+    return stored.select("extraction_id", "response_id", "filial", "object_key", "size_bytes", "sha256")
+
+
+def capture_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which extractions got no PDF, and which kept a response that only claimed to be one."""
+    return extraction_outcomes(load(spark, data_dir, "captured_responses"))
+
+
+def bronze_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every version of every raw file with a dated key, and list the archive."""
+    lake = Lake.scratch(spark)
+    archive_objects(lake, load(spark, data_dir, "bronze_objects"))
+    stored = lake.archive.read().withColumns(fingerprint("payload"))
+    return stored.select("object_key", "modified_at", "feed", "filial", "batch_date", "size_bytes", "sha256")
+
+
+def bronze_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed, branch, batch date, true format and version number of every raw object."""
+    return catalog(load(spark, data_dir, "bronze_objects"))
+
+
+def bronze_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay bronze out as a folder tree and fetch from it the files that the runs ask for."""
+    root = new_folder(spark, "bronze")
+    export_folder(load(spark, data_dir, "bronze_objects"), root)
+    requests = requested_files(load(spark, data_dir, "refresh_runs"))
+    fetched = fetch_files(requests.select("feed", "filial", "batch_date", F.col("bronze_key").alias("object_key")), root)
+    content = F.when(F.length("payload") > 0, F.col("payload"))
+    return fetched.withColumns({"found": content.isNotNull(), **fingerprint(content)}).drop("object_key", "payload")
+
+
+def bronze_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every raw file, quarantine those that cannot be used, and give each one's verdict."""
+    verdicts = validate(Lake.scratch(spark), load(spark, data_dir, "bronze_objects"))
+    return verdicts.select("object_id", "object_key", "status", "message")
+
+
+def missing_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feeds, branches and dates for which fewer files landed than runs were started."""
+    return extractions.missing_files(load(spark, data_dir, "refresh_runs"), load(spark, data_dir, "bronze_objects"))
+
+
+def identical_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files whose bytes were stored before: a retry, a stale export or one login for two branches."""
+    return extractions.repeated_files(load(spark, data_dir, "bronze_objects"))

@@ -1,0 +1,78 @@
+"""Queries on revenue, products and customers."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.analytics import customers, forecasts, products, revenue
+from tillhouse.sources.tables import load
+
+
+def branch_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each branch's daily revenue with month-to-date, seven-day and week-before figures."""
+    return revenue.daily_revenue(load(spark, data_dir, "seller_master"))
+
+
+def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and average ticket by month, branch and sale type, with subtotals and a grand total."""
+    return revenue.rollup(load(spark, data_dir, "seller_master"))
+
+
+def seller_monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top three sellers of each branch and month by revenue."""
+    return revenue.top_sellers(load(spark, data_dir, "seller_master"))
+
+
+def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of the sale amount, per branch and for the chain."""
+    return revenue.ticket_quantiles(load(spark, data_dir, "seller_master"))
+
+
+def branch_revenue_forecast(spark: SparkSession, data_dir: str, first_day: date = date(2024, 2, 15)) -> DataFrame:
+    """Two weeks of forecast daily revenue per branch, next to what happened and a flat baseline."""
+    return forecasts.daily_forecast(load(spark, data_dir, "seller_master"), first_day)
+
+
+def day_close_nowcast(spark: SparkSession, data_dir: str, first_day: date = date(2024, 3, 7)) -> DataFrame:
+    """Each branch's closing revenue as predicted from its morning and afternoon snapshots."""
+    return forecasts.closing_nowcast(load(spark, data_dir, "seller_batches"), first_day)
+
+
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each branch's products classed as A, B or C by their share of its revenue."""
+    return products.abc_classes(load(spark, data_dir, "detail_master"))
+
+
+def seller_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which product groups each seller sells and how much discount they give."""
+    return products.product_mix(load(spark, data_dir, "detail_master"), load(spark, data_dir, "seller_master"))
+
+
+def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's most often sold products across the chain, with estimated line counts."""
+    return products.frequent_products(load(spark, data_dir, "detail_master"))
+
+
+def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of products that are often bought together, with their lift."""
+    return products.product_sets(load(spark, data_dir, "detail_master"))
+
+
+def customer_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each named customer's recency, frequency, spending and main seller, per branch."""
+    return customers.customer_values(load(spark, data_dir, "seller_master"))
+
+
+def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many different customers bought, per branch and month and across both."""
+    return customers.distinct_customers(load(spark, data_dir, "seller_master"))
+
+
+def customer_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of each customer's name within a branch, grouped under the most used one."""
+    return customers.name_clusters(load(spark, data_dir, "seller_master"))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four segments of the chain's customers, learnt from recency, frequency and spending."""
+    return customers.segments(load(spark, data_dir, "seller_master"))

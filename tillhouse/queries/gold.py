@@ -1,0 +1,95 @@
+"""Queries that merge into gold."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.analytics.quality import gold_totals
+from tillhouse.feeds import DETAIL, FEEDS, SELLER, Feed
+from tillhouse.functions.branches import DEFAULT_BRANCH
+from tillhouse.operators.sales import per_feed
+from tillhouse.plans.batches import backfill, merge_batches, save_replaced_rows
+from tillhouse.plans.refresh import branch_outcomes, refresh
+from tillhouse.plans.requests import listed_branches
+from tillhouse.queries.silver import MAIN_DETAIL_COLUMNS
+from tillhouse.sources.tables import load, load_masters
+from tillhouse.storage.lake import Lake
+
+
+def _merged(spark: SparkSession, data_dir: str, feed: Feed, match_by_day: bool = False) -> DataFrame:
+    lake = Lake.scratch(spark, match_by_day=match_by_day)
+    lake.gold(feed).load_history(load(spark, data_dir, f"{feed.name}_master"))
+    merge_batches(lake, feed, load(spark, data_dir, f"{feed.name}_batches"))
+    return lake.gold(feed).read()
+
+
+def detail_gold_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detailed gold after merging the batches, which bring a new column and wider types."""
+    return _merged(spark, data_dir, DETAIL).select(*DETAIL.columns)
+
+
+def seller_gold_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seller gold after merging the batches, each re-sent date replacing its earlier version."""
+    return _merged(spark, data_dir, SELLER).select(*SELLER.columns)
+
+
+def detail_gold_merge_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals of detailed gold merged by calendar day, so that a new date format doubles nothing."""
+    gold = _merged(spark, data_dir, DETAIL, match_by_day=True)
+    return gold_totals(DETAIL, gold, ["filial", "sale_date"]).drop("object_id")
+
+
+def gold_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seller gold built from the snapshots alone, with the time at which each row was extracted."""
+    lake = Lake.scratch(spark)
+    merge_batches(lake, SELLER, load(spark, data_dir, "seller_batches"))
+    return lake.gold(SELLER).read().select(*SELLER.columns, "snapshot.extracted_at")
+
+
+def gold_backfill_range(
+    spark: SparkSession, data_dir: str, first: date = date(2024, 3, 4), last: date = date(2024, 3, 6)
+) -> DataFrame:
+    """Build seller gold without a range of batch dates, load them late, and show what each day got."""
+    lake = Lake.scratch(spark).with_history({SELLER: load(spark, data_dir, "seller_master")})
+    batches = load(spark, data_dir, "seller_batches")
+    merge_batches(lake, SELLER, batches.where(~F.col("batch_date").between(first, last)))
+    offered = backfill(lake, SELLER, batches, first, last).days.drop("rows_after")
+    held = lake.gold(SELLER).read().groupBy(SELLER.day_key).agg(F.count("*").alias("rows_after"))
+    return offered.join(held, SELLER.day_key)
+
+
+def gold_replaced_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the detailed history that the batches will remove, so that a bad re-send can be undone."""
+    history, batches = load(spark, data_dir, "detail_master"), load(spark, data_dir, "detail_batches")
+    saved = save_replaced_rows(Lake.scratch(spark), DETAIL, history, batches)
+    return saved.select("filial", "data", "n_venda", "c_digo", "descri_o", "qtd", "valor_r", "replaced_at")
+
+
+def refresh_all_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh both feeds of all branches from their raw files, and total gold by branch and date."""
+    lake = Lake.scratch(spark).with_history(load_masters(spark, data_dir))
+    refresh(lake, load(spark, data_dir, "bronze_objects"))
+
+    def totals(feed: Feed, gold: DataFrame) -> DataFrame:
+        return gold_totals(feed, gold, feed.day_key).withColumnRenamed(feed.date_column, "date_text")
+
+    return per_feed({feed: lake.gold(feed).read() for feed in FEEDS}, totals).drop("extracted_at")
+
+
+def refresh_requested_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the last day of runs for the branches they list, and report per feed and branch."""
+    runs = load(spark, data_dir, "refresh_runs").withColumn("batch_date", F.to_date("started_at"))
+    batch_date = runs.agg(F.max("batch_date")).first()[0]
+    branches = listed_branches(runs.where(F.col("batch_date") == batch_date)).select("filial").distinct()
+    lake = Lake.scratch(spark).with_history(load_masters(spark, data_dir))
+    report = refresh(lake, load(spark, data_dir, "bronze_objects"), branches=branches, batch_date=batch_date)
+    outcomes = branch_outcomes(lake, report, branches)
+    return outcomes.select("feed", "filial", F.lit(batch_date).cast("date").alias("batch_date"), *outcomes.columns[2:])
+
+
+def refresh_detail_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The short refresh, of the head branch's detailed feed alone, and that branch's gold after it."""
+    lake = Lake.scratch(spark).with_history({DETAIL: load(spark, data_dir, "detail_master")})
+    refresh(lake, load(spark, data_dir, "bronze_objects"), feeds=[DETAIL], branches=DEFAULT_BRANCH)
+    return lake.gold(DETAIL).read().where(F.col("filial") == DEFAULT_BRANCH).select(*MAIN_DETAIL_COLUMNS, "filial")

@@ -1,0 +1,59 @@
+"""Queries on how days change as they are sent again."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.analytics import commissions, history
+from tillhouse.operators.sales import per_feed
+from tillhouse.sources.tables import load, load_batches, load_masters
+
+
+def _seller_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return load(spark, data_dir, "seller_master"), load(spark, data_dir, "seller_batches")
+
+
+def merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every snapshot of both feeds: rows before, dates sent, rows removed, added and after."""
+    batches = load_batches(spark, data_dir)
+    return per_feed(load_masters(spark, data_dir), lambda feed, master: history.merge_log(feed, master, batches[feed]))
+
+
+def gold_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 3, 6, 15)) -> DataFrame:
+    """Seller gold by branch and day as a reader saw it at a past moment."""
+    return history.days_as_of(*_seller_tables(spark, data_dir), moment)
+
+
+def day_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each business day, with its validity period and its change in revenue."""
+    return history.day_versions(*_seller_tables(spark, data_dir))
+
+
+def snapshot_sale_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A change feed from full snapshots: the sales added, cancelled or amended by each re-send."""
+    return history.sale_changes(*_seller_tables(spark, data_dir))
+
+
+def commission_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commission to pay or claw back per seller and month after days in gold were sent again."""
+    return commissions.adjustments(*_seller_tables(spark, data_dir))
+
+
+def seller_commission_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's monthly statement of sales and commissions from refreshed gold."""
+    return commissions.monthly_statements(*_seller_tables(spark, data_dir))
+
+
+def double_counting_avoided(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much revenue appending the intraday snapshots would have counted more than once."""
+    return history.double_counting(load(spark, data_dir, "seller_batches"))
+
+
+def late_resend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far back batches reach, which tells how long a day stays open to corrections."""
+    return history.resend_lags(load_batches(spark, data_dir))
+
+
+def intraday_revenue_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of a day's final revenue that each branch has reported by the hour of each run."""
+    return history.revenue_pace(load(spark, data_dir, "seller_batches"))

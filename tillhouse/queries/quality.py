@@ -1,0 +1,59 @@
+"""Queries that check the gold histories."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.analytics import commissions, quality, reconciliation
+from tillhouse.analytics.seller_repair import repair_sellers
+from tillhouse.sources.tables import load, load_batches, load_masters
+
+
+def gold_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five rows of each branch's detailed history."""
+    order = ["data", "n_venda", "c_digo", "descri_o", "qtd", "valor_r"]
+    return quality.first_rows(load(spark, data_dir, "detail_master"), order)
+
+
+def branch_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How current each branch is in each feed, to spot those that stopped reporting."""
+    return quality.freshness(load_masters(spark, data_dir), load_batches(spark, data_dir))
+
+
+def gold_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of days missing from each branch's history, as candidates for a backfill."""
+    return quality.date_gaps(load_masters(spark, data_dir))
+
+
+def feed_day_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spreadsheet revenue against seller-report revenue, per branch and day."""
+    return reconciliation.compare_days(load(spark, data_dir, "detail_master"), load(spark, data_dir, "seller_master"))
+
+
+def feed_sale_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single sales on which the two feeds disagree, on days that both have."""
+    lines, sales = load(spark, data_dir, "detail_master"), load(spark, data_dir, "seller_master")
+    return reconciliation.mismatched_sales(lines, sales)
+
+
+def repeated_sale_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale numbers that a branch holds more than once, since no merge removes duplicates."""
+    return quality.repeated_numbers(load(spark, data_dir, "seller_master"))
+
+
+def date_spelling_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days held under several date formats, where matching by text has counted sales twice."""
+    return quality.spelling_collisions(load(spark, data_dir, "detail_master"))
+
+
+def detail_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, distinct values, lengths and ranges of every column of detailed gold, per branch."""
+    return quality.column_profile(load(spark, data_dir, "detail_master"))
+
+
+def commission_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales whose commission rate is over half a percentage point from their seller's usual rate."""
+    return commissions.rate_outliers(load(spark, data_dir, "seller_master"))
+
+
+def seller_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seller gold with the likely seller of each sale that the parser misattributed."""
+    return repair_sellers(load(spark, data_dir, "seller_master"))

@@ -1,0 +1,93 @@
+"""Queries on printed seller reports."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.analytics import commissions, reports
+from tillhouse.feeds import SELLER
+from tillhouse.functions.keys import key_parts
+from tillhouse.operators.partitioning import spread
+from tillhouse.operators.report_parser import (
+    REPORT,
+    SALE_FIELDS,
+    classify_lines,
+    is_sale_line,
+    page_lines,
+    parse_sales,
+    with_sale_fields,
+)
+from tillhouse.plans.validation import decode_by_content
+from tillhouse.sources.pdfs import printed_lines
+from tillhouse.sources.tables import load
+from tillhouse.storage.lake import Lake
+
+LINE = [*REPORT, "page_no", "line_no"]
+
+
+def pdf_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of every raw file that is a PDF, in reading order, with column gaps as two spaces."""
+    return printed_lines(decode_by_content(Lake.scratch(spark), load(spark, data_dir, "bronze_objects"), SELLER))
+
+
+def pdf_page_layout_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page of every PDF as one text with its margins, blank lines and gap widths."""
+    pages = decode_by_content(Lake.scratch(spark), load(spark, data_dir, "bronze_objects"), SELLER)
+    return pages.where(F.isnotnull("page_text")).select("object_id", "page_no", "page_text")
+
+
+def report_sale_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that has the shape of a sale, wherever it stands, cut into its seven fields."""
+    lines = page_lines(spread(load(spark, data_dir, "report_pages")))
+    return with_sale_fields(lines.where(is_sale_line(F.col("line")))).select(*LINE, *SALE_FIELDS)
+
+
+def report_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the parser makes of every non-blank line, with its state and the current seller."""
+    return classify_lines(load(spark, data_dir, "report_pages")).select(*LINE, "outcome", "awaiting", "vendedor")
+
+
+def report_seller_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales of all reports, each credited to the seller of its section."""
+    pages = load(spark, data_dir, "report_pages").withColumns(key_parts(F.col("object_key")))
+    return parse_sales(pages).select(*LINE, *SELLER.columns)
+
+
+def seller_earnings_after_resend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each seller of each branch has sold and earned after re-sent days are replaced."""
+    return commissions.earnings(load(spark, data_dir, "report_pages"), load(spark, data_dir, "seller_master"))
+
+
+def report_supervisor_commissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commission by the supervisor named in the section headers, whom the sales table leaves out."""
+    return commissions.supervisor_earnings(load(spark, data_dir, "report_pages"))
+
+
+def report_parse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the parser found and skipped in each report, so that empty or misread ones stand out."""
+    return reports.parse_summary(load(spark, data_dir, "report_pages"))
+
+
+def report_first_page_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 35 lines of every report, for inspecting layouts."""
+    return reports.first_lines(load(spark, data_dir, "report_pages"))
+
+
+def report_section_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each section's printed total against the sales parsed from it."""
+    return reports.section_totals(load(spark, data_dir, "report_pages"))
+
+
+def report_lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the lines that look like sales but are dropped, and return the quarantine."""
+    lost = reports.lost_sales(load(spark, data_dir, "report_pages"))
+    return Lake.scratch(spark).quarantine("report_lines", lost, LINE)
+
+
+def report_boilerplate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each branch's recurring lines, to find letterhead that could be mistaken for a seller."""
+    return reports.recurring_lines(load(spark, data_dir, "report_pages"))
+
+
+def gold_uncleared_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that stay in gold although a later report covers them and shows no sales."""
+    return reports.uncleared_days(load(spark, data_dir, "report_pages"), load(spark, data_dir, "seller_master"))

@@ -1,0 +1,38 @@
+"""Queries on workbooks and their columns."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.analytics.extractions import schema_changes
+from tillhouse.feeds import DETAIL
+from tillhouse.operators.sheets import column_types, header_names
+from tillhouse.plans.batches import write_united_sheets
+from tillhouse.plans.validation import decode_by_content
+from tillhouse.sources.tables import load
+from tillhouse.sources.workbooks import typed_cells
+from tillhouse.storage.lake import Lake
+from tillhouse.storage.scratch import new_folder
+
+
+def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed cells of the first sheet of every raw file that is a workbook, whatever its key."""
+    return typed_cells(decode_by_content(Lake.scratch(spark), load(spark, data_dir, "bronze_objects"), DETAIL))
+
+
+def sheet_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column name that each header cell gives, with blank and colliding ones repaired."""
+    return header_names(load(spark, data_dir, "sheet_rows"))
+
+
+def sheet_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each workbook's schema, inferred from all its cells."""
+    return column_types(load(spark, data_dir, "sheet_rows"))
+
+
+def sheet_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all workbooks as one table, matching columns by name, and describe its columns."""
+    return write_united_sheets(load(spark, data_dir, "sheet_rows"), new_folder(spark, "united-sheets"))
+
+
+def sheet_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a branch's export gained, lost or retyped a column from one workbook to the next."""
+    return schema_changes(load(spark, data_dir, "sheet_rows"))

@@ -1,0 +1,58 @@
+"""Queries that build silver."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.feeds import DETAIL, SELLER, Feed
+from tillhouse.operators.sales import per_feed
+from tillhouse.operators.snapshots import within_days
+from tillhouse.plans.batches import store_batches, write_typed_sales
+from tillhouse.plans.ingest import bronze_to_silver
+from tillhouse.sources.tables import load, load_batches
+from tillhouse.storage.lake import Lake
+from tillhouse.storage.scratch import new_folder
+from tillhouse.storage.silver import BATCH
+
+MAIN_DETAIL_COLUMNS = ("data", "n_venda", "c_digo", "descri_o", "qtd", "valor_r", "pago")
+
+
+def _silver_from_bronze(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    lake = Lake.scratch(spark)
+    bronze_to_silver(lake, feed, load(spark, data_dir, "bronze_objects"))
+    return lake.silver(feed).read(declared_only=True)
+
+
+def detail_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each key's last usable workbook into a silver batch, and return silver's main columns."""
+    return _silver_from_bronze(spark, data_dir, DETAIL).select(*BATCH, "object_id", "row_no", *MAIN_DETAIL_COLUMNS)
+
+
+def seller_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each key's last usable PDF report into a silver batch of sales, and return silver."""
+    return _silver_from_bronze(spark, data_dir, SELLER).select("object_id", "sale_no", *SELLER.columns, "batch_date")
+
+
+def seller_sales_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the seller snapshots with real dates and decimal amounts, flagging what cannot be typed."""
+    return write_typed_sales(load(spark, data_dir, "seller_batches"), new_folder(spark, "typed-sales"))
+
+
+def detail_same_day_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each detailed batch limited to the sales of its own day, as the export's filter is meant to."""
+    own_day = F.col("batch_date")
+    rows = within_days(load(spark, data_dir, "detail_batches"), DETAIL.date_column, own_day, own_day)
+    return rows.select("filial", "extracted_at", "sale_date", "n_venda", "c_digo", "qtd", "valor_r")
+
+
+def silver_batch_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both feeds' snapshots as daily batches, the last run winning, and list what silver holds."""
+    lake = Lake.scratch(spark)
+
+    def stored(feed: Feed, batches: DataFrame) -> DataFrame:
+        store_batches(lake, feed, batches)
+        runs = batches.groupBy(BATCH).agg(F.count_distinct("extracted_at").alias("n_runs"))
+        days = lake.silver(feed).read(declared_only=True).groupBy(*BATCH, "extracted_at", feed.date_column).count()
+        held = days.groupBy(*BATCH, "extracted_at").agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_dates"))
+        return runs.join(held, BATCH)
+
+    return per_feed(load_batches(spark, data_dir), stored)

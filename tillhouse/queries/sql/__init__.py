@@ -1,0 +1,31 @@
+"""What the queries return, stated independently in DuckDB's SQL, to test them against.
+
+``<query>.sql`` reads the input tables as views. It may also read the views in ``views/``, which
+:func:`statement` puts in front of it.
+"""
+
+import re
+from pathlib import Path
+
+_FOLDER = Path(__file__).parent
+
+
+def names() -> list[str]:
+    """The queries that have a statement."""
+    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
+
+
+def _views_read_by(text: str) -> dict[str, str]:
+    views = {}
+    for name in re.findall(r"(?:FROM|JOIN)\s+(\w+)", text):
+        if (path := _FOLDER / "views" / f"{name}.sql").exists():
+            definition = path.read_text(encoding="utf-8")
+            views |= _views_read_by(definition) | {name: definition}
+    return views
+
+
+def statement(name: str) -> str:
+    """A query's SQL as one statement that needs nothing but the input tables."""
+    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    views = ",\n".join(f"{view} AS (\n{definition})" for view, definition in _views_read_by(text).items())
+    return f"WITH {views}\nSELECT * FROM (\n{text})" if views else text

@@ -1,0 +1 @@
+FROM sheet_headers

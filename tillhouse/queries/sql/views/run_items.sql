@@ -1,0 +1,12 @@
+SELECT *, regexp_replace(lower(perfil), '[^\pL\pN]', '_', 'g') AS filial
+FROM (
+    SELECT run_id, started_at, generate_subscripts(items, 1) - 1 AS item_no, unnest(items) AS perfil
+    FROM (
+        SELECT *, CASE WHEN len(kept) > 0 THEN kept ELSE ['default'] END AS items
+        FROM (
+            SELECT *, [regexp_replace(item, '^[\s\pZ\v\x85]+|[\s\pZ\v\x85]+$', '', 'g')
+                       FOR item IN string_split(perfis, ',') IF regexp_matches(item, '[^\s\pZ\v\x85]')] AS kept
+            FROM refresh_runs
+        )
+    )
+)

@@ -1,0 +1 @@
+FROM seller_rows WHERE extracted_at IS NULL

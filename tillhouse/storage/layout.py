@@ -1,0 +1,72 @@
+"""How a gold table is cut into partitions, the units that a merge rewrites."""
+
+import math
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.dates import month_of
+from tillhouse.operators.partitioning import estimated_bytes
+
+ROWS_PER_PARTITION = 10_000_000
+MAX_BRANCH_GROUPS = 128
+PLAINLY_SMALL_BYTES = 4 << 20
+PARTITION_COLUMN = re.compile(r"sale_month|sale_date|branch_group_of_([0-9]+)")
+
+
+@dataclass(frozen=True)
+class Layout:
+    """By day and group of branches, or, with no groups, by month.
+
+    A large chain wants a re-sent day to touch that day only, and only a share of its branches.
+    A small one would drown in tiny files that way. The names of the partition columns tell the
+    layout of a stored table.
+    """
+
+    branch_groups: int = 0
+
+    @classmethod
+    def for_volume(cls, rows_per_day: float) -> "Layout":
+        if rows_per_day * 31 <= ROWS_PER_PARTITION:
+            return cls()
+        return cls(min(math.ceil(rows_per_day / ROWS_PER_PARTITION), MAX_BRANCH_GROUPS))
+
+    @classmethod
+    def fitting(cls, rows: DataFrame, date_column: str) -> "Layout":
+        """The layout that suits the busiest day among the rows."""
+        if estimated_bytes(rows) < PLAINLY_SMALL_BYTES:
+            return cls()
+        days = rows.groupBy(F.substring(date_column, 1, 10)).count()
+        return cls.for_volume(days.agg(F.max("count")).first()[0] or 0)
+
+    @classmethod
+    def of_columns(cls, columns: Sequence[str]) -> "Layout":
+        """The layout of a stored table, whose last column is its innermost partition column."""
+        found = PARTITION_COLUMN.fullmatch(columns[-1])
+        if not found or found[0] == "sale_date":
+            raise ValueError("the stored files are not partitioned as a gold table")
+        return cls(int(found[1] or 0))
+
+    @property
+    def schema(self) -> dict[str, str]:
+        if not self.branch_groups:
+            return {"sale_month": "date"}
+        return {"sale_date": "date", f"branch_group_of_{self.branch_groups}": "int"}
+
+    @property
+    def columns(self) -> list[str]:
+        return list(self.schema)
+
+    @property
+    def partition(self) -> Column:
+        """A row's partition as one text. Filters on it prune the scan."""
+        return F.concat_ws("/", *self.columns)
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the partition columns to rows that have ``filial`` and ``sale_date``."""
+        if not self.branch_groups:
+            return rows.withColumn("sale_month", month_of("sale_date"))
+        return rows.withColumn(self.columns[-1], F.pmod(F.hash("filial"), self.branch_groups))
