@@ -7,9 +7,10 @@ from tillhouse.analytics.reports import report_version
 from tillhouse.feeds import SELLER
 from tillhouse.functions.dates import month_of, parse_date
 from tillhouse.functions.money import difference, ratio, total
+from tillhouse.operators.columns import with_computed
 from tillhouse.operators.joins import join_groups
 from tillhouse.operators.report_parser import DEFAULT_LAYOUT, ReportLayout, parse_sales
-from tillhouse.operators.sales import AMOUNTS, count_and_amounts, has_all_amounts, typed_sales
+from tillhouse.operators.sales import AMOUNTS, count_and_amounts, has_all_amounts, with_amounts
 from tillhouse.operators.snapshots import all_versions, is_latest, latest_subtotals
 from tillhouse.plans.catalog import with_dated_key
 
@@ -29,13 +30,13 @@ def _added_up(*amounts: str) -> list:
 def earnings(pages: DataFrame, history: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Each seller's sales and commissions once printed reports have replaced the days they hold."""
     sales = all_versions(history, _reported_sales(pages, layout))
-    subtotals = typed_sales(sales).groupBy(*DAY, "version", "vendedor").agg(*count_and_amounts())
+    subtotals = with_amounts(sales, *AMOUNTS).groupBy(*DAY, "version", "vendedor").agg(*count_and_amounts())
     return latest_subtotals(subtotals, DAY, "version").groupBy(SELLER_KEY).agg(*_added_up(*AMOUNTS.values()))
 
 
 def supervisor_earnings(pages: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Sales and commission by the supervisor in the section header, from each day's last report."""
-    sales = typed_sales(_reported_sales(pages, layout))
+    sales = with_amounts(_reported_sales(pages, layout), *AMOUNTS)
     subtotals = sales.groupBy(*DAY, "version", "supervisor", "vendedor").agg(*count_and_amounts())
     return (
         latest_subtotals(subtotals, DAY, "version")
@@ -47,7 +48,7 @@ def supervisor_earnings(pages: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT)
 def monthly_statements(history: DataFrame, batches: DataFrame) -> DataFrame:
     """Each seller's month after the batches are merged. Undated sales form a month of their own."""
     subtotals = (
-        typed_sales(all_versions(history, batches))
+        with_amounts(all_versions(history, batches), *AMOUNTS)
         .groupBy(*DAY, "extracted_at", "vendedor")
         .agg(*count_and_amounts(), F.count_if(~has_all_amounts()).alias("n_unreadable"))
     )
@@ -62,13 +63,15 @@ def monthly_statements(history: DataFrame, batches: DataFrame) -> DataFrame:
 def adjustments(history: DataFrame, batches: DataFrame) -> DataFrame:
     """The commission to pay or claw back per seller and month, for days that history already had."""
     subtotals = (
-        typed_sales(all_versions(history, batches))
+        with_amounts(all_versions(history, batches), "comissao_vendedor")
         .groupBy(*DAY, "extracted_at", "vendedor")
         .agg(total("comissao_vendedor").alias("commission"))
     )
     is_old, whole_day = F.isnull("extracted_at"), Window.partitionBy(DAY)
     was_resent = F.bool_or(is_old).over(whole_day) & F.bool_or(~is_old).over(whole_day)
-    facts = {"is_new": is_latest(DAY), "was_resent": was_resent, "sale_month": month_of(parse_date("data_venda"))}
+    facts = {
+        "is_new": is_latest(DAY), "was_resent": was_resent, "sale_month": month_of(parse_date("data_venda"))
+    }
     return (
         subtotals.withColumns(facts)
         .where("was_resent AND sale_month IS NOT NULL")
@@ -89,14 +92,17 @@ def rate_outliers(sales: DataFrame, tolerance_bp: int = 50) -> DataFrame:
     """
     # With the remainder taken off first, the division is exact and gives the floor.
     scaled, amount = F.col("comissao_vendedor") * 10_000, F.col("valor_total")
-    floor = F.try_divide(scaled - F.pmod(scaled, F.nullifzero(amount)), amount).try_cast("bigint")
-    rated = typed_sales(sales).where(amount > 0).withColumn("rate_bp", floor)
+    floor = ((scaled - F.pmod(scaled, amount)) / amount).try_cast("bigint")
+    priced = with_amounts(sales, "valor_total", "comissao_vendedor").where(amount > 0)
+    rated = with_computed(priced, {"rate_bp": floor})
 
     seller = Window.partitionBy(SELLER_KEY)
     usual = (
         rated.groupBy(*SELLER_KEY, "rate_bp")
         .agg(F.count("rate_bp").alias("n"))
-        .withColumn("is_upper_half", F.sum("n").over(seller.orderBy("rate_bp")) * 2 >= F.sum("n").over(seller))
+        .withColumn(
+            "is_upper_half", F.sum("n").over(seller.orderBy("rate_bp")) * 2 >= F.sum("n").over(seller)
+        )
         .where("is_upper_half")
         .groupBy(SELLER_KEY)
         .agg(F.min("rate_bp").alias("usual_bp"))
@@ -104,5 +110,13 @@ def rate_outliers(sales: DataFrame, tolerance_bp: int = 50) -> DataFrame:
     return (
         join_groups(rated, usual, SELLER_KEY)
         .where(F.abs(F.col("rate_bp") - F.col("usual_bp")) > tolerance_bp)
-        .select(*SELLER_KEY, "data_venda", "numero_venda", "valor_total", "comissao_vendedor", "rate_bp", "usual_bp")
+        .select(
+            *SELLER_KEY,
+            "data_venda",
+            "numero_venda",
+            "valor_total",
+            "comissao_vendedor",
+            "rate_bp",
+            "usual_bp",
+        )
     )

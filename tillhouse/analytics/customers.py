@@ -5,12 +5,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import total
 from tillhouse.functions.text import compact
+from tillhouse.operators.columns import with_computed
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import join_groups
 from tillhouse.operators.partitioning import spread
-from tillhouse.operators.sales import count_and_revenue, dated_sales
+from tillhouse.operators.sales import count_and_revenue, dated_sales, with_amounts
 from tillhouse.storage.scratch import materialize
 
 WALK_IN = "CLIENTE PADRAO"
@@ -20,7 +20,7 @@ _DIGEST_LENGTH = 64
 
 def named_sales(sales: DataFrame) -> DataFrame:
     """The sales to somebody in particular, with the name in comparable form as ``customer``."""
-    return sales.withColumn("customer", compact("cliente")).where(~F.col("customer").isin("", WALK_IN))
+    return with_computed(sales, {"customer": compact("cliente")}).where(~F.col("customer").isin("", WALK_IN))
 
 
 def customer_values(sales: DataFrame) -> DataFrame:
@@ -28,15 +28,13 @@ def customer_values(sales: DataFrame) -> DataFrame:
     purchases = dated_sales(named_sales(sales))
     today = purchases.agg(F.max("sale_date")).scalar()
     return (
-        purchases.groupBy(*CUSTOMER, "vendedor")
-        .agg(*count_and_revenue(), F.min("sale_date").alias("first_date"), F.max("sale_date").alias("last_date"))
+        with_amounts(purchases, "valor_total")
         .groupBy(CUSTOMER)
         .agg(
-            F.sum("n_sales").alias("n_sales"),
-            total("revenue").alias("revenue"),
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-            F.min(F.struct(-F.col("n_sales"), "vendedor"))["vendedor"].alias("main_seller"),
+            *count_and_revenue(),
+            F.min("sale_date").alias("first_date"),
+            F.max("sale_date").alias("last_date"),
+            F.mode("vendedor", deterministic=True).alias("main_seller"),
         )
         .withColumn("recency_days", F.datediff(today, "last_date"))
         .select(*CUSTOMER, "n_sales", "revenue", "first_date", "last_date", "recency_days", "main_seller")
@@ -54,7 +52,10 @@ def distinct_customers(sales: DataFrame, precision_bits: int = 14) -> DataFrame:
         .groupBy("filial", "sale_month")
         .agg(F.count("*").alias("n_sales"), F.hll_sketch_agg("customer", precision_bits).alias("sketch"))
         .cube("filial", "sale_month")
-        .agg(F.sum("n_sales").alias("n_sales"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers"))
+        .agg(
+            F.sum("n_sales").alias("n_sales"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers"),
+        )
     )
 
 
@@ -69,7 +70,9 @@ def _one_edit_links(names: DataFrame) -> DataFrame:
     name, cut = F.col("customer"), F.col("cut")
     variant = F.concat(F.left(name, cut - 1), F.substr(name, cut + 1))
     # Long variants travel as digests, or a name would cost the square of its length.
-    short_form = F.when(F.octet_length("variant") < _DIGEST_LENGTH, F.col("variant")).otherwise(F.sha2("variant", 256))
+    short_form = F.when(F.octet_length("variant") < _DIGEST_LENGTH, F.col("variant")).otherwise(
+        F.sha2("variant", 256)
+    )
     filed = (
         spread(names)
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name))))
@@ -106,7 +109,9 @@ def segments(sales: DataFrame, n_segments: int = 4, seed: int = 1) -> DataFrame:
     ).first()
     if not n_customers:
         return customers.withColumn("segment", F.lit(0))
-    point = F.array(*((log - mean) / width if width else F.lit(0.0) for log, mean, width in zip(logs, means, widths)))
+    point = F.array(
+        *((log - mean) / width if width else F.lit(0.0) for log, mean, width in zip(logs, means, widths))
+    )
     points = customers.withColumn("features", array_to_vector(point))
-    model = KMeans(k=n_segments, seed=seed, tol=0.01, predictionCol="segment").fit(points)
+    model = KMeans(k=n_segments, seed=seed, maxIter=10, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

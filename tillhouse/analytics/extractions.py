@@ -41,7 +41,12 @@ def repeated_files(objects: DataFrame) -> DataFrame:
     )
     return (
         join_groups(digests, originals, ["sha256"])
-        .select("object_id", F.col("original.object_id").alias("original_id"), relation.alias("relation"), "size_bytes")
+        .select(
+            "object_id",
+            F.col("original.object_id").alias("original_id"),
+            relation.alias("relation"),
+            "size_bytes",
+        )
         .where("object_id != original_id")
     )
 

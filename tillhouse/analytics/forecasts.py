@@ -41,7 +41,12 @@ def daily_forecast(sales: DataFrame, first_day: date, n_days: int = 14) -> DataF
     """
     day, revenue = F.col("sale_date"), F.col("revenue")
     last_day = first_day + timedelta(days=n_days - 1)
-    days = materialize(dated_sales(sales).where(day <= last_day).groupBy("filial", day).agg(total("valor_total").alias("revenue")))
+    days = materialize(
+        dated_sales(sales, "valor_total")
+        .where(day <= last_day)
+        .groupBy("filial", day)
+        .agg(total("valor_total").alias("revenue"))
+    )
     age = F.datediff(F.lit(first_day), day)
     is_recent = age <= LEARNING_DAYS
     past = days.where(age > 0)
@@ -59,7 +64,9 @@ def daily_forecast(sales: DataFrame, first_day: date, n_days: int = 14) -> DataF
             (F.least(F.max(age), F.lit(LEARNING_DAYS)) / 7).alias("weeks_seen"),
         )
     )
-    is_open = (F.col("silent_days") <= SHUT_AFTER_DAYS) & (F.col("days_traded")[F.weekday(day)] * 2 >= F.floor("weeks_seen"))
+    is_open = (F.col("silent_days") <= SHUT_AFTER_DAYS) & (
+        F.col("days_traded")[F.weekday(day)] * 2 >= F.floor("weeks_seen")
+    )
     return (
         branches.withColumn("sale_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
         .join(days, ["filial", "sale_date"], "left")
@@ -78,7 +85,7 @@ def _readings(batches: DataFrame) -> DataFrame:
     closing_time = F.when(F.hour("extracted_at") >= CLOSING_HOUR, F.col("extracted_at"))
     closing = F.max_by("revenue_so_far", closing_time).over(Window.partitionBy("filial", "sale_date"))
     return (
-        dated_sales(batches)
+        dated_sales(batches, "valor_total")
         .where(F.col("sale_date") == F.to_date("extracted_at"))
         .groupBy("filial", "sale_date", "extracted_at")
         .agg(total("valor_total").alias("revenue_so_far"))
@@ -101,11 +108,18 @@ def closing_nowcast(batches: DataFrame, first_day: date) -> DataFrame:
     known = readings.where((F.col("sale_date") < first_day) & (F.col("closing_revenue") > 0))
     share = F.least(so_far / F.col("closing_revenue"), F.lit(1.0))
     pace = known.where(is_early).agg(
-        F.array(F.coalesce(F.regr_intercept(share, hour), F.avg(share), F.lit(1.0)), F.zeroifnull(F.regr_slope(share, hour)))
+        F.array(
+            F.coalesce(F.regr_intercept(share, hour), F.avg(share), F.lit(1.0)),
+            F.zeroifnull(F.regr_slope(share, hour)),
+        )
     ).scalar()
     closes = known.select("filial", "sale_date", "closing_revenue").distinct()
     factor = _weekday_factor(closes, "closing_revenue")
-    levels = closes.withColumn("plain", F.try_divide("closing_revenue", factor)).groupBy("filial").agg(F.avg("plain").alias("level"))
+    levels = (
+        closes.withColumn("plain", F.try_divide("closing_revenue", factor))
+        .groupBy("filial")
+        .agg(F.avg("plain").alias("level"))
+    )
 
     sold = F.greatest(F.least(pace[0] + pace[1] * hour, F.lit(1.0)), F.lit(0.05))
     blended = (so_far + F.col("level") * factor * USUAL_DAY_WEIGHT) / (F.col("sold") + USUAL_DAY_WEIGHT)

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import SELLER, Feed
-from tillhouse.functions.dates import calendar_day, parse_date
+from tillhouse.functions.dates import calendar_day, local_time, parse_date
 from tillhouse.functions.money import difference, ratio, total
 from tillhouse.functions.text import without_leading_zeros
 from tillhouse.operators.joins import join_groups
-from tillhouse.operators.sales import count_and_revenue, per_feed, typed_sales
+from tillhouse.operators.sales import count_and_revenue, per_feed, with_amounts
 from tillhouse.operators.snapshots import all_versions, is_latest, latest_subtotals
 
 DAY = SELLER.day_key
@@ -23,7 +23,7 @@ VERSION = [*DAY, "extracted_at"]
 
 
 def _version_totals(sales: DataFrame) -> DataFrame:
-    return typed_sales(sales).groupBy(VERSION).agg(*count_and_revenue())
+    return with_amounts(sales, "valor_total").groupBy(VERSION).agg(*count_and_revenue())
 
 
 def merge_log(feed: Feed, history: DataFrame, batches: DataFrame) -> DataFrame:
@@ -38,17 +38,23 @@ def merge_log(feed: Feed, history: DataFrame, batches: DataFrame) -> DataFrame:
     return (
         versions.withColumn("previous", previous)
         .groupBy("filial", "extracted_at")
-        .agg(F.count("*").alias("n_dates"), F.sum("previous").alias("rows_removed"), F.sum("count").alias("rows_added"))
+        .agg(
+            F.count("*").alias("n_dates"),
+            F.sum("previous").alias("rows_removed"),
+            F.sum("count").alias("rows_added"),
+        )
         .withColumn("rows_after", F.sum(effect).over(Window.partitionBy("filial").orderBy("extracted_at")))
         .withColumn("rows_before", F.col("rows_after") - effect)
         .where(F.isnotnull("extracted_at"))
-        .select("filial", "extracted_at", "rows_before", "n_dates", "rows_removed", "rows_added", "rows_after")
+        .select(
+            "filial", "extracted_at", "rows_before", "n_dates", "rows_removed", "rows_added", "rows_after"
+        )
     )
 
 
 def days_as_of(history: DataFrame, batches: DataFrame, moment: datetime) -> DataFrame:
     """Each day's sales and revenue as seller gold held them at a local time in the past."""
-    known = batches.where(F.col("extracted_at") <= F.lit(moment.isoformat()).cast("timestamp_ntz"))
+    known = batches.where(F.col("extracted_at") <= local_time(moment))
     current = latest_subtotals(_version_totals(all_versions(history, known)), DAY)
     return current.select(*DAY, "n_sales", "revenue", "extracted_at")
 
@@ -83,7 +89,9 @@ def sale_changes(history: DataFrame, batches: DataFrame) -> DataFrame:
     roles = (
         sales.select(VERSION)
         .distinct()
-        .withColumn("roles", F.create_map(F.lit(True), as_new, F.lit(False), F.lead("extracted_at").over(in_order)))
+        .withColumn(
+            "roles", F.create_map(F.lit(True), as_new, F.lit(False), F.lead("extracted_at").over(in_order))
+        )
         .select(*VERSION, F.explode("roles").alias("is_new", "compared_at"))
         .where(F.isnotnull("compared_at"))
     )
@@ -95,13 +103,28 @@ def sale_changes(history: DataFrame, batches: DataFrame) -> DataFrame:
         .when(F.expr("old_amount != new_amount OR old_seller != new_seller"), "amended")
     )
     return (
-        typed_sales(join_groups(sales, roles, VERSION))
-        .groupBy(*DAY, F.col("compared_at").alias("extracted_at"), without_leading_zeros("numero_venda").alias("sale_number"))
+        with_amounts(join_groups(sales, roles, VERSION), "valor_total")
+        .groupBy(
+            *DAY,
+            F.col("compared_at").alias("extracted_at"),
+            without_leading_zeros("numero_venda").alias("sale_number"),
+        )
         .agg(
             *(F.sum(F.when(holds, amount)).alias(f"{side}_amount") for side, holds in sides.items()),
-            *(F.min(F.when(holds, F.col("vendedor"))).alias(f"{side}_seller") for side, holds in sides.items()),
+            *(
+                F.min(F.when(holds, F.col("vendedor"))).alias(f"{side}_seller")
+                for side, holds in sides.items()
+            ),
+        )
+        .select(
+            *VERSION,
+            "sale_number",
+            change.alias("change"),
+            "old_amount",
+            "new_amount",
+            "old_seller",
+            "new_seller",
         )
-        .select(*VERSION, "sale_number", change.alias("change"), "old_amount", "new_amount", "old_seller", "new_seller")
         .where(F.isnotnull("change"))
     )
 
@@ -128,17 +151,36 @@ def resend_lags(batches: Mapping[Feed, DataFrame]) -> DataFrame:
     """Per feed and number of days between business day and batch date: rows, snapshots and branches."""
 
     def lags(feed: Feed, rows: DataFrame) -> DataFrame:
-        return rows.select(F.datediff("batch_date", calendar_day(feed.date_column)).alias("lag_days"), "filial", "extracted_at")
+        return rows.select(
+            F.datediff("batch_date", calendar_day(feed.date_column)).alias("lag_days"),
+            "filial",
+            "extracted_at",
+        )
 
     return (
         per_feed(batches, lags)
         .groupBy("feed", "lag_days", "filial")
         .agg(F.count("*").alias("n_rows"), F.count_distinct("extracted_at").alias("n_snapshots"))
         .groupBy("feed", "lag_days")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_snapshots").alias("n_snapshots"), F.count("*").alias("n_branches"))
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_snapshots").alias("n_snapshots"),
+            F.count("*").alias("n_branches"),
+        )
     )
 
 
+def overwritten_days(feed: Feed, batches: DataFrame) -> DataFrame:
+    """The days whose newest version is not in silver, because a later run of its batch date lacks them.
+
+    Gold has these days only if it was merged after every run.
+    """
+    last_run = F.max("extracted_at").over(Window.partitionBy("filial", "batch_date"))
+    versions = batches.groupBy(*feed.day_key, "batch_date", "extracted_at").agg(F.count("*").alias("n_rows"))
+    newest = latest_subtotals(versions.withColumn("overwritten_by", last_run), feed.day_key)
+    return newest.where("extracted_at < overwritten_by").withColumnRenamed(feed.date_column, "date_text")
+
+
 def revenue_pace(batches: DataFrame) -> DataFrame:
     """Per branch and hour of the run, the share of the day's final revenue that was reported by then."""
     final = F.max_by("revenue", "extracted_at").over(Window.partitionBy(DAY))
@@ -147,6 +189,10 @@ def revenue_pace(batches: DataFrame) -> DataFrame:
         .withColumn("final", final)
         .where(parse_date("data_venda") == F.to_date("extracted_at"))
         .groupBy("filial", F.hour("extracted_at").alias("run_hour"))
-        .agg(F.count("*").alias("n_readings"), total("revenue").alias("reported_revenue"), total("final").alias("final_revenue"))
+        .agg(
+            F.count("*").alias("n_readings"),
+            total("revenue").alias("reported_revenue"),
+            total("final").alias("final_revenue"),
+        )
         .withColumn("share", ratio("reported_revenue", "final_revenue"))
     )

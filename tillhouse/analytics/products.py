@@ -3,7 +3,6 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +10,7 @@ from tillhouse.analytics.reconciliation import SALE, keyed_lines, keyed_sales
 from tillhouse.feeds import DETAIL
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import ratio, to_cents, total
+from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.joins import join_groups
 from tillhouse.operators.running import with_running_totals
 from tillhouse.storage.scratch import materialize
@@ -39,7 +39,10 @@ def abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
         *products.columns,
         F.col("product_rank").cast("int"),
         ratio("cumulative", "cumulative_total").alias("cumulative_share"),
-        F.when(ahead < whole * a_percent, "A").when(ahead < whole * b_percent, "B").otherwise("C").alias("abc_class"),
+        F.when(ahead < whole * a_percent, "A")
+        .when(ahead < whole * b_percent, "B")
+        .otherwise("C")
+        .alias("abc_class"),
     )
 
 
@@ -73,7 +76,9 @@ def frequent_products(lines: DataFrame, min_share: float = 0.005, error: float =
     """
     cut_off = min_share - error
     # A sketch that tracks k items miscounts by less than 4/k of its input.
-    top = F.call_function("approx_top_k", F.col("c_digo"), F.lit(math.ceil(2 / cut_off)), F.lit(math.ceil(4 / error)))
+    top = F.call_function(
+        "approx_top_k", F.col("c_digo"), F.lit(math.ceil(2 / cut_off)), F.lit(math.ceil(4 / error))
+    )
     return (
         _purchases(lines)
         .groupBy(month_of("sale_date").alias("sale_month"))
@@ -84,23 +89,27 @@ def frequent_products(lines: DataFrame, min_share: float = 0.005, error: float =
     )
 
 
-def product_sets(lines: DataFrame, min_baskets: int = 5, min_share: Fraction = Fraction(1, 1000)) -> DataFrame:
-    """The sets of two or more products that enough baskets contain, with their lift, by FP-growth."""
-    baskets = materialize(
-        _purchases(lines.where(F.isnotnull("n_venda"))).groupBy(SALE).agg(F.collect_set("c_digo").alias("items")).select("items")
-    )
-    n_baskets = baskets.count()
-    needed = max(min_baskets, math.ceil(n_baskets * min_share))
-    # Half a basket less keeps floating-point error from raising the threshold by one.
-    support = (needed - 0.5) / max(n_baskets, needed)
-    found = materialize(FPGrowth(minSupport=support).fit(baskets).freqItemsets.where(F.col("freq") >= needed))
+def product_sets(
+    lines: DataFrame, min_baskets: int = 5, min_share: Fraction = Fraction(1, 1000)
+) -> DataFrame:
+    """The sets of two or more products that enough sales contain, with their lift over chance."""
+    bought = _purchases(lines.where(F.isnotnull("n_venda")))
+    contents = materialize(bought.select(*SALE, F.col("c_digo").alias("item")).distinct())
+    n_all = contents.select(SALE).distinct().count()
+    found = frequent_itemsets(contents, max(min_baskets, math.ceil(n_all * min_share)))
 
-    shares = found.where("size(items) = 1").select(F.explode("items").alias("product"), (F.col("freq") / n_baskets).alias("share"))
+    share = F.col("n_baskets") / n_all
+    singles = found.where("size(items) = 1").select(
+        F.explode("items").alias("item"), share.alias("own_share")
+    )
     members = found.where("size(items) > 1").select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("products"),
+        F.array_join(F.col("items").cast("array<string>"), ",").alias("products"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("n_baskets"),
-        F.explode("items").alias("product"),
+        "n_baskets",
+        F.explode("items").alias("item"),
+    )
+    return (
+        join_groups(members, singles, ["item"])
+        .groupBy("products", "set_size", "n_baskets")
+        .agg((share / F.product("own_share")).alias("lift"))
     )
-    lift = F.col("n_baskets") / n_baskets / F.product("share")
-    return join_groups(members, shares, ["product"]).groupBy("products", "set_size", "n_baskets").agg(lift.alias("lift"))

@@ -10,16 +10,17 @@ from tillhouse.feeds import DETAIL, SELLER, Feed
 from tillhouse.functions.dates import calendar_day
 from tillhouse.functions.money import total
 from tillhouse.functions.text import without_leading_zeros
+from tillhouse.operators.columns import with_computed
 from tillhouse.operators.joins import join_groups
-from tillhouse.operators.sales import per_feed
+from tillhouse.operators.sales import dated_rows, per_feed
 from tillhouse.operators.snapshots import all_versions
 
 
 def gold_totals(feed: Feed, gold: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Control totals of stored gold: ``n_rows``, ``amount`` and the latest snapshot's time and file."""
-    return gold.groupBy(*keys).agg(
+    return with_computed(gold, {"amount": feed.amount}).groupBy(*keys).agg(
         F.count("*").alias("n_rows"),
-        total(feed.amount).alias("amount"),
+        total("amount").alias("amount"),
         F.max("snapshot.extracted_at").alias("extracted_at"),
         F.max_by("snapshot.object_id", "snapshot.extracted_at").alias("object_id"),
     )
@@ -28,10 +29,14 @@ def gold_totals(feed: Feed, gold: DataFrame, keys: Sequence[str]) -> DataFrame:
 def first_rows(rows: DataFrame, order: Sequence[str], n_rows: int = 5) -> DataFrame:
     """Each branch's first rows in an order, nulls last. Every task keeps only its own first few."""
     in_order = Window.partitionBy("filial").orderBy(*map(F.asc_nulls_last, order))
-    return rows.select("filial", F.row_number().over(in_order).alias("row_no"), *order).where(F.col("row_no") <= n_rows)
+    return rows.select("filial", F.row_number().over(in_order).alias("row_no"), *order).where(
+        F.col("row_no") <= n_rows
+    )
 
 
-def freshness(histories: Mapping[Feed, DataFrame], batches: Mapping[Feed, DataFrame], grace_days: int = 1) -> DataFrame:
+def freshness(
+    histories: Mapping[Feed, DataFrame], batches: Mapping[Feed, DataFrame], grace_days: int = 1
+) -> DataFrame:
     """For each feed of each known branch, how far its last sale lies behind the newest batch date."""
 
     def sightings(feed: Feed, history: DataFrame) -> DataFrame:
@@ -52,7 +57,13 @@ def freshness(histories: Mapping[Feed, DataFrame], batches: Mapping[Feed, DataFr
         .groupBy("filial")
         .agg(F.array(*map(last_seen, histories)).alias("feeds"))
         .select("filial", F.inline("feeds"))
-        .select("feed", "filial", "last_sale_date", "last_extracted_at", F.datediff(today, "last_sale_date").alias("days_behind"))
+        .select(
+            "feed",
+            "filial",
+            "last_sale_date",
+            "last_extracted_at",
+            F.datediff(today, "last_sale_date").alias("days_behind"),
+        )
         .withColumn("is_stale", F.coalesce(F.col("days_behind") > grace_days, F.lit(True)))
     )
 
@@ -62,11 +73,13 @@ def date_gaps(histories: Mapping[Feed, DataFrame]) -> DataFrame:
 
     Numbering the days on which any feed has rows turns that count into a difference of two numbers.
     """
-    days = per_feed(histories, lambda feed, rows: rows.select("filial", calendar_day(feed.date_column).alias("day")))
+    days = per_feed(
+        histories,
+        lambda feed, rows: dated_rows(rows, feed.date_column).selectExpr("filial", "sale_date AS day"),
+    )
     in_feed = Window.partitionBy("filial", "feed").orderBy("day")
     return (
-        days.where(F.isnotnull("day"))
-        .distinct()
+        days.distinct()
         .withColumn("day_no", F.dense_rank().over(Window.partitionBy("filial").orderBy("day")))
         .select(
             "feed",
@@ -86,7 +99,7 @@ def repeated_numbers(sales: DataFrame) -> DataFrame:
     Repeats are rare, so they are found on the numbers alone before any whole row is compared.
     """
     sale = ["filial", "sale_number"]
-    numbered = sales.withColumn("sale_number", without_leading_zeros("numero_venda"))
+    numbered = with_computed(sales, {"sale_number": without_leading_zeros("numero_venda")})
     repeated = numbered.groupBy(sale).count().where("count > 1").select(sale)
     kind = (
         F.when(F.count_distinct("data_venda") > 1, "several_dates")
@@ -111,10 +124,13 @@ def spelling_collisions(lines: DataFrame) -> DataFrame:
     # Each of the four formats is one bit, so a set of formats is a number that aggregates cheaply.
     format_bit = F.when(is_day_first, 1).otherwise(2) * F.when(has_time, 4).otherwise(1)
     return (
-        lines.withColumn("sale_date", calendar_day("data"))
-        .where(F.isnotnull("sale_date"))
+        dated_rows(lines, "data")
         .groupBy("filial", "sale_date", "n_venda")
-        .agg(F.bit_or(format_bit).alias("formats"), F.count("*").alias("n_rows"), total(DETAIL.amount).alias("amount"))
+        .agg(
+            F.bit_or(format_bit).alias("formats"),
+            F.count("*").alias("n_rows"),
+            total(DETAIL.amount).alias("amount"),
+        )
         .groupBy("filial", "sale_date")
         .agg(
             F.bit_count(F.bit_or("formats")).alias("n_formats"),
@@ -133,7 +149,10 @@ def _profiled_value(index: int, field: StructField) -> Column:
     else:
         slot = "double" if isinstance(field.dataType, FractionalType) else "string"
     slots = {"whole": "bigint", "real": "double", "text": "string"}
-    values = ((F.col(field.name) if kind == slot else F.lit(None)).cast(kind).alias(name) for name, kind in slots.items())
+    values = (
+        (F.col(field.name) if kind == slot else F.lit(None)).cast(kind).alias(name)
+        for name, kind in slots.items()
+    )
     return F.struct(F.lit(index).alias("column_no"), *values)
 
 
@@ -153,7 +172,9 @@ def column_profile(rows: DataFrame) -> DataFrame:
     is_null = F.isnull("whole") & F.isnull("real") & F.isnull("text")
     number = F.when(is_number, F.coalesce("real", F.col("whole").cast("double")))
     return (
-        rows.select("filial", F.inline(F.array(*(_profiled_value(*numbered) for numbered in enumerate(fields)))))
+        rows.select(
+            "filial", F.inline(F.array(*(_profiled_value(*numbered) for numbered in enumerate(fields))))
+        )
         .groupBy("filial", "column_no", "whole", "real", "text")
         .count()
         .groupBy("filial", per_column([field.name for field in fields]).alias("column_name"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import DETAIL, SELLER
 from tillhouse.functions.dates import calendar_day, parse_date
 from tillhouse.functions.money import TOTAL, difference, total
+from tillhouse.operators.columns import with_computed
 from tillhouse.operators.joins import join_groups
 
 DAY = ["filial", "sale_date"]
@@ -17,17 +18,20 @@ SALE = [*DAY, "sale_number"]
 
 def keyed_lines(lines: DataFrame) -> DataFrame:
     """Product lines with the ``sale_date`` and ``sale_number`` that both feeds have in common."""
-    return lines.withColumns({"sale_date": calendar_day("data"), "sale_number": F.col("n_venda")})
+    return with_computed(lines, {"sale_date": calendar_day("data"), "sale_number": F.col("n_venda")})
 
 
 def keyed_sales(sales: DataFrame) -> DataFrame:
     """Seller sales with the ``sale_date`` and ``sale_number`` that both feeds have in common."""
-    return sales.withColumns({"sale_date": parse_date("data_venda"), "sale_number": F.col("numero_venda").try_cast("bigint")})
+    number = F.col("numero_venda").try_cast("bigint")
+    return with_computed(sales, {"sale_date": parse_date("data_venda"), "sale_number": number})
 
 
 def _stacked(lines: DataFrame, sales: DataFrame) -> DataFrame:
     detail = keyed_lines(lines).select(*SALE, F.lit(True).alias("is_detail"), DETAIL.amount.alias("amount"))
-    return detail.union(keyed_sales(sales).select(*SALE, F.lit(False), SELLER.amount)).where(F.isnotnull("sale_date"))
+    return detail.union(keyed_sales(sales).select(*SALE, F.lit(False), SELLER.amount)).where(
+        F.isnotnull("sale_date")
+    )
 
 
 def _sides() -> dict:
@@ -47,7 +51,10 @@ def compare_days(lines: DataFrame, sales: DataFrame) -> DataFrame:
         .groupBy(DAY)
         .agg(
             *(F.count_if(holds).alias(f"{side}_rows") for side, holds in _sides().items()),
-            *(total(F.when(holds, F.col("amount"))).alias(f"{side}_amount") for side, holds in _sides().items()),
+            *(
+                total(F.when(holds, F.col("amount"))).alias(f"{side}_amount")
+                for side, holds in _sides().items()
+            ),
         )
         .withColumn("difference", difference("detail_amount", "seller_amount"))
         .withColumn("status", status)
@@ -57,9 +64,19 @@ def compare_days(lines: DataFrame, sales: DataFrame) -> DataFrame:
 def mismatched_sales(lines: DataFrame, sales: DataFrame) -> DataFrame:
     """The sales whose amount differs between the feeds, or that one lacks, on days that both have."""
     rows = _stacked(lines, sales)
-    shared_days = rows.groupBy(DAY).agg((F.min("is_detail") != F.max("is_detail")).alias("in_both")).where("in_both")
-    amounts = (F.sum(F.when(holds, F.zeroifnull("amount"))).cast(TOTAL).alias(f"{side}_amount") for side, holds in _sides().items())
-    mismatches = rows.where(F.isnotnull("sale_number")).groupBy(SALE).agg(*amounts).where("detail_amount IS DISTINCT FROM seller_amount")
+    shared_days = (
+        rows.groupBy(DAY).agg((F.min("is_detail") != F.max("is_detail")).alias("in_both")).where("in_both")
+    )
+    amounts = (
+        F.sum(F.when(holds, F.zeroifnull("amount"))).cast(TOTAL).alias(f"{side}_amount")
+        for side, holds in _sides().items()
+    )
+    mismatches = (
+        rows.where(F.isnotnull("sale_number"))
+        .groupBy(SALE)
+        .agg(*amounts)
+        .where("detail_amount IS DISTINCT FROM seller_amount")
+    )
     status = (
         F.when(F.isnull("seller_amount"), "detail_only")
         .when(F.isnull("detail_amount"), "seller_only")

@@ -48,7 +48,9 @@ def first_lines(pages: DataFrame, n_lines: int = 35) -> DataFrame:
 def parse_summary(pages: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Per report, even one without text: its pages, its lines by outcome, and its sellers."""
     page_counts = pages.groupBy(*REPORT).agg(
-        F.count("*").alias("n_pages"), (F.count("*") - F.count_if(has_text("page_text"))).alias("n_blank_pages")
+        F.count("*").alias("n_pages"), (
+            F.count("*") - F.count_if(has_text("page_text"))
+        ).alias("n_blank_pages")
     )
     outcome, n_lines = F.col("outcome"), F.col("count")
     is_sale = outcome == "sale"
@@ -58,7 +60,10 @@ def parse_summary(pages: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> Da
         .count()
         .groupBy(*REPORT)
         .agg(
-            *(F.sum(F.when(outcome == value, n_lines)).alias(name) for value, name in _OUTCOME_COUNTS.items()),
+            *(
+                F.sum(F.when(outcome == value, n_lines)).alias(name)
+                for value, name in _OUTCOME_COUNTS.items()
+            ),
             F.count_if(is_sale).alias("n_sellers"),
             F.sum(F.when(is_sale & (F.col("vendedor") == UNKNOWN_SELLER), n_lines)).alias("n_unknown_seller"),
         )
@@ -79,7 +84,15 @@ def section_totals(pages: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> D
             total(F.when(is_sale, parse_money("valor_total"))).alias("parsed_total"),
         )
         .where(F.isnotnull("total"))
-        .select(*REPORT, "total.page_no", "total.line_no", "total.vendedor", "n_sales", "parsed_total", "total.printed_total")
+        .select(
+            *REPORT,
+            "total.page_no",
+            "total.line_no",
+            "total.vendedor",
+            "n_sales",
+            "parsed_total",
+            "total.printed_total",
+        )
         .withColumn("difference", difference("printed_total", "parsed_total"))
     )
 
@@ -99,7 +112,9 @@ def lost_sales(pages: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataF
     )
 
 
-def recurring_lines(pages: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT, min_percent: int = 90) -> DataFrame:
+def recurring_lines(
+    pages: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT, min_percent: int = 90
+) -> DataFrame:
     """The lines, sales aside, that nearly all of a branch's reports have, and whether they count as noise."""
     dated = with_dated_key(pages)
     reports = dated.groupBy("filial").agg(F.count_distinct(*REPORT).alias("branch_reports"))
@@ -118,12 +133,20 @@ def recurring_lines(pages: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT, min
 
 def report_periods(pages: DataFrame) -> DataFrame:
     """Per report with a dated key: ``filial``, ``version`` and the first period that it prints, if real."""
-    ends = [F.regexp_extract("page_text", _PERIOD, number).alias(name) for number, name in ((1, "first"), (2, "last"))]
+    ends = [
+        F.regexp_extract("page_text", _PERIOD, number).alias(name)
+        for number, name in ((1, "first"), (2, "last"))
+    ]
     return (
         with_dated_key(pages.where(F.col("page_text").rlike(_PERIOD)))
         .groupBy("filial", report_version().alias("version"))
         .agg(F.min_by(F.struct(ends), "page_no").alias("period"))
-        .select("filial", "version", parse_date("period.first").alias("first_day"), parse_date("period.last").alias("last_day"))
+        .select(
+            "filial",
+            "version",
+            parse_date("period.first").alias("first_day"),
+            parse_date("period.last").alias("last_day"),
+        )
         .where("first_day <= last_day")
     )
 
@@ -141,7 +164,11 @@ def uncleared_days(pages: DataFrame, history: DataFrame, layout: ReportLayout =
         .agg(F.max("version").alias("version"))
         .withColumn("sale_month", F.explode(months))
     )
-    days = dated_sales(history).groupBy("filial", "sale_month", "sale_date").agg(*count_and_revenue())
+    days = (
+        dated_sales(history, "valor_total")
+        .groupBy("filial", "sale_month", "sale_date")
+        .agg(*count_and_revenue())
+    )
     covered = (
         join_groups(periods, days, ["filial", "sale_month"])
         .where("sale_date BETWEEN first_day AND last_day")
@@ -149,7 +176,9 @@ def uncleared_days(pages: DataFrame, history: DataFrame, layout: ReportLayout =
         .agg(F.max("version").alias("version"))
     )
     sales = parse_sales(with_dated_key(pages), layout=layout)
-    shown = sales.select(report_version().alias("version"), parse_date("data_venda").alias("sale_date")).distinct()
+    shown = sales.select(
+        report_version().alias("version"), parse_date("data_venda").alias("sale_date")
+    ).distinct()
     return covered.join(shown, ["version", "sale_date"], "left_anti").select(
         "filial", "sale_date", "version.modified_at", "n_sales", "revenue"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import TOTAL, ratio, total
 from tillhouse.operators.report_parser import UNKNOWN_SELLER
-from tillhouse.operators.sales import count_and_revenue, dated_sales, typed_sales
+from tillhouse.operators.sales import count_and_revenue, dated_sales, with_amounts
 
 TICKET_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -21,7 +21,7 @@ def daily_revenue(sales: DataFrame) -> DataFrame:
     quiet_days = F.coalesce(F.datediff(F.lead(day).over(by_day), day) - 1, F.lit(0))
     had_sales = F.col("offset") == 0
     calendar = (
-        dated_sales(sales)
+        dated_sales(sales, "valor_total")
         .groupBy("filial", day)
         .agg(*count_and_revenue())
         .withColumn("quiet_days", quiet_days)
@@ -35,7 +35,9 @@ def daily_revenue(sales: DataFrame) -> DataFrame:
     )
     return calendar.withColumns(
         {
-            "month_to_date": F.sum("revenue").over(Window.partitionBy("filial", month_of(day)).orderBy(day)).cast(TOTAL),
+            "month_to_date": F.sum("revenue").over(
+                Window.partitionBy("filial", month_of(day)).orderBy(day)
+            ).cast(TOTAL),
             "last_7_days": F.sum("revenue").over(by_day.rowsBetween(-6, 0)).cast(TOTAL),
             "week_before": F.lag("revenue", 7).over(by_day),
         }
@@ -49,7 +51,7 @@ def rollup(sales: DataFrame) -> DataFrame:
     """
     levels = ["sale_month", "filial", "sale_type"]
     return (
-        dated_sales(sales)
+        dated_sales(sales, "valor_total")
         .withColumn("sale_type", F.upper("tipo_venda"))
         .groupBy(levels)
         .agg(*count_and_revenue(), F.count("valor_total").alias("n_priced"))
@@ -66,29 +68,37 @@ def rollup(sales: DataFrame) -> DataFrame:
 
 def top_sellers(sales: DataFrame, places: int = 3) -> DataFrame:
     """Each branch's best named sellers of each month, ties included, with their share of its revenue."""
-    month = Window.partitionBy("filial", "sale_month")
-    standing = {"seller_rank": F.rank().over(month.orderBy(F.desc("revenue"))), "all_sellers": F.sum("revenue").over(month)}
-    return (
-        dated_sales(sales.where(F.col("vendedor") != UNKNOWN_SELLER))
-        .groupBy("filial", "sale_month", "vendedor")
+    month = ["filial", "sale_month"]
+    sellers = (
+        dated_sales(sales.where(F.col("vendedor") != UNKNOWN_SELLER), "valor_total")
+        .groupBy(*month, "vendedor")
         .agg(total("valor_total").alias("revenue"))
-        .withColumns(standing)
-        .where(F.col("seller_rank") <= places)
-        .withColumn("share", ratio("revenue", "all_sellers"))
-        .drop("all_sellers")
+    )
+    # With the total kept out of the window, each task passes on only its own leaders.
+    rank = F.rank().over(Window.partitionBy(month).orderBy(F.desc("revenue")))
+    leaders = sellers.withColumn("seller_rank", rank).where(F.col("seller_rank") <= places)
+    totals = sellers.groupBy(month).agg(F.sum("revenue").alias("all_sellers"))
+    return (
+        leaders.join(totals, month).withColumn("share", ratio("revenue", "all_sellers")).drop("all_sellers")
     )
 
 
-def ticket_quantiles(sales: DataFrame, quantiles: Mapping[str, float] = TICKET_QUANTILES, accuracy: int = 10_000) -> DataFrame:
+def ticket_quantiles(
+    sales: DataFrame, quantiles: Mapping[str, float] = TICKET_QUANTILES, accuracy: int = 10_000
+) -> DataFrame:
     """Quantiles of the sale amount per branch and, under a null branch, for the chain.
 
     They come from mergeable sketches and are off by at most one ``accuracy``-th in rank.
     """
     estimates = F.percentile_approx("valor_total", list(quantiles.values()), accuracy)
     return (
-        typed_sales(sales)
+        with_amounts(sales, "valor_total")
         .rollup("filial")
         .agg(F.count("valor_total").alias("n_sales"), estimates.alias("estimates"))
         .where("n_sales > 0")
-        .select("filial", "n_sales", *(F.col("estimates")[index].alias(name) for index, name in enumerate(quantiles)))
+        .select(
+            "filial",
+            "n_sales",
+            *(F.col("estimates")[index].alias(name) for index, name in enumerate(quantiles)),
+        )
     )

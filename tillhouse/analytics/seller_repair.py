@@ -8,9 +8,11 @@ before any header has no seller at all.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import parse_money
+from tillhouse.functions.money import parse_money, ratio
+from tillhouse.operators.columns import with_computed
 from tillhouse.operators.joins import join_groups
 from tillhouse.operators.report_parser import UNKNOWN_SELLER
+from tillhouse.operators.sales import AMOUNTS
 from tillhouse.storage.scratch import materialize
 
 PAGE_LABEL = r"(?iU)^p[áa]g(?:ina|\.)?\s*\d+(?:\s*(?:/|de)\s*\d+)?$"
@@ -29,12 +31,13 @@ def _nameless_kind() -> Column:
     return F.when(name == UNKNOWN_SELLER, "unknown").when(name.rlike(PAGE_LABEL), "page_label")
 
 
-def _rates() -> dict[str, Column]:
-    amount = parse_money("valor_total").cast("double")
-    return {
-        rate: F.rint(F.try_divide(parse_money(commission).cast("double"), amount) * RATE_STEPS).try_cast("int")
+def _with_rates(sales: DataFrame) -> DataFrame:
+    typed = with_computed(sales, {f"{name}__read": parse_money(name) for name in AMOUNTS})
+    rates = {
+        rate: F.rint(ratio(f"{commission}__read", "valor_total__read") * RATE_STEPS).try_cast("int")
         for rate, commission in zip(_RATES, ("comissao_vendedor", "comissao_supervisor"))
     }
+    return typed.withColumns(rates)
 
 
 def _glued_names(names: DataFrame) -> DataFrame:
@@ -43,10 +46,11 @@ def _glued_names(names: DataFrame) -> DataFrame:
     The rest must be a full name or follow several sellers, so ANA LIMA is not taken for ANA.
     """
     words, cut = F.split("vendedor", " "), F.col("cut")
-    splits = names.withColumn("cut", F.explode(F.sequence(F.lit(1), F.size(words)))).where(cut < F.size(words)).select(
-        "*",
-        F.array_join(F.slice(words, 1, cut), " ").alias("seller"),
-        F.slice(words, cut + 1, F.size(words)).alias("rest"),
+    splits = (
+        names.withColumn("cut", F.explode(F.sequence(F.lit(1), F.size(words))))
+        .where(cut < F.size(words))
+        .withColumn("seller", F.array_join(F.slice(words, 1, cut), " "))
+        .withColumn("rest", F.slice(words, cut + 1, F.size(words)))
     )
     sellers = names.toDF("filial", "seller", "n_own")
     n_followed = F.count("*").over(Window.partitionBy("filial", "rest"))
@@ -72,7 +76,10 @@ def _likeliest_sellers(cases: DataFrame, evidence: DataFrame) -> DataFrame:
         join_groups(profiles.dropna(), cases, ["filial", *_RATES])
         .join(present, ["filial", "data_venda", "seller"], "left")
         .groupBy(_CASE)
-        .agg(F.min(F.struct(-weight, "seller"))["seller"].alias("guess"), (F.max(weight) / F.sum(weight)).alias("share"))
+        .agg(
+            F.min(F.struct(-weight, "seller"))["seller"].alias("guess"),
+            (F.max(weight) / F.sum(weight)).alias("share"),
+        )
     )
 
 
@@ -83,11 +90,15 @@ def repair_sellers(sales: DataFrame) -> DataFrame:
     to credit, and stays ``Desconhecido`` if nobody fits. ``confidence``, from 0 to 1, is that
     seller's share of the evidence.
     """
-    tally = materialize(sales.withColumns(_rates()).groupBy(*_CASE, "vendedor").count())
+    tally = materialize(_with_rates(sales).groupBy(*_CASE, "vendedor").count())
     is_named = _nameless_kind().isNull()
     named = tally.where(is_named)
-    glued = materialize(_glued_names(named.groupBy("filial", "vendedor").agg(F.sum("count").alias("n_sales"))))
-    evidence = join_groups(named, glued, ["filial", "vendedor"], "left").withColumn("seller", F.coalesce("unglued", "vendedor"))
+    glued = materialize(
+        _glued_names(named.groupBy("filial", "vendedor").agg(F.sum("count").alias("n_sales")))
+    )
+    evidence = join_groups(named, glued, ["filial", "vendedor"], "left").withColumn(
+        "seller", F.coalesce("unglued", "vendedor")
+    )
     guesses = _likeliest_sellers(tally.where(~is_named).select(_CASE).distinct(), evidence)
 
     kept = join_groups(sales.where(is_named), glued, ["filial", "vendedor"], "left").select(
@@ -96,7 +107,7 @@ def repair_sellers(sales: DataFrame) -> DataFrame:
         F.coalesce("unglued", "vendedor").alias("likely_seller"),
         F.lit(1.0).alias("confidence"),
     )
-    guessed = join_groups(sales.where(~is_named).withColumns(_rates()), guesses, _CASE, "left").select(
+    guessed = join_groups(_with_rates(sales.where(~is_named)), guesses, _CASE, "left").select(
         *sales.columns, _nameless_kind(), F.coalesce("guess", F.lit(UNKNOWN_SELLER)), F.zeroifnull("share")
     )
     return kept.union(guessed)

@@ -1,5 +1,7 @@
 """Spreadsheet cells, given as ``struct<kind, cell_text>``, and the names of their columns."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,52 +9,52 @@ from tillhouse.functions.arrays import let
 
 CELL = "struct<kind:string,cell_text:string>"
 
-
-def _whole_number(text: Column) -> Column:
-    value = text.try_cast("double")
-    digits = F.substring_index(text, ".", 1)
-    return (
-        F.when(text.rlike(r"^[+-]?[0-9]+(?:\.0*)?\z"), digits.try_cast("bigint"))
-        .when(text.rlike("[eE]") & (value == F.rint(value)), value.try_cast("bigint"))
-    )
-
-
-def cell_value(cell: Column, column_type: str) -> Column:
-    """A cell as a value of the given type, null if it holds none of that type.
-
-    Every cell with a value can be read as ``string``. Text is never read as anything else.
-    """
-    kind, text = cell["kind"], cell["cell_text"]
-    match column_type:
-        case "string" | "void":
-            return (
-                F.when(kind.isin("text", "number"), text)
-                .when(kind == "boolean", text.try_cast("boolean").cast("string"))
-                .when(kind == "date", F.replace(text, F.lit(" 00:00:00")))
-            )
-        case "bigint":
-            return F.when(kind == "number", _whole_number(text))
-        case "double":
-            return F.when(kind == "number", text.try_cast("double"))
-        case "boolean":
-            return F.when(kind == "boolean", text.try_cast("boolean"))
-        case "timestamp" | "timestamp_ntz":
-            return F.when(kind == "date", text.try_cast("timestamp_ntz"))
-    raise ValueError(f"a sheet column cannot have the type {column_type!r}")
-
-
-def cell_type(cell: Column) -> Column:
-    """The narrowest type that holds a cell's value; null for empty and error cells."""
-    kind = cell["kind"]
-    is_whole = _whole_number(cell["cell_text"]).isNotNull()
+# How a cell is read as each type that a column can have. Text is never read as anything else.
+_READERS = {
+    "string": """CASE WHEN {kind} IN ('text', 'number') THEN {text}
+                      WHEN {kind} = 'boolean' THEN string(try_cast({text} AS boolean))
+                      WHEN {kind} = 'date' THEN replace({text}, ' 00:00:00') END""",
+    "bigint": """CASE WHEN {kind} != 'number' THEN NULL
+                      WHEN {text} RLIKE '^[+-]?[0-9]+([.]0*)?$'
+                          THEN try_cast(substring_index({text}, '.', 1) AS bigint)
+                      WHEN try_cast({text} AS double) % 1 = 0
+                          THEN try_cast(try_cast({text} AS double) AS bigint) END""",
+    "double": "CASE WHEN {kind} = 'number' THEN try_cast({text} AS double) END",
+    "boolean": "CASE WHEN {kind} = 'boolean' THEN try_cast({text} AS boolean) END",
+    "timestamp_ntz": "CASE WHEN {kind} = 'date' THEN try_cast({text} AS timestamp_ntz) END",
+}
+# Sheets know no time zones, and Parquet has no type for a column without values.
+_STORED_AS = {"timestamp": "timestamp_ntz", "void": "string"}
+
+
+def cell_value(cell: str, column_type: str) -> Column:
+    """The cell in the named column as a value of a type, null if it holds none of that type."""
+    reader = _READERS[_STORED_AS.get(column_type, column_type)]
+    return F.expr(reader.format(kind=f"`{cell}`.kind", text=f"`{cell}`.cell_text"))
+
+
+def cell_type(cell: str) -> Column:
+    """The narrowest type that holds the cell in the named column; null for empty and error cells."""
+    kind = F.col(cell)["kind"]
     return (
         F.when(kind == "text", "string")
-        .when(kind == "number", F.when(is_whole, "bigint").otherwise("double"))
+        .when(kind == "number", F.nvl2(cell_value(cell, "bigint"), F.lit("bigint"), F.lit("double")))
         .when(kind == "boolean", "boolean")
         .when(kind == "date", "timestamp")
     )
 
 
+def places_of(wanted: Iterable[str], names: Column) -> Column:
+    """The index of each wanted column among a sheet's column names, -1 where the sheet lacks it."""
+    wanted_names = F.lit(list(wanted)).cast("array<string>")
+    return F.transform(wanted_names, lambda name: (F.array_position(names, name) - 1).cast("int"))
+
+
+def cells_at(places: str, names: Iterable[str]) -> list[str]:
+    """Select expressions that name the ``cells`` of a row which :func:`places_of` has located."""
+    return [f"get(cells, {places}[{index}]) AS `{name}`" for index, name in enumerate(names)]
+
+
 def common_type(types: Column) -> Column:
     """The narrowest type that holds all of an array of distinct types; ``void`` for none."""
     return (

@@ -4,6 +4,8 @@ The text is matched by pattern and then cast, so neither the session's time zone
 parser policy can change a result.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,3 +37,8 @@ def calendar_day(text: Column | str) -> Column:
 def month_of(day: Column | str) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")
+
+
+def local_time(moment: datetime) -> Column:
+    """A literal time without a zone. ``lit`` would read it in the zone of the machine."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -9,9 +9,12 @@ TOTAL = "decimal(28,2)"
 
 def parse_money(text: Column | str) -> Column:
     """Read ``R$ 1.234,56`` as 1234.56. Garbled and oversized amounts give null."""
+    # Nearly all amounts are printed the usual way, and need one pattern match instead of two rewrites.
+    is_usual = F.regexp_like(text, F.lit(r"\AR\$ ?[0-9.]++,[0-9]++\z"))
+    usual = F.replace(F.substr(text, F.lit(3)), F.lit("."))
     bare = F.regexp_replace(text, r"(?U)R\$|[\s.]", "")
-    number = F.regexp_extract(bare, r"^-?(?:[0-9]++,?[0-9]*+|,[0-9]++)\z", 0)
-    return F.replace(number, F.lit(","), F.lit(".")).try_cast(AMOUNT)
+    unusual = F.regexp_extract(bare, r"\A-?(?:[0-9]++,?[0-9]*+|,[0-9]++)\z", 0)
+    return F.replace(F.when(is_usual, usual).otherwise(unusual), F.lit(","), F.lit(".")).try_cast(AMOUNT)
 
 
 def to_cents(amount: Column | str) -> Column:

@@ -16,7 +16,7 @@ def has_text(text: Column | str) -> Column:
 
 def compact(text: Column | str) -> Column:
     """The form in which lines and names are compared: stripped, upper case, single-spaced."""
-    return F.upper(F.regexp_replace(strip(text), r"(?U)\s+", " "))
+    return F.upper(F.trim(F.regexp_replace(text, r"(?U)\s+", " ")))
 
 
 def layout_column(line: Column | str, index: int) -> Column:

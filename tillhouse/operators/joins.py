@@ -17,5 +17,5 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     aggregated by the same keys would not be shuffled again.
     """
     theirs = {key: f"{key}__of_group" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))
     return rows.join(groups.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())

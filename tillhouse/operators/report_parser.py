@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import compact, layout_column, strip
 from tillhouse.operators.joins import join_groups
 from tillhouse.operators.partitioning import spread_by
+from tillhouse.operators.schemas import conform
 
 REPORT = ("object_key", "modified_at")
 PAGES_PER_BLOCK = 128
@@ -37,6 +38,13 @@ SALE_FIELDS = {
     "comissao_supervisor": _PRINTED_AMOUNT,
 }
 _SALE_LINE = r"(?Us)\A" + r"\s++".join(f"({shape})" for shape in SALE_FIELDS.values()) + r"\z"
+# What a block of pages inherits from the blocks before it.
+_ENTRY = {
+    "entered_awaiting": "boolean",
+    "header_before": "string",
+    "sections_before": "bigint",
+    "sales_before": "bigint",
+}
 
 
 @dataclass(frozen=True)
@@ -48,7 +56,9 @@ class ReportLayout:
 
     letterhead: tuple[str, ...] = ("LOJA EXEMPLO", "CENTRO")
     contact_markers: tuple[str, ...] = ("(88)", "@")
-    titles: tuple[str, ...] = ("CNPJ", "PERÍODO:", "RELATÓRIO", "TOTAL", "CLIENTE", "TIPO DATA", "VALOR COMISSÃO")
+    titles: tuple[str, ...] = (
+        "CNPJ", "PERÍODO:", "RELATÓRIO", "TOTAL", "CLIENTE", "TIPO DATA", "VALOR COMISSÃO"
+    )
     captions: tuple[str, ...] = ("VENDEDOR SUPERVISOR", "VENDEDOR", "SUPERVISOR")
     terminator: str = "TOTAL VENDA:"
 
@@ -85,7 +95,9 @@ def with_sale_fields(sale_lines: DataFrame) -> DataFrame:
 def page_lines(pages: DataFrame) -> DataFrame:
     """Replace ``page_text`` by its stripped, non-blank lines. Blank lines count in ``line_no``."""
     return (
-        pages.select("*", F.posexplode(F.transform(F.split("page_text", "\n"), strip)).alias("line_no", "line"))
+        pages.select(
+            "*", F.posexplode(F.transform(F.split("page_text", "\n"), strip)).alias("line_no", "line")
+        )
         .where(F.col("line") != "")
         .drop("page_text")
     )
@@ -168,10 +180,14 @@ def classify_lines(
     placed = spread_by(blocked, block)
 
     # Only reports of several blocks need summaries, so only they are read twice.
-    long_reports = blocked.where(F.col("block_no") != 0).select(*report).distinct()
-    long_pages = join_groups(blocked, long_reports, report, "left_semi").repartition(*block)
-    long_lines = _read_blocks(long_pages, in_block, layout).withColumn("is_noise", _is_noise(layout))
-    lines = _read_blocks(placed.join(_block_entries(long_lines, report), block, "left"), in_block, layout)
+    long_reports = pages.where(f"page_no NOT BETWEEN 0 AND {pages_per_block - 1}").select(*report)
+    if long_reports.isEmpty():
+        placed = conform(placed, dict(placed.dtypes) | _ENTRY)
+    else:
+        long_pages = spread_by(join_groups(blocked, long_reports.distinct(), report, "left_semi"), block)
+        long_lines = _read_blocks(long_pages, in_block, layout).withColumn("is_noise", _is_noise(layout))
+        placed = placed.join(_block_entries(long_lines, report), block, "left")
+    lines = _read_blocks(placed, in_block, layout)
 
     awaiting, outcome = F.col("awaiting"), F.col("outcome")
     classification = (
@@ -204,6 +220,8 @@ def classify_lines(
     )
 
 
-def parse_sales(pages: DataFrame, report: Sequence[str] = REPORT, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
+def parse_sales(
+    pages: DataFrame, report: Sequence[str] = REPORT, layout: ReportLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """The sales among the lines of :func:`classify_lines`, with their seven fields."""
     return with_sale_fields(classify_lines(pages, report, layout).where(F.col("outcome") == "sale"))

@@ -34,7 +34,9 @@ def with_running_totals(
     )
 
     so_far = Window.partitionBy(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {name: F.col(f"{name}__offset") + F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    running = {
+        name: F.col(f"{name}__offset") + F.sum(amount).over(so_far) for name, amount in amounts.items()
+    }
     return (
         join_groups(rows, offsets, keys)
         .withColumns(running)

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import Feed
-from tillhouse.functions.dates import month_of, parse_date
+from tillhouse.functions.dates import calendar_day, month_of, parse_date
 from tillhouse.functions.money import parse_money, total
+from tillhouse.operators.columns import with_computed
 
 # The amounts of a sale, and what their sums are called.
 AMOUNTS = {
@@ -18,14 +19,20 @@ AMOUNTS = {
 }
 
 
-def typed_sales(sales: DataFrame) -> DataFrame:
-    """Seller sales with a ``sale_date`` and decimal amounts. What cannot be read is null."""
-    return sales.withColumns({"sale_date": parse_date("data_venda"), **{name: parse_money(name) for name in AMOUNTS}})
+def with_amounts(sales: DataFrame, *amounts: str) -> DataFrame:
+    """Seller sales with the named amounts as decimals, null where they cannot be read."""
+    return with_computed(sales, {name: parse_money(name) for name in amounts}) if amounts else sales
 
 
-def dated_sales(sales: DataFrame) -> DataFrame:
-    """The typed sales that have a real date, with their ``sale_month``."""
-    return typed_sales(sales).where(F.isnotnull("sale_date")).withColumn("sale_month", month_of("sale_date"))
+def dated_sales(sales: DataFrame, *amounts: str) -> DataFrame:
+    """The seller sales that have a real date, with ``sale_date``, ``sale_month`` and the named amounts."""
+    dated = with_computed(sales, {"sale_date": parse_date("data_venda")}).where("sale_date IS NOT NULL")
+    return with_amounts(dated, *amounts).withColumn("sale_month", month_of("sale_date"))
+
+
+def dated_rows(rows: DataFrame, date_column: str) -> DataFrame:
+    """The rows of either feed whose date text starts with a real date, with that as ``sale_date``."""
+    return with_computed(rows, {"sale_date": calendar_day(date_column)}).where("sale_date IS NOT NULL")
 
 
 def has_all_amounts() -> Column:

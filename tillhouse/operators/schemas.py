@@ -6,8 +6,7 @@ A schema is an ordered mapping from column name to Spark SQL type, as ``dict(fra
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 Schema = Mapping[str, str]
 
@@ -43,16 +42,16 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """Give rows exactly the columns of a wider schema, with nulls for those they lack."""
     present = dict(rows.dtypes)
 
-    def column(name: str, wanted: str) -> Column | str:
+    def column(name: str, wanted: str) -> str:
         if present.get(name) == wanted:
-            return name
-        value = (F.col(name) if name in present else F.lit(None)).cast(wanted)
+            return f"`{name}`"
+        value = f"CAST({f'`{name}`' if name in present else 'NULL'} AS {wanted})"
         if wanted == "string" and present.get(name) in _FRACTIONAL:
             # A code reads the same whether or not its column was a double on the way to text.
-            value = F.regexp_replace(value, r"\.0\z", "")
-        return value.alias(name)
+            value = f"regexp_replace({value}, '[.]0$', '')"
+        return f"{value} AS `{name}`"
 
-    return rows.select(*(column(name, wanted) for name, wanted in schema.items()))
+    return rows.selectExpr(*(column(name, wanted) for name, wanted in schema.items()))
 
 
 def union_widening(*tables: DataFrame) -> DataFrame:

@@ -4,11 +4,12 @@ These operators read sheet rows: ``object_key`` and ``modified_at`` for the work
 ``sheet_no``, ``row_no`` and ``cells``. Only the first sheet counts, and its row 0 is the header.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.arrays import let
-from tillhouse.functions.cells import cell_type, cell_value, column_names, common_type
+from tillhouse.functions.cells import cell_type, cell_value, cells_at, column_names, common_type, places_of
 from tillhouse.operators.schemas import Schema
 
 WORKBOOK = ["object_key", "modified_at"]
@@ -16,46 +17,46 @@ WORKBOOK = ["object_key", "modified_at"]
 MAX_COLUMNS = 16_384
 
 
-def _headers(sheet_rows: DataFrame) -> DataFrame:
+def _headers(sheet_rows: DataFrame, workbook: Sequence[str] = WORKBOOK) -> DataFrame:
     headers = F.col("cells.cell_text")
     return sheet_rows.where("sheet_no = 0 AND row_no = 0").select(
-        *WORKBOOK, headers.alias("headers"), column_names(headers).alias("names")
+        *workbook, headers.alias("headers"), column_names(headers).alias("names")
     )
 
 
 def _bodies(sheet_rows: DataFrame) -> DataFrame:
-    return sheet_rows.where("sheet_no = 0 AND row_no > 0").select(*WORKBOOK, "cells")
+    return sheet_rows.where("sheet_no = 0 AND row_no > 0")
 
 
-def header_names(sheet_rows: DataFrame) -> DataFrame:
+def header_names(sheet_rows: DataFrame, workbook: Sequence[str] = WORKBOOK) -> DataFrame:
     """One row per header cell, with its text and the column name made from it."""
     return (
-        _headers(sheet_rows)
-        .select(*WORKBOOK, F.posexplode(F.arrays_zip("headers", "names")).alias("col_no", "pair"))
-        .select(*WORKBOOK, "col_no", F.col("pair.headers").alias("header"), F.col("pair.names").alias("column_name"))
+        _headers(sheet_rows, workbook)
+        .select(*workbook, F.posexplode(F.arrays_zip("headers", "names")).alias("col_no", "pair"))
+        .selectExpr(*workbook, "col_no", "pair.headers AS header", "pair.names AS column_name")
     )
 
 
-def column_types(sheet_rows: DataFrame) -> DataFrame:
+def column_types(sheet_rows: DataFrame, workbook: Sequence[str] = WORKBOOK) -> DataFrame:
     """One row per workbook and column, with the type that holds its values and their count."""
     bodies = _bodies(sheet_rows)
     found = (
-        bodies.select(*WORKBOOK, F.posexplode("cells").alias("col_no", "cell"))
-        .groupBy(*WORKBOOK, "col_no", cell_type(F.col("cell")).alias("type"))
+        bodies.select(*workbook, F.posexplode("cells").alias("col_no", "cell"))
+        .groupBy(*workbook, "col_no", cell_type("cell").alias("type"))
         .count()
-        .groupBy(*WORKBOOK, "col_no")
+        .groupBy(*workbook, "col_no")
         .agg(
             common_type(F.collect_list("type")).alias("column_type"),
             F.sum(F.when(F.isnotnull("type"), F.col("count"))).alias("n_values"),
         )
     )
-    heights = bodies.groupBy(WORKBOOK).agg(F.count("*").alias("n_rows"))
+    heights = bodies.groupBy(*workbook).agg(F.count("*").alias("n_rows"))
     return (
-        header_names(sheet_rows)
-        .join(found, [*WORKBOOK, "col_no"], "left")
-        .join(heights, WORKBOOK, "left")
+        header_names(sheet_rows, workbook)
+        .join(found, [*workbook, "col_no"], "left")
+        .join(heights, list(workbook), "left")
         .select(
-            *WORKBOOK,
+            *workbook,
             "col_no",
             "column_name",
             F.coalesce("column_type", F.lit("void")).alias("column_type"),
@@ -88,11 +89,7 @@ def unite_sheets(sheet_rows: DataFrame, schema: Schema) -> DataFrame:
 
     ``workbook__key`` says where a row is from. No header can be turned into that name.
     """
-    wanted = F.lit(list(schema)).cast("array<string>")
-    places = let(F.col("names"), lambda names: F.transform(wanted, lambda name: F.array_position(names, name)))
-    rows = _bodies(sheet_rows).join(_headers(sheet_rows).select(*WORKBOOK, places.alias("places")), WORKBOOK)
-    cells = rows.select(
-        F.col("object_key").alias("workbook__key"),
-        *(F.get("cells", F.col("places")[i].cast("int") - 1).alias(name) for i, name in enumerate(schema)),
-    )
-    return cells.withColumns({name: cell_value(F.col(name), column_type) for name, column_type in schema.items()})
+    places = _headers(sheet_rows).select(*WORKBOOK, places_of(schema, F.col("names")).alias("places"))
+    rows = _bodies(sheet_rows).join(places, WORKBOOK)
+    cells = rows.selectExpr("object_key AS workbook__key", *cells_at("places", schema))
+    return cells.withColumns({name: cell_value(name, column_type) for name, column_type in schema.items()})

@@ -11,8 +11,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import calendar_day
 from tillhouse.operators.joins import join_groups
+from tillhouse.operators.sales import dated_rows
 from tillhouse.operators.schemas import union_widening
 
 
@@ -49,4 +49,4 @@ def all_versions(history: DataFrame, batches: DataFrame) -> DataFrame:
 
 def within_days(rows: DataFrame, date_column: str, first: Column | date, last: Column | date) -> DataFrame:
     """The rows whose business day lies in a range, with that day as ``sale_date``."""
-    return rows.withColumn("sale_date", calendar_day(date_column)).where(F.col("sale_date").between(first, last))
+    return dated_rows(rows, date_column).where(F.col("sale_date").between(first, last))

@@ -1,13 +1,14 @@
 """Jobs on snapshots that are rows already: the rows that share ``filial`` and ``extracted_at``."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import Feed
+from tillhouse.functions.dates import local_time, parse_date
 from tillhouse.operators.joins import join_groups
-from tillhouse.operators.sales import AMOUNTS, has_all_amounts, typed_sales
+from tillhouse.operators.sales import AMOUNTS, has_all_amounts, with_amounts
 from tillhouse.operators.sheets import collect_schema, unite_sheets, united_columns
 from tillhouse.operators.snapshots import latest_rows
 from tillhouse.plans.ingest import file_snapshots
@@ -38,9 +39,9 @@ def backfill(lake: Lake, feed: Feed, batches: DataFrame, first: date, last: date
     return merge_batches(lake, feed, batches.where(F.col("batch_date").between(first, last)))
 
 
-def silver_to_gold(lake: Lake, feed: Feed, first: date, last: date) -> MergeReport:
+def silver_to_gold(lake: Lake, feed: Feed, first: date = date.min, last: date = date.max) -> MergeReport:
     """Merge the stored silver batches of a range of batch dates. Absent batches change nothing."""
-    rows = lake.silver(feed).read().where(F.col("batch_date").between(first, last))
+    rows = lake.silver(feed).read().where(f"batch_date BETWEEN DATE '{first}' AND DATE '{last}'")
     return lake.gold(feed).merge(file_snapshots(feed, rows))
 
 
@@ -50,10 +51,26 @@ def save_replaced_rows(lake: Lake, feed: Feed, history: DataFrame, batches: Data
     return lake.log(f"undo/{feed.folder}", join_groups(history, resent, feed.day_key))
 
 
+def restore_rows(lake: Lake, feed: Feed, saved: DataFrame, moment: datetime) -> MergeReport:
+    """Undo re-sends by merging saved rows as the snapshot of a moment. Later snapshots still count."""
+    restored = saved.drop("replaced_at").withColumn("extracted_at", local_time(moment))
+    return merge_batches(lake, feed, restored)
+
+
 def write_typed_sales(batches: DataFrame, path: str) -> DataFrame:
     """Store seller snapshots with real dates and decimals. Rows that resist are flagged, not dropped."""
-    typed = typed_sales(batches).select(
-        *("filial", "extracted_at", "vendedor", "cliente", "tipo_venda", "numero_venda", "sale_date", *AMOUNTS),
+    typed = with_amounts(batches, *AMOUNTS).withColumn("sale_date", parse_date("data_venda"))
+    typed = typed.select(
+        *(
+            "filial",
+            "extracted_at",
+            "vendedor",
+            "cliente",
+            "tipo_venda",
+            "numero_venda",
+            "sale_date",
+            *AMOUNTS,
+        ),
         (F.isnotnull("sale_date") & has_all_amounts()).alias("is_valid"),
     )
     return files.create(batches.sparkSession, typed, path)

@@ -12,7 +12,9 @@ from tillhouse.storage.lake import Lake
 
 def pdf_responses(responses: DataFrame) -> DataFrame:
     """The responses that pass for a PDF, with the place in bronze where each would go."""
-    place = {"feed": F.lit(SELLER.name), "filial": branch_slug("perfil"), "batch_date": F.to_date("received_at")}
+    place = {
+        "feed": F.lit(SELLER.name), "filial": branch_slug("perfil"), "batch_date": F.to_date("received_at")
+    }
     return (
         responses.where(is_pdf_response("content_type", "payload"))
         .withColumns(place)

@@ -5,32 +5,42 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import key_parts
 from tillhouse.functions.payloads import file_format
+from tillhouse.operators.columns import with_computed
 from tillhouse.operators.running import with_running_totals
 from tillhouse.sources.folder import write_files
 from tillhouse.storage.lake import Lake
 
 
-def describe(objects: DataFrame) -> DataFrame:
-    """Add what key and first bytes tell: ``feed``, ``filial``, ``batch_date``, ``file_format``, ``size_bytes``."""
-    content = {"file_format": file_format("payload"), "size_bytes": F.length("payload").cast("bigint")}
-    return objects.withColumns(key_parts(F.col("object_key")) | content)
+def with_key_parts(rows: DataFrame) -> DataFrame:
+    """Add the ``feed``, ``filial`` and ``batch_date`` of ``object_key``, null unless it is a dated key."""
+    return with_computed(rows, key_parts(F.col("object_key")))
 
 
 def with_dated_key(rows: DataFrame) -> DataFrame:
-    """The rows whose ``object_key`` is a dated key, with its ``feed``, ``filial`` and ``batch_date``."""
-    return rows.withColumns(key_parts(F.col("object_key"))).where(F.isnotnull("batch_date"))
+    """The rows whose ``object_key`` is a dated key, with its parts."""
+    return with_key_parts(rows).where("batch_date IS NOT NULL")
+
+
+def _with_format(objects: DataFrame) -> DataFrame:
+    size = F.length("payload").cast("bigint")
+    return objects.withColumns({"file_format": file_format("payload"), "size_bytes": size})
+
+
+def describe(objects: DataFrame) -> DataFrame:
+    """Add all that can be told without decoding: the key's parts, ``file_format`` and ``size_bytes``."""
+    return _with_format(with_key_parts(objects))
 
 
 def catalog(objects: DataFrame) -> DataFrame:
     """Describe every raw object and number the versions of each key by time of upload."""
     numbered = with_running_totals(
-        describe(objects).drop("payload"),
+        _with_format(objects).drop("payload"),
         {"version_no": F.lit(1)},
         group=["object_key"],
         order=["modified_at", "object_id"],
-        block=F.substring(F.col("modified_at").cast("string"), 1, len("yyyy-MM-dd HH")),
+        block=F.unix_date(F.to_date("modified_at")) * 24 + F.hour("modified_at"),
     )
-    return numbered.select(
+    return with_key_parts(numbered).select(
         *("object_id", "feed", "filial", "batch_date", "file_format", "size_bytes"),
         F.col("version_no").cast("int"),
         (F.col("version_no") == F.col("version_no_total")).alias("is_current"),
@@ -45,7 +55,7 @@ def current_ids(objects: DataFrame) -> DataFrame:
 
 def archive_objects(lake: Lake, objects: DataFrame) -> DataFrame:
     """Archive every object that has a dated key. Returns the stray keys, which are logged."""
-    described = describe(objects)
+    described = with_key_parts(objects)
     lake.archive.add(described.where(F.isnotnull("batch_date")))
     strays = described.where(F.isnull("batch_date")).select("object_id", "object_key", "modified_at")
     return lake.log("stray_keys", strays)

@@ -2,22 +2,24 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import SELLER, Feed
-from tillhouse.functions.cells import cell_value
+from tillhouse.functions.cells import cell_value, cells_at, places_of
 from tillhouse.functions.page_layout import narrow_gaps
 from tillhouse.operators.joins import join_groups
 from tillhouse.operators.report_parser import DEFAULT_LAYOUT, ReportLayout, parse_sales
 from tillhouse.operators.sheets import collect_schema
 from tillhouse.plans.catalog import current_ids
 from tillhouse.plans.validation import decode_and_check, quarantine_files
+from tillhouse.session import background
 from tillhouse.sources.workbooks import body_rows
 from tillhouse.storage.gold import BOOKKEEPING, file_snapshot
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.layout import PARTITION_COLUMN
 from tillhouse.storage.scratch import Stage, staging
+from tillhouse.storage.silver import BATCH
 
 ORIGIN = ["filial", "batch_date", "extracted_at", "object_id"]
 # Cells that do not fit their column's declared type, as a JSON object of their texts.
@@ -53,21 +55,18 @@ def _workbook_rows(feed: Feed, parts: DataFrame) -> DataFrame:
     names = parts.where("part_no = 0").select(F.explode("names").alias("column_name")).distinct()
     declared = {name: column_type for name, column_type in feed.columns.items() if name not in ORIGIN}
     schema = declared | collect_schema(names.withColumn("column_type", F.lit("string"))) | declared
+    stored = {_stored_name(name): column_type for name, column_type in schema.items()}
 
-    places = F.array(*(F.array_position("names", name) - 1 for name in schema)).cast("array<int>")
-    cells = {name: F.get("cells", F.col("places")[index]) for index, name in enumerate(schema)}
-    values = {name: cell_value(cell, schema[name]) for name, cell in cells.items()}
-
-    def misfit(name: str) -> Column:
-        return F.when(values[name].isNull(), cell_value(cells[name], "string")).alias(name)
-
-    misfits = [misfit(name) for name, column_type in schema.items() if column_type != "string"]
-    return body_rows(parts.withColumn("places", places)).select(
-        *(value.alias(_stored_name(name)) for name, value in values.items()),
-        F.when(F.coalesce(F.lit(None), *misfits).isNotNull(), F.to_json(F.struct(misfits))).alias(MISFITS),
-        *ORIGIN,
-        feed.position_column,
-    )
+    rows = body_rows(parts.withColumn("places", places_of(schema, F.col("names"))))
+    cells = rows.selectExpr(*cells_at("places", stored), *ORIGIN, feed.position_column)
+    values = {name: cell_value(name, column_type) for name, column_type in stored.items()}
+    misfits = [
+        F.when(F.isnull(values[name]), cell_value(name, "string")).alias(name)
+        for name, column_type in stored.items()
+        if column_type != "string"
+    ]
+    any_misfit = F.isnotnull(F.coalesce(F.lit(None), *misfits))
+    return cells.withColumns(values | {MISFITS: F.when(any_misfit, F.to_json(F.struct(misfits)))})
 
 
 def _report_rows(feed: Feed, parts: DataFrame, layout: ReportLayout) -> DataFrame:
@@ -77,38 +76,40 @@ def _report_rows(feed: Feed, parts: DataFrame, layout: ReportLayout) -> DataFram
 
 
 def read_delivery(
-    lake: Lake, feed: Feed, objects: DataFrame, park: Stage, layout: ReportLayout = DEFAULT_LAYOUT
+    feed: Feed, objects: DataFrame, park: Stage, layout: ReportLayout = DEFAULT_LAYOUT
 ) -> Delivery:
-    """Decode a feed's files once, quarantine the unusable ones and turn the others into rows.
+    """Decode and check a feed's files once, and turn the usable ones into rows.
 
     The result is valid for as long as the tables that ``park`` makes.
     """
     parts = park(decode_and_check(objects, feed))
-    checked_files = parts.where("part_no = 0")
-    quarantine_files(lake, checked_files)
     usable = parts.where("status = 'ok'").withColumnRenamed("modified_at", "extracted_at")
     rows = _report_rows(feed, usable, layout) if feed.name == SELLER.name else _workbook_rows(feed, usable)
-    described = ["object_id", "object_key", "modified_at", "feed", "filial", "batch_date", "status"]
-    return Delivery(feed, checked_files.select(described), park(rows))
+    return Delivery(feed, parts.where("part_no = 0"), park(rows))
 
 
 def write_silver(lake: Lake, delivery: Delivery) -> DataFrame:
-    """Store the last usable version of each key as its batch, which a file without rows clears.
+    """Store each key's last usable version as its batch, and quarantine the unusable files.
 
-    Returns the files, which are logged, with ``n_rows`` and whether each ``is_current``.
+    A file without rows clears its batch. Returns the files, which are logged, with their
+    ``status``, their ``n_rows`` and whether each ``is_current``.
     """
-    current = current_ids(delivery.files.where("status = 'ok'")).withColumn("is_current", F.lit(True))
+    files = delivery.files.select("object_id", "object_key", "modified_at", "feed", *BATCH, "status")
+    current = current_ids(files.where("status = 'ok'")).withColumn("is_current", F.lit(True))
     counts = delivery.rows.groupBy("object_id").agg(F.count("*").alias("n_rows"))
-    read = delivery.files.join(current, "object_id", "left").join(counts, "object_id", "left")
-    read = lake.log("files_read", read.fillna({"is_current": False, "n_rows": 0}))
-
-    batches = read.where("is_current")
-    rows = join_groups(delivery.rows, batches.select("object_id"), ["object_id"], "left_semi")
-    lake.silver(delivery.feed).overwrite(rows, emptied=batches.where("n_rows = 0"))
+    read = files.join(current, "object_id", "left").join(counts, "object_id", "left")
+    with background(lake.spark) as start:
+        start(quarantine_files, lake, delivery.files)
+        read = lake.log("files_read", read.fillna({"is_current": False, "n_rows": 0}))
+        batches = read.where("is_current")
+        rows = join_groups(delivery.rows, batches.select("object_id"), ["object_id"], "left_semi")
+        lake.silver(delivery.feed).overwrite(rows, emptied=batches.where("n_rows = 0"))
     return read
 
 
-def bronze_to_silver(lake: Lake, feed: Feed, objects: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
+def bronze_to_silver(
+    lake: Lake, feed: Feed, objects: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Turn a feed's raw files into silver batches. Returns the report of :func:`write_silver`."""
     with staging(lake.spark) as park:
-        return write_silver(lake, read_delivery(lake, feed, objects, park, layout))
+        return write_silver(lake, read_delivery(feed, objects, park, layout))

@@ -16,6 +16,7 @@ from tillhouse.operators.sales import per_feed
 from tillhouse.plans.catalog import with_dated_key
 from tillhouse.plans.ingest import read_delivery, write_silver
 from tillhouse.plans.requests import named_branches
+from tillhouse.session import background
 from tillhouse.storage.gold import MergeReport
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.scratch import staging
@@ -48,9 +49,18 @@ def _stage(name: str) -> Iterator[None]:
         raise StageFailed(name) from error
 
 
-def _chosen(objects: DataFrame, branches: DataFrame | None, batch_date: date | None) -> DataFrame:
+def chosen_objects(
+    objects: DataFrame, branches: str | DataFrame | None = None, batch_date: date | None = None
+) -> DataFrame:
+    """The raw objects of some branches and one batch date, where None takes them all.
+
+    ``branches`` is a comma-separated list of names, of which an empty one means the head branch,
+    or a table with a ``filial`` column.
+    """
     if branches is None and batch_date is None:
         return objects
+    if isinstance(branches, str):
+        branches = named_branches(objects.sparkSession, branches)
     chosen = with_dated_key(objects)
     if batch_date is not None:
         chosen = chosen.where(F.col("batch_date") == batch_date)
@@ -69,25 +79,23 @@ def refresh(
 ) -> RefreshReport:
     """Write each feed's silver, then merge each feed's files into gold.
 
-    ``branches`` is a comma-separated list of names, where an empty one means the head branch, or
-    a table with a ``filial`` column. None takes every branch, and likewise for ``batch_date``.
+    ``branches`` and ``batch_date`` narrow the files down as in :func:`chosen_objects`.
 
     Gold gets every usable version of a key and not only the one in silver, because a morning
     file can correct an old day that the evening file no longer holds. The first stage that fails
     raises :class:`StageFailed`. Every stage can be repeated.
     """
-    if isinstance(branches, str):
-        branches = named_branches(lake.spark, branches)
-    objects = _chosen(objects, branches, batch_date)
-    deliveries, files, merges = {}, {}, {}
-    with staging(lake.spark) as park:
+    objects = chosen_objects(objects, branches, batch_date)
+    files, merges = {}, {}
+    with staging(lake.spark) as park, background(lake.spark) as start:
+        # Decoding changes nothing in the lake, so the feeds need not wait for each other.
+        deliveries = {feed: start(read_delivery, feed, objects, park, layout) for feed in feeds}
         for feed in feeds:
             with _stage(f"{feed.name} silver"):
-                deliveries[feed] = read_delivery(lake, feed, objects, park, layout)
-                files[feed] = write_silver(lake, deliveries[feed])
+                files[feed] = write_silver(lake, deliveries[feed].result())
         for feed in feeds:
             with _stage(f"{feed.name} gold"):
-                merges[feed] = lake.gold(feed).merge(deliveries[feed].snapshots)
+                merges[feed] = lake.gold(feed).merge(deliveries[feed].result().snapshots)
     return RefreshReport(files, merges)
 
 
@@ -97,9 +105,13 @@ def branch_outcomes(lake: Lake, report: RefreshReport, branches: DataFrame) -> D
     def outcomes(feed: Feed, files: DataFrame) -> DataFrame:
         usable = files.groupBy("filial").agg(F.count_if(F.col("status") == "ok").alias("n_files"))
         changed = report.merges[feed].days.where("action != 'kept'").groupBy("filial")
-        moved = changed.agg(F.sum("rows_before").alias("rows_removed"), F.sum("rows_after").alias("rows_added"))
+        moved = changed.agg(
+            F.sum("rows_before").alias("rows_removed"), F.sum("rows_after").alias("rows_added")
+        )
         held = lake.gold(feed).read().groupBy("filial").agg(F.count("*").alias("rows_after"))
-        status = F.when(F.isnull("n_files"), "missing").when(F.col("n_files") > 0, "merged").otherwise("unusable")
+        status = (
+            F.when(F.isnull("n_files"), "missing").when(F.col("n_files") > 0, "merged").otherwise("unusable")
+        )
         return (
             branches.select("filial")
             .distinct()

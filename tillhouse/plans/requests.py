@@ -16,7 +16,11 @@ def listed_branches(runs: DataFrame) -> DataFrame:
 
 def named_branches(spark: SparkSession, names: str) -> DataFrame:
     """The distinct slugs of one comma-separated list. An empty list means the head branch."""
-    return listed_branches(spark.range(1, numPartitions=1).select(F.lit(names).alias("perfis"))).select("filial").distinct()
+    return (
+        listed_branches(spark.range(1, numPartitions=1).select(F.lit(names).alias("perfis")))
+        .select("filial")
+        .distinct()
+    )
 
 
 def requested_files(runs: DataFrame) -> DataFrame:

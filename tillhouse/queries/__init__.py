@@ -3,3 +3,20 @@
 The tables are described in :mod:`tillhouse.sources.tables`. A query that stores something does so
 in a new lake in the shared working space, and returns its result as read back from there.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.queries import bronze, business, gold, history, quality, reports, sheets, silver, streams
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries, by the name of their function."""
+    return {
+        name: function
+        for module in (bronze, sheets, reports, silver, gold, history, quality, business, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

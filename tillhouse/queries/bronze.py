@@ -17,7 +17,9 @@ from tillhouse.storage.scratch import new_folder
 
 def branch_list_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branches that each run lists, in order, as typed and as slugs."""
-    return listed_branches(load(spark, data_dir, "refresh_runs")).select("run_id", "item_no", "perfil", "filial")
+    return listed_branches(load(spark, data_dir, "refresh_runs")).select(
+        "run_id", "item_no", "perfil", "filial"
+    )
 
 
 def branch_slug_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +64,13 @@ def bronze_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_folder(spark, "bronze")
     export_folder(load(spark, data_dir, "bronze_objects"), root)
     requests = requested_files(load(spark, data_dir, "refresh_runs"))
-    fetched = fetch_files(requests.select("feed", "filial", "batch_date", F.col("bronze_key").alias("object_key")), root)
+    fetched = fetch_files(
+        requests.select("feed", "filial", "batch_date", F.col("bronze_key").alias("object_key")), root
+    )
     content = F.when(F.length("payload") > 0, F.col("payload"))
-    return fetched.withColumns({"found": content.isNotNull(), **fingerprint(content)}).drop("object_key", "payload")
+    return fetched.withColumns({"found": content.isNotNull(), **fingerprint(content)}).drop(
+        "object_key", "payload"
+    )
 
 
 def bronze_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +81,9 @@ def bronze_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feeds, branches and dates for which fewer files landed than runs were started."""
-    return extractions.missing_files(load(spark, data_dir, "refresh_runs"), load(spark, data_dir, "bronze_objects"))
+    return extractions.missing_files(
+        load(spark, data_dir, "refresh_runs"), load(spark, data_dir, "bronze_objects")
+    )
 
 
 def identical_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

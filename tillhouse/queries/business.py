@@ -28,7 +28,9 @@ def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.ticket_quantiles(load(spark, data_dir, "seller_master"))
 
 
-def branch_revenue_forecast(spark: SparkSession, data_dir: str, first_day: date = date(2024, 2, 15)) -> DataFrame:
+def branch_revenue_forecast(
+    spark: SparkSession, data_dir: str, first_day: date = date(2024, 2, 15)
+) -> DataFrame:
     """Two weeks of forecast daily revenue per branch, next to what happened and a flat baseline."""
     return forecasts.daily_forecast(load(spark, data_dir, "seller_master"), first_day)
 
@@ -45,7 +47,9 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which product groups each seller sells and how much discount they give."""
-    return products.product_mix(load(spark, data_dir, "detail_master"), load(spark, data_dir, "seller_master"))
+    return products.product_mix(
+        load(spark, data_dir, "detail_master"), load(spark, data_dir, "seller_master")
+    )
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ from tillhouse.analytics.quality import gold_totals
 from tillhouse.feeds import DETAIL, FEEDS, SELLER, Feed
 from tillhouse.functions.branches import DEFAULT_BRANCH
 from tillhouse.operators.sales import per_feed
-from tillhouse.plans.batches import backfill, merge_batches, save_replaced_rows
+from tillhouse.operators.snapshots import latest_rows, replace_days
+from tillhouse.plans.batches import backfill, merge_batches, save_replaced_rows, silver_to_gold, store_batches
+from tillhouse.plans.capture import capture_reports
 from tillhouse.plans.refresh import branch_outcomes, refresh
 from tillhouse.plans.requests import listed_branches
 from tillhouse.queries.silver import MAIN_DETAIL_COLUMNS
@@ -40,6 +42,29 @@ def detail_gold_merge_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold_totals(DETAIL, gold, ["filial", "sale_date"]).drop("object_id")
 
 
+def detail_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detailed gold as it would be if only each branch's newest snapshot were merged. Stores nothing."""
+    newest = latest_rows(load(spark, data_dir, "detail_batches"), ["filial"])
+    merged = replace_days(load(spark, data_dir, "detail_master"), newest, DETAIL.day_key)
+    return merged.select(*DETAIL.columns, "extracted_at")
+
+
+def seller_silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals of seller gold when it is rebuilt from stored silver, which has each day's last run."""
+    lake = Lake.scratch(spark).with_history({SELLER: load(spark, data_dir, "seller_master")})
+    store_batches(lake, SELLER, load(spark, data_dir, "seller_batches"))
+    silver_to_gold(lake, SELLER)
+    return gold_totals(SELLER, lake.gold(SELLER).read(), SELLER.day_key).drop("object_id")
+
+
+def captured_reports_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seller feed from end to end: web responses to bronze, silver and a new gold table."""
+    lake = Lake.scratch(spark)
+    capture_reports(lake, load(spark, data_dir, "captured_responses"))
+    refresh(lake, lake.captured_reports.as_objects(), feeds=[SELLER])
+    return lake.gold(SELLER).read().select(*SELLER.columns, F.col("snapshot.object_id").alias("response_id"))
+
+
 def gold_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seller gold built from the snapshots alone, with the time at which each row was extracted."""
     lake = Lake.scratch(spark)
@@ -85,11 +110,18 @@ def refresh_requested_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark).with_history(load_masters(spark, data_dir))
     report = refresh(lake, load(spark, data_dir, "bronze_objects"), branches=branches, batch_date=batch_date)
     outcomes = branch_outcomes(lake, report, branches)
-    return outcomes.select("feed", "filial", F.lit(batch_date).cast("date").alias("batch_date"), *outcomes.columns[2:])
+    return outcomes.select(
+        "feed", "filial", F.lit(batch_date).cast("date").alias("batch_date"), *outcomes.columns[2:]
+    )
 
 
 def refresh_detail_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The short refresh, of the head branch's detailed feed alone, and that branch's gold after it."""
     lake = Lake.scratch(spark).with_history({DETAIL: load(spark, data_dir, "detail_master")})
     refresh(lake, load(spark, data_dir, "bronze_objects"), feeds=[DETAIL], branches=DEFAULT_BRANCH)
-    return lake.gold(DETAIL).read().where(F.col("filial") == DEFAULT_BRANCH).select(*MAIN_DETAIL_COLUMNS, "filial")
+    return (
+        lake.gold(DETAIL)
+        .read()
+        .where(F.col("filial") == DEFAULT_BRANCH)
+        .select(*MAIN_DETAIL_COLUMNS, "filial")
+    )

@@ -16,7 +16,9 @@ def _seller_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 def merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every snapshot of both feeds: rows before, dates sent, rows removed, added and after."""
     batches = load_batches(spark, data_dir)
-    return per_feed(load_masters(spark, data_dir), lambda feed, master: history.merge_log(feed, master, batches[feed]))
+    return per_feed(
+        load_masters(spark, data_dir), lambda feed, master: history.merge_log(feed, master, batches[feed])
+    )
 
 
 def gold_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 3, 6, 15)) -> DataFrame:
@@ -54,6 +56,11 @@ def late_resend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.resend_lags(load_batches(spark, data_dir))
 
 
+def silver_overwritten_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections that a later run overwrote in silver, and that rebuilding gold from silver would lose."""
+    return per_feed(load_batches(spark, data_dir), history.overwritten_days)
+
+
 def intraday_revenue_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of a day's final revenue that each branch has reported by the hour of each run."""
     return history.revenue_pace(load(spark, data_dir, "seller_batches"))

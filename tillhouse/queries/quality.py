@@ -25,7 +25,9 @@ def gold_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_day_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spreadsheet revenue against seller-report revenue, per branch and day."""
-    return reconciliation.compare_days(load(spark, data_dir, "detail_master"), load(spark, data_dir, "seller_master"))
+    return reconciliation.compare_days(
+        load(spark, data_dir, "detail_master"), load(spark, data_dir, "seller_master")
+    )
 
 
 def feed_sale_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

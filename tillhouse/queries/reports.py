@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics import commissions, reports
 from tillhouse.feeds import SELLER
-from tillhouse.functions.keys import key_parts
 from tillhouse.operators.partitioning import spread
 from tillhouse.operators.report_parser import (
     REPORT,
@@ -16,6 +15,7 @@ from tillhouse.operators.report_parser import (
     parse_sales,
     with_sale_fields,
 )
+from tillhouse.plans.catalog import with_key_parts
 from tillhouse.plans.validation import decode_by_content
 from tillhouse.sources.pdfs import printed_lines
 from tillhouse.sources.tables import load
@@ -26,7 +26,9 @@ LINE = [*REPORT, "page_no", "line_no"]
 
 def pdf_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of every raw file that is a PDF, in reading order, with column gaps as two spaces."""
-    return printed_lines(decode_by_content(Lake.scratch(spark), load(spark, data_dir, "bronze_objects"), SELLER))
+    return printed_lines(
+        decode_by_content(Lake.scratch(spark), load(spark, data_dir, "bronze_objects"), SELLER)
+    )
 
 
 def pdf_page_layout_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +45,14 @@ def report_sale_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the parser makes of every non-blank line, with its state and the current seller."""
-    return classify_lines(load(spark, data_dir, "report_pages")).select(*LINE, "outcome", "awaiting", "vendedor")
+    return classify_lines(load(spark, data_dir, "report_pages")).select(
+        *LINE, "outcome", "awaiting", "vendedor"
+    )
 
 
 def report_seller_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales of all reports, each credited to the seller of its section."""
-    pages = load(spark, data_dir, "report_pages").withColumns(key_parts(F.col("object_key")))
+    pages = with_key_parts(load(spark, data_dir, "report_pages"))
     return parse_sales(pages).select(*LINE, *SELLER.columns)
 
 
@@ -90,4 +94,6 @@ def report_boilerplate_candidates(spark: SparkSession, data_dir: str) -> DataFra
 
 def gold_uncleared_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days that stay in gold although a later report covers them and shows no sales."""
-    return reports.uncleared_days(load(spark, data_dir, "report_pages"), load(spark, data_dir, "seller_master"))
+    return reports.uncleared_days(
+        load(spark, data_dir, "report_pages"), load(spark, data_dir, "seller_master")
+    )

@@ -8,14 +8,22 @@ from tillhouse.operators.sheets import column_types, header_names
 from tillhouse.plans.batches import write_united_sheets
 from tillhouse.plans.validation import decode_by_content
 from tillhouse.sources.tables import load
-from tillhouse.sources.workbooks import typed_cells
+from tillhouse.sources.workbooks import sheet_rows, typed_cells
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.scratch import new_folder
 
 
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed cells of the first sheet of every raw file that is a workbook, whatever its key."""
-    return typed_cells(decode_by_content(Lake.scratch(spark), load(spark, data_dir, "bronze_objects"), DETAIL))
+    return typed_cells(
+        decode_by_content(Lake.scratch(spark), load(spark, data_dir, "bronze_objects"), DETAIL)
+    )
+
+
+def workbook_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw workbook's schema, inferred from its bytes, to see what a new export needs declared."""
+    parts = decode_by_content(Lake.scratch(spark), load(spark, data_dir, "bronze_objects"), DETAIL)
+    return column_types(sheet_rows(parts), ["object_id"])
 
 
 def sheet_header_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,12 +24,16 @@ def _silver_from_bronze(spark: SparkSession, data_dir: str, feed: Feed) -> DataF
 
 def detail_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each key's last usable workbook into a silver batch, and return silver's main columns."""
-    return _silver_from_bronze(spark, data_dir, DETAIL).select(*BATCH, "object_id", "row_no", *MAIN_DETAIL_COLUMNS)
+    return _silver_from_bronze(spark, data_dir, DETAIL).select(
+        *BATCH, "object_id", "row_no", *MAIN_DETAIL_COLUMNS
+    )
 
 
 def seller_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each key's last usable PDF report into a silver batch of sales, and return silver."""
-    return _silver_from_bronze(spark, data_dir, SELLER).select("object_id", "sale_no", *SELLER.columns, "batch_date")
+    return _silver_from_bronze(spark, data_dir, SELLER).select(
+        "object_id", "sale_no", *SELLER.columns, "batch_date"
+    )
 
 
 def seller_sales_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +55,15 @@ def silver_batch_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     def stored(feed: Feed, batches: DataFrame) -> DataFrame:
         store_batches(lake, feed, batches)
         runs = batches.groupBy(BATCH).agg(F.count_distinct("extracted_at").alias("n_runs"))
-        days = lake.silver(feed).read(declared_only=True).groupBy(*BATCH, "extracted_at", feed.date_column).count()
-        held = days.groupBy(*BATCH, "extracted_at").agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_dates"))
+        days = (
+            lake.silver(feed)
+            .read(declared_only=True)
+            .groupBy(*BATCH, "extracted_at", feed.date_column)
+            .count()
+        )
+        held = days.groupBy(*BATCH, "extracted_at").agg(
+            F.sum("count").alias("n_rows"), F.count("*").alias("n_dates")
+        )
         return runs.join(held, BATCH)
 
     return per_feed(load_batches(spark, data_dir), stored)

@@ -1,4 +1,6 @@
-SELECT *, regexp_replace(lower(perfil), '[^\pL\pN]', '_', 'g') AS filial
+-- DuckDB's lower() drops the dot of İ, which Unicode's full case mapping keeps as a mark.
+SELECT *, lower(replace(perfil, 'İ', 'i' || chr(775))) AS branch_name,
+       regexp_replace(branch_name, '[^\pL\pN]', '_', 'g') AS filial
 FROM (
     SELECT run_id, started_at, generate_subscripts(items, 1) - 1 AS item_no, unnest(items) AS perfil
     FROM (

@@ -14,8 +14,8 @@ from tillhouse.streaming.increments import catch_up, replay
 
 def _streamed_gold(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     lake = Lake.scratch(spark).with_history({feed: load(spark, data_dir, f"{feed.name}_master")})
-    objects = replay(load(spark, data_dir, "bronze_objects"))
-    catch_up(objects, handlers.merge_files(lake, feed), lake.checkpoint(f"{feed.name}_files"))
+    objects = replay(spark, data_dir, "bronze_objects")
+    catch_up(objects, handlers.merge_files(lake, [feed]), lake.checkpoint(f"{feed.name}_files"))
     return lake.gold(feed).read()
 
 
@@ -32,7 +32,7 @@ def stream_detail_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_report_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each extraction's first PDF, picked from a stream of responses and landed in bronze once."""
     lake = Lake.scratch(spark)
-    responses = replay(load(spark, data_dir, "captured_responses"))
+    responses = replay(spark, data_dir, "captured_responses")
     catch_up(responses, handlers.land_reports(lake), lake.checkpoint("captured_reports"))
     stored = lake.captured_reports.read().withColumns(fingerprint("payload"))
     return stored.select("extraction_id", "response_id", "received_at", "size_bytes", "sha256")
@@ -41,14 +41,16 @@ def stream_report_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_seller_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live totals per seller and day, where each new snapshot of a day withdraws the one before."""
     lake = Lake.scratch(spark)
-    sales = replay(load(spark, data_dir, "seller_batches"))
+    sales = replay(spark, data_dir, "seller_batches")
     catch_up(sales, handlers.update_seller_day_totals(lake), lake.checkpoint("seller_day_totals"))
-    columns = ["filial", "data_venda", "vendedor", "n_sales", "revenue", "seller_commission", "snapshot.extracted_at"]
+    columns = [
+        "filial", "data_venda", "vendedor", "n_sales", "revenue", "seller_commission", "snapshot.extracted_at"
+    ]
     return handlers.seller_day_totals(lake).read().select(columns)
 
 
 def stream_bronze_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, bytes, wrong formats and late uploads per feed and hour, counted as they arrive."""
     lake = Lake.scratch(spark)
-    watch_arrivals(lake, replay(load(spark, data_dir, "bronze_objects"))).awaitTermination()
+    watch_arrivals(lake, replay(spark, data_dir, "bronze_objects")).awaitTermination()
     return stored_arrivals(lake)

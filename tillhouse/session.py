@@ -1,10 +1,11 @@
 """Setting up Spark for the lake's jobs."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +15,7 @@ def get_session(app_name: str = "tillhouse") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
@@ -29,6 +31,24 @@ def setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[
         spark.conf.set(key, before)
 
 
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Give a function that starts independent Spark work next to the caller's own.
+
+    The block waits for all of it, and raises its first error unless it has one of its own.
+    """
+    started = []
+    with ThreadPoolExecutor() as pool:
+
+        def start(work: Callable, *arguments) -> Future:
+            started.append(pool.submit(inheritable_thread_target(spark)(work), *arguments))
+            return started[-1]
+
+        yield start
+    for future in started:
+        future.result()
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

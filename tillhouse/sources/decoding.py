@@ -53,7 +53,9 @@ def decode_files(files: DataFrame, decode: Decoder, fields: Schema, keep_payload
                 if len(parts) >= _PARTS_PER_BATCH or index == len(batch) - 1:
                     left = batch.drop_columns("payload").take(origins)
                     right = pa.RecordBatch.from_pylist(parts, added_in_arrow)
-                    yield pa.record_batch(left.columns + right.columns, left.column_names + right.column_names)
+                    yield pa.record_batch(
+                        left.columns + right.columns, left.column_names + right.column_names
+                    )
                     origins, parts = [], []
 
     return spread(files).mapInArrow(decode_batches, StructType(carried.fields + added.fields))

@@ -2,7 +2,7 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 
 import pyarrow as pa
@@ -20,7 +20,7 @@ from tillhouse.storage import files
 ship_with_tasks(__name__)
 
 
-def _open_root(root: str) -> tuple[fs.FileSystem, str]:
+def open_root(root: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a qualified Hadoop address, and the folder's path within it."""
     scheme, _, rest = root.partition(":")
     if scheme == "file":
@@ -43,7 +43,7 @@ def write_files(objects: DataFrame, root: str) -> int:
     root = files.qualified(objects.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = _open_root(root)
+        store, folder = open_root(root)
         for batch in batches:
             for key, payload in zip(batch["object_key"].to_pylist(), batch["payload"]):
                 path = f"{folder}/{key}"
@@ -67,7 +67,7 @@ def fetch_files(requests: DataFrame, root: str) -> DataFrame:
     root = files.qualified(requests.sparkSession, root)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = _open_root(root)
+        store, folder = open_root(root)
 
         def read(key: str) -> bytes | None:
             try:
@@ -87,20 +87,14 @@ def fetch_files(requests: DataFrame, root: str) -> DataFrame:
     return spread(paths).mapInArrow(fetch, schema)
 
 
-def scan_folder(
-    spark: SparkSession, root: str, feeds: Sequence[Feed] = FEEDS, batch_date: date | None = None
-) -> DataFrame:
-    """The raw files of some feeds, and optionally of one batch date, as a table of raw objects.
+def list_files(spark: SparkSession, root: str, names: Mapping[str, str]) -> DataFrame:
+    """The files of all branches that match a name pattern, by feed folder, as a table of raw objects.
 
     A file's ``object_id`` is a hash of its key and its modification time.
     """
     root = files.qualified(spark, root)
     # Globs reach branch folders whose name starts with "_", which a plain listing would hide.
-    globs = [
-        f"{root}/{feed.folder}/{branch}{feed.file_stem}_{batch_date or '*'}.{feed.extension}"
-        for feed in feeds
-        for branch in ("", "*/")
-    ]
+    globs = [f"{root}/{folder}/{branch}{name}" for folder, name in names.items() for branch in ("", "*/")]
     if not (matching := [glob for glob in globs if files.count_matches(spark, glob)]):
         return files.empty_table(spark, SCHEMAS["bronze_objects"])
     key = F.substr("path", F.lit(len(root) + 2))
@@ -114,3 +108,11 @@ def scan_folder(
             F.col("content").alias("payload"),
         )
     )
+
+
+def scan_folder(
+    spark: SparkSession, root: str, feeds: Sequence[Feed] = FEEDS, batch_date: date | None = None
+) -> DataFrame:
+    """The raw files of some feeds, and optionally of one batch date, as a table of raw objects."""
+    names = {feed.folder: f"{feed.file_stem}_{batch_date or '*'}.{feed.extension}" for feed in feeds}
+    return list_files(spark, root, names)

@@ -27,8 +27,8 @@ _GLYPHS = {name: str(digit) for digit, name in enumerate(_DIGITS)} | {
     "colon": ":", "at": "@", "ordfeminine": "ª", "ordmasculine": "º",
 }
 _ACCENTS = {
-    "": "", "grave": "̀", "acute": "́", "circumflex": "̂", "tilde": "̃",
-    "dieresis": "̈", "cedilla": "̧",
+    "": "", "grave": "\u0300", "acute": "\u0301", "circumflex": "\u0302", "tilde": "\u0303",
+    "dieresis": "\u0308", "cedilla": "\u0327",
 }
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}"
 _HEX = rb"<[\s0-9A-Fa-f]*>"

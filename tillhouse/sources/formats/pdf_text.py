@@ -64,7 +64,10 @@ def _show(operands: list[bytes], style: _Style, line: Matrix, offset: float, pie
 
 def _draw(document: Document, content: bytes, resources: dict, style: _Style, fonts: dict) -> list[Piece]:
     pieces, operands, saved, line, offset = [], [], [], _IDENTITY, 0.0
-    for token in TOKEN.findall(_INLINE_IMAGE.sub(b" ", content) if b"BI" in content else content):
+    tokens = TOKEN.findall(_INLINE_IMAGE.sub(b" ", content) if b"BI" in content else content)
+    if b"(" in tokens:
+        raise ValueError("a string is not closed")
+    for token in tokens:
         if token[0] in _OPERAND_START:
             operands.append(token)
             continue
@@ -103,9 +106,9 @@ def _draw(document: Document, content: bytes, resources: dict, style: _Style, fo
                 if form.get("/Subtype") == "/Form":
                     to_page = _times(document.get(form, "/Matrix", _IDENTITY), style.to_page)
                     own = document.get(form, "/Resources", resources)
-                    pieces += _draw(document, document.content(form), own, replace(style, to_page=to_page), fonts)
-            case b"(" | b")":
-                raise ValueError("a string is not closed")
+                    pieces += _draw(
+                        document, document.content(form), own, replace(style, to_page=to_page), fonts
+                    )
         operands = []
     return pieces
 

@@ -19,7 +19,9 @@ def read_pdfs(files: DataFrame, keep_payload: bool = False) -> DataFrame:
         {"pieces": f"array<{PIECE}>"},
         keep_payload,
     )
-    return pages.withColumns({"page_no": F.col("part_no"), "page_text": layout_text(F.col("pieces"))}).drop("pieces")
+    return pages.withColumns(
+        {"page_no": F.col("part_no"), "page_text": layout_text(F.col("pieces"))}
+    ).drop("pieces")
 
 
 def printed_lines(pages: DataFrame) -> DataFrame:

@@ -40,9 +40,13 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table."""
-    return spark.read.schema(ddl(SCHEMAS[name])).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(ddl(SCHEMAS[name])).parquet(table_path(data_dir, name))
 
 
 def load_masters(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:

@@ -78,9 +78,9 @@ def typed_cells(parts: DataFrame) -> DataFrame:
     values = {
         "kind": cell["kind"],
         "text_value": F.when(cell["kind"] == "text", cell["cell_text"]),
-        "number_value": cell_value(cell, "double"),
-        "boolean_value": cell_value(cell, "boolean"),
-        "date_value": cell_value(cell, "timestamp"),
+        "number_value": cell_value("cell", "double"),
+        "boolean_value": cell_value("cell", "boolean"),
+        "date_value": cell_value("cell", "timestamp"),
     }
     return (
         sheet_rows(parts)

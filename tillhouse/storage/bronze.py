@@ -65,7 +65,11 @@ class CapturedReports:
     def as_objects(self) -> DataFrame:
         """The stored reports as raw objects, ready for a refresh."""
         renamed = {"response_id": "object_id", "received_at": "modified_at"}
-        return self.read().withColumnsRenamed(renamed).select("object_id", "object_key", "modified_at", "payload")
+        return (
+            self.read()
+            .withColumnsRenamed(renamed)
+            .select("object_id", "object_key", "modified_at", "payload")
+        )
 
     def offer(self, reports: DataFrame) -> None:
         """Store each extraction's earliest report, unless one at least as early is stored.
@@ -74,9 +78,13 @@ class CapturedReports:
         gain or lose a report are rewritten.
         """
         arrival = F.struct("received_at", "response_id")
-        earliest = reports.groupBy("extraction_id").agg(F.min_by(F.struct(*self.SCHEMA), arrival).alias("report"))
+        earliest = reports.groupBy("extraction_id").agg(
+            F.min_by(F.struct(*self.SCHEMA), arrival).alias("report")
+        )
         stored = self.read()
-        rivals = stored.select("extraction_id", arrival.alias("rival_arrival"), F.struct(*PARTITIONS).alias("rival"))
+        rivals = stored.select(
+            "extraction_id", arrival.alias("rival_arrival"), F.struct(*PARTITIONS).alias("rival")
+        )
         with staging(self.spark) as park:
             accepted = park(
                 earliest.select("report.*")
@@ -88,5 +96,7 @@ class CapturedReports:
             neighbours = join_groups(stored, touched, PARTITIONS, "left_semi")
             kept = neighbours.join(accepted.select("extraction_id"), "extraction_id", "left_anti")
             # Spark only replaces partitions that get rows, so a vacated one gets a row of nulls.
-            rows = accepted.select(*self.SCHEMA).unionByName(kept).unionByName(vacated, allowMissingColumns=True)
+            rows = (
+                accepted.select(*self.SCHEMA).unionByName(kept).unionByName(vacated, allowMissingColumns=True)
+            )
             files.overwrite_partitions(cluster(rows, PARTITIONS), self.path, PARTITIONS)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_day
 from tillhouse.operators.joins import join_groups
+from tillhouse.operators.partitioning import cluster
 from tillhouse.operators.schemas import Schema, conform, united_schema
 from tillhouse.operators.snapshots import is_latest
 from tillhouse.storage import files
@@ -81,8 +82,7 @@ class GoldTable:
             raise FileExistsError(f"{self.path} already holds a history")
         layout = self._new_layout(history)
         rows = layout.assign(self._stamped(history.withColumn("snapshot", F.lit(None)), increment=None))
-        rows = rows.hint("rebalance", *layout.columns).sortWithinPartitions(*layout.columns, "filial")
-        files.append(rows, self.path, layout.columns)
+        files.append(cluster(rows, layout.columns), self.path, layout.columns)
 
     def merge(
         self,
@@ -123,13 +123,17 @@ class GoldTable:
             if all(schema[name] == column_type for name, column_type in stored.dtypes):
                 stored = stored.where(layout.partition.isin(changed))
             version = [*self.day_key, "snapshot"]
-            kept = join_groups(stored, versions.where(outdated).select(self.day_key), self.day_key, "left_anti")
+            kept = join_groups(
+                stored, versions.where(outdated).select(self.day_key), self.day_key, "left_anti"
+            )
             added = join_groups(offered, versions.where(accepted).select(version), version, "left_semi")
             # Kept rows already lie in their partitions, so only the added ones are moved.
             rows = conform(kept, schema).union(conform(added, schema).hint("rebalance", *layout.columns))
             rows = combine(rows) if combine else rows
-            files.overwrite_partitions(rows.sortWithinPartitions(*layout.columns, "filial"), self.path, layout.columns)
-        log.info("%s: %d rows removed, %d rows after the merge", self.path, report.rows_removed, report.rows_after)
+            files.overwrite_partitions(rows, self.path, layout.columns)
+        log.info(
+            "%s: %d rows removed, %d rows after the merge", self.path, report.rows_removed, report.rows_after
+        )
         return report
 
     def _open(self) -> tuple[DataFrame, Layout | None]:
@@ -154,7 +158,9 @@ class GoldTable:
 
     def _compare(self, stored: DataFrame, offered: DataFrame, layout: Layout) -> DataFrame:
         """Log each stored and offered version of the days in the partitions that are offered to."""
-        touched = [row[0] for row in offered.select(layout.columns).distinct().select(layout.partition).collect()]
+        touched = [
+            row[0] for row in offered.select(layout.columns).distinct().select(layout.partition).collect()
+        ]
         version = list(dict.fromkeys([*layout.columns, *self.day_key, "snapshot", "increment"]))
         sides = (
             stored.where(layout.partition.isin(touched))
@@ -164,7 +170,9 @@ class GoldTable:
         versions = sides.groupBy(version).agg(
             F.count_if("is_stored").alias("n_stored"), F.count_if(~F.col("is_stored")).alias("n_offered")
         )
-        versions = versions.withColumn("is_latest", is_latest(self.day_key, "snapshot"))
+        # A snapshot that came whole outranks pieces of itself, so mixing batch and stream doubles nothing.
+        ranked = versions.withColumn("rank", F.struct("snapshot", F.isnull("increment")))
+        versions = ranked.withColumn("is_latest", is_latest(self.day_key, "rank")).drop("rank")
         return files.log_run(self.spark, versions, self.log_path)
 
     def _day_actions(self, versions: DataFrame) -> DataFrame:

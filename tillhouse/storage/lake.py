@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import Feed
 from tillhouse.operators.schemas import Schema
+from tillhouse.session import background
 from tillhouse.storage import files
 from tillhouse.storage.bronze import Archive, CapturedReports
 from tillhouse.storage.gold import GoldTable
@@ -48,12 +49,15 @@ class Lake:
 
     def gold_table(self, name: str, columns: Schema, date_column: str) -> GoldTable:
         path, log_path = f"{self.root}/gold/{name}", f"{self.root}/audit/merges/{name}"
-        return GoldTable(self.spark, path, log_path, columns, date_column, self.match_by_day, self.gold_layout)
+        return GoldTable(
+            self.spark, path, log_path, columns, date_column, self.match_by_day, self.gold_layout
+        )
 
     def with_history(self, histories: Mapping[Feed, DataFrame]) -> "Lake":
         """Start the gold tables of some feeds from existing histories."""
-        for feed, history in histories.items():
-            self.gold(feed).load_history(history)
+        with background(self.spark) as start:
+            for feed, history in histories.items():
+                start(self.gold(feed).load_history, history)
         return self
 
     def checkpoint(self, stream_name: str) -> str:

@@ -40,7 +40,9 @@ def watch_arrivals(lake: Lake, objects: DataFrame, interval: str | None = None)
         files.overwrite_partitions(counts, f"{lake.root}/audit/{NAME}", ["feed"])
 
     with setting(objects.sparkSession, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
-        return start(hourly_arrivals(objects), publish, lake.checkpoint(NAME), interval, output_mode="complete")
+        return start(
+            hourly_arrivals(objects), publish, lake.checkpoint(NAME), interval, output_mode="complete"
+        )
 
 
 def stored_arrivals(lake: Lake) -> DataFrame:

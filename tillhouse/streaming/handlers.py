@@ -5,16 +5,20 @@ could never be dropped. The state is therefore the stored tables themselves, whi
 version of what they hold. That also makes every handler safe to repeat, in any order.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import SELLER, Feed
 from tillhouse.functions.money import TOTAL, total
 from tillhouse.operators.report_parser import DEFAULT_LAYOUT, ReportLayout
-from tillhouse.operators.sales import AMOUNTS, count_and_amounts, typed_sales
+from tillhouse.operators.sales import AMOUNTS, count_and_amounts, with_amounts
 from tillhouse.plans.batches import timed_snapshots
 from tillhouse.plans.capture import pdf_responses
 from tillhouse.plans.ingest import read_delivery
+from tillhouse.plans.validation import quarantine_files
+from tillhouse.session import background
 from tillhouse.storage.gold import GoldTable
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.scratch import staging
@@ -29,12 +33,15 @@ def land_reports(lake: Lake) -> Handler:
     return lambda responses, _: lake.captured_reports.offer(pdf_responses(responses))
 
 
-def merge_files(lake: Lake, feed: Feed, layout: ReportLayout = DEFAULT_LAYOUT) -> Handler:
-    """For raw objects: quarantine a feed's unusable files and merge the others into gold."""
+def merge_files(lake: Lake, feeds: Sequence[Feed], layout: ReportLayout = DEFAULT_LAYOUT) -> Handler:
+    """For raw objects: quarantine the unusable files of some feeds and merge the others into gold."""
 
     def handle(objects: DataFrame, _: int) -> None:
-        with staging(lake.spark) as park:
-            lake.gold(feed).merge(read_delivery(lake, feed, objects, park, layout).snapshots)
+        for feed in feeds:
+            with staging(lake.spark) as park, background(lake.spark) as start:
+                delivery = read_delivery(feed, objects, park, layout)
+                start(quarantine_files, lake, delivery.files)
+                lake.gold(feed).merge(delivery.snapshots)
 
     return handle
 
@@ -66,7 +73,8 @@ def update_seller_day_totals(lake: Lake) -> Handler:
     """For seller snapshot rows: keep :func:`seller_day_totals` at each day's latest snapshot."""
 
     def handle(sales: DataFrame, increment: int) -> None:
-        totals = timed_snapshots(typed_sales(sales)).groupBy(*_SELLER_DAY, "snapshot").agg(*count_and_amounts())
+        snapshots = timed_snapshots(with_amounts(sales, *AMOUNTS))
+        totals = snapshots.groupBy(*_SELLER_DAY, "snapshot").agg(*count_and_amounts())
         with staging(lake.spark) as park:
             seller_day_totals(lake).merge(park(totals), increment, combine=_add_up_pieces)
 

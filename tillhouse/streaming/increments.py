@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.schemas import Schema, ddl
+from tillhouse.sources.tables import SCHEMAS, load, table_path
 from tillhouse.storage import files
 from tillhouse.storage.scratch import new_folder
 
@@ -20,20 +21,28 @@ def read_arrivals(spark: SparkSession, folder: str, schema: Schema, files_per_in
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def replay(table: DataFrame, increments: int = 3) -> DataFrame:
-    """A stored table as a stream of several increments, to catch a streaming job up on a backlog.
+def replay(spark: SparkSession, data_dir: str, name: str, increments: int = 3) -> DataFrame:
+    """An input table as a stream of several increments, to catch a streaming job up on a backlog.
 
-    The rows are copied unchanged and dealt out by hash, so they come in no particular order.
+    A table of many files is read in place. Spark cannot cut a stream within a file, so the rows
+    of any other table are first dealt out, unchanged, to more files in the working space.
     """
-    spark = table.sparkSession
-    folder = new_folder(spark, "replay")
-    files.append(table.withColumn("share__no", F.pmod(F.hash(*table.columns), increments)), folder, ["share__no"])
-    n_files = files.count_matches(spark, f"{folder}/*/*.parquet")
-    return read_arrivals(spark, folder, dict(table.dtypes), max(1, math.ceil(n_files / increments)))
+    folder = table_path(data_dir, name)
+    n_files = files.count_matches(spark, f"{folder}/*.parquet")
+    if n_files < increments:
+        table, folder = load(spark, data_dir, name), new_folder(spark, "replay")
+        dealt = table.withColumn("share__no", F.pmod(F.hash(*table.columns), increments))
+        files.append(dealt, folder, ["share__no"])
+        n_files = files.count_matches(spark, f"{folder}/*/*.parquet")
+    return read_arrivals(spark, folder, SCHEMAS[name], max(1, math.ceil(n_files / increments)))
 
 
 def start(
-    stream: DataFrame, handler: Handler, checkpoint: str, interval: str | None = None, output_mode: str = "append"
+    stream: DataFrame,
+    handler: Handler,
+    checkpoint: str,
+    interval: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each increment to ``handler``, resuming from ``checkpoint``.
 
