@@ -9,13 +9,15 @@ from tillhouse.storage.lake import Lake
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # A zone with daylight saving time shows up anything that treats local times as instants.
     session = (
         SparkSession.builder.master("local[4]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        # Tiny tables never repay the optimising compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "4")
+        # A zone with daylight saving time shows up anything that treats local times as instants.
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

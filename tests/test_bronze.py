@@ -85,11 +85,13 @@ def test_master_files_with_their_own_types_become_one_history(spark, tmp_path):
     for branch, code in codes.items():
         folder = tmp_path / DETAIL.folder / branch.removeprefix("default")
         folder.mkdir(parents=True)
-        parquet.write_table(pa.table({"data": ["01/03/2024"], "c_digo": [code]}), folder / DETAIL.master_file)
+        day = pa.array([datetime(2024, 3, 1)], pa.timestamp("ns")) if code == 7 else ["2024-03-01"]
+        parquet.write_table(pa.table({"data": day, "c_digo": [code]}), folder / DETAIL.master_file)
 
     history = read_master_files(spark, str(tmp_path), DETAIL)
 
     assert bag(history.select("filial", "c_digo")) == bag(
         (b, code and str(code)) for b, code in codes.items()
     )
+    assert bag(history.select("data").distinct()) == bag([("2024-03-01",)])
     assert read_master_files(spark, str(tmp_path), SELLER).isEmpty()

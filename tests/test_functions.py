@@ -14,7 +14,7 @@ from tillhouse.functions.cells import CELL, cell_value, column_names
 from tillhouse.functions.dates import calendar_day, parse_date
 from tillhouse.functions.keys import dated_key, key_parts
 from tillhouse.functions.money import parse_money, to_cents
-from tillhouse.functions.text import compact, layout_column, strip, without_leading_zeros
+from tillhouse.functions.text import compact, layout_columns, strip, without_leading_zeros
 
 # Each example is a whole column, so a few of them cover many values.
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -74,9 +74,7 @@ def test_white_space_is_treated_as_python_treats_it(spark, lines):
 
 
 def test_layout_columns_are_parted_by_two_spaces(spark):
-    check(
-        spark, layout_column("x", 1), {"ANA PAULA   CARLA  X": "CARLA", "ANA \tEVA": "EVA", "ANA CARLA": None}
-    )
+    check(spark, layout_columns("x"), {"ANA PAULA   CARLA \tX": ["ANA PAULA", "CARLA", "X"], "A B": ["A B"]})
 
 
 def test_leading_zeros_go(spark):

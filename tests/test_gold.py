@@ -116,6 +116,25 @@ def test_old_and_new_rows_read_back_under_the_wider_types(spark, gold):
     assert bag(gold.read().select("code", "qtd")) == bag([("41145", 2.0), ("7.5", 1.5), ("41145-B", None)])
 
 
+def test_a_history_with_real_timestamps_is_matched_as_text(spark, lake):
+    times = [("a", datetime(2024, 3, 1), "1"), ("a", datetime(2024, 3, 1, 9), "2")]
+    history = frame(spark, ROWS.replace("data_venda string", "data_venda timestamp_ntz"), times)
+    batch = [("a", "2024-03-01", "3"), ("a", "Total", "4")]
+    expected = bag([("a", "2024-03-01 09:00:00", "2"), *batch])
+
+    lake.with_history({SELLER: history}).gold(SELLER).merge(snapshot(spark, batch, 10))
+
+    assert held(lake.gold(SELLER)) == expected
+    assert bag(replace_days(history, frame(spark, ROWS, batch), SELLER.day_key)) == expected
+
+
+def test_a_merge_too_large_to_broadcast_gives_the_same_rows(spark, gold):
+    gold.load_history(frame(spark, ROWS, HISTORY))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", 1):
+        gold.merge(snapshot(spark, BATCH, 10, f"{ROWS}, canal string"))
+    assert held(gold, "canal") == bag(MERGED)
+
+
 def test_an_absent_table_is_an_empty_history_and_may_start_with_undated_rows(spark, gold):
     assert gold.read().isEmpty() and set(SELLER.columns) < set(gold.read().columns)
     gold.merge(snapshot(spark, [], 9))

@@ -11,7 +11,7 @@ from tests.support import model
 from tests.support.frames import bag, frame, plan_of
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.itemsets import frequent_itemsets
-from tillhouse.operators.joins import join_groups
+from tillhouse.operators.joins import broadcast_if_small, join_groups
 from tillhouse.operators.running import with_running_totals
 from tillhouse.operators.sales import dated_sales
 from tillhouse.operators.schemas import wider_type
@@ -47,6 +47,15 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark, as_if_larg
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("n_groups, is_broadcast", [(5, True), (5000, False)])
+def test_groups_are_broadcast_by_their_measured_size(spark, n_groups, is_broadcast):
+    rows = spark.range(20_000).select((F.col("id") % n_groups).alias("key"))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", 1000):
+        joined = join_groups(rows, broadcast_if_small(rows.groupBy("key").count()), ["key"])
+        assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+        assert joined.count() == 20_000
+
+
 def test_running_totals_continue_across_blocks(spark):
     rng = random.Random(0)
     rows = [(rng.choice(["hot", "hot", "a", None]), n, rng.randint(-5, 9)) for n in range(300)]

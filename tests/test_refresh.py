@@ -1,5 +1,6 @@
 """Bronze to silver to gold on a few files whose right result is plain to see."""
 
+import random
 from datetime import date
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pytest
 
 from tests.support.files import objects, report_file, workbook_file
 from tests.support.frames import bag, data_files, frame
-from tests.support.pdfs import sale_line
+from tests.support.pdfs import document, drawn, sale_line
 from tests.support.workbooks import ERROR, ooxml
 from tillhouse.feeds import DETAIL, SELLER
 from tillhouse.plans.batches import silver_to_gold
@@ -47,6 +48,25 @@ def test_every_fault_has_its_status_and_is_quarantined_once(spark, lake):
     assert bag(kept) == bag((status, file["payload"]) for status, file in files[:-2])
 
 
+def test_no_corruption_fails_the_job_or_touches_another_file(spark, lake):
+    rng = random.Random(0)
+    uncompressed = report_file([]) | {"payload": document(drawn(sale_line(1), "Td"))}
+    intact = [workbook_file(SHEET), workbook_file(SHEET, write=ooxml), uncompressed]
+
+    def corrupted(file: dict) -> dict:
+        payload = bytearray(file["payload"])
+        for place in rng.sample(range(8, len(payload)), 3):
+            payload[place] = rng.choice([0, 255, *b"-9(<[", rng.randrange(256)])
+        return file | {"payload": bytes(payload)}
+
+    verdicts = (
+        validate(lake, objects(spark, *intact, *map(corrupted, intact * 400))).sort("object_id").collect()
+    )
+
+    assert [row.status for row in verdicts[:3]] == ["ok"] * 3
+    assert len(verdicts) == 1203 and "damaged" in {row.status for row in verdicts}
+
+
 def test_silver_keeps_every_column_row_and_value_of_a_sheet(spark, lake):
     sheet = [
         ["Valor (R$)", "Data", "Código", "Filial", "Caixa", "Cells", "Sale Month"],

@@ -8,7 +8,7 @@ from tillhouse.feeds import SELLER
 from tillhouse.functions.dates import month_of, parse_date
 from tillhouse.functions.money import difference, ratio, total
 from tillhouse.operators.columns import with_computed
-from tillhouse.operators.joins import join_groups
+from tillhouse.operators.joins import broadcast_if_small, join_groups
 from tillhouse.operators.report_parser import DEFAULT_LAYOUT, ReportLayout, parse_sales
 from tillhouse.operators.sales import AMOUNTS, count_and_amounts, has_all_amounts, with_amounts
 from tillhouse.operators.snapshots import all_versions, is_latest, latest_subtotals
@@ -108,7 +108,7 @@ def rate_outliers(sales: DataFrame, tolerance_bp: int = 50) -> DataFrame:
         .agg(F.min("rate_bp").alias("usual_bp"))
     )
     return (
-        join_groups(rated, usual, SELLER_KEY)
+        join_groups(rated, broadcast_if_small(usual), SELLER_KEY)
         .where(F.abs(F.col("rate_bp") - F.col("usual_bp")) > tolerance_bp)
         .select(
             *SELLER_KEY,

@@ -70,9 +70,8 @@ def _one_edit_links(names: DataFrame) -> DataFrame:
     name, cut = F.col("customer"), F.col("cut")
     variant = F.concat(F.left(name, cut - 1), F.substr(name, cut + 1))
     # Long variants travel as digests, or a name would cost the square of its length.
-    short_form = F.when(F.octet_length("variant") < _DIGEST_LENGTH, F.col("variant")).otherwise(
-        F.sha2("variant", 256)
-    )
+    is_short = F.octet_length("variant") < _DIGEST_LENGTH
+    short_form = F.when(is_short, F.col("variant")).otherwise(F.sha2("variant", 256))
     filed = (
         spread(names)
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name))))

@@ -64,9 +64,8 @@ def daily_forecast(sales: DataFrame, first_day: date, n_days: int = 14) -> DataF
             (F.least(F.max(age), F.lit(LEARNING_DAYS)) / 7).alias("weeks_seen"),
         )
     )
-    is_open = (F.col("silent_days") <= SHUT_AFTER_DAYS) & (
-        F.col("days_traded")[F.weekday(day)] * 2 >= F.floor("weeks_seen")
-    )
+    trades_that_weekday = F.col("days_traded")[F.weekday(day)] * 2 >= F.floor("weeks_seen")
+    is_open = trades_that_weekday & (F.col("silent_days") <= SHUT_AFTER_DAYS)
     return (
         branches.withColumn("sale_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
         .join(days, ["filial", "sale_date"], "left")
@@ -107,12 +106,8 @@ def closing_nowcast(batches: DataFrame, first_day: date) -> DataFrame:
 
     known = readings.where((F.col("sale_date") < first_day) & (F.col("closing_revenue") > 0))
     share = F.least(so_far / F.col("closing_revenue"), F.lit(1.0))
-    pace = known.where(is_early).agg(
-        F.array(
-            F.coalesce(F.regr_intercept(share, hour), F.avg(share), F.lit(1.0)),
-            F.zeroifnull(F.regr_slope(share, hour)),
-        )
-    ).scalar()
+    intercept = F.coalesce(F.regr_intercept(share, hour), F.avg(share), F.lit(1.0))
+    pace = known.where(is_early).agg(F.array(intercept, F.zeroifnull(F.regr_slope(share, hour)))).scalar()
     closes = known.select("filial", "sale_date", "closing_revenue").distinct()
     factor = _weekday_factor(closes, "closing_revenue")
     levels = (

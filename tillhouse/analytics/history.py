@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import SELLER, Feed
-from tillhouse.functions.dates import calendar_day, local_time, parse_date
+from tillhouse.functions.dates import local_time, parse_date
 from tillhouse.functions.money import difference, ratio, total
 from tillhouse.functions.text import without_leading_zeros
-from tillhouse.operators.joins import join_groups
-from tillhouse.operators.sales import count_and_revenue, per_feed, with_amounts
+from tillhouse.operators.joins import broadcast_if_small, join_groups
+from tillhouse.operators.sales import branch_days, count_and_revenue, per_feed, with_amounts
 from tillhouse.operators.snapshots import all_versions, is_latest, latest_subtotals
 
 DAY = SELLER.day_key
@@ -103,7 +103,7 @@ def sale_changes(history: DataFrame, batches: DataFrame) -> DataFrame:
         .when(F.expr("old_amount != new_amount OR old_seller != new_seller"), "amended")
     )
     return (
-        with_amounts(join_groups(sales, roles, VERSION), "valor_total")
+        with_amounts(join_groups(sales, broadcast_if_small(roles), VERSION), "valor_total")
         .groupBy(
             *DAY,
             F.col("compared_at").alias("extracted_at"),
@@ -149,18 +149,10 @@ def double_counting(batches: DataFrame) -> DataFrame:
 
 def resend_lags(batches: Mapping[Feed, DataFrame]) -> DataFrame:
     """Per feed and number of days between business day and batch date: rows, snapshots and branches."""
-
-    def lags(feed: Feed, rows: DataFrame) -> DataFrame:
-        return rows.select(
-            F.datediff("batch_date", calendar_day(feed.date_column)).alias("lag_days"),
-            "filial",
-            "extracted_at",
-        )
-
     return (
-        per_feed(batches, lags)
-        .groupBy("feed", "lag_days", "filial")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("extracted_at").alias("n_snapshots"))
+        per_feed(batches, lambda feed, rows: branch_days(feed, rows, "batch_date", "extracted_at"))
+        .groupBy("feed", F.datediff("batch_date", "sale_date").alias("lag_days"), "filial")
+        .agg(F.sum("n_rows").alias("n_rows"), F.count_distinct("extracted_at").alias("n_snapshots"))
         .groupBy("feed", "lag_days")
         .agg(
             F.sum("n_rows").alias("n_rows"),

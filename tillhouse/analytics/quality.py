@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, FractionalType, IntegralType, NumericType, StringType, StructField
 
 from tillhouse.feeds import DETAIL, SELLER, Feed
-from tillhouse.functions.dates import calendar_day
 from tillhouse.functions.money import total
 from tillhouse.functions.text import without_leading_zeros
 from tillhouse.operators.columns import with_computed
-from tillhouse.operators.joins import join_groups
-from tillhouse.operators.sales import dated_rows, per_feed
+from tillhouse.operators.joins import broadcast_if_small, join_groups
+from tillhouse.operators.sales import branch_days, dated_rows, per_feed
 from tillhouse.operators.snapshots import all_versions
 
 
@@ -29,9 +28,8 @@ def gold_totals(feed: Feed, gold: DataFrame, keys: Sequence[str]) -> DataFrame:
 def first_rows(rows: DataFrame, order: Sequence[str], n_rows: int = 5) -> DataFrame:
     """Each branch's first rows in an order, nulls last. Every task keeps only its own first few."""
     in_order = Window.partitionBy("filial").orderBy(*map(F.asc_nulls_last, order))
-    return rows.select("filial", F.row_number().over(in_order).alias("row_no"), *order).where(
-        F.col("row_no") <= n_rows
-    )
+    numbered = rows.select("filial", F.row_number().over(in_order).alias("row_no"), *order)
+    return numbered.where(F.col("row_no") <= n_rows)
 
 
 def freshness(
@@ -40,14 +38,14 @@ def freshness(
     """For each feed of each known branch, how far its last sale lies behind the newest batch date."""
 
     def sightings(feed: Feed, history: DataFrame) -> DataFrame:
-        rows = all_versions(history, batches[feed])
-        return rows.select("filial", calendar_day(feed.date_column).alias("day"), "extracted_at")
+        return branch_days(feed, all_versions(history, batches[feed]), "extracted_at")
 
     def last_seen(feed: Feed) -> Column:
         in_feed = F.col("feed") == feed.name
         return F.struct(
             F.lit(feed.name).alias("feed"),
-            F.max(F.when(in_feed, F.col("day"))).alias("last_sale_date"),
+            "filial",
+            F.max(F.when(in_feed, F.col("sale_date"))).alias("last_sale_date"),
             F.max(F.when(in_feed, F.col("extracted_at"))).alias("last_extracted_at"),
         )
 
@@ -56,14 +54,8 @@ def freshness(
         per_feed(histories, sightings)
         .groupBy("filial")
         .agg(F.array(*map(last_seen, histories)).alias("feeds"))
-        .select("filial", F.inline("feeds"))
-        .select(
-            "feed",
-            "filial",
-            "last_sale_date",
-            "last_extracted_at",
-            F.datediff(today, "last_sale_date").alias("days_behind"),
-        )
+        .select(F.inline("feeds"))
+        .withColumn("days_behind", F.datediff(today, "last_sale_date"))
         .withColumn("is_stale", F.coalesce(F.col("days_behind") > grace_days, F.lit(True)))
     )
 
@@ -72,21 +64,20 @@ def date_gaps(histories: Mapping[Feed, DataFrame]) -> DataFrame:
     """The runs of days without rows in a branch's feed, and on how many of them another feed has rows.
 
     Numbering the days on which any feed has rows turns that count into a difference of two numbers.
+    The windows see a branch's calendar, not its rows.
     """
-    days = per_feed(
-        histories,
-        lambda feed, rows: dated_rows(rows, feed.date_column).selectExpr("filial", "sale_date AS day"),
-    )
-    in_feed = Window.partitionBy("filial", "feed").orderBy("day")
+    day, in_feed = F.col("sale_date"), Window.partitionBy("filial", "feed").orderBy("sale_date")
     return (
-        days.distinct()
-        .withColumn("day_no", F.dense_rank().over(Window.partitionBy("filial").orderBy("day")))
+        per_feed(histories, branch_days)
+        .select("feed", "filial", day)
+        .distinct()
+        .withColumn("day_no", F.dense_rank().over(Window.partitionBy("filial").orderBy(day)))
         .select(
             "feed",
             "filial",
-            F.date_add(F.lag("day").over(in_feed), 1).alias("gap_start"),
-            F.date_sub("day", 1).alias("gap_end"),
-            (F.datediff("day", F.lag("day").over(in_feed)) - 1).alias("n_days"),
+            F.date_add(F.lag(day).over(in_feed), 1).alias("gap_start"),
+            F.date_sub(day, 1).alias("gap_end"),
+            (F.datediff(day, F.lag(day).over(in_feed)) - 1).alias("n_days"),
             (F.col("day_no") - F.lag("day_no").over(in_feed) - 1).alias("days_in_other_feed"),
         )
         .where("n_days > 0")
@@ -107,7 +98,7 @@ def repeated_numbers(sales: DataFrame) -> DataFrame:
         .otherwise("conflicting")
     )
     return (
-        join_groups(numbered, repeated, sale, "left_semi")
+        join_groups(numbered, broadcast_if_small(repeated), sale, "left_semi")
         .groupBy(sale)
         .agg(
             F.count("*").alias("n_rows"),

@@ -11,6 +11,7 @@ from tillhouse.functions.dates import calendar_day, parse_date
 from tillhouse.functions.money import TOTAL, difference, total
 from tillhouse.operators.columns import with_computed
 from tillhouse.operators.joins import join_groups
+from tillhouse.operators.sales import branch_days
 
 DAY = ["filial", "sale_date"]
 SALE = [*DAY, "sale_number"]
@@ -29,9 +30,8 @@ def keyed_sales(sales: DataFrame) -> DataFrame:
 
 def _stacked(lines: DataFrame, sales: DataFrame) -> DataFrame:
     detail = keyed_lines(lines).select(*SALE, F.lit(True).alias("is_detail"), DETAIL.amount.alias("amount"))
-    return detail.union(keyed_sales(sales).select(*SALE, F.lit(False), SELLER.amount)).where(
-        F.isnotnull("sale_date")
-    )
+    seller = keyed_sales(sales).select(*SALE, F.lit(False), SELLER.amount)
+    return detail.union(seller).where("sale_date IS NOT NULL")
 
 
 def _sides() -> dict:
@@ -63,16 +63,15 @@ def compare_days(lines: DataFrame, sales: DataFrame) -> DataFrame:
 
 def mismatched_sales(lines: DataFrame, sales: DataFrame) -> DataFrame:
     """The sales whose amount differs between the feeds, or that one lacks, on days that both have."""
-    rows = _stacked(lines, sales)
-    shared_days = (
-        rows.groupBy(DAY).agg((F.min("is_detail") != F.max("is_detail")).alias("in_both")).where("in_both")
-    )
+    detail_days = branch_days(DETAIL, lines).select(DAY)
+    seller_days = sales.select(SELLER.day_key).distinct().select("filial", parse_date("data_venda"))
     amounts = (
         F.sum(F.when(holds, F.zeroifnull("amount"))).cast(TOTAL).alias(f"{side}_amount")
         for side, holds in _sides().items()
     )
     mismatches = (
-        rows.where(F.isnotnull("sale_number"))
+        _stacked(lines, sales)
+        .where(F.isnotnull("sale_number"))
         .groupBy(SALE)
         .agg(*amounts)
         .where("detail_amount IS DISTINCT FROM seller_amount")
@@ -82,4 +81,4 @@ def mismatched_sales(lines: DataFrame, sales: DataFrame) -> DataFrame:
         .when(F.isnull("detail_amount"), "seller_only")
         .otherwise("different")
     )
-    return join_groups(mismatches, shared_days.select(DAY), DAY).withColumn("status", status)
+    return join_groups(mismatches, detail_days.intersect(seller_days), DAY).withColumn("status", status)

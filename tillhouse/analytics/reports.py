@@ -47,11 +47,8 @@ def first_lines(pages: DataFrame, n_lines: int = 35) -> DataFrame:
 
 def parse_summary(pages: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Per report, even one without text: its pages, its lines by outcome, and its sellers."""
-    page_counts = pages.groupBy(*REPORT).agg(
-        F.count("*").alias("n_pages"), (
-            F.count("*") - F.count_if(has_text("page_text"))
-        ).alias("n_blank_pages")
-    )
+    n_blank = F.count("*") - F.count_if(has_text("page_text"))
+    page_counts = pages.groupBy(*REPORT).agg(F.count("*").alias("n_pages"), n_blank.alias("n_blank_pages"))
     outcome, n_lines = F.col("outcome"), F.col("count")
     is_sale = outcome == "sale"
     line_counts = (

@@ -33,11 +33,10 @@ def daily_revenue(sales: DataFrame) -> DataFrame:
             F.when(had_sales, F.col("revenue")).otherwise(0).cast(TOTAL).alias("revenue"),
         )
     )
+    in_month = Window.partitionBy("filial", month_of(day)).orderBy(day)
     return calendar.withColumns(
         {
-            "month_to_date": F.sum("revenue").over(
-                Window.partitionBy("filial", month_of(day)).orderBy(day)
-            ).cast(TOTAL),
+            "month_to_date": F.sum("revenue").over(in_month).cast(TOTAL),
             "last_7_days": F.sum("revenue").over(by_day.rowsBetween(-6, 0)).cast(TOTAL),
             "week_before": F.lag("revenue", 7).over(by_day),
         }

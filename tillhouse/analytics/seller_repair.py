@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import parse_money, ratio
 from tillhouse.operators.columns import with_computed
-from tillhouse.operators.joins import join_groups
+from tillhouse.operators.joins import broadcast_if_small, join_groups
 from tillhouse.operators.report_parser import UNKNOWN_SELLER
 from tillhouse.operators.sales import AMOUNTS
 from tillhouse.storage.scratch import materialize
@@ -20,8 +20,9 @@ PAGE_LABEL = r"(?iU)^p[áa]g(?:ina|\.)?\s*\d+(?:\s*(?:/|de)\s*\d+)?$"
 RATE_STEPS = 400
 # A lost header takes all of a seller's sales of that day with it, so a seller who has no sale
 # that day is this much likelier than one who has.
-ABSENCE_ODDS = 10.0
+ABSENCE_ODDS = 100.0
 
+_NAME = ["filial", "vendedor"]
 _RATES = ["seller_rate", "supervisor_rate"]
 _CASE = ["filial", "data_venda", *_RATES]
 
@@ -59,7 +60,7 @@ def _glued_names(names: DataFrame) -> DataFrame:
         .where("n_own >= n_sales")
         .withColumn("n_followed", n_followed)
         .where("size(rest) > 1 OR n_followed > 1")
-        .groupBy("filial", "vendedor")
+        .groupBy(_NAME)
         .agg(F.max(F.struct("n_own", "seller"))["seller"].alias("unglued"))
     )
 
@@ -93,18 +94,16 @@ def repair_sellers(sales: DataFrame) -> DataFrame:
     tally = materialize(_with_rates(sales).groupBy(*_CASE, "vendedor").count())
     is_named = _nameless_kind().isNull()
     named = tally.where(is_named)
-    glued = materialize(
-        _glued_names(named.groupBy("filial", "vendedor").agg(F.sum("count").alias("n_sales")))
-    )
-    evidence = join_groups(named, glued, ["filial", "vendedor"], "left").withColumn(
-        "seller", F.coalesce("unglued", "vendedor")
-    )
+    names = named.groupBy(_NAME).agg(F.sum("count").alias("n_sales"))
+    glued = broadcast_if_small(_glued_names(names))
+    seller = F.coalesce("unglued", "vendedor")
+    evidence = join_groups(named, glued, _NAME, "left").withColumn("seller", seller)
     guesses = _likeliest_sellers(tally.where(~is_named).select(_CASE).distinct(), evidence)
 
-    kept = join_groups(sales.where(is_named), glued, ["filial", "vendedor"], "left").select(
+    kept = join_groups(sales.where(is_named), glued, _NAME, "left").select(
         *sales.columns,
         F.when(F.isnotnull("unglued"), "glued").alias("problem"),
-        F.coalesce("unglued", "vendedor").alias("likely_seller"),
+        seller.alias("likely_seller"),
         F.lit(1.0).alias("confidence"),
     )
     guessed = join_groups(_with_rates(sales.where(~is_named)), guesses, _CASE, "left").select(

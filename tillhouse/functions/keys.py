@@ -26,6 +26,11 @@ def master_key(feed: Feed, branch: Column) -> Column:
     return _key(feed, branch, F.lit(feed.master_file))
 
 
+def branch_of(key: Column) -> Column:
+    """The branch whose folder a well-formed key lies in."""
+    return F.coalesce(F.nullif(F.regexp_extract(key, "/([^/]+)/", 1), F.lit("")), F.lit(DEFAULT_BRANCH))
+
+
 def key_parts(key: Column) -> dict[str, Column]:
     """``feed``, ``filial`` and ``batch_date`` of a dated key; all null for any other key."""
     patterns = {
@@ -35,9 +40,8 @@ def key_parts(key: Column) -> dict[str, Column]:
     feed = F.coalesce(*(F.when(key.rlike(pattern), name) for name, pattern in patterns.items()))
     is_shaped = key.rlike("|".join(patterns.values()))
     day = F.when(is_shaped, F.substring(F.substring_index(key, "_", -1), 1, 10)).try_cast("date")
-    folder = F.nullif(F.regexp_extract(key, "/([^/]+)/", 1), F.lit(""))
     return {
         "feed": F.when(day.isNotNull(), feed),
-        "filial": F.when(day.isNotNull(), F.coalesce(folder, F.lit(DEFAULT_BRANCH))),
+        "filial": F.when(day.isNotNull(), branch_of(key)),
         "batch_date": day,
     }

@@ -19,9 +19,9 @@ def compact(text: Column | str) -> Column:
     return F.upper(F.trim(F.regexp_replace(text, r"(?U)\s+", " ")))
 
 
-def layout_column(line: Column | str, index: int) -> Column:
-    """A printed column of a stripped line, from 0. Two or more spaces part the columns."""
-    return F.get(F.split(line, r"(?U)\s{2,}"), index)
+def layout_columns(line: Column | str) -> Column:
+    """The printed columns of a stripped line, which two or more spaces keep apart."""
+    return F.split(line, r"(?U)\s{2,}")
 
 
 def without_leading_zeros(number: Column | str) -> Column:

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_groups
+from tillhouse.operators.joins import broadcast_if_small, join_groups
 from tillhouse.storage.scratch import materialize
 
 
@@ -54,7 +54,7 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
     frequent = contents.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
     # Rare items go first, so even the largest basket is no longer than the list of frequent items.
     projected = (
-        join_groups(contents, frequent, ["item"], "left_semi")
+        join_groups(contents, broadcast_if_small(frequent), ["item"], "left_semi")
         .groupBy(basket)
         .agg(F.sort_array(F.collect_list("item")).alias("remainder"))
         .selectExpr("slice(remainder, 1, 0) AS items", "remainder", "1L AS weight")

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.partitioning import estimated_bytes
+from tillhouse.storage.scratch import materialize
+
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with null matching null, keeping the key columns of ``rows``.
 
-    No broadcast is forced, since a table of groups grows with the data. Spark broadcasts it if
-    its size allows and otherwise shuffles both sides.
-
     Null-safe keys also let adaptive execution split a hot key over many tasks. It does that only
     when both sides come straight from a shuffle, and with plain equality a side that was just
     aggregated by the same keys would not be shuffled again.
@@ -19,3 +19,26 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     theirs = {key: f"{key}__of_group" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))
     return rows.join(groups.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+
+
+def _broadcast_limit(groups: DataFrame) -> int:
+    return groups.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def is_plainly_small(groups: DataFrame) -> bool:
+    """Whether Spark will broadcast a table of its own accord, going by the size of its files."""
+    return estimated_bytes(groups) <= _broadcast_limit(groups)
+
+
+def broadcast_if_small(groups: DataFrame) -> DataFrame:
+    """Mark a table of groups for broadcast if its measured size is within the session's limit.
+
+    Spark takes an aggregate to be as large as its input, and learns better only after it has
+    shuffled the other side of the join too. Measuring first saves that shuffle. Groups grow with
+    the data, so a table over the limit is left to a shuffled join.
+    """
+    if is_plainly_small(groups) or _broadcast_limit(groups) < 0:
+        return groups
+    groups = materialize(groups)
+    size = groups.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(groups) if size <= _broadcast_limit(groups) else groups

@@ -8,7 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-SMALL_BYTES_PER_CORE = 16 << 20
+# Below these sizes per core, a scan or a shuffle yields fewer tasks than there are cores.
+SMALL_SCAN_BYTES = 16 << 20
+SMALL_SHUFFLE_BYTES = 1 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -16,24 +18,24 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _cores_if_small(rows: DataFrame) -> int | None:
+def _cores_if_below(rows: DataFrame, bytes_per_core: int) -> int | None:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return cores if estimated_bytes(rows) < cores * SMALL_BYTES_PER_CORE else None
+    return cores if estimated_bytes(rows) < cores * bytes_per_core else None
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores. A large one is not shuffled."""
-    cores = _cores_if_small(rows)
+    cores = _cores_if_below(rows, SMALL_SCAN_BYTES)
     return rows.repartition(cores) if cores else rows
 
 
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by keys whose groups are known to be of bounded size."""
-    cores = _cores_if_small(rows)
+    cores = _cores_if_below(rows, SMALL_SHUFFLE_BYTES)
     return rows.repartition(cores, *keys) if cores else rows.repartition(*keys)
 
 
 def cluster(rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
     """Arrange rows for writing: a small partition is one file, a hot one is shared among tasks."""
-    cores = _cores_if_small(rows)
+    cores = _cores_if_below(rows, SMALL_SHUFFLE_BYTES)
     return rows.repartition(cores, *partitions) if cores else rows.hint("rebalance", *partitions)

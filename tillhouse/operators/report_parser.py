@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import compact, layout_column, strip
+from tillhouse.functions.text import compact, layout_columns, strip
 from tillhouse.operators.joins import join_groups
 from tillhouse.operators.partitioning import spread_by
 from tillhouse.operators.schemas import conform
@@ -41,7 +41,7 @@ _SALE_LINE = r"(?Us)\A" + r"\s++".join(f"({shape})" for shape in SALE_FIELDS.val
 # What a block of pages inherits from the blocks before it.
 _ENTRY = {
     "entered_awaiting": "boolean",
-    "header_before": "string",
+    "header_before": "array<string>",
     "sections_before": "bigint",
     "sales_before": "bigint",
 }
@@ -94,12 +94,10 @@ def with_sale_fields(sale_lines: DataFrame) -> DataFrame:
 
 def page_lines(pages: DataFrame) -> DataFrame:
     """Replace ``page_text`` by its stripped, non-blank lines. Blank lines count in ``line_no``."""
+    # Most of a printed line is margin, which "trim" removes faster than a pattern does.
+    lines = F.transform(F.split("page_text", "\n"), lambda line: strip(F.trim(line)))
     return (
-        pages.select(
-            "*", F.posexplode(F.transform(F.split("page_text", "\n"), strip)).alias("line_no", "line")
-        )
-        .where(F.col("line") != "")
-        .drop("page_text")
+        pages.select("*", F.posexplode(lines).alias("line_no", "line")).where("line != ''").drop("page_text")
     )
 
 
@@ -151,7 +149,7 @@ def _block_entries(lines: DataFrame, report: Sequence[str]) -> DataFrame:
         *report,
         "block_no",
         "entered_awaiting",
-        F.last(header, ignorenulls=True).over(earlier).alias("header_before"),
+        F.last(layout_columns(header), ignorenulls=True).over(earlier).alias("header_before"),
         F.sum("n_sections").over(earlier).alias("sections_before"),
         F.sum(n_sales).over(earlier).alias("sales_before"),
     )
@@ -198,7 +196,8 @@ def classify_lines(
         .otherwise("ignored")
     )
     through_here = _above(in_block, own_row=True)
-    own_header = F.last(F.when(outcome == "header", F.col("line")), ignorenulls=True).over(through_here)
+    names = F.when(outcome == "header", layout_columns("line"))
+    own_header = F.last(names, ignorenulls=True).over(through_here)
     own_sections = F.count_if("is_terminator").over(_above(in_block))
     own_sales = F.count_if(outcome == "sale").over(through_here)
     return (
@@ -214,8 +213,8 @@ def classify_lines(
         .select(
             *(name for name in pages.columns if name != "page_text"),
             *("line_no", "line", "outcome", "awaiting", "section_no", "sale_no"),
-            F.coalesce(layout_column("header", 0), F.lit(UNKNOWN_SELLER)).alias("vendedor"),
-            layout_column("header", 1).alias("supervisor"),
+            F.coalesce(F.get("header", 0), F.lit(UNKNOWN_SELLER)).alias("vendedor"),
+            F.get("header", 1).alias("supervisor"),
         )
     )
 

@@ -35,6 +35,12 @@ def dated_rows(rows: DataFrame, date_column: str) -> DataFrame:
     return with_computed(rows, {"sale_date": calendar_day(date_column)}).where("sale_date IS NOT NULL")
 
 
+def branch_days(feed: Feed, rows: DataFrame, *keys: str) -> DataFrame:
+    """``n_rows`` and ``sale_date`` per branch, date text and further keys. Each text is parsed once."""
+    counts = rows.groupBy(*feed.day_key, *keys).agg(F.count("*").alias("n_rows"))
+    return counts.withColumn("sale_date", calendar_day(feed.date_column)).drop(feed.date_column)
+
+
 def has_all_amounts() -> Column:
     """Whether all three amounts of a typed sale could be read."""
     return F.isnotnull("valor_total") & F.isnotnull("comissao_vendedor") & F.isnotnull("comissao_supervisor")

@@ -38,20 +38,24 @@ def united_schema(*schemas: Schema) -> dict[str, str]:
     return united
 
 
+def widened(name: str, column_type: str, wider: str) -> str:
+    """SQL for a column in a wider type. As text, a value reads as it does in a workbook's cell."""
+    if column_type == wider:
+        return f"`{name}`"
+    value = f"CAST(`{name}` AS {wider})"
+    if wider == "string" and column_type in (*_FRACTIONAL, "timestamp", "timestamp_ntz"):
+        return f"regexp_replace({value}, '([.]0| 00:00:00)$', '')"
+    return value
+
+
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """Give rows exactly the columns of a wider schema, with nulls for those they lack."""
     present = dict(rows.dtypes)
-
-    def column(name: str, wanted: str) -> str:
-        if present.get(name) == wanted:
-            return f"`{name}`"
-        value = f"CAST({f'`{name}`' if name in present else 'NULL'} AS {wanted})"
-        if wanted == "string" and present.get(name) in _FRACTIONAL:
-            # A code reads the same whether or not its column was a double on the way to text.
-            value = f"regexp_replace({value}, '[.]0$', '')"
-        return f"{value} AS `{name}`"
-
-    return rows.selectExpr(*(column(name, wanted) for name, wanted in schema.items()))
+    values = {
+        name: widened(name, present[name], wanted) if name in present else f"CAST(NULL AS {wanted})"
+        for name, wanted in schema.items()
+    }
+    return rows.selectExpr(*(f"{value} AS `{name}`" for name, value in values.items()))
 
 
 def union_widening(*tables: DataFrame) -> DataFrame:

@@ -11,15 +11,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_groups
+from tillhouse.operators.joins import broadcast_if_small, join_groups
 from tillhouse.operators.sales import dated_rows
-from tillhouse.operators.schemas import union_widening
+from tillhouse.operators.schemas import conform, union_widening, united_schema
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], version: str = "extracted_at") -> DataFrame:
     """All rows of each key's greatest version. A null version is older than any other."""
     latest = rows.groupBy(*keys).agg(F.max(version).alias(version))
-    return join_groups(rows, latest, [*keys, version], "left_semi")
+    return join_groups(rows, broadcast_if_small(latest), [*keys, version], "left_semi")
 
 
 def is_latest(keys: Sequence[str], version: str = "extracted_at") -> Column:
@@ -38,8 +38,10 @@ def latest_subtotals(subtotals: DataFrame, keys: Sequence[str], version: str = "
 
 def replace_days(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """History without the keys that occur in one batch, plus the batch, under a united schema."""
-    survivors = join_groups(history, batch.select(*keys).distinct(), keys, "left_anti")
-    return union_widening(survivors, batch)
+    schema = united_schema(dict(history.dtypes), dict(batch.dtypes))
+    history, batch = conform(history, schema), conform(batch, schema)
+    sent = broadcast_if_small(batch.select(*keys).distinct())
+    return join_groups(history, sent, keys, "left_anti").union(batch)
 
 
 def all_versions(history: DataFrame, batches: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import Feed
 from tillhouse.functions.dates import local_time, parse_date
-from tillhouse.operators.joins import join_groups
+from tillhouse.operators.joins import broadcast_if_small, join_groups
 from tillhouse.operators.sales import AMOUNTS, has_all_amounts, with_amounts
 from tillhouse.operators.sheets import collect_schema, unite_sheets, united_columns
 from tillhouse.operators.snapshots import latest_rows
@@ -48,7 +48,7 @@ def silver_to_gold(lake: Lake, feed: Feed, first: date = date.min, last: date =
 def save_replaced_rows(lake: Lake, feed: Feed, history: DataFrame, batches: DataFrame) -> DataFrame:
     """Keep the history rows that the batches will remove, whole, with the time they were first re-sent."""
     resent = batches.groupBy(feed.day_key).agg(F.min("extracted_at").alias("replaced_at"))
-    return lake.log(f"undo/{feed.folder}", join_groups(history, resent, feed.day_key))
+    return lake.log(f"undo/{feed.folder}", join_groups(history, broadcast_if_small(resent), feed.day_key))
 
 
 def restore_rows(lake: Lake, feed: Feed, saved: DataFrame, moment: datetime) -> MergeReport:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.keys import key_parts
 from tillhouse.functions.payloads import file_format
 from tillhouse.operators.columns import with_computed
+from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.running import with_running_totals
 from tillhouse.sources.folder import write_files
 from tillhouse.storage.lake import Lake
@@ -63,5 +64,5 @@ def archive_objects(lake: Lake, objects: DataFrame) -> DataFrame:
 
 def export_folder(objects: DataFrame, root: str) -> int:
     """Lay out the last version of each dated key as a file below ``root``."""
-    dated = with_dated_key(objects)
-    return write_files(objects.join(current_ids(dated), "object_id", "left_semi"), root)
+    current = broadcast_if_small(current_ids(with_dated_key(objects)))
+    return write_files(objects.join(current, "object_id", "left_semi"), root)

@@ -17,9 +17,8 @@ from tillhouse.storage.scratch import new_folder
 
 def branch_list_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branches that each run lists, in order, as typed and as slugs."""
-    return listed_branches(load(spark, data_dir, "refresh_runs")).select(
-        "run_id", "item_no", "perfil", "filial"
-    )
+    items = listed_branches(load(spark, data_dir, "refresh_runs"))
+    return items.select("run_id", "item_no", "perfil", "filial")
 
 
 def branch_slug_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,13 +63,10 @@ def bronze_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_folder(spark, "bronze")
     export_folder(load(spark, data_dir, "bronze_objects"), root)
     requests = requested_files(load(spark, data_dir, "refresh_runs"))
-    fetched = fetch_files(
-        requests.select("feed", "filial", "batch_date", F.col("bronze_key").alias("object_key")), root
-    )
+    keys = requests.selectExpr("feed", "filial", "batch_date", "bronze_key AS object_key")
     content = F.when(F.length("payload") > 0, F.col("payload"))
-    return fetched.withColumns({"found": content.isNotNull(), **fingerprint(content)}).drop(
-        "object_key", "payload"
-    )
+    findings = {"found": content.isNotNull(), **fingerprint(content)}
+    return fetch_files(keys, root).withColumns(findings).drop("object_key", "payload")
 
 
 def bronze_validation(spark: SparkSession, data_dir: str) -> DataFrame:

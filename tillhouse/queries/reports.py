@@ -45,9 +45,8 @@ def report_sale_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the parser makes of every non-blank line, with its state and the current seller."""
-    return classify_lines(load(spark, data_dir, "report_pages")).select(
-        *LINE, "outcome", "awaiting", "vendedor"
-    )
+    lines = classify_lines(load(spark, data_dir, "report_pages"))
+    return lines.select(*LINE, "outcome", "awaiting", "vendedor")
 
 
 def report_seller_sales(spark: SparkSession, data_dir: str) -> DataFrame:

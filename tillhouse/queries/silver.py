@@ -24,16 +24,14 @@ def _silver_from_bronze(spark: SparkSession, data_dir: str, feed: Feed) -> DataF
 
 def detail_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each key's last usable workbook into a silver batch, and return silver's main columns."""
-    return _silver_from_bronze(spark, data_dir, DETAIL).select(
-        *BATCH, "object_id", "row_no", *MAIN_DETAIL_COLUMNS
-    )
+    rows = _silver_from_bronze(spark, data_dir, DETAIL)
+    return rows.select(*BATCH, "object_id", "row_no", *MAIN_DETAIL_COLUMNS)
 
 
 def seller_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each key's last usable PDF report into a silver batch of sales, and return silver."""
-    return _silver_from_bronze(spark, data_dir, SELLER).select(
-        "object_id", "sale_no", *SELLER.columns, "batch_date"
-    )
+    sales = _silver_from_bronze(spark, data_dir, SELLER)
+    return sales.select("object_id", "sale_no", *SELLER.columns, "batch_date")
 
 
 def seller_sales_typed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 from io import BytesIO
 from struct import iter_unpack, pack, unpack, unpack_from
 
-from tillhouse.sources.formats.values import PlacedCell, boolean_cell, is_date_format, number_cell
+from tillhouse.sources.formats.values import Cell, PlacedCell, boolean_cell, is_date_format, number_cell
 
 # Record types.
 FORMULA, EOF, DATEMODE, FILEPASS, CONTINUE, BOUNDSHEET = 0x06, 0x0A, 0x22, 0x2F, 0x3C, 0x85
@@ -34,6 +34,7 @@ def _chain(sectors: list[bytes], table: Sequence[int], sector: int) -> bytes:
 
 
 def _workbook_stream(payload: bytes) -> bytes:
+    """Take the workbook out of its container, a small file system of chained sectors."""
     shift, directory, mini_limit, mini_table, more, n_more = unpack_from("<H16xi4xii4xii", payload, 30)
     sectors = _split(payload, 1 << shift)[1:]
     table_sectors = list(_integers(payload[76:512]))
@@ -96,10 +97,15 @@ def _strings(parts: list[bytes], start: int, count: int = 1) -> list[str]:
 
 
 def _packed_number(bits: int) -> float:
+    """Thirty bits of an integer or of a double, and a flag for hundredths."""
     value = float(bits >> 2) if bits & 2 else unpack("<d", pack("<ii", 0, bits & ~3))[0]
     return value / 100 if bits & 1 else value
 
 
+def _boolean_or_error(value: int, is_error: bool) -> Cell:
+    return ("error", ERRORS.get(value, "#N/A")) if is_error else boolean_cell(value)
+
+
 def first_sheet_cells(payload: bytes) -> Iterator[PlacedCell]:
     """Yield row, column and cell for every cell with a value."""
     stream = _workbook_stream(payload)
@@ -135,13 +141,13 @@ def first_sheet_cells(payload: bytes) -> Iterator[PlacedCell]:
             yield row, col, number_cell(value, is_date.get(style), from_1904)
         elif kind == BOOLERR:
             row, col, value, is_error = unpack_from("<HH2xBB", body)
-            yield row, col, ("error", ERRORS.get(value, "#N/A")) if is_error else boolean_cell(value)
+            yield row, col, _boolean_or_error(value, is_error)
         elif kind == LABEL:
             yield *unpack_from("<HH", body), ("text", *_strings(parts, 6))
         elif kind == FORMULA:
             row, col, result, value = unpack_from("<HH2xBxB", body)
             if result in (1, 2):
-                yield row, col, ("error", ERRORS.get(value, "#N/A")) if result == 2 else boolean_cell(value)
+                yield row, col, _boolean_or_error(value, is_error=result == 2)
         elif kind == STRING:
             # A formula's text result follows it in a record that has no position of its own.
             yield row, col, ("text", *_strings(parts, 0))

@@ -79,7 +79,8 @@ def _mapped_characters(cmap: bytes) -> dict[int, str]:
             if target.startswith(b"<"):
                 targets = [targets[0][:-1] + chr(ord(targets[0][-1]) + n) for n in range(len(codes))]
             characters.update(zip(codes, targets))
-    return characters
+    # A range can run through the surrogates, which are no characters.
+    return {code: found.encode(errors="replace").decode() for code, found in characters.items()}
 
 
 def _simple_widths(document: Document, font: dict, characters: dict[int, str]) -> dict[int, float]:

@@ -63,6 +63,7 @@ def _show(operands: list[bytes], style: _Style, line: Matrix, offset: float, pie
 
 
 def _draw(document: Document, content: bytes, resources: dict, style: _Style, fonts: dict) -> list[Piece]:
+    """Follow the operators that place text and skip those that only paint."""
     pieces, operands, saved, line, offset = [], [], [], _IDENTITY, 0.0
     tokens = TOKEN.findall(_INLINE_IMAGE.sub(b" ", content) if b"BI" in content else content)
     if b"(" in tokens:
@@ -106,9 +107,8 @@ def _draw(document: Document, content: bytes, resources: dict, style: _Style, fo
                 if form.get("/Subtype") == "/Form":
                     to_page = _times(document.get(form, "/Matrix", _IDENTITY), style.to_page)
                     own = document.get(form, "/Resources", resources)
-                    pieces += _draw(
-                        document, document.content(form), own, replace(style, to_page=to_page), fonts
-                    )
+                    inside = replace(style, to_page=to_page)
+                    pieces += _draw(document, document.content(form), own, inside, fonts)
         operands = []
     return pieces
 

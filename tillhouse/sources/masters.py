@@ -1,57 +1,93 @@
-"""Histories that are kept as one Parquet master file per feed and branch."""
+"""Histories that are kept as one Parquet master file per feed and branch.
+
+Spark's own reader cannot take these files. Each has had its types inferred on its own, so they do
+not merge, and those written by pandas hold timestamps in nanoseconds. Executors read them with
+Arrow instead, one row group at a time.
+"""
 
 from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import parquet
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillhouse.feeds import Feed
-from tillhouse.functions.branches import DEFAULT_BRANCH
-from tillhouse.operators.schemas import union_widening
+from tillhouse.functions.keys import branch_of
+from tillhouse.operators.schemas import ddl, united_schema, widened
 from tillhouse.session import ship_with_tasks
 from tillhouse.sources.folder import list_files, open_root
 from tillhouse.storage import files
+from tillhouse.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
 
-def _keys_by_schema(keys: DataFrame, root: str) -> list[list[str]]:
-    """Group files that have the same columns and types. Executors read the footers."""
+def _typed_columns(schema: pa.Schema) -> list[tuple[str, str]]:
+    return [
+        (field.name, from_arrow_type(field.type, prefer_timestamp_ntz=True).simpleString())
+        for field in schema
+    ]
+
 
+def _footers(keys: DataFrame, root: str) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = open_root(root)
-        for batch in batches:
-            schemas = (
-                parquet.read_schema(f"{folder}/{key}", filesystem=store) for key in batch[0].to_pylist()
-            )
-            yield batch.append_column(
-                "columns", pa.array([str(schema.remove_metadata()) for schema in schemas])
-            )
-
-    described = keys.mapInArrow(describe, "object_key string, columns string")
-    groups = defaultdict(list)
-    # These are file names, which Spark has to hold anyway to plan the scan.
-    for key, digest in described.select("object_key", F.sha1("columns")).collect():
-        groups[digest].append(key)
-    return [groups[digest] for digest in sorted(groups)]
+        for key in (key for batch in batches for key in batch["object_key"].to_pylist()):
+            with ParquetFile(f"{folder}/{key}", filesystem=store) as file:
+                columns = pa.array([_typed_columns(file.schema_arrow)], pa.map_(pa.string(), pa.string()))
+                yield pa.record_batch(
+                    {"object_key": [key], "n_groups": [file.num_row_groups], "columns": columns}
+                )
 
+    return keys.mapInArrow(describe, "object_key string, n_groups bigint, columns map<string,string>")
 
-def read_master_files(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
-    """All branches' master files of a feed as one table, with ``filial`` taken from each file's folder.
 
-    Each file has had its types inferred on its own, so they are united by name and widened.
-    """
+def _rows(row_groups: DataFrame, root: str, variants: list[tuple[str, str]]) -> DataFrame:
+    """All rows, with one column for each pair of name and type that any file has."""
+    slots = {f"variant_{number}": column_type for number, (_, column_type) in enumerate(variants)}
+    schema = StructType.fromDDL(ddl({**slots, "object_key": "string"}))
+    in_arrow = to_arrow_schema(schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, folder = open_root(root)
+        for group in (group for batch in batches for group in batch.to_pylist()):
+            with ParquetFile(f"{folder}/{group['object_key']}", filesystem=store) as file:
+                own = _typed_columns(file.schema_arrow)
+                for rows in file.iter_batches(row_groups=[group["group_no"]]):
+                    values = [
+                        rows[variant[0]].cast(
+                            slot, safe=False
+                        ) if variant in own else pa.nulls(len(rows), slot)
+                        for variant, slot in zip(variants, in_arrow.types)
+                    ]
+                    yield pa.record_batch(
+                        [*values, pa.repeat(group["object_key"], len(rows))], schema=in_arrow
+                    )
+
+    return row_groups.mapInArrow(read, schema)
+
+
+def read_master_files(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
+    """All branches' master files of a feed, united by name, with ``filial`` from each file's folder."""
     root = files.qualified(spark, root)
     keys = list_files(spark, root, {feed.folder: feed.master_file}).select("object_key")
-    folder = F.regexp_extract("_metadata.file_path", f"/{feed.folder}/([^/]+)/[^/]+$", 1)
-    branch = F.when(folder == "", DEFAULT_BRANCH).otherwise(
-        F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+    footers = materialize(_footers(keys, root))
+    variants = sorted(map(tuple, footers.select(F.explode("columns")).distinct().collect()))
+    if not variants:
+        return files.empty_table(spark, feed.columns)
+
+    schema, readings = united_schema(*(dict([variant]) for variant in variants)), defaultdict(list)
+    for number, (name, column_type) in enumerate(variants):
+        readings[name].append(F.expr(widened(f"variant_{number}", column_type, schema[name])))
+    row_groups = footers.where("n_groups > 0").selectExpr(
+        "object_key", "explode(sequence(0, n_groups - 1)) AS group_no"
     )
-    tables = [
-        spark.read.parquet(*(f"{root}/{key}" for key in group)).withColumn("filial", branch)
-        for group in _keys_by_schema(keys, root)
-    ]
-    return union_widening(*tables) if tables else files.empty_table(spark, feed.columns)
+    rows = _rows(row_groups.repartition(spark.sparkContext.defaultParallelism), root, variants)
+    united = rows.select(
+        "object_key", *(F.coalesce(*values).alias(name) for name, values in readings.items())
+    )
+    return united.withColumn("filial", branch_of(F.col("object_key"))).drop("object_key")

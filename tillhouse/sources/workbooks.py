@@ -18,7 +18,8 @@ ship_with_tasks(__name__)
 
 # The height of the highest possible sheet.
 MAX_ROWS = 1_048_576
-ROWS_PER_PART = 500
+# Parquet readers load thousands of parts at a time, so each is kept small.
+ROWS_PER_PART = 64
 
 
 def _sheet_parts(payload: bytes) -> Iterator[dict]:
@@ -42,7 +43,7 @@ def _sheet_parts(payload: bytes) -> Iterator[dict]:
 
 
 def read_workbooks(files: DataFrame, keep_payload: bool = False) -> DataFrame:
-    """Decode each file's first sheet, legacy binary or OOXML, into parts of a few hundred rows.
+    """Decode each file's first sheet, legacy binary or OOXML, into parts of a few dozen rows.
 
     Every part has its ``body`` rows and repeats the ``header`` and the column ``names``, so cells
     find their column without a join. See :func:`decode_files` for the other columns.

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_groups
+from tillhouse.operators.joins import broadcast_if_small, join_groups
 from tillhouse.operators.partitioning import cluster
 from tillhouse.storage import files
 from tillhouse.storage.scratch import staging
@@ -39,7 +39,8 @@ class Archive:
         """
         documents = objects.groupBy(self.DOCUMENT).agg(F.max("object_id").alias("object_id"))
         new = documents.join(self.read().select(self.DOCUMENT), self.DOCUMENT, "left_anti")
-        rows = objects.join(new.select("object_id"), "object_id", "left_semi").select(*self.SCHEMA)
+        new_ids = broadcast_if_small(new.select("object_id"))
+        rows = objects.join(new_ids, "object_id", "left_semi").select(*self.SCHEMA)
         files.append(cluster(rows, PARTITIONS), self.path, PARTITIONS)
 
 

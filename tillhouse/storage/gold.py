@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_day
-from tillhouse.operators.joins import join_groups
+from tillhouse.operators.joins import broadcast_if_small, is_plainly_small, join_groups
 from tillhouse.operators.partitioning import cluster
 from tillhouse.operators.schemas import Schema, conform, united_schema
 from tillhouse.operators.snapshots import is_latest
@@ -81,8 +81,10 @@ class GoldTable:
         if files.open_table(self.spark, self.path) is not None:
             raise FileExistsError(f"{self.path} already holds a history")
         layout = self._new_layout(history)
-        rows = layout.assign(self._stamped(history.withColumn("snapshot", F.lit(None)), increment=None))
-        files.append(cluster(rows, layout.columns), self.path, layout.columns)
+        rows = self._stamped(history, layout, increment=None)
+        # Months are few enough for every task to write its own file of each.
+        rows = cluster(rows, layout.columns) if layout.branch_groups else rows
+        files.append(rows, self.path, layout.columns)
 
     def merge(
         self,
@@ -100,40 +102,26 @@ class GoldTable:
         add up, and a piece that gold already holds is ignored. ``combine`` can fold the rows of
         the rewritten partitions before they are stored; the report counts them unfolded.
         """
-        stored, layout = self._open()
-        is_first_load = layout is None
-        layout = layout or self._new_layout(snapshots)
-        offered = layout.assign(self._stamped(snapshots, increment))
-        if is_first_load:
-            stored = offered.limit(0)
+        stored, stored_layout = self._open()
+        layout = stored_layout or self._new_layout(snapshots)
+        offered = self._stamped(snapshots, layout, increment)
+        stored, rows_before = (stored, stored.count()) if stored_layout else (offered.limit(0), 0)
 
         versions = self._compare(stored, offered, layout)
-        outdated = ~F.col("is_latest") & (F.col("n_stored") > 0)
-        accepted = F.col("is_latest") & (F.col("n_stored") == 0)
-        rows_removed, rows_added, changed = versions.agg(
-            F.sum(F.when(outdated, F.col("n_stored"))),
-            F.sum(F.when(accepted, F.col("n_offered"))),
-            F.collect_set(F.when(accepted, layout.partition)),
+        n_removed, n_added, changed = versions.agg(
+            F.sum(F.when(F.col("is_outdated"), F.col("n_stored"))),
+            F.sum(F.when(F.col("is_accepted"), F.col("n_offered"))),
+            F.collect_set(F.when(F.col("is_accepted"), layout.partition)),
         ).first()
-        rows_before = 0 if is_first_load else stored.count()
-        report = MergeReport(rows_before, rows_removed or 0, rows_added or 0, self._day_actions(versions))
-
         if changed:
             schema = united_schema(dict(stored.dtypes), dict(offered.dtypes))
-            if all(schema[name] == column_type for name, column_type in stored.dtypes):
-                stored = stored.where(layout.partition.isin(changed))
-            version = [*self.day_key, "snapshot"]
-            kept = join_groups(
-                stored, versions.where(outdated).select(self.day_key), self.day_key, "left_anti"
-            )
-            added = join_groups(offered, versions.where(accepted).select(version), version, "left_semi")
-            # Kept rows already lie in their partitions, so only the added ones are moved.
-            rows = conform(kept, schema).union(conform(added, schema).hint("rebalance", *layout.columns))
-            rows = combine(rows) if combine else rows
-            files.overwrite_partitions(rows, self.path, layout.columns)
-        log.info(
-            "%s: %d rows removed, %d rows after the merge", self.path, report.rows_removed, report.rows_after
-        )
+            keeps_types = all(schema[name] == column_type for name, column_type in stored.dtypes)
+            rewritten = stored.where(layout.partition.isin(changed)) if keeps_types else stored
+            rows = self._apply(versions, conform(rewritten, schema), conform(offered, schema), layout)
+            files.overwrite_partitions(combine(rows) if combine else rows, self.path, layout.columns)
+
+        report = MergeReport(rows_before, n_removed or 0, n_added or 0, self._day_actions(versions))
+        log.info("%s: %d rows removed, %d rows after", self.path, report.rows_removed, report.rows_after)
         return report
 
     def _open(self) -> tuple[DataFrame, Layout | None]:
@@ -144,49 +132,61 @@ class GoldTable:
         # Folder names carry no types, and a partition of undated rows gives no hint of one.
         return conform(stored, {**dict(stored.dtypes), **layout.schema}), layout
 
-    def _stamped(self, rows: DataFrame, increment: int | None) -> DataFrame:
-        return rows.withColumns(
-            {
-                "sale_date": calendar_day(self.date_column),
-                "snapshot": F.col("snapshot").cast(SNAPSHOT),
-                "increment": F.lit(increment).cast("bigint"),
-            }
-        )
-
     def _new_layout(self, rows: DataFrame) -> Layout:
         return self.layout or Layout.fitting(rows, self.date_column)
 
+    def _stamped(self, rows: DataFrame, layout: Layout, increment: int | None) -> DataFrame:
+        """Rows with their date as text, the bookkeeping columns and their partition."""
+        rows = conform(rows, {**dict(rows.dtypes), self.date_column: "string", **BOOKKEEPING})
+        stamps = {"sale_date": calendar_day(self.date_column), "increment": F.lit(increment).cast("bigint")}
+        return layout.assign(rows.withColumns(stamps))
+
     def _compare(self, stored: DataFrame, offered: DataFrame, layout: Layout) -> DataFrame:
-        """Log each stored and offered version of the days in the partitions that are offered to."""
-        touched = [
-            row[0] for row in offered.select(layout.columns).distinct().select(layout.partition).collect()
-        ]
+        """Decide on every stored and offered version of the days in the partitions offered to.
+
+        The decisions go to the log, from where they can still be read once gold has changed.
+        """
+        partitions = offered.select(layout.columns).distinct().select(layout.partition)
+        at_stake = stored.where(layout.partition.isin([name for (name,) in partitions.collect()]))
         version = list(dict.fromkeys([*layout.columns, *self.day_key, "snapshot", "increment"]))
-        sides = (
-            stored.where(layout.partition.isin(touched))
-            .select(*version, F.lit(True).alias("is_stored"))
+        versions = (
+            at_stake.select(*version, F.lit(True).alias("is_stored"))
             .union(offered.select(*version, F.lit(False)))
+            .groupBy(version)
+            .agg(
+                F.count_if("is_stored").alias("n_stored"), F.count_if(~F.col("is_stored")).alias("n_offered")
+            )
+            # A snapshot that came whole outranks pieces of itself, so batch and stream can be mixed.
+            .withColumn("rank", F.struct("snapshot", F.isnull("increment")))
+            .withColumn("is_latest", is_latest(self.day_key, "rank"))
+            .withColumn("is_outdated", F.expr("NOT is_latest AND n_stored > 0"))
+            .withColumn("is_accepted", F.expr("is_latest AND n_stored = 0"))
         )
-        versions = sides.groupBy(version).agg(
-            F.count_if("is_stored").alias("n_stored"), F.count_if(~F.col("is_stored")).alias("n_offered")
-        )
-        # A snapshot that came whole outranks pieces of itself, so mixing batch and stream doubles nothing.
-        ranked = versions.withColumn("rank", F.struct("snapshot", F.isnull("increment")))
-        versions = ranked.withColumn("is_latest", is_latest(self.day_key, "rank")).drop("rank")
-        return files.log_run(self.spark, versions, self.log_path)
+        return files.log_run(self.spark, versions.drop("rank"), self.log_path)
+
+    def _apply(self, versions: DataFrame, stored: DataFrame, offered: DataFrame, layout: Layout) -> DataFrame:
+        """The stored rows that are not outdated, and the offered rows that are accepted."""
+        version = [*self.day_key, "snapshot"]
+        outdated = broadcast_if_small(versions.where("is_outdated").select(self.day_key))
+        accepted = broadcast_if_small(versions.where("is_accepted").select(version))
+        kept = join_groups(stored, outdated, self.day_key, "left_anti")
+        added = join_groups(offered, accepted, version, "left_semi")
+        if is_plainly_small(versions):
+            # The joins are broadcast, so kept rows still lie in their partitions and need not move.
+            return kept.union(added.hint("rebalance", *layout.columns))
+        return kept.union(added).hint("rebalance", *layout.columns)
 
     def _day_actions(self, versions: DataFrame) -> DataFrame:
-        n_stored, latest = F.col("n_stored"), F.col("is_latest")
-        n_final = F.when(latest, F.when(n_stored > 0, n_stored).otherwise(F.col("n_offered")))
+        n_final = F.when(F.col("is_accepted"), F.col("n_offered")).when(F.col("is_latest"), F.col("n_stored"))
         action = (
-            F.when(F.sum(n_stored) == 0, "inserted")
-            .when(F.bool_or(~latest & (n_stored > 0)), "replaced")
-            .when(F.bool_or(latest & (n_stored == 0)), "extended")
+            F.when(F.sum("n_stored") == 0, "inserted")
+            .when(F.bool_or("is_outdated"), "replaced")
+            .when(F.bool_or("is_accepted"), "extended")
             .otherwise("kept")
         )
         days = versions.groupBy(self.day_key).agg(
             action.alias("action"),
-            F.sum(n_stored).alias("rows_before"),
+            F.sum("n_stored").alias("rows_before"),
             F.sum(n_final).alias("rows_after"),
             F.sum("n_offered").alias("n_offered"),
         )
