@@ -1,6 +1,8 @@
 """Making and comparing small tables."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -9,6 +11,7 @@ from pyarrow import parquet
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse import queries
 from tillhouse.operators.schemas import ddl
 from tillhouse.sources.tables import SCHEMAS
 
@@ -66,3 +69,14 @@ def data_files(path) -> set[str]:
 
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def running(spark, folder: str, names):
+    """Give a function from a query's name to its result. Small queries mostly wait, so they overlap."""
+    with ThreadPoolExecutor(4) as pool:
+        run = queries.by_name()
+        results = {
+            name: pool.submit(lambda name: run[name](spark, folder).checkpoint(), name) for name in names
+        }
+        yield lambda name: results[name].result()

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 from tests.support.pdfs import sale_line
 
-BRANCHES = ["default", "01", "1", "_x_", "são_joão___2"]
+BRANCHES = ["default", "01", "1", "_x_", "são_joão___2", ""]
 NAMES = [None, "", " , ", "DEFAULT,01", " x ,\t01\u00a0,,1", "-x-", "São João - 2,são joão / 2", "İ,😀"]
 DAYS = ["28/02/2024", "29/02/2024", "01/03/2024", "04/03/2024", "10/03/2024", "15/03/2024", "31/12/2023"]
 ODD_DAYS = [

@@ -16,6 +16,7 @@ from tillhouse.plans.ingest import bronze_to_silver
 from tillhouse.plans.refresh import StageFailed, branch_outcomes, refresh
 from tillhouse.plans.requests import named_branches
 from tillhouse.plans.validation import validate
+from tillhouse.storage.lake import Lake
 
 FIRST, SECOND = date(2024, 3, 1), date(2024, 3, 2)
 SHEET = [["Data", "Nº Venda"], ["01/03/2024", 1]]
@@ -157,6 +158,12 @@ def test_a_failed_stage_is_named_and_stops_the_later_ones(spark, lake):
     assert (lake.gold(DETAIL).read().count(), lake.gold(SELLER).read().count()) == (2, 1)
 
 
+def test_a_layer_can_have_a_root_of_its_own(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"), layer_roots={"gold": f"file://{tmp_path}/published"})
+    refresh(lake, objects(spark, workbook_file(SHEET)), [DETAIL])
+    assert data_files(tmp_path / "published") and not (tmp_path / "lake" / "gold").exists()
+
+
 def test_the_stages_can_be_run_apart(spark, lake):
     raw = objects(spark, workbook_file(SHEET), workbook_file([*SHEET, ["01/03/2024", 2]], day=SECOND))
     bronze_to_silver(lake, DETAIL, raw)

@@ -5,10 +5,25 @@ from collections import namedtuple
 import pytest
 
 from tests.support import model
-from tests.support.frames import bag, duck, read_rows
-from tillhouse.queries import bronze, gold, reports, sheets, silver, sql, streams
+from tests.support.frames import bag, duck, read_rows, running
+from tillhouse.queries import sql
 
 GoldRow = namedtuple("GoldRow", "filial day amount object_id values")
+QUERIES = [
+    "bronze_validation",
+    "pdf_report_lines",
+    "pdf_page_layout_text",
+    "workbook_cells",
+    "workbook_column_types",
+    "captured_reports_to_gold",
+    "detail_bronze_to_silver",
+    "seller_bronze_to_silver",
+    "refresh_all_branches",
+    "refresh_detail_only",
+    "refresh_requested_branches",
+    "stream_seller_gold_refresh",
+    "stream_detail_gold_refresh",
+]
 COLUMNS = {
     "detail": ("data", "n_venda", "c_digo", "descri_o", "qtd", "valor_r", "pago"),
     "seller": (
@@ -28,6 +43,12 @@ def raw(folder) -> list[dict]:
     return read_rows(folder, "bronze_objects")
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, folder):
+    with running(spark, folder, QUERIES) as results:
+        yield results
+
+
 def gold_row(feed: str, filial: str, object_id: int | None, values: tuple) -> GoldRow:
     if feed == "seller":
         return GoldRow(filial, values[3], model.money(values[5]) or 0, object_id, values)
@@ -50,12 +71,12 @@ def day_totals(rows: list[GoldRow]) -> list[tuple]:
     ]
 
 
-def test_validation(spark, folder, raw):
+def test_validation(result_of, folder, raw):
     expected = [(file["object_id"], file["status"]) for file in map(model.read_file, raw)]
-    assert bag(bronze.bronze_validation(spark, folder).select("object_id", "status")) == bag(expected)
+    assert bag(result_of("bronze_validation").select("object_id", "status")) == bag(expected)
 
 
-def test_report_lines_and_page_texts(spark, folder, raw):
+def test_report_lines_and_page_texts(result_of, folder, raw):
     whole = [
         file
         for file in raw
@@ -68,10 +89,10 @@ def test_report_lines_and_page_texts(spark, folder, raw):
     }
 
     lines = [(*place, n, line) for place, page in pages.items() for n, line in enumerate(page)]
-    assert bag(reports.pdf_report_lines(spark, folder)) == bag(lines)
+    assert bag(result_of("pdf_report_lines")) == bag(lines)
     texts = {
         (row.object_id, row.page_no): row.page_text
-        for row in reports.pdf_page_layout_text(spark, folder).collect()
+        for row in result_of("pdf_page_layout_text").collect()
     }
     assert {at: text.split() for at, text in texts.items()} == {
         at: " ".join(page).split() for at, page in pages.items()
@@ -90,8 +111,8 @@ def test_decoded_sales_add_up_to_the_totals_printed_in_the_files(raw):
     assert checked > 0.8 * len(model.usable_files(raw, "seller"))
 
 
-def test_workbook_cells(spark, folder, raw):
-    cells = model.grouped(sheets.workbook_cells(spark, folder).collect(), lambda cell: cell.object_id)
+def test_workbook_cells(result_of, folder, raw):
+    cells = model.grouped(result_of("workbook_cells").collect(), lambda cell: cell.object_id)
     for file in map(model.read_file, raw):
         if file["feed"] == "detail" and file["status"] == "ok":
             assert max(cell.row_no for cell in cells[file["object_id"]]) == len(file["rows"])
@@ -102,8 +123,8 @@ def test_workbook_cells(spark, folder, raw):
             assert file["object_id"] not in cells
 
 
-def test_workbook_column_types(spark, folder):
-    cells = sheets.workbook_cells(spark, folder).collect()
+def test_workbook_column_types(result_of):
+    cells = result_of("workbook_cells").collect()
     expected = []
     for object_id, book in model.grouped(cells, lambda cell: cell.object_id).items():
         height = max(cell.row_no for cell in book)
@@ -113,10 +134,10 @@ def test_workbook_column_types(spark, folder):
             types = {(): "void", ("number",): number, ("boolean",): "boolean", ("date",): "timestamp"}
             column_type = types.get(tuple({cell.kind for cell in filled}), "string")
             expected.append((object_id, col_no, column_type, len(filled), height - len(filled)))
-    assert bag(sheets.workbook_column_types(spark, folder).drop("column_name")) == bag(expected)
+    assert bag(result_of("workbook_column_types").drop("column_name")) == bag(expected)
 
 
-def test_captured_reports_reach_gold(spark, folder):
+def test_captured_reports_reach_gold(result_of, folder):
     responses = {row["response_id"]: row for row in read_rows(folder, "captured_responses")}
     picked = (
         duck(folder).sql(sql.statement("seller_report_capture")).select("response_id, object_key").fetchall()
@@ -128,36 +149,36 @@ def test_captured_reports_reach_gold(spark, folder):
     files = model.usable_files(raw, "seller")
     snapshots = [[(*row, file["filial"], file["object_id"]) for row in file["rows"]] for file in files]
     expected = model.merged([], snapshots, key=lambda row: (row[3], row[8]))
-    assert bag(gold.captured_reports_to_gold(spark, folder)) == bag(expected) != bag([])
+    assert bag(result_of("captured_reports_to_gold")) == bag(expected) != bag([])
 
 
-def test_silver_of_both_feeds(spark, folder, raw):
+def test_silver_of_both_feeds(result_of, folder, raw):
     def current_rows(feed: str):
         for file in {file["object_key"]: file for file in model.usable_files(raw, feed)}.values():
             for number, row in enumerate(file["rows"], 1):
                 yield (file["filial"], file["batch_date"]), (file["object_id"], number, *row)
 
-    assert bag(silver.detail_bronze_to_silver(spark, folder)) == bag(
+    assert bag(result_of("detail_bronze_to_silver")) == bag(
         batch + row for batch, row in current_rows("detail")
     )
-    assert bag(silver.seller_bronze_to_silver(spark, folder)) == bag(
+    assert bag(result_of("seller_bronze_to_silver")) == bag(
         row + batch for batch, row in current_rows("seller")
     )
 
 
-def test_refresh_of_all_branches(spark, folder, raw):
+def test_refresh_of_all_branches(result_of, folder, raw):
     expected = [(feed, *day) for feed in COLUMNS for day in day_totals(refreshed(folder, feed, raw))]
-    assert bag(gold.refresh_all_branches(spark, folder)) == bag(expected)
+    assert bag(result_of("refresh_all_branches")) == bag(expected)
 
 
-def test_refresh_of_the_head_branch(spark, folder, raw):
+def test_refresh_of_the_head_branch(result_of, folder, raw):
     expected = [
         (*row.values, row.filial) for row in refreshed(folder, "detail", raw) if row.filial == "default"
     ]
-    assert bag(gold.refresh_detail_only(spark, folder)) == bag(expected)
+    assert bag(result_of("refresh_detail_only")) == bag(expected)
 
 
-def test_refresh_of_requested_branches(spark, folder, raw):
+def test_refresh_of_requested_branches(result_of, folder, raw):
     requests = [row[:3] for row in duck(folder).sql(sql.statement("lake_object_keys")).fetchall()]
     last_day, expected = max(day for *_, day in requests), []
     files = [file for file in map(model.read_file, raw) if file.get("batch_date") == last_day]
@@ -170,12 +191,12 @@ def test_refresh_of_requested_branches(spark, folder, raw):
         counts = n_before, n_before - sources.count(None), len(sources) - sources.count(None), len(sources)
         if day == last_day:
             expected.append((feed, branch, day, status, statuses.count("ok"), *counts))
-    assert bag(gold.refresh_requested_branches(spark, folder)) == bag(expected)
+    assert bag(result_of("refresh_requested_branches")) == bag(expected)
 
 
-def test_streamed_refresh_of_both_feeds(spark, folder, raw):
+def test_streamed_refresh_of_both_feeds(result_of, folder, raw):
     sales = [(*row.values, row.filial) for row in refreshed(folder, "seller", raw)]
-    assert bag(streams.stream_seller_gold_refresh(spark, folder)) == bag(sales)
-    assert bag(streams.stream_detail_gold_refresh(spark, folder)) == bag(
+    assert bag(result_of("stream_seller_gold_refresh")) == bag(sales)
+    assert bag(result_of("stream_detail_gold_refresh")) == bag(
         day_totals(refreshed(folder, "detail", raw))
     )

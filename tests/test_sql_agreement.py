@@ -2,9 +2,8 @@
 
 import pytest
 
-from tests.support.frames import bag, duck, write_tables
+from tests.support.frames import bag, duck, running, write_tables
 from tests.support.odd_tables import odd_tables
-from tillhouse import queries
 from tillhouse.queries import sql
 
 
@@ -15,9 +14,18 @@ def tables(request, spark, samples, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, tables):
+    selected = {
+        item.callspec.params["name"] for item in request.session.items if item.module is request.module
+    }
+    with running(spark, tables, sorted(selected)) as results:
+        yield results
+
+
 @pytest.mark.parametrize("name", sql.names())
-def test_query_agrees_with_its_sql(spark, tables, name):
-    result = queries.by_name()[name](spark, tables)
+def test_query_agrees_with_its_sql(result_of, tables, name):
+    result = result_of(name)
     expected = duck(tables).sql(sql.statement(name))
 
     assert result.columns == expected.columns

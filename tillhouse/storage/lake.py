@@ -1,7 +1,7 @@
 """Where the lake's tables live."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,11 +20,13 @@ from tillhouse.storage.silver import SilverTable
 class Lake:
     """A lake under one root, which may be any Hadoop address, such as ``s3a://bucket/sales``.
 
-    ``match_by_day`` and ``gold_layout`` apply to its gold tables; see :class:`GoldTable`.
+    ``layer_roots`` moves layers elsewhere, as in ``{"gold": "s3a://gold-bucket"}``.
+    ``match_by_day`` and ``gold_layout`` apply to the gold tables; see :class:`GoldTable`.
     """
 
     spark: SparkSession
     root: str
+    layer_roots: Mapping[str, str] = field(default_factory=dict)
     match_by_day: bool = False
     gold_layout: Layout | None = None
 
@@ -33,22 +35,26 @@ class Lake:
         """A new, empty lake in the session's shared working space."""
         return cls(spark, new_folder(spark, "lake"), **settings)
 
+    def path(self, layer: str, name: str) -> str:
+        """The address of a table in ``bronze``, ``silver``, ``gold``, ``quarantine`` or ``audit``."""
+        return self.layer_roots.get(layer, f"{self.root}/{layer}") + f"/{name}"
+
     @property
     def archive(self) -> Archive:
-        return Archive(self.spark, f"{self.root}/bronze/archive")
+        return Archive(self.spark, self.path("bronze", "archive"))
 
     @property
     def captured_reports(self) -> CapturedReports:
-        return CapturedReports(self.spark, f"{self.root}/bronze/captured_reports")
+        return CapturedReports(self.spark, self.path("bronze", "captured_reports"))
 
     def silver(self, feed: Feed) -> SilverTable:
-        return SilverTable(self.spark, f"{self.root}/silver/{feed.folder}", feed)
+        return SilverTable(self.spark, self.path("silver", feed.folder), feed)
 
     def gold(self, feed: Feed) -> GoldTable:
         return self.gold_table(feed.folder, feed.columns, feed.date_column)
 
     def gold_table(self, name: str, columns: Schema, date_column: str) -> GoldTable:
-        path, log_path = f"{self.root}/gold/{name}", f"{self.root}/audit/merges/{name}"
+        path, log_path = self.path("gold", name), self.path("audit", f"merges/{name}")
         return GoldTable(
             self.spark, path, log_path, columns, date_column, self.match_by_day, self.gold_layout
         )
@@ -61,22 +67,22 @@ class Lake:
         return self
 
     def checkpoint(self, stream_name: str) -> str:
-        return f"{self.root}/checkpoints/{stream_name}"
+        return self.path("checkpoints", stream_name)
 
     def quarantine(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Set rows aside in a named quarantine table, each key once, and return that table."""
-        path = f"{self.root}/quarantine/{name}"
+        path = self.path("quarantine", name)
         files.append_new(rows, path, keys)
         return files.read_table(self.spark, path, dict(rows.dtypes))
 
     def quarantined(self, name: str) -> DataFrame:
         """A quarantine table, such as ``files`` or ``report_lines``."""
-        return self.spark.read.parquet(f"{self.root}/quarantine/{name}")
+        return self.spark.read.parquet(self.path("quarantine", name))
 
     def log(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep a run's report in a named log and return it. Reports grow with the data."""
-        return files.log_run(self.spark, rows, f"{self.root}/audit/{name}")
+        return files.log_run(self.spark, rows, self.path("audit", name))
 
     def logged(self, name: str) -> DataFrame:
         """A log, with a ``run`` column that sorts by time."""
-        return self.spark.read.parquet(f"{self.root}/audit/{name}")
+        return self.spark.read.parquet(self.path("audit", name))

@@ -32,7 +32,9 @@ class SilverTable:
         schema = dict(self.declared_schema)
         if not declared_only and (stored := files.open_table(self.spark, self.path)) is not None:
             schema |= {name: column_type for name, column_type in stored.dtypes if name not in schema}
-        return files.read_table(self.spark, self.path, schema).where(F.isnotnull("extracted_at"))
+        rows = files.read_table(self.spark, self.path, schema).where(F.isnotnull("extracted_at"))
+        # Spark reads an empty partition value back as null, which a branch never is.
+        return rows.fillna({"filial": ""})
 
     def read_batch(self, branch: str, batch_date: date) -> DataFrame:
         """One batch; an absent one has no rows."""

@@ -37,7 +37,7 @@ def watch_arrivals(lake: Lake, objects: DataFrame, interval: str | None = None)
     """Keep the stored counts current. There is no watermark, so no file is too late to count."""
 
     def publish(counts: DataFrame, _: int) -> None:
-        files.overwrite_partitions(counts, f"{lake.root}/audit/{NAME}", ["feed"])
+        files.overwrite_partitions(counts, lake.path("audit", NAME), ["feed"])
 
     with setting(objects.sparkSession, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
         return start(
@@ -48,4 +48,4 @@ def watch_arrivals(lake: Lake, objects: DataFrame, interval: str | None = None)
 def stored_arrivals(lake: Lake) -> DataFrame:
     """The counts as last published."""
     schema = {"feed": "string", "hour_start": "timestamp_ntz", **dict.fromkeys(_COUNTS, "bigint")}
-    return files.read_table(lake.spark, f"{lake.root}/audit/{NAME}", schema)
+    return files.read_table(lake.spark, lake.path("audit", NAME), schema)
