@@ -2,8 +2,10 @@ from tests.support.files import objects, report_file, workbook_file
 from tests.support.frames import bag
 from tests.support.pdfs import sale_line
 from tillhouse.__main__ import main
+from tillhouse.analytics.reconciliation import compare_days
+from tillhouse.analytics.revenue import daily_revenue
 from tillhouse.feeds import DETAIL, SELLER
-from tillhouse.plans.catalog import export_folder
+from tillhouse.plans.catalog import archive_objects, export_folder
 
 FILES = [
     report_file(["Casa Azul", "ANA", sale_line(1)], "loja_a"),
@@ -26,10 +28,13 @@ def test_a_folder_of_raw_files_is_archived_and_refreshed(spark, lake, tmp_path):
     assert lake.gold(DETAIL).read().count() == 1
 
 
-def test_a_growing_table_is_watched(spark, lake, tmp_path):
-    objects(spark, *FILES).write.parquet(str(tmp_path / "objects"))
-    main(["watch", "--lake", lake.root, "--objects", str(tmp_path / "objects")])
-    assert (lake.gold(SELLER).read().count(), lake.gold(DETAIL).read().count()) == (2, 1)
+def test_the_archive_is_watched_and_gold_feeds_the_reports(spark, lake):
+    archive_objects(lake, objects(spark, *FILES))
+    main(["watch", "--lake", lake.root, "--objects", lake.archive.path])
+
+    lines, sales = lake.gold(DETAIL).read(), lake.gold(SELLER).read()
+    assert bag(daily_revenue(sales).select("filial", "revenue")) == bag([("loja_a", 10), ("loja_b", 10)])
+    assert bag(compare_days(lines, sales).select("status")) == bag([("different",), ("seller_only",)])
 
 
 def test_a_query_is_run_by_name(spark, samples, tmp_path):

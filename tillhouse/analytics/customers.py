@@ -79,9 +79,9 @@ def _one_edit_links(names: DataFrame) -> DataFrame:
         .select("id", "cut", "filial", short_form.alias("variant"))
         .withColumn("sort_key", F.xxhash64("filial", "variant"))
     )
-    same_variant = ["sort_key", "filial", "variant"]
-    whole_name = F.min(F.when(cut == 0, F.col("id"))).over(Window.partitionBy(same_variant))
-    same_cut = F.min("id").over(Window.partitionBy(*same_variant, "cut"))
+    same_variant = Window.partitionBy("sort_key", "filial", "variant").orderBy(cut)
+    whole_name = F.min(F.when(cut == 0, F.col("id"))).over(same_variant)
+    same_cut = F.min("id").over(same_variant.rangeBetween(0, 0))
     return filed.select("id", F.coalesce(whole_name, same_cut).alias("hub")).where("id != hub")
 
 

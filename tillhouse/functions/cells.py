@@ -47,7 +47,8 @@ def cell_type(cell: str) -> Column:
 def places_of(wanted: Iterable[str], names: Column) -> Column:
     """The index of each wanted column among a sheet's column names, -1 where the sheet lacks it."""
     wanted_names = F.lit(list(wanted)).cast("array<string>")
-    return F.transform(wanted_names, lambda name: (F.array_position(names, name) - 1).cast("int"))
+    places = let(names, lambda own: F.transform(wanted_names, lambda name: F.array_position(own, name) - 1))
+    return places.cast("array<int>")
 
 
 def cells_at(places: str, names: Iterable[str]) -> list[str]:

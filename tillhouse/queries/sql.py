@@ -1,7 +1,7 @@
 """What the queries return, stated independently in DuckDB's SQL, to test them against.
 
-``<query>.sql`` reads the input tables as views. It may also read the views in ``views/``, which
-:func:`statement` puts in front of it.
+A ``<query>.sql`` lies beside its query and reads the input tables by name. It may also read the
+shared definitions in ``views/``, which :func:`statement` puts in front of it.
 """
 
 import re
@@ -10,9 +10,13 @@ from pathlib import Path
 _FOLDER = Path(__file__).parent
 
 
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in _FOLDER.glob("*/*.sql") if path.parent.name != "views"}
+
+
 def names() -> list[str]:
     """The queries that have a statement."""
-    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
+    return sorted(_files())
 
 
 def _views_read_by(text: str) -> dict[str, str]:
@@ -26,6 +30,6 @@ def _views_read_by(text: str) -> dict[str, str]:
 
 def statement(name: str) -> str:
     """A query's SQL as one statement that needs nothing but the input tables."""
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    text = _files()[name].read_text(encoding="utf-8")
     views = ",\n".join(f"{view} AS (\n{definition})" for view, definition in _views_read_by(text).items())
     return f"WITH {views}\nSELECT * FROM (\n{text})" if views else text

@@ -10,9 +10,10 @@ from pyspark.sql import SparkSession
 
 
 def get_session(app_name: str = "tillhouse") -> SparkSession:
-    """The running session, or a new one. Master and resources come from ``spark-submit``."""
+    """The running session, or a new one without a web UI. Master and resources are left to Spark."""
     return (
         SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
