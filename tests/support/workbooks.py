@@ -120,12 +120,13 @@ def _compound_file(stream: bytes) -> bytes:
     # A short stream lives in the root's stream of 64-byte sectors, which starts at the same place.
     mini_table = sectors(chain(0, min(len(body), 4096) // 64))
     directory = padded(entry("Root Entry", 5, len(body)) + entry("Workbook", 2, len(stream)))
-    n_table = (n_body + 2) // 127 + 1
-    table = sectors([*chain(0, n_body), -2, -2, *[-3] * n_table])
+    # The header lists the first 109 sectors of the allocation table, and one more sector the rest.
+    n_table = (n_body + 3) // 127 + 1
+    table = sectors([*chain(0, n_body), -2, -2, -4, *[-3] * n_table])
+    listed = [*range(n_body + 3, n_body + 3 + n_table), *[-1] * (109 + 127 - n_table), -2]
     header = bytes.fromhex("D0CF11E0A1B11AE1") + pack("<16x5H10x", 62, 3, 0xFFFE, 9, 6)
-    header += pack("<8i", n_table, n_body + 1, 0, 4096, n_body, 1, -2, 0)
-    header += pack(f"<{n_table}i", *range(n_body + 2, n_body + 2 + n_table))
-    return padded(header, filler=b"\xff") + body + mini_table + directory + table
+    header += pack("<117i", n_table, n_body + 1, 0, 4096, n_body, 1, n_body + 2, 1, *listed[:109])
+    return header + body + mini_table + directory + sectors(listed[109:]) + table
 
 
 def biff(*sheets, from_1904: bool = False, extra_records: bytes = b"") -> bytes:

@@ -3,6 +3,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import model
@@ -166,6 +167,20 @@ def test_a_merge_that_fails_while_writing_leaves_the_table_as_it_was(spark, gold
     assert held(gold) == bag(HISTORY)
 
 
+def test_tasks_that_are_lost_and_repeated_double_nothing(spark, gold):
+    def lost_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose, after the rows were handed on")
+
+    history, batch = frame(spark, ROWS, HISTORY), snapshot(spark, BATCH, 10, f"{ROWS}, canal string")
+    gold.load_history(history.mapInArrow(lost_once, history.schema))
+    report = gold.merge(batch.mapInArrow(lost_once, batch.schema))
+
+    assert held(gold, "canal") == bag(MERGED)
+    assert (report.rows_removed, report.rows_after) == (3, 6)
+
+
 def test_history_is_loaded_only_once(spark, lake):
     lake.gold(SELLER).load_history(frame(spark, ROWS, HISTORY))
     with pytest.raises(FileExistsError):

@@ -8,7 +8,7 @@ import pytest
 
 from tests.support.files import objects, report_file, workbook_file
 from tests.support.frames import bag, data_files, frame
-from tests.support.pdfs import document, drawn, sale_line
+from tests.support.pdfs import document, drawn, report, sale_line
 from tests.support.workbooks import ERROR, ooxml
 from tillhouse.feeds import DETAIL, SELLER
 from tillhouse.plans.batches import silver_to_gold
@@ -96,8 +96,8 @@ def test_silver_keeps_every_column_row_and_value_of_a_sheet(spark, lake):
 def test_the_last_usable_version_is_the_batch_even_if_it_has_no_sales(spark, lake):
     morning = [report_file([sale_line(1)], "a", hour=10), report_file([sale_line(2)], "b", hour=10)]
     cut_short = report_file([], "a", hour=14) | {"payload": b"%PDF"}
-    report = bronze_to_silver(lake, SELLER, objects(spark, *morning, cut_short))
-    assert bag(report.where("is_current").select("filial", "n_rows")) == bag([("a", 1), ("b", 1)])
+    read = bronze_to_silver(lake, SELLER, objects(spark, *morning, cut_short))
+    assert bag(read.where("is_current").select("filial", "n_rows")) == bag([("a", 1), ("b", 1)])
     of_b = {name for name in data_files(lake.silver(SELLER).path) if name.startswith("filial=b")}
 
     bronze_to_silver(lake, SELLER, objects(spark, morning[0], report_file(["ANA"], "a", hour=18)))
@@ -106,6 +106,15 @@ def test_the_last_usable_version_is_the_batch_even_if_it_has_no_sales(spark, lak
     assert of_b and of_b < data_files(lake.silver(SELLER).path)
 
 
+def test_seller_and_numbering_carry_through_hundreds_of_pages(spark, lake):
+    pages = [
+        "ANA  CARLA", *map(sale_line, range(1, 200)), "Total Venda:\nBIA", *map(sale_line, range(200, 300))
+    ]
+    bronze_to_silver(lake, SELLER, objects(spark, report_file([]) | {"payload": report(*pages)}))
+    sales = lake.silver(SELLER).read().select("sale_no", "numero_venda", "vendedor")
+    assert bag(sales) == bag((n, str(n), "ANA" if n < 200 else "BIA") for n in range(1, 300))
+
+
 def test_three_runs_a_day_count_each_sale_once_and_keep_a_mornings_correction(spark, lake):
     runs = {
         18: [sale_line(1), sale_line(3)],
@@ -130,8 +139,8 @@ def test_only_the_listed_branches_and_the_given_date_are_refreshed(spark, lake):
         workbook_file([["no date"]], "b"),
     )
     names = " Loja A,B,,loja-a,Nowhere"
-    report = refresh(lake, raw, [DETAIL], names, FIRST)
-    assert bag(branch_outcomes(lake, report, named_branches(spark, names)).drop("feed")) == bag(
+    outcome = refresh(lake, raw, [DETAIL], names, FIRST)
+    assert bag(branch_outcomes(lake, outcome, named_branches(spark, names)).drop("feed")) == bag(
         [
             ("loja_a", "merged", 1, 0, 0, 1, 1),
             ("b", "unusable", 0, 0, 0, 0, 0),

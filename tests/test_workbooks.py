@@ -59,6 +59,13 @@ def test_a_long_sheet_is_cut_into_parts_without_losing_a_row(spark):
     assert bag(rows) == bag([(n, str(n) if n % 100 else None) for n in range(1, height)] * 2)
 
 
+def test_a_legacy_workbook_of_many_megabytes_is_read_to_its_end(spark):
+    payload = biff([[n + 0.5] * 8 for n in range(60_000)])
+    cells = typed_cells(decoded(spark, [payload]))
+    assert len(payload) > 8 << 20
+    assert cells.selectExpr("count(*)", "count_if(number_value = row_no + 0.5)").first() == (480_000, 480_000)
+
+
 def test_packed_numbers_labels_and_formula_results_are_read(spark):
     one_and_a_half, price = 0x3FF80000, 5990 << 2 | 3
     records = [

@@ -87,7 +87,8 @@ def ticket_quantiles(
 ) -> DataFrame:
     """Quantiles of the sale amount per branch and, under a null branch, for the chain.
 
-    They come from mergeable sketches and are off by at most one ``accuracy``-th in rank.
+    They come from mergeable sketches and are off by at most one ``accuracy``-th in rank. The
+    sketches hold doubles, which keep every cent of an amount of up to fifteen digits.
     """
     estimates = F.percentile_approx("valor_total", list(quantiles.values()), accuracy)
     return (
