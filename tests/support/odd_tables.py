@@ -72,13 +72,10 @@ def odd_tables(seed: int = 0) -> dict[str, list]:
         return *who, pick(DAYS * 4 + ODD_DAYS), pick(NUMBERS), *amounts, pick(BRANCHES)
 
     def line(codes: list, quantities: list) -> tuple:
-        product = pick(codes), pick(
-            [None, "Saia", "saia ", "😀", "\uffff"]
-        ), pick([None, "A", "a"]), pick(quantities)
+        descriptions, notes = [None, "Saia", "saia ", "😀", chr(0xFFFF)], [None, None, "a\nb"]
+        product = pick(codes), pick(descriptions), pick([None, "A", "a"]), pick(quantities)
         amounts = (pick([None, 0.0, -0.0, 1.005, -2.675, 80.0, 30.0, 1234.56]) for _ in range(2))
-        rest = pick([None, "Pix"]), pick([None, True, False]), pick([None, None, "a\nb"]), pick(
-            [*BRANCHES[1:], "new"]
-        )
+        rest = pick([None, "Pix"]), pick([None, True, False]), pick(notes), pick([*BRANCHES[1:], "new"])
         return pick([None, "Total", *DAYS * 3, *ODD_DAYS]), pick([None, 0, 1, 2]), *product, *amounts, *rest
 
     def with_repeats(rows: list) -> list:
@@ -106,9 +103,8 @@ def odd_tables(seed: int = 0) -> dict[str, list]:
             body = [pick(column) for column in columns[: rng.randint(0, 9)]]
             sheet_rows.append((name, time, sheet_no, row_no, body if row_no else header))
     responses = [
-        (
-            n, rng.randrange(25), pick(NAMES), pick(TIMES), pick(content_types), pick([None, *payloads])
-        ) for n in range(70)
+        (n, rng.randrange(25), pick(NAMES), pick(TIMES), pick(content_types), pick([None, *payloads]))
+        for n in range(70)
     ]
     return {
         "refresh_runs": [(n, pick(TIMES), pick(NAMES)) for n in range(40)],

@@ -16,9 +16,8 @@ _CUSTOM_FORMATS = {164: "dd/mm/yyyy hh:mm:ss", 165: '[Red]"many reais, my dear m
 
 def _number(value, from_1904: bool) -> tuple[float, int]:
     if isinstance(value, datetime):
-        days = (
-            value - (datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30))
-        ).total_seconds() / 86400
+        epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
+        days = (value - epoch).total_seconds() / 86400
         return days, 1 if days.is_integer() else 2
     return value, 3 if isinstance(value, float) else 0
 
@@ -57,10 +56,9 @@ def ooxml(*sheets, from_1904: bool = False, inline: bool = False) -> bytes:
         for r, c, value in _filled(sheet):
             rows[r] = rows.get(r, "") + cell(r, c, value)
         data = "".join(f'<row r="{r + 1}">{cells}<c r="ZZ{r + 1}" s="3"/></row>' for r, cells in rows.items())
-        targets.append(("worksheet", f"worksheets/sheet{len(sheets) - number}.xml"))
-        parts[
-            f"xl/{targets[-1][1]}"
-        ] = f'<worksheet xmlns="{_MAIN}"><sheetData>{data}</sheetData></worksheet>'
+        path = f"worksheets/sheet{len(sheets) - number}.xml"
+        targets.append(("worksheet", path))
+        parts[f"xl/{path}"] = f'<worksheet xmlns="{_MAIN}"><sheetData>{data}</sheetData></worksheet>'
     tabs = "".join(f'<sheet name="S{n}" r:id="r{n}"/>' for n in range(len(sheets)))
     formats = "".join(f"<numFmt numFmtId='{n}' formatCode='{code}'/>" for n, code in _CUSTOM_FORMATS.items())
     styles = "".join(f'<xf numFmtId="{n}"/>' for n in _STYLE_FORMATS)

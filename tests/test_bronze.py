@@ -49,9 +49,8 @@ def test_an_earlier_response_displaces_the_stored_one_even_from_another_day(spar
 
     stored = lake.captured_reports.as_objects().select("object_id", "object_key")
     assert bag(stored) == bag([(9, "venda_vendedores/loja_a/venda_vendedores_2024-03-01.pdf")])
-    assert bag(
-        spark.read.parquet(lake.captured_reports.path).select("payload").dropna()
-    ) == bag([(b"%PDF-early",)])
+    on_disk = spark.read.parquet(lake.captured_reports.path).select("payload").dropna()
+    assert bag(on_disk) == bag([(b"%PDF-early",)])
 
 
 def test_a_folder_tree_gives_back_each_keys_last_file(spark, tmp_path):

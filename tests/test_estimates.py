@@ -27,9 +27,8 @@ def folder(request, spark, samples, tmp_path_factory) -> str:
 
 def sale(**changes) -> dict:
     usual = {"vendedor": "ANA", "cliente": "Rui", "data_venda": "01/03/2024", "filial": "a"}
-    return usual | {
-        "valor_total": "R$ 100,00", "comissao_vendedor": "R$ 5,00", "comissao_supervisor": "R$ 1,00"
-    } | changes
+    amounts = {"valor_total": "R$ 100,00", "comissao_vendedor": "R$ 5,00", "comissao_supervisor": "R$ 1,00"}
+    return usual | amounts | changes
 
 
 def mean_error(rows, estimate: str, truth: str) -> float:
@@ -166,9 +165,8 @@ def test_the_forecast_knows_closed_weekdays_and_shut_branches(spark):
         "shut": [0] * 7,
         "refunds": [0] * 7,
     }
-    assert [
-        found[branch][0].baseline for branch in ("a", "shut", "refunds")
-    ] == pytest.approx([2400 / 28, 0, -1])
+    baselines = [found[branch][0].baseline for branch in ("a", "shut", "refunds")]
+    assert baselines == pytest.approx([2400 / 28, 0, -1])
 
 
 @pytest.mark.parametrize("scale, bound", [("sf0.01", 1.0), ("sf0.1", 0.7)])

@@ -89,9 +89,8 @@ def test_snapshots_in_any_order_equal_merging_them_oldest_first(spark, gold):
         gold.merge(snapshot(spark, snapshots[first], first).union(snapshot(spark, snapshots[second], second)))
 
     assert held(gold) == expected
-    assert bag(
-        latest_rows(frame(spark, ROWS, sum(snapshots, history)), SELLER.day_key, "numero_venda")
-    ) == expected
+    every_version = frame(spark, ROWS, sum(snapshots, history))
+    assert bag(latest_rows(every_version, SELLER.day_key, "numero_venda")) == expected
 
 
 def test_a_merge_rewrites_only_the_partition_it_changes(spark, gold):

@@ -167,6 +167,20 @@ def test_a_failed_stage_is_named_and_stops_the_later_ones(spark, lake):
     assert (lake.gold(DETAIL).read().count(), lake.gold(SELLER).read().count()) == (2, 1)
 
 
+def test_reading_some_batch_dates_opens_no_file_of_another(spark, lake):
+    third = date(2024, 3, 3)
+    bronze_to_silver(
+        lake, DETAIL, objects(spark, *(workbook_file(SHEET, "_x_", day) for day in (FIRST, SECOND, third)))
+    )
+    (unwanted,) = Path(lake.silver(DETAIL).path).glob(f"*/batch_date={SECOND}/*.parquet")
+    unwanted.write_bytes(b"damaged on purpose")
+
+    assert bag(lake.silver(DETAIL).read([FIRST, third]).select("filial", "batch_date")) == bag(
+        [("_x_", FIRST), ("_x_", third)]
+    )
+    assert lake.logged("files_read").count() == 3
+
+
 def test_a_layer_can_have_a_root_of_its_own(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"), layer_roots={"gold": f"file://{tmp_path}/published"})
     refresh(lake, objects(spark, workbook_file(SHEET)), [DETAIL])
@@ -177,4 +191,4 @@ def test_the_stages_can_be_run_apart(spark, lake):
     raw = objects(spark, workbook_file(SHEET), workbook_file([*SHEET, ["01/03/2024", 2]], day=SECOND))
     bronze_to_silver(lake, DETAIL, raw)
     absent = date(2024, 3, 3)
-    assert [silver_to_gold(lake, DETAIL, day, day).rows_added for day in (SECOND, FIRST, absent)] == [2, 0, 0]
+    assert [silver_to_gold(lake, DETAIL, [day]).rows_added for day in (SECOND, FIRST, absent)] == [2, 0, 0]

@@ -111,9 +111,8 @@ def test_another_retailers_letterhead_is_a_parameter(spark):
 
 def test_a_very_long_line_is_read_whole(spark):
     customer = "Ana" + " " * 200_000 + "de la " * 50_000 + "Luz"
-    assert parse_sales(
-        frame(spark, PAGES, [(1, 0, sale_line(1, customer=customer))]), ["report"]
-    ).first().cliente == customer
+    pages = frame(spark, PAGES, [(1, 0, sale_line(1, customer=customer))])
+    assert parse_sales(pages, ["report"]).first().cliente == customer
 
 
 def test_ordinary_reports_take_one_shuffle_and_no_python(odd_report):

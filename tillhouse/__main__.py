@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,8 +63,9 @@ def run_silver(spark: SparkSession, options: Options) -> None:
 
 def run_gold(spark: SparkSession, options: Options) -> None:
     """Merge the silver batches of a date, or of a range of dates, into gold."""
+    n_days = ((options.until or options.date) - options.date).days + 1
     for feed in _feeds(options):
-        silver_to_gold(_lake(spark, options), feed, options.date, options.until or options.date)
+        silver_to_gold(_lake(spark, options), feed, [options.date + timedelta(n) for n in range(n_days)])
 
 
 def run_history(spark: SparkSession, options: Options) -> None:

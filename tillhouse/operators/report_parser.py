@@ -143,9 +143,8 @@ def _block_entries(lines: DataFrame, report: Sequence[str]) -> DataFrame:
     entered_awaiting = F.col("entered_awaiting")
     header = F.coalesce("last_header", F.when(entered_awaiting, F.col("header_if_awaiting")))
     n_sales = F.col("n_sales") + F.when(entered_awaiting, 0).otherwise(F.col("n_sales_if_inside"))
-    return blocks.withColumn(
-        "entered_awaiting", F.coalesce(F.last("ends_awaiting", ignorenulls=True).over(earlier), F.lit(True))
-    ).select(
+    left_awaiting = F.coalesce(F.last("ends_awaiting", ignorenulls=True).over(earlier), F.lit(True))
+    return blocks.withColumn("entered_awaiting", left_awaiting).select(
         *report,
         "block_no",
         "entered_awaiting",

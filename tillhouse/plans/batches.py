@@ -1,5 +1,6 @@
 """Jobs on snapshots that are rows already: the rows that share ``filial`` and ``extracted_at``."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -39,10 +40,9 @@ def backfill(lake: Lake, feed: Feed, batches: DataFrame, first: date, last: date
     return merge_batches(lake, feed, batches.where(F.col("batch_date").between(first, last)))
 
 
-def silver_to_gold(lake: Lake, feed: Feed, first: date = date.min, last: date = date.max) -> MergeReport:
-    """Merge the stored silver batches of a range of batch dates. Absent batches change nothing."""
-    rows = lake.silver(feed).read().where(f"batch_date BETWEEN DATE '{first}' AND DATE '{last}'")
-    return lake.gold(feed).merge(file_snapshots(feed, rows))
+def silver_to_gold(lake: Lake, feed: Feed, batch_dates: Sequence[date] | None = None) -> MergeReport:
+    """Merge the stored silver batches of some batch dates, or of all. Absent batches change nothing."""
+    return lake.gold(feed).merge(file_snapshots(feed, lake.silver(feed).read(batch_dates)))
 
 
 def save_replaced_rows(lake: Lake, feed: Feed, history: DataFrame, batches: DataFrame) -> DataFrame:

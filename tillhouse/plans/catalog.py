@@ -39,7 +39,7 @@ def catalog(objects: DataFrame) -> DataFrame:
         {"version_no": F.lit(1)},
         group=["object_key"],
         order=["modified_at", "object_id"],
-        block=F.unix_date(F.to_date("modified_at")) * 24 + F.hour("modified_at"),
+        block=F.struct(F.to_date("modified_at"), F.hour("modified_at"), F.minute("modified_at")),
     )
     return with_key_parts(numbered).select(
         *("object_id", "feed", "filial", "batch_date", "file_format", "size_bytes"),

@@ -59,9 +59,9 @@ def _rows(row_groups: DataFrame, root: str, variants: list[tuple[str, str]]) ->
                 own = _typed_columns(file.schema_arrow)
                 for rows in file.iter_batches(row_groups=[group["group_no"]]):
                     values = [
-                        rows[variant[0]].cast(
-                            slot, safe=False
-                        ) if variant in own else pa.nulls(len(rows), slot)
+                        rows[variant[0]].cast(slot, safe=False)
+                        if variant in own
+                        else pa.nulls(len(rows), slot)
                         for variant, slot in zip(variants, in_arrow.types)
                     ]
                     yield pa.record_batch(

@@ -19,9 +19,8 @@ def read_pdfs(files: DataFrame, keep_payload: bool = False) -> DataFrame:
         {"pieces": f"array<{PIECE}>"},
         keep_payload,
     )
-    return pages.withColumns(
-        {"page_no": F.col("part_no"), "page_text": layout_text(F.col("pieces"))}
-    ).drop("pieces")
+    laid_out = {"page_no": F.col("part_no"), "page_text": layout_text(F.col("pieces"))}
+    return pages.withColumns(laid_out).drop("pieces")
 
 
 def printed_lines(pages: DataFrame) -> DataFrame:

@@ -41,22 +41,29 @@ def _strict_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
 
 
-def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+def _stored(spark: SparkSession, path: str, partitions: str | None) -> str | None:
+    """The address to read, or None if nothing is there. A glob of partitions spares listing the others."""
+    if partitions is None:
+        return path if exists(spark, path) else None
+    return f"{path}/{partitions}" if count_matches(spark, f"{path}/{partitions}") else None
+
+
+def read_table(spark: SparkSession, path: str, schema: Schema, partitions: str | None = None) -> DataFrame:
     """A table under a declared schema, which keeps the branch ``01`` text. Empty if absent."""
-    if not exists(spark, path):
+    if not (address := _stored(spark, path, partitions)):
         return empty_table(spark, schema)
-    return _strict_reader(spark).schema(ddl(schema)).parquet(path).select(*schema)
+    return _strict_reader(spark).option("basePath", path).schema(ddl(schema)).parquet(address).select(*schema)
 
 
-def open_table(spark: SparkSession, path: str) -> DataFrame | None:
+def open_table(spark: SparkSession, path: str, partitions: str | None = None) -> DataFrame | None:
     """A table with the columns of all its files, or None if it has no files.
 
     Executors read every file's footer, so a table that cannot be read raises here.
     """
-    if not exists(spark, path):
+    if not (address := _stored(spark, path, partitions)):
         return None
     try:
-        return _strict_reader(spark).parquet(path, mergeSchema=True)
+        return _strict_reader(spark).option("basePath", path).parquet(address, mergeSchema=True)
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None

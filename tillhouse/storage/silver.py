@@ -1,5 +1,6 @@
 """Silver: one batch per branch and batch date, holding that day's last extraction."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -27,18 +28,19 @@ class SilverTable:
         lineage = {"extracted_at": "timestamp_ntz", "object_id": "bigint", self.feed.position_column: "int"}
         return {**self.feed.columns, "batch_date": "date", **lineage}
 
-    def read(self, declared_only: bool = False) -> DataFrame:
-        """All batches. ``declared_only`` skips the search of all files for further columns."""
+    def read(self, batch_dates: Sequence[date] | None = None, declared_only: bool = False) -> DataFrame:
+        """The batches of some dates, or all. ``declared_only`` skips the search for further columns."""
+        chosen = None if batch_dates is None else "filial=*/batch_date={%s}" % ",".join(map(str, batch_dates))
         schema = dict(self.declared_schema)
-        if not declared_only and (stored := files.open_table(self.spark, self.path)) is not None:
+        if not declared_only and (stored := files.open_table(self.spark, self.path, chosen)) is not None:
             schema |= {name: column_type for name, column_type in stored.dtypes if name not in schema}
-        rows = files.read_table(self.spark, self.path, schema).where(F.isnotnull("extracted_at"))
+        rows = files.read_table(self.spark, self.path, schema, chosen).where(F.isnotnull("extracted_at"))
         # Spark reads an empty partition value back as null, which a branch never is.
         return rows.fillna({"filial": ""})
 
     def read_batch(self, branch: str, batch_date: date) -> DataFrame:
         """One batch; an absent one has no rows."""
-        return self.read().where((F.col("filial") == branch) & (F.col("batch_date") == batch_date))
+        return self.read([batch_date]).where(F.col("filial") == branch)
 
     def overwrite(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
         """Replace the batches that ``rows`` falls in, and clear those that ``emptied`` lists."""
