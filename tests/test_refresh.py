@@ -93,6 +93,13 @@ def test_silver_keeps_every_column_row_and_value_of_a_sheet(spark, lake):
     assert lake.silver(DETAIL).read_batch("01", SECOND).isEmpty()
 
 
+def test_a_stray_cell_far_to_the_right_adds_one_column(spark, lake):
+    bronze_to_silver(lake, DETAIL, objects(spark, workbook_file([*SHEET, [None] * 16_000 + ["stray"]])))
+    silver = lake.silver(DETAIL).read()
+    assert [name for name in silver.columns if name.startswith("unnamed")] == ["unnamed_16000"]
+    assert bag(silver.select("unnamed_16000")) == bag([(None,), ("stray",)])
+
+
 def test_the_last_usable_version_is_the_batch_even_if_it_has_no_sales(spark, lake):
     morning = [report_file([sale_line(1)], "a", hour=10), report_file([sale_line(2)], "b", hour=10)]
     cut_short = report_file([], "a", hour=14) | {"payload": b"%PDF"}

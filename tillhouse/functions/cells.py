@@ -1,6 +1,6 @@
 """Spreadsheet cells, given as ``struct<kind, cell_text>``, and the names of their columns."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -79,13 +79,21 @@ def _label(header: Column, position: Column) -> Column:
     return F.when(header != "", header).otherwise(_numbered(F.lit("Unnamed"), ": ", position))
 
 
-def _plain_names(labels: Column) -> Column:
-    def name(label: Column, position: Column) -> Column:
+def _if_repeated(texts: Column, repair: Callable[[Column], Column]) -> Column:
+    """Repairs compare every text with those before it, which an array without repeats is spared."""
+    return let(texts, lambda own: F.when(F.array_distinct(own) == own, own).otherwise(repair(own)))
+
+
+def _number_copies(labels: Column) -> Column:
+    def numbered(label: Column, position: Column) -> Column:
         copies = position - F.size(F.array_remove(F.slice(labels, 1, position), label))
-        plain = snake_case(F.when(copies > 0, _numbered(label, ".", copies)).otherwise(label))
-        return F.coalesce(F.nullif(plain, F.lit("")), _numbered(F.lit("col"), "_", position))
+        return F.when(copies > 0, _numbered(label, ".", copies)).otherwise(label)
+
+    return F.transform(labels, numbered)
 
-    return F.transform(labels, name)
+
+def _plain_name(label: Column, position: Column) -> Column:
+    return F.coalesce(F.nullif(snake_case(label), F.lit("")), _numbered(F.lit("col"), "_", position))
 
 
 def _append_free_name(taken: Column, name: Column) -> Column:
@@ -100,5 +108,8 @@ def column_names(headers: Column) -> Column:
     A blank header is named after its position, a copy of an earlier header is numbered from
     ``_1``, and a name that still collides takes the first free suffix from ``_2``.
     """
-    names = let(F.transform(headers, _label), _plain_names)
-    return F.aggregate(names, F.array().cast("array<string>"), _append_free_name)
+    labels = _if_repeated(F.transform(headers, _label), _number_copies)
+    no_names = F.array().cast("array<string>")
+    return _if_repeated(
+        F.transform(labels, _plain_name), lambda names: F.aggregate(names, no_names, _append_free_name)
+    )

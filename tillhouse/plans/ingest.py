@@ -52,7 +52,9 @@ def _stored_name(name: str) -> str:
 
 
 def _workbook_rows(feed: Feed, parts: DataFrame) -> DataFrame:
-    names = parts.where("part_no = 0").select(F.explode("names").alias("column_name")).distinct()
+    # The blank stretch before a stray cell far to the right must not become thousands of columns.
+    used_names = F.expr("explode(transform(used, place -> names[place]))")
+    names = parts.where("part_no = 0").select(used_names.alias("column_name")).distinct()
     declared = {name: column_type for name, column_type in feed.columns.items() if name not in ORIGIN}
     schema = declared | collect_schema(names.withColumn("column_type", F.lit("string"))) | declared
     stored = {_stored_name(name): column_type for name, column_type in schema.items()}

@@ -29,7 +29,8 @@ def _sheet_parts(payload: bytes) -> Iterator[dict]:
         grid[row_no][col_no] = cell
     if not grid:
         return
-    height, width = max(grid) + 1, max(map(max, grid.values())) + 1
+    used = sorted(set().union(*grid.values()))
+    height, width = max(grid) + 1, used[-1] + 1
     if height > MAX_ROWS or width > MAX_COLUMNS:
         raise ValueError("a cell lies outside the sheet")
 
@@ -39,16 +40,18 @@ def _sheet_parts(payload: bytes) -> Iterator[dict]:
     header = dense(grid[0], width)
     for first in range(1, max(height, 2), ROWS_PER_PART):
         rows = [grid.pop(row_no, {}) for row_no in range(first, min(first + ROWS_PER_PART, height))]
-        yield {"header": header, "body": [dense(row, max(row, default=-1) + 1) for row in rows]}
+        body = [dense(row, max(row, default=-1) + 1) for row in rows]
+        yield {"header": header, "body": body, "used": used}
 
 
 def read_workbooks(files: DataFrame, keep_payload: bool = False) -> DataFrame:
     """Decode each file's first sheet, legacy binary or OOXML, into parts of a few dozen rows.
 
     Every part has its ``body`` rows and repeats the ``header`` and the column ``names``, so cells
-    find their column without a join. See :func:`decode_files` for the other columns.
+    find their column without a join. ``used`` lists the positions that have a header or a value
+    anywhere in the sheet. See :func:`decode_files` for the other columns.
     """
-    fields = {"header": f"array<{CELL}>", "body": f"array<array<{CELL}>>"}
+    fields = {"header": f"array<{CELL}>", "body": f"array<array<{CELL}>>", "used": "array<int>"}
     parts = decode_files(files, _sheet_parts, fields, keep_payload)
     return parts.withColumn("names", column_names(F.col("header.cell_text")))
 
@@ -57,7 +60,7 @@ def _rows(parts: DataFrame, rows: Column, first_row_no: int) -> DataFrame:
     return (
         parts.select("*", F.posexplode(rows).alias("row_no", "cells"))
         .withColumn("row_no", F.col("part_no") * ROWS_PER_PART + F.col("row_no") + first_row_no)
-        .drop("part_no", "error", "header", "body", "names")
+        .drop("part_no", "error", "header", "body", "names", "used")
     )
 
 
