@@ -134,3 +134,14 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_the_sessions_folder_is_used_and_only_a_local_one_gets_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = []
+    local = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+
+    shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=local))
+    shared_folder(SimpleNamespace(conf={}, sparkContext=local))
+
+    assert chosen == ["hdfs:///shared", *map(str, tmp_path.iterdir())]
