@@ -20,18 +20,23 @@ from tillhouse.storage.scratch import materialize
 ship_with_tasks(__name__)
 
 
+def least_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+    """For links that one task holds between the numbers below ``nodes``, the least that each reaches."""
+    root = np.arange(nodes)
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a task's links by one from each node to the least node that they connect it to."""
     ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
     if not ends:
         return
     nodes, places = np.unique(np.hstack(ends), return_inverse=True)
-    left, right = places.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-        while (root[root] != root).any():
-            root = root[root]
+    root = least_connected(*places.reshape(2, -1), len(nodes))
     linked = nodes != nodes[root]
     yield pa.record_batch({"node": nodes[linked], "root": nodes[root][linked]})
 
