@@ -6,8 +6,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import bpe, language, quality
+from tillhouse.llm import bpe, language, quality, toxicity
 from tillhouse.llm.batches import whole_text
+from tillhouse.llm.decontamination import find_contamination
+from tillhouse.llm.jaccard_join import jaccard_join
+from tillhouse.llm.lexicon_training import fit_lexicon
 from tillhouse.llm.token_counts import count_tokens
 from tillhouse.llm.vocabulary import Vocabulary
 from tillhouse.operators.partitioning import spread
@@ -78,3 +81,22 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         F.array_join("failed_rules", ",").alias("failed_rules"),
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies and its number of links, by five-word shingles at 0.8 or more."""
+    return jaccard_join(spread(load(spark, data_dir, "documents")))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity under a lexicon learned from the labels. A third are held out of training."""
+    docs, held_out = load(spark, data_dir, "documents"), _in_fold(1, 3)
+    lexicon = fit_lexicon(docs, load(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    scored = toxicity.score_toxicity(spread(docs), lexicon)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item with up to a fifth of its words edited, one row per item."""
+    return find_contamination(spread(load(spark, data_dir, "documents")), load(spark, data_dir, "benchmark"))
