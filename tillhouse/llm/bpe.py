@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import map_texts, run_starts
@@ -135,14 +135,19 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> D
     return with_computed(docs, {"token_ids": ids})
 
 
-def decode(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
-    """Add ``decoded``: the text that the ids spell, special tokens included.
+def decoded_text(ids: Column | str, vocabulary: Vocabulary) -> Column:
+    """The text that an array of ids spells, special tokens included.
 
     Null and empty arrays give an empty text, null and unknown ids are skipped, and bytes that are
-    not UTF-8 become U+FFFD. All rows stay, and an older ``decoded`` is replaced.
+    not UTF-8 become U+FFFD.
     """
 
     def spell(lists: pa.Array) -> pa.Array:
         return pa.array((_decode_ids(vocabulary, ids.values) for ids in lists), pa.string(), size=len(lists))
 
-    return with_computed(docs, {"decoded": F.arrow_udf(spell, "string")(ids_col)})
+    return F.arrow_udf(spell, "string")(ids)
+
+
+def decode(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
+    """Add ``decoded``, as :func:`decoded_text` gives it. All rows stay, and an older ``decoded`` is replaced."""
+    return with_computed(docs, {"decoded": decoded_text(ids_col, vocabulary)})

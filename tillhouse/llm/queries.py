@@ -1,21 +1,26 @@
 """Ready-made queries over a folder of corpus tables: ``documents``, ``labels``, ``benchmark`` and ``pages``."""
 
 import hashlib
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import bpe, language, quality, toxicity
+from tillhouse.llm import bpe, language, quality, toxicity, warc
 from tillhouse.llm.batches import whole_text
 from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.jaccard_join import jaccard_join
 from tillhouse.llm.lexicon_training import fit_lexicon
+from tillhouse.llm.secret_scan import find_secrets, fit_secret_model
+from tillhouse.llm.site_templates import extract_main_text
+from tillhouse.llm.starter_findings import starter_findings
 from tillhouse.llm.token_counts import count_tokens
 from tillhouse.llm.vocabulary import Vocabulary
 from tillhouse.operators.partitioning import spread
 from tillhouse.session import ship_with_tasks
 from tillhouse.sources.tables import table_path
+from tillhouse.storage.scratch import new_folder
 
 ship_with_tasks(__name__)
 
@@ -100,3 +105,29 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold a benchmark item with up to a fifth of its words edited, one row per item."""
     return find_contamination(spread(load(spark, data_dir, "documents")), load(spark, data_dir, "benchmark"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where documents hold something that looks like a credential, and whether the forest takes it for one."""
+    docs = load(spark, data_dir, "documents")
+    return find_secrets(spread(docs), fit_secret_model(starter_findings(docs)), path_col="source")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in the shared working space, with repeated payloads as revisits, and read them back."""
+    root = new_folder(spark, "archives")
+    manifest = warc.write_archives(load(spark, data_dir, "pages"), root, datetime.now(timezone.utc))
+    return warc.read_archives(spark, root, manifest).select(
+        warc.page_id_of("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        warc.page_id_of("refers_to").alias("refers_to"),
+        "error",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text, without its site's template."""
+    texts = extract_main_text(spread(load(spark, data_dir, "pages")))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
