@@ -40,11 +40,12 @@ def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _features(words: Words, places: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed features of some words, and how many each has. N-grams include the spaces around a word."""
+    """The hashed features of some words, and how many each has. Longer n-grams take in a word's spaces."""
     if width == _WORD:
         return words.hashes[places].view(np.int64), np.ones(len(places), np.int64)
-    sizes = np.maximum(words.ends[places] - words.starts[places] + 3 - width, 0)
-    starts = ranges(words.starts[places] - 1, sizes)
+    margin = int(width > 1)
+    sizes = np.maximum(words.ends[places] - words.starts[places] + 2 * margin - width + 1, 0)
+    starts = ranges(words.starts[places] - margin, sizes)
     return words.span_hashes(starts, starts + width).view(np.int64), sizes
 
 
