@@ -2,13 +2,18 @@
 
 import json
 import os
+import re
 from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tillhouse.session import ship_with_tasks
 
@@ -19,6 +24,10 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 # The split pattern of byte-level tokenizers. No merge crosses the border of a match.
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+# Regex engines differ on whether the newest characters of Unicode are letters. Text with a character
+# that Arrow does not know is split by the slower engine for which tokenizer files are written.
+_UNASSIGNED = r"[^\pL\pM\pN\pP\pS\pZ\pC]"
+
 # The bytes with which a white-space character can begin in UTF-8.
 _WHITE_SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 
@@ -100,16 +109,17 @@ class Vocabulary:
         runs, run_offsets = self._runs(texts)
         runs = runs.dictionary_encode()
         by_length = sorted(self.special_ids, key=len, reverse=True)
-        special = regex.compile(f"({'|'.join(map(regex.escape, by_length)) or '(?!)'})")
-        leads = {token[0] for token in by_length}
+        special = re.compile(f"({'|'.join(map(re.escape, by_length)) or '(?!)'})")
+        is_unusual = pc.match_substring_regex(runs.dictionary, "|".join([_UNASSIGNED, *map(re.escape, by_length)]))
+        own_engine = Split(Regex(_PIECE.pattern), "isolated")
 
-        def around_special(run: str) -> list[str]:
-            parts = enumerate(special.split(run))
-            return [piece for n, part in parts for piece in ([part] if n % 2 else _PIECE.findall(part))]
+        def split_unusual(run: str) -> Iterator[str]:
+            for n, part in enumerate(special.split(run)):
+                yield from [part] if n % 2 else (piece for piece, _ in own_engine.pre_tokenize_str(part))
 
         distinct, numbers, ends = {}, array("i"), array("i", [0])
-        for run in runs.dictionary.to_numpy(zero_copy_only=False):
-            for piece in _PIECE.findall(run) if leads.isdisjoint(run) else around_special(run):
+        for run, unusual in zip(np.asarray(runs.dictionary), np.asarray(is_unusual).tolist()):
+            for piece in split_unusual(run) if unusual else _PIECE.findall(run):
                 numbers.append(distinct.setdefault(piece, len(distinct)))
             ends.append(len(numbers))
         found = pa.ListArray.from_arrays(np.array(ends), np.array(numbers)).take(runs.indices)
