@@ -56,6 +56,15 @@ def test_what_recurs_on_a_host_goes_although_no_markup_gives_it_away(spark):
     assert elsewhere.startswith("The Daily Example") and elsewhere.endswith(plea)
 
 
+def test_without_telling_names_the_headline_bounds_the_article(spark):
+    def page(n: int) -> str:
+        advert, remarks = f'<div class="k3">Offer {n % 4}</div>', f'<div class="k9"><p>{prose(-n - 1)}</p></div>'
+        return f'<div class="k1"><h1>Story {n}</h1><p>{prose(n)}</p>{advert}<p>The end.{n}</p></div>{remarks}'
+
+    found = texts_of(spark, [(f"http://a.example/{n}", page(n)) for n in range(16)])
+    assert found == [f"Story {n}\n\n{prose(n)}\n\nThe end.{n}" for n in range(16)]
+
+
 def test_copies_and_versions_of_an_article_are_not_a_template(spark):
     copies = [(f"http://a.example/{n}", f"<div>Visit {n % 2}</div><div><p>{prose(0)}</div>") for n in range(30)]
     versions = [(f"http://b.example/{n}", f"<article><p>{prose(1)}<p>v{n}</article>") for n in range(30)]

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain, dropwhile
 
 import pyarrow as pa
 import xxhash
@@ -35,6 +36,8 @@ _FURNITURE_WORDS = frozenset(
 )
 _PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 
+# In finding the article, text counts this many times if it is beside the headline, or marked as an article.
+_HEADLINE_BONUS, _MARKUP_BONUS = 4, 10
 _MOSTLY = 0.75
 
 # Counted like a subtree that every page has, which gives each host's number of pages.
@@ -80,55 +83,83 @@ def _is_furniture(element: Element, in_article: bool) -> bool:
     )
 
 
+def _ancestry(element: Element | None) -> list[Element]:
+    """An element and those around it, innermost first."""
+    line = []
+    while element:
+        line.append(element)
+        element = element.parent
+    return line
+
+
 def _furniture(page: Page) -> set[Element]:
     """What its markup gives away. A wrapper of the headline and most of the text is spared, whatever its name."""
-    wrappers, element = set(), next((e for e in reversed(page.elements) if e.tag == "h1"), None)
-    while element := element and element.parent:
-        if wrappers or _is_article(element) or element.n_chars > page.elements[0].n_chars / 2:
-            wrappers.add(element)
+    around = _ancestry(next((element for element in reversed(page.elements) if element.tag == "h1"), None))
+    wrappers = set(dropwhile(lambda e: not _is_article(e) and e.n_chars <= page.elements[0].n_chars / 2, around))
     in_article = _below(page, _is_article)
     return _below(page, lambda element: element not in wrappers and _is_furniture(element, element in in_article))
 
 
-def _article(page: Page, unwanted: set[Element]) -> Element:
-    """The element with the most prose directly in it, or the marked article that holds the most."""
+def _article(page: Page, unwanted: set[Element]) -> tuple[set[Element], bool]:
+    """The elements of the article, and whether the page itself shows where that begins and ends.
+
+    It is the marked article with the most text, or else the element with the most prose directly in
+    it, widened until it takes in the headline.
+    """
     prose, marked, holder = Counter(), Counter(), {None: None}
     for element in page.elements:
         holder[element] = element if _is_article(element) else holder[element.parent]
-    for block in page.blocks:
-        for element, text in block:
-            if element not in unwanted and (size := len(text.strip())):
-                prose[element.parent if element.tag in _PROSE_TAGS else element] += size
-                marked[holder[element]] += size
-    del marked[None]
-    return max(marked or prose, key=(marked or prose).get, default=page.elements[0])
+    for element, text in chain.from_iterable(page.blocks):
+        if element not in unwanted and (size := len(text.strip())):
+            prose[element.parent if element.tag in _PROSE_TAGS else element] += size
+            marked[holder[element]] += size
+    headline = next((e for e in page.elements if e.tag == "h1" and e.n_chars and e not in unwanted), None)
+    for sizes, around_headline in ((prose, headline and headline.parent), (marked, holder[headline])):
+        if around_headline in sizes and headline:
+            sizes[around_headline] *= _HEADLINE_BONUS
+    marked[None] /= _MARKUP_BONUS
+
+    top = max(marked, key=marked.get)
+    if not (is_bounded := top is not None):
+        top = max(prose, key=prose.get, default=None)
+        if is_bounded := headline is not None:
+            top = next(filter(set(_ancestry(headline)).__contains__, _ancestry(top)))
+    return _below(page, lambda element: element is top), is_bounded
 
 
 def _outline(html: str) -> dict:
     """A key that a page shares with its copies, and the digests of its subtrees that hold text."""
     page = Page(html)
     furniture = _furniture(page)
-    article = _article(page, furniture)
-    inside = _below(page, lambda element: element is article) - furniture
+    inside = _article(page, furniture)[0] - furniture
     key = "".join(text for block in page.blocks for element, text in block if element in inside)
     digests = {element.digest for element in page.elements if element.n_chars and not element.is_inline}
     return {"key": xxhash.xxh3_64_intdigest(key.encode()) >> 1, "digests": [_WHOLE_PAGE, *sorted(digests)]}
 
 
+def _template(page: Page, article: set[Element], shares: dict[int, float], article_share: float) -> set[Element]:
+    """The recurring subtrees, except those that the article merely has in common with other articles."""
+    own_looks = {(element.tag, element.raw_attributes) for element in article if element.digest not in shares}
+    size = max((element.n_chars for element in article), default=0)
+    prose = [element for element in article if element.tag in _PROSE_TAGS]
+    standing = sum(element.n_chars for element in prose if shares.get(element.digest, 0) >= article_share)
+    # Where most of the article recurs, the host has many versions of it, not a template.
+    is_version = standing > _MOSTLY * sum(element.n_chars for element in prose)
+
+    def is_own(element: Element) -> bool:
+        looks_own = element.tag == "h1" or not element.raw_attributes or (element.tag, element.raw_attributes) in own_looks
+        is_bulk = element.n_chars > _MOSTLY * size
+        return element in article and (looks_own or is_bulk) and (is_version or shares[element.digest] < article_share)
+
+    return _below(page, lambda element: element.digest in shares and not is_own(element))
+
+
 def _blocks(html: str, shares: dict[int, float], article_share: float) -> Iterator[str]:
     page = Page(html)
-    furniture = _furniture(page)
-    everywhere = _below(page, lambda element: shares.get(element.digest, 0) >= article_share)
-    article = _article(page, furniture | everywhere)
-    inside = _below(page, lambda element: element is article)
-    template = _below(page, lambda element: element.digest in shares and element not in inside) | everywhere
-
-    if _is_article(article):
-        # Where most of a marked article recurs, the host has many versions of it, not a template.
-        repeated = sum(element.n_chars for element in inside & everywhere if element.tag in _PROSE_TAGS)
-        wanted = inside - furniture - (set() if repeated > _MOSTLY * article.n_chars else template)
-    else:
-        wanted = set(page.elements) - template - furniture
+    furniture, in_marked = _furniture(page), _below(page, _is_article)
+    standing = _below(page, lambda element: shares.get(element.digest, 0) >= article_share) - in_marked
+    article, is_bounded = _article(page, furniture | standing)
+    wanted = (article if is_bounded else set(page.elements)) - _template(page, article, shares, article_share) - furniture
     for block in page.blocks:
         if words := "".join(text for element, text in block if element in wanted).split():
             yield " ".join(words)
