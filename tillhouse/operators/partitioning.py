@@ -39,3 +39,10 @@ def cluster(rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
     """Arrange rows for writing: a small partition is one file, a hot one is shared among tasks."""
     cores = _cores_if_below(rows, SMALL_SHUFFLE_BYTES)
     return rows.repartition(cores, *partitions) if cores else rows.hint("rebalance", *partitions)
+
+
+def deal_out(rows: DataFrame) -> DataFrame:
+    """Deal out rows that each stand for much work, such as the names of files, however few bytes they are."""
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism))
