@@ -38,7 +38,8 @@ def test_crowds_chains_ties_and_odd_texts_equal_brute_force_across_small_blocks(
         *(passage + made_up_words(rng, rng.randint(1, 60)) for _ in range(100)),
         tie[:12], tie[:14], long, edited(long, 50), long[:50_000] + chain,
     ]
-    texts = [*map(" ".join, lists), None, None, "", " \n", "Two words", "two\tWORDS ", "two words more", "a " * 9, "a " * 5]
+    odd = [None, None, "", " \n", "Two words", "two\tWORDS ", "two words more", "a " * 9, "a " * 5]
+    texts = [*map(" ".join, lists), *odd]
     rng.shuffle(texts)
     found = jaccard_join(documents(spark, texts), JoinSettings(block_texts=16))
     assert in_order(found, "class_id", "n_links") == brute_force(texts)

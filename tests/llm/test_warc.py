@@ -41,14 +41,14 @@ def test_odd_pages_come_back_and_copies_revisit_the_largest_id(spark, tmp_path):
     records = read_archives(spark, str(tmp_path), manifest)
 
     originals = {1: 7, -3: 7}
-    found = records.select(
-        page_id_of("record_id"), page_id_of("refers_to"), records.payload.cast("string"), "payload_bytes", "payload_digest"
-    )
+    ids = map(page_id_of, ["record_id", "refers_to"])
+    found = records.select(*ids, records.payload.cast("string"), "payload_bytes", "payload_digest")
     assert bag(found) == bag(
         (n, originals.get(n), None if n in originals else text or "", len((text or "").encode()), sha1(text))
         for n, _, text in pages
     )
-    assert {row.target_uri for row in records.collect()} == {"u", "about:blank", "http://a.example/x%20y%0D%0AForged:%201"}
+    targets = {row.target_uri for row in records.collect()}
+    assert targets == {"u", "about:blank", "http://a.example/x%20y%0D%0AForged:%201"}
 
 
 def test_archives_have_a_dictionary_and_a_frame_per_record_even_if_tasks_are_repeated(spark, samples, tmp_path):

@@ -180,7 +180,8 @@ class _Index:
         for (text, item), starts in sorted(self._candidates(words).items()):
             wanted, starts = self._words_of(item).tolist(), np.sort(starts)
             edits = self._settings.edits(len(wanted))
-            around = np.clip(_joined(starts - 2 * edits, starts + len(wanted) + 2 * edits), *words.offsets[text : text + 2])
+            around = _joined(starts - 2 * edits, starts + len(wanted) + 2 * edits)
+            around = np.clip(around, words.offsets[text], words.offsets[text + 1])
             distance = min(least_distance(wanted, words.hashes[start:end].tolist()) for start, end in around.T)
             if distance <= edits:
                 matches.append((text, item, len(wanted), distance))

@@ -158,7 +158,8 @@ def _place(distinct: DataFrame, settings: JoinSettings) -> DataFrame:
     filed = filed.select("id", "load", F.shiftright("label", forest.bits_below(forest.top_depth)).alias("node"))
     nodes = filed.groupBy("node").agg(F.sum("load").alias("load"), F.count("*").alias("size"))
     members = join_groups(filed.drop("load"), nodes.where("size > 1"), ["node"])
-    homes = members.groupBy("id").agg(F.max(F.struct("load", "node")).alias("home"), F.collect_list("node").alias("nodes"))
+    fullest = F.max(F.struct("load", "node")).alias("home")
+    homes = members.groupBy("id").agg(fullest, F.collect_list("node").alias("nodes"))
     share = F.pmod(F.xxhash64("id"), F.ceil(F.col("home.load") / BLOCK_BYTES))
     return homes.select("id", "nodes", F.xxhash64("home.node", share).alias("block"))
 
@@ -211,7 +212,8 @@ def jaccard_join(
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), whole_text(text_col).alias("text"))
     texts = texts.where("id IS NOT NULL").withColumn("text_hash", F.xxhash64("text"))
     sketch = partial(_sketch, settings.forest, settings.shingle_words)
-    sketches = with_fields(texts, map_texts(sketch, "text", "digest binary, labels array<bigint>"), ["digest", "labels"])
+    sketch = map_texts(sketch, "text", "digest binary, labels array<bigint>")
+    sketches = with_fields(texts, sketch, ["digest", "labels"])
     facts = F.struct("text_hash", F.octet_length("text").alias("n_bytes"), "labels", "digest")
 
     with staging(docs.sparkSession) as stage:

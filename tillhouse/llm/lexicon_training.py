@@ -63,7 +63,8 @@ def _choose_terms(counts: DataFrame, max_terms: int) -> Lexicon:
     toxic, clean, base = F.col("toxic"), F.col("clean"), all_toxic / (all_toxic + all_clean)
     lift = (toxic / all_toxic) / ((clean + 0.5) / all_clean)
     evidence = sum(
-        F.when(n > 0, n * F.log(n / (toxic + clean) / share)).otherwise(0) for n, share in ((toxic, base), (clean, 1 - base))
+        F.when(n > 0, n * F.log(n / (toxic + clean) / share)).otherwise(0)
+        for n, share in ((toxic, base), (clean, 1 - base))
     )
 
     # A stem has to earn its place without its strongest word, or every term's beginning would be one.

@@ -48,14 +48,16 @@ _SAMPLE_PATHS = "test|example|sample|fixture|readme|docs?/|\\.md$|lock|\\.sum$|c
 def _dictionary_pattern(dictionary: Sequence[str]) -> str:
     """Matches the longest dictionary word at a place, trying only those with the right first letter."""
     ordered = sorted(dictionary, key=lambda word: (word[0], -len(word), word))
-    branches = (f"{first}(?:{'|'.join(word[1:] for word in words)})" for first, words in groupby(ordered, lambda w: w[0]))
+    by_letter = groupby(ordered, lambda word: word[0])
+    branches = (f"{first}(?:{'|'.join(word[1:] for word in words)})" for first, words in by_letter)
     return "|".join(branches) or "(?!)"
 
 
 def _features(finding: Column, dictionary: Sequence[str]) -> Column:
     """The forest's inputs for a struct of ``value``, ``before``, ``after`` and ``path``."""
     value, path = finding.value, F.lower(finding.path)
-    before, after = F.lower(F.right(finding.before, F.lit(_CONTEXT_CHARS))), F.lower(F.left(finding.after, F.lit(_CONTEXT_CHARS)))
+    before = F.lower(F.right(finding.before, F.lit(_CONTEXT_CHARS)))
+    after = F.lower(F.left(finding.after, F.lit(_CONTEXT_CHARS)))
 
     def per_char(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern)) / F.length(value)
@@ -140,10 +142,12 @@ def _scan(text: Column, path: Column, model: SecretModel) -> Column:
 
 def _running_sums(values: Column) -> Column:
     """Sums up to each element, by doubling strides, since appending to an array would take quadratic time."""
+
+    def widen(sums: Column, stride: Column) -> Column:
+        return F.transform(sums, lambda own, n: own + F.coalesce(F.get(sums, n - stride), F.lit(0)))
+
     strides = F.transform(F.sequence(F.lit(0), F.log2(F.size(values)).cast("int")), lambda n: F.pow(2, n).cast("int"))
-    return F.aggregate(
-        strides, values, lambda sums, stride: F.transform(sums, lambda own, n: own + F.nvl(F.get(sums, n - stride), F.lit(0)))
-    )
+    return F.aggregate(strides, values, widen)
 
 
 def _path(path_col: str | None) -> Column:

@@ -137,6 +137,10 @@ def _outline(html: str) -> dict:
     return {"key": xxhash.xxh3_64_intdigest(key.encode()) >> 1, "digests": [_WHOLE_PAGE, *sorted(digests)]}
 
 
+def _outlines(htmls: pa.Array) -> pa.Array:
+    return pa.array([_outline(html) for html in htmls.to_pylist()])
+
+
 def _template(page: Page, article: set[Element], shares: dict[int, float], article_share: float) -> set[Element]:
     """The recurring subtrees, except those that the article merely has in common with other articles."""
     own_looks = {(element.tag, element.raw_attributes) for element in article if element.digest not in shares}
@@ -147,7 +151,8 @@ def _template(page: Page, article: set[Element], shares: dict[int, float], artic
     is_version = standing > _MOSTLY * sum(element.n_chars for element in prose)
 
     def is_own(element: Element) -> bool:
-        looks_own = element.tag == "h1" or not element.raw_attributes or (element.tag, element.raw_attributes) in own_looks
+        is_plain = element.tag == "h1" or not element.raw_attributes
+        looks_own = is_plain or (element.tag, element.raw_attributes) in own_looks
         is_bulk = element.n_chars > _MOSTLY * size
         return element in article and (looks_own or is_bulk) and (is_version or shares[element.digest] < article_share)
 
@@ -159,7 +164,8 @@ def _blocks(html: str, shares: dict[int, float], article_share: float) -> Iterat
     furniture, in_marked = _furniture(page), _below(page, _is_article)
     standing = _below(page, lambda element: shares.get(element.digest, 0) >= article_share) - in_marked
     article, is_bounded = _article(page, furniture | standing)
-    wanted = (article if is_bounded else set(page.elements)) - _template(page, article, shares, article_share) - furniture
+    template = _template(page, article, shares, article_share)
+    wanted = (article if is_bounded else set(page.elements)) - template - furniture
     for block in page.blocks:
         if words := "".join(text for element, text in block if element in wanted).split():
             yield " ".join(words)
@@ -178,11 +184,10 @@ def site_templates(
     Copies of an article count as one page. Counts are summed before they are shuffled, so a huge host
     is shared among tasks, and its template is at most ``1 / min_share`` times an average page's elements.
     """
-    outline = map_texts(
-        lambda htmls: pa.array([_outline(html) for html in htmls.to_pylist()]), "html", "key bigint, digests array<bigint>"
-    )
+    outline = map_texts(_outlines, "html", "key bigint, digests array<bigint>")
     hosted = pages.select(_host(url_col), html_col).toDF("host", "html").where("host IS NOT NULL")
-    different = with_fields(hosted, outline, ["key", "digests"]).groupBy("host", "key").agg(F.min("digests").alias("all"))
+    outlined = with_fields(hosted, outline, ["key", "digests"])
+    different = outlined.groupBy("host", "key").agg(F.min("digests").alias("all"))
     counts = different.select("host", F.explode("all").alias("digest")).groupBy("host", "digest").count()
     counts = materialize(counts.where(F.col("count") >= settings.min_pages))
 

@@ -98,7 +98,8 @@ def starter_findings(docs: DataFrame, count: int = 6_000, sample_docs: int = 200
 
     rows = pool.select("words", F.explode(F.sequence(F.lit(1), F.lit(count))).alias("seed"))
     kinds = F.array(*(F.struct(F.lit(label), F.lit(list(leads)), F.lit(list(forms))) for label, leads, forms in _KINDS))
-    kind = kinds[F.col("seed") % len(_KINDS)].cast("struct<is_secret: boolean, leads: array<string>, forms: array<string>>")
+    kinds = kinds.cast("array<struct<is_secret: boolean, leads: array<string>, forms: array<string>>>")
+    kind = kinds[F.col("seed") % len(_KINDS)]
     parts = F.regexp_extract_all(_one_of(kind.forms, F.lit("form")), F.lit(r"\{[\w:]+\}|[^{]+|\{"), 0)
 
     def prose(side: str) -> Column:

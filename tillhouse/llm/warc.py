@@ -1,7 +1,6 @@
 """Writing pages as ``.warc.zst`` archives, and reading such archives, on the executors."""
 
 import base64
-import io
 import re
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
@@ -27,6 +26,7 @@ from tillhouse.llm.warc_format import (
     parse_record,
 )
 from tillhouse.operators.joins import broadcast_if_small, join_groups
+from tillhouse.operators.partitioning import deal_out
 from tillhouse.session import ship_with_tasks
 from tillhouse.storage.direct import Folder
 from tillhouse.storage.scratch import materialize
@@ -75,7 +75,9 @@ def _groups(items: Iterable, size_of, limit: int) -> Iterator[list]:
         yield group
 
 
-def _write(folder: Folder, captured: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write(
+    folder: Folder, captured: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     records = (_record(page, captured) for batch in batches for page in batch.to_pylist())
     for number, group in enumerate(_groups(records, len, archive_bytes)):
         content = b"".join(compress_archive(group))
@@ -109,9 +111,8 @@ def write_archives(
     copies = rows.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
     copies = copies.agg(F.max("id").alias("last"), F.count("*").alias("n")).where("n > 1").drop("n")
     rows = join_groups(rows, broadcast_if_small(copies), ["digest"], "left")
-    rows = rows.selectExpr(
-        "id", "url", "size", "digest", "IF(id < last, last, NULL) AS original", "IF(id < last, NULL, payload) AS payload"
-    )
+    original, payload = "IF(id < last, last, NULL) AS original", "IF(id < last, NULL, payload) AS payload"
+    rows = rows.selectExpr("id", "url", "size", "digest", original, payload)
     captured = f"{captured_at.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write, Folder.at(pages.sparkSession, root), captured, archive_bytes)
     return materialize(rows.mapInArrow(write, "archive string, n_records bigint, n_bytes bigint"))
@@ -169,6 +170,5 @@ def read_archives(spark: SparkSession, root: str, manifest: DataFrame | None = N
         listing = spark.read.load(root, "binaryFile", pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
         manifest = listing.select(F.substr("path", F.lit(len(folder.address) + 2)).alias("archive"))
     names = manifest.select("archive").where("archive IS NOT NULL").distinct()
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     schema = StructType.fromDDL(RECORD_COLUMNS)
-    return names.repartition(tasks).mapInArrow(partial(_read, folder, to_arrow_schema(schema)), schema)
+    return deal_out(names).mapInArrow(partial(_read, folder, to_arrow_schema(schema)), schema)
