@@ -104,11 +104,30 @@ def _report_rows(payload: bytes) -> list[tuple]:
     return [(line["vendedor"], *sale_fields(line["line"])) for line in lines if line["outcome"] == "sale"]
 
 
+def sheet_cells(payload: bytes) -> dict[tuple[int, int], tuple]:
+    """The kind and text of a first sheet's cells, by row and column."""
+    return {(r, c): cell for r, c, cell in (ooxml if payload[0] == 0x50 else biff).first_sheet_cells(payload)}
+
+
+def cell_value(kind: str, text: str):
+    """A cell as a Python value. A time of day is text."""
+    readers = {"text": str, "number": float, "boolean": "TRUE".__eq__, "date": datetime.fromisoformat}
+    return text[-8:] if kind == "time" else readers[kind](text) if kind in readers else None
+
+
+def sheet_records(payload: bytes) -> list[dict]:
+    """The rows below a workbook's header, with all their columns."""
+    cells = sheet_cells(payload)
+    names = column_names([cells.get((0, c), [None])[-1] for c in range(max(c for _, c in cells) + 1)])
+    return [
+        {name: cell_value(*cells[row, c]) for c, name in enumerate(names) if (row, c) in cells}
+        for row in range(1, max(cells)[0] + 1)
+    ]
+
+
 def _workbook_rows(payload: bytes) -> list[tuple] | None:
     """Date, sale number, code, description, quantity, amount and paid; None without a date column."""
-    cells = {
-        (r, c): cell for r, c, cell in (ooxml if payload[0] == 0x50 else biff).first_sheet_cells(payload)
-    }
+    cells = sheet_cells(payload)
     names = column_names([cells.get((0, c), [None])[-1] for c in range(40)])
 
     def value(row: int, name: str):

@@ -1,16 +1,15 @@
 from datetime import date, datetime
 
-import pyarrow as pa
 import pytest
-from pyarrow import parquet
 
 from tests.support.files import DAY, objects, report_file, workbook_file
 from tests.support.frames import bag, data_files, frame
-from tillhouse.feeds import DETAIL, SELLER
+from tillhouse.feeds import SELLER
 from tillhouse.plans.capture import capture_reports
 from tillhouse.plans.catalog import archive_objects, export_folder
+from tillhouse.plans.validation import validate
 from tillhouse.sources.folder import fetch_files, scan_folder
-from tillhouse.sources.masters import read_master_files
+from tillhouse.storage.direct import Folder
 
 BRANCHES = ["default", "01", "_x_", "são_joão___2", "a b+%20"]
 
@@ -62,7 +61,9 @@ def test_a_folder_tree_gives_back_each_keys_last_file(spark, tmp_path):
         workbook_file([]),
         report_file([], ".."),
     ]
-    assert export_folder(objects(spark, *reports, *others), root) == len(reports) + 2
+    written = export_folder(objects(spark, *reports, *others), root)
+    assert written.where("is_written").count() == len(reports) + 2
+    assert written.where("NOT is_written").collect() == [(others[-1]["object_key"], False)]
 
     expected = [(file["object_key"], file["payload"]) for file in reports]
     assert bag(scan_folder(spark, root, [SELLER], DAY).select("object_key", "payload")) == bag(expected)
@@ -79,18 +80,28 @@ def test_a_read_error_other_than_absence_fails_the_fetch(spark, tmp_path):
         fetch_files(frame(spark, "object_key string", [("a_folder.pdf",)]), str(tmp_path)).collect()
 
 
-def test_master_files_with_their_own_types_become_one_history(spark, tmp_path):
-    codes = dict(zip(BRANCHES, [7, 8, 1.5, "7-B", None]))
-    for branch, code in codes.items():
-        folder = tmp_path / DETAIL.folder / branch.removeprefix("default")
-        folder.mkdir(parents=True)
-        day = pa.array([datetime(2024, 3, 1)], pa.timestamp("ns")) if code == 7 else ["2024-03-01"]
-        parquet.write_table(pa.table({"data": day, "c_digo": [code]}), folder / DETAIL.master_file)
-
-    history = read_master_files(spark, str(tmp_path), DETAIL)
-
-    assert bag(history.select("filial", "c_digo")) == bag(
-        (b, code and str(code)) for b, code in codes.items()
-    )
-    assert bag(history.select("data").distinct()) == bag([("2024-03-01",)])
-    assert read_master_files(spark, str(tmp_path), SELLER).isEmpty()
+def test_an_empty_file_on_disk_is_quarantined(spark, lake, tmp_path):
+    export_folder(objects(spark, report_file([], "a b") | {"payload": b""}, report_file([])), str(tmp_path / "raw"))
+    validate(lake, scan_folder(spark, str(tmp_path / "raw")))
+    expected = [("venda_vendedores/a b/venda_vendedores_2024-03-01.pdf", "empty")]
+    assert lake.quarantined("files").select("object_key", "status").collect() == expected
+
+
+def test_tasks_reach_an_object_store_with_the_sessions_endpoint_and_credentials(spark):
+    session = spark.newSession()
+    # The endpoints and credentials are made up, and nothing is contacted.
+    settings = {
+        "endpoint": "store.example:9000", "endpoint.region": "eu-west-1", "connection.ssl.enabled": "false",
+        "path.style.access": "true", "access.key": "made-up", "secret.key": "also-made-up",
+        "bucket.gold.endpoint": "https://gold.example",
+    }
+    for name, value in settings.items():
+        session.conf.set(f"fs.s3a.{name}", value)
+
+    for bucket, scheme, endpoint in (("raw", "http", "store.example:9000"), ("gold", "https", "gold.example")):
+        folder = Folder.at(session, f"s3a://{bucket}/sales/")
+        store, path = folder.located
+        (options,) = store.__reduce__()[1]
+        found = [options[name] for name in ("scheme", "endpoint_override", "secret_key", "force_virtual_addressing")]
+        assert (path, found) == (f"{bucket}/sales", [scheme, endpoint, "also-made-up", False])
+        assert "made-up" not in repr(folder)

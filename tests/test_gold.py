@@ -1,4 +1,5 @@
 import random
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.support import model
 from tests.support.frames import bag, data_files, frame, plan_of
-from tillhouse.feeds import SELLER
+from tillhouse.feeds import DETAIL, SELLER
 from tillhouse.operators.snapshots import latest_rows, replace_days
-from tillhouse.plans.batches import merge_batches, restore_rows, save_replaced_rows, timed_snapshots
+from tillhouse.plans.batches import timed_snapshots
 from tillhouse.session import setting
+from tillhouse.storage import files
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.layout import MAX_BRANCH_GROUPS, Layout
 
 ROWS = "filial string, data_venda string, numero_venda string"
 HISTORY = [
@@ -46,9 +47,9 @@ def held(gold, *more: str):
     return bag(gold.read().select("filial", "data_venda", "numero_venda", *more))
 
 
-@pytest.fixture(params=[Layout(), Layout(branch_groups=3)], ids=["monthly", "daily"])
-def gold(request, spark, tmp_path):
-    return Lake(spark, str(tmp_path), gold_layout=request.param).gold(SELLER)
+@pytest.fixture
+def gold(lake):
+    return lake.gold(SELLER)
 
 
 def test_whole_days_are_replaced_in_memory(spark):
@@ -98,7 +99,7 @@ def test_a_merge_rewrites_only_the_partition_it_changes(spark, gold):
         frame(
             spark,
             ROWS,
-            [(branch, day, "1") for branch in "abcdef" for day in ("01/01/2024", "01/02/2024", None)],
+            [(branch, day, "1") for branch in "abcdef" for day in ("02/02/2024", "01/02/2024", None)],
         )
     )
     before = data_files(gold.path)
@@ -110,10 +111,10 @@ def test_a_merge_rewrites_only_the_partition_it_changes(spark, gold):
 
 
 def test_old_and_new_rows_read_back_under_the_wider_types(spark, gold):
-    gold.load_history(frame(spark, f"{ROWS}, code bigint, qtd bigint", [("a", "01/01/2024", "1", 41145, 2)]))
+    gold.load_history(frame(spark, f"{ROWS}, code bigint, qtd bigint", [("a", "01/01/2024", "1", 7891234567890, 2)]))
     gold.merge(snapshot(spark, [("a", "01/02/2024", "2", 7.5, 1.5)], 10, f"{ROWS}, code double, qtd double"))
     gold.merge(snapshot(spark, [("a", "01/03/2024", "3", "41145-B")], 11, f"{ROWS}, code string"))
-    assert bag(gold.read().select("code", "qtd")) == bag([("41145", 2.0), ("7.5", 1.5), ("41145-B", None)])
+    assert bag(gold.read().select("code", "qtd")) == bag([("7891234567890", 2.0), ("7.5", 1.5), ("41145-B", None)])
 
 
 def test_a_history_with_real_timestamps_is_matched_as_text(spark, lake):
@@ -143,19 +144,74 @@ def test_an_absent_table_is_an_empty_history_and_may_start_with_undated_rows(spa
     assert held(gold) == bag([("a", "Total", "1"), ("a", "01/03/2024", "2"), ("b", None, "3")])
 
 
-def test_an_unreadable_table_is_not_taken_for_a_first_run(spark, gold):
+@pytest.mark.parametrize("damaged", ["sale_date=2024-03-02/*/*.parquet", "_notes/*.json"])
+def test_an_unreadable_table_is_not_taken_for_a_first_run(spark, gold, damaged):
     gold.load_history(frame(spark, ROWS, HISTORY))
     written = data_files(gold.path)
-    # Damage made on purpose, in a partition that the batch does not touch.
-    (Path(gold.path) / min(written)).write_bytes(b"no longer Parquet")
-
-    with setting(spark, "spark.sql.files.ignoreCorruptFiles", True), pytest.raises(
-        Exception, match="(?i)footer"
-    ):
-        gold.merge(snapshot(spark, [("a", "01/09/2024", "9")], 10))
+    for file in Path(gold.path).glob(damaged):
+        file.write_bytes(b"damaged on purpose")
+
+    with setting(spark, "spark.sql.files.ignoreCorruptFiles", True):
+        with pytest.raises(Exception, match="FAILED_READ_FILE|Checksum"):
+            gold.merge(snapshot(spark, [("a", "02/03/2024", "9")], 10))
+        with pytest.raises(Exception, match="FAILED_READ_FILE|Checksum"):
+            gold.read_branch("a").collect()
     assert data_files(gold.path) == written
 
 
+def test_files_of_unknown_origin_are_not_taken_for_a_first_run(spark, gold):
+    frame(spark, ROWS, HISTORY).write.parquet(gold.path)
+    with pytest.raises(ValueError, match="no note"):
+        gold.merge(snapshot(spark, HISTORY, 10))
+
+
+def test_a_merge_neither_opens_nor_counts_the_days_that_it_is_not_offered(spark, gold):
+    gold.load_history(frame(spark, ROWS, HISTORY))
+    (other_day,) = Path(gold.path).glob("sale_date=2024-03-01/*/*.parquet")
+    other_day.write_bytes(b"damaged on purpose, so that opening it would fail")
+    report = gold.merge(snapshot(spark, [("a", "02/03/2024", "9")], 10))
+    assert (report.rows_before, report.rows_after) == (5, 4)
+
+
+def test_history_is_loaded_in_the_declared_types_so_the_first_merge_leaves_other_days_alone(spark, lake):
+    gold = lake.gold(DETAIL)
+    gold.load_history(frame(spark, "detail_master", [{"filial": "a", "data": "01/03/2024", "c_digo": 7, "qtd": 1}]))
+    written = data_files(gold.path)
+    row = {"filial": "a", "data": "02/03/2024", "c_digo": "7-B", "qtd": 0.5, "extracted_at": datetime(2024, 3, 2)}
+    gold.merge(timed_snapshots(frame(spark, "detail_batches", [row])))
+    assert written < data_files(gold.path)
+
+
+def test_a_swap_that_a_crash_interrupted_loses_no_row_and_the_next_merge_finishes_it(spark, gold, monkeypatch):
+    def crash(*_) -> None:
+        shutil.rmtree(Path(gold.path) / "sale_date=2024-03-02")
+        raise OSError("lost on purpose, between removing old partitions and moving in the new")
+
+    gold.load_history(frame(spark, ROWS, HISTORY + (others := [(b, "02/03/2024", "0") for b in "cdefghij"])))
+    resent = [(branch, "02/03/2024", "1", None) for branch in "klmnopqrstuvwxyz"]
+    expected = MERGED + resent + [(*row, None) for row in others]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr(files, "overwrite_partitions", crash)
+        gold.merge(snapshot(spark, BATCH + resent, 10, f"{ROWS}, canal string"))
+    assert held(gold, "canal") == bag(expected)
+
+    report = gold.merge(snapshot(spark, [("z", "09/03/2024", "8")], 11))
+
+    on_disk = spark.read.parquet(gold.path).select("filial", "data_venda", "numero_venda")
+    assert bag(on_disk) == bag([("z", "09/03/2024", "8"), *(row[:3] for row in expected)])
+    assert report.rows_after == len(expected) + 1
+
+
+def test_an_interrupted_load_is_no_history_and_can_be_repeated(spark, gold):
+    history = frame(spark, ROWS, HISTORY).checkpoint()
+    with pytest.raises(Exception, match="lost"):
+        gold.load_history(history.withColumn("numero_venda", F.raise_error("lost").cast("string")))
+    with pytest.raises(ValueError, match="load it again"):
+        gold.merge(snapshot(spark, HISTORY, 10))
+    gold.load_history(history)
+    assert held(gold) == bag(HISTORY)
+
+
 def test_a_merge_that_fails_while_writing_leaves_the_table_as_it_was(spark, gold):
     gold.load_history(frame(spark, ROWS, HISTORY))
     failing = F.when(F.col("numero_venda") == "7", F.raise_error("lost")).otherwise("web")
@@ -217,28 +273,31 @@ def test_a_whole_snapshot_takes_the_place_of_its_pieces(spark, lake):
     assert held(gold) == bag(piece * 3)
 
 
-def test_a_bad_resend_can_be_undone(spark, lake):
-    history = frame(spark, ROWS, HISTORY)
-    resend = frame(
-        spark, f"{ROWS}, extracted_at timestamp_ntz", [("a", "02/03/2024", "0", datetime(2024, 3, 9))]
-    )
-    saved = save_replaced_rows(lake.with_history({SELLER: history}), SELLER, history, resend)
-    merge_batches(lake, SELLER, resend)
-
-    restore_rows(lake, SELLER, saved, datetime(2024, 3, 10))
-    merge_batches(lake, SELLER, resend)
-
-    assert held(lake.gold(SELLER)) == bag(HISTORY)
-
-
-def test_partitions_get_finer_with_volume():
-    assert [Layout.for_volume(rows).branch_groups for rows in (3e3, 1e6, 1e8, 1e12)] == [
-        0, 1, 10, MAX_BRANCH_GROUPS
-    ]
-
-
-def test_a_reader_of_one_day_skips_the_other_partitions(spark, tmp_path):
-    gold = Lake(spark, str(tmp_path), gold_layout=Layout(branch_groups=2)).gold(SELLER)
-    gold.load_history(frame(spark, ROWS, HISTORY))
-    plan = plan_of(gold.read().where(F.col("sale_date") == date(2024, 3, 1)))
-    assert "PartitionFilters: [isnotnull(sale_date" in plan
+def test_bad_snapshots_can_be_undone_and_are_then_ignored(spark, tmp_path):
+    gold = Lake(spark, str(tmp_path), keep_replaced=True).gold(SELLER)
+    gold.load_history(frame(spark, f"{ROWS}, code double", [(*row, 1e7) for row in HISTORY]))
+    good, later = [("a", "01/03/2024", "good")] * 2, [("b", "02/03/2024", "later")]
+    days = [("a", "01/03/2024"), ("a", "02/03/2024"), ("a", None), ("a", "05/03/2024"), ("b", "02/03/2024")]
+    bad = snapshot(spark, [(*day, "bad", "x") for day in days], 12, f"{ROWS}, code string")
+    for _ in range(2):
+        others = snapshot(spark, good, 10).union(snapshot(spark, later, 14))
+        gold.merge(bad.unionByName(others, allowMissingColumns=True))
+
+    period = datetime(2024, 3, 10, 12), datetime(2024, 3, 10, 14)
+    assert bag(gold.undo(*period)) == bag(days[:4])
+    assert gold.merge(bad).rows_after == 6 and gold.undo(*period).isEmpty()
+    put_back = [(*row, "10000000") for row in HISTORY[1:4]]
+    assert held(gold, "code") == bag(put_back + [(*row, None) for row in good + later])
+    assert gold.merge(snapshot(spark, [("a", "02/03/2024", "newer")], 15)).rows_removed == 2
+
+
+def test_readers_of_one_day_or_one_branch_skip_the_other_partitions(spark, tmp_path):
+    gold = Lake(spark, str(tmp_path), branch_groups=64).gold(SELLER)
+    gold.load_history(frame(spark, ROWS, [*HISTORY, ("são_1", "01/03/2024", "6"), ("são_01", "01/03/2024", "7")]))
+    one_day = gold.read().where(F.col("sale_date") == date(2024, 3, 1))
+    assert "PartitionFilters: [isnotnull(sale_date" in plan_of(one_day)
+
+    branch = Lake(spark, str(tmp_path)).gold(SELLER).read_branch("SÃO 01")
+    assert bag(branch.select("numero_venda")) == bag(["7"]) and len(branch.inputFiles()) == 1
+    assert "PartitionFilters: [isnotnull(branch_group" in plan_of(branch)
+    assert gold.read_branch("nowhere").isEmpty()

@@ -14,7 +14,7 @@ from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.joins import broadcast_if_small, join_groups
 from tillhouse.operators.running import with_running_totals
 from tillhouse.operators.sales import dated_sales
-from tillhouse.operators.schemas import wider_type
+from tillhouse.operators.schemas import conform, wider_type
 from tillhouse.session import setting
 from tillhouse.sources.tables import load
 from tillhouse.storage.scratch import shared_folder
@@ -145,3 +145,9 @@ def test_the_sessions_folder_is_used_and_only_a_local_one_gets_a_temporary_folde
     shared_folder(SimpleNamespace(conf={}, sparkContext=local))
 
     assert chosen == ["hdfs:///shared", *map(str, tmp_path.iterdir())]
+
+
+def test_numbers_widen_to_their_plain_digits(spark):
+    texts = ["7891234567890", "10000000", "-12345678.5", "0.0001", "-0.000012", "0", "100", "1" + "0" * 40, None]
+    numbers = frame(spark, "n double", [(text and float(text),) for text in texts])
+    assert [row.n for row in conform(numbers, {"n": "string"}).collect()] == texts

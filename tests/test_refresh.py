@@ -1,21 +1,27 @@
 """Bronze to silver to gold on a few files whose right result is plain to see."""
 
 import random
-from datetime import date
+import re
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.files import objects, report_file, workbook_file
-from tests.support.frames import bag, data_files, frame
+from tests.support.frames import bag, data_files, frame, plan_of
 from tests.support.pdfs import document, drawn, report, sale_line
 from tests.support.workbooks import ERROR, ooxml
 from tillhouse.feeds import DETAIL, SELLER
+from tillhouse.functions.cells import unpacked_cells
+from tillhouse.operators.sheets import OVERFLOW, OWN_COLUMNS
 from tillhouse.plans.batches import silver_to_gold
+from tillhouse.plans.catalog import archive_objects, with_key_parts
 from tillhouse.plans.ingest import bronze_to_silver
-from tillhouse.plans.refresh import StageFailed, branch_outcomes, refresh
+from tillhouse.plans.refresh import StageFailed, branch_outcomes, chosen_objects, refresh
 from tillhouse.plans.requests import named_branches
 from tillhouse.plans.validation import validate
+from tillhouse.session import setting
 from tillhouse.storage.lake import Lake
 
 FIRST, SECOND = date(2024, 3, 1), date(2024, 3, 2)
@@ -70,7 +76,7 @@ def test_no_corruption_fails_the_job_or_touches_another_file(spark, lake):
 
 def test_silver_keeps_every_column_row_and_value_of_a_sheet(spark, lake):
     sheet = [
-        ["Valor (R$)", "Data", "Código", "Filial", "Caixa", "Cells", "Sale Month"],
+        ["Valor (R$)", "Data", "Código", "Filial", "Caixa", "Cells", "Sale Date"],
         [59.9, "01/03/2024", 41145, "other", 3, "a", "b", "no header"],
         [],
         ["grátis", "Total", ERROR],
@@ -86,9 +92,9 @@ def test_silver_keeps_every_column_row_and_value_of_a_sheet(spark, lake):
         (3, "Total", None, None, '{"valor_r":"grátis"}'),
     ]
     others = batch.select(
-        "filial", "sheet__filial", "caixa", "cells", "sheet__sale_month", "unnamed_7"
+        "filial", "sheet__filial", "caixa", "cells", "sheet__sale_date", "unnamed_7"
     ).first()
-    assert others == ("01", "other", "3", "a", "b", "no header")
+    assert others == ("01", "other", 3, "a", "b", "no header")
     assert all(name.endswith(".snappy.parquet") for name in data_files(lake.silver(DETAIL).path))
     assert lake.silver(DETAIL).read_batch("01", SECOND).isEmpty()
 
@@ -105,7 +111,7 @@ def test_the_last_usable_version_is_the_batch_even_if_it_has_no_sales(spark, lak
     cut_short = report_file([], "a", hour=14) | {"payload": b"%PDF"}
     read = bronze_to_silver(lake, SELLER, objects(spark, *morning, cut_short))
     assert bag(read.where("is_current").select("filial", "n_rows")) == bag([("a", 1), ("b", 1)])
-    of_b = {name for name in data_files(lake.silver(SELLER).path) if name.startswith("filial=b")}
+    of_b = {name for name in data_files(lake.silver(SELLER).path) if name.startswith("branch=b-")}
 
     bronze_to_silver(lake, SELLER, objects(spark, morning[0], report_file(["ANA"], "a", hour=18)))
 
@@ -160,7 +166,7 @@ def test_only_the_listed_branches_and_the_given_date_are_refreshed(spark, lake):
 
 
 def test_a_failed_stage_is_named_and_stops_the_later_ones(spark, lake):
-    lake.gold(DETAIL).load_history(frame(spark, "detail_master", [{"data": "01/01/2024", "filial": "a"}]))
+    lake.gold(DETAIL).load_history(frame(spark, "detail_master", [{"data": "2024-03-01", "filial": "default"}]))
     (stored,) = Path(lake.gold(DETAIL).path).rglob("*.parquet")
     raw, intact = objects(spark, workbook_file(SHEET), report_file([sale_line(1)])), stored.read_bytes()
     stored.write_bytes(b"damaged on purpose")
@@ -199,3 +205,68 @@ def test_the_stages_can_be_run_apart(spark, lake):
     bronze_to_silver(lake, DETAIL, raw)
     absent = date(2024, 3, 3)
     assert [silver_to_gold(lake, DETAIL, [day]).rows_added for day in (SECOND, FIRST, absent)] == [2, 0, 0]
+
+
+def test_a_refresh_quarantines_files_outside_every_feeds_folder(spark, lake):
+    stray = workbook_file(SHEET) | {"object_key": "vendas_detalhado/venda_detalhada_2024-03-01.xlsx"}
+    refresh(lake, objects(spark, stray), [SELLER])
+    assert bag(lake.quarantined("files").select("object_key", "status")) == bag([(stray["object_key"], "bad_key")])
+
+
+def test_a_branch_too_long_for_a_folders_name_comes_back_unchanged(spark, lake):
+    branch = "é" * 250
+    archive_objects(lake, objects(spark, workbook_file(SHEET, branch)))
+    refresh(lake, lake.archive.read(), [DETAIL], branch)
+    for table in (lake.archive.read(), lake.silver(DETAIL).read(), lake.gold(DETAIL).read_branch(branch)):
+        assert bag(table.select("filial")) == bag([(branch,)])
+
+
+def test_a_late_old_file_leaves_a_newer_batch_alone_even_a_cleared_one(spark, lake):
+    evening = report_file([sale_line(1), sale_line(2)], "a", hour=18), report_file([], "b", hour=18)
+    bronze_to_silver(lake, SELLER, objects(spark, *evening))
+    bronze_to_silver(lake, SELLER, objects(spark, *(report_file([sale_line(9)], b) for b in "abc"), first_id=2))
+    assert bag(lake.silver(SELLER).read().select("filial", "numero_venda")) == bag([("a", "1"), ("a", "2"), ("c", "9")])
+
+
+def test_undeclared_columns_are_typed_by_their_cells_and_numeric_history_stays_numeric(spark, lake):
+    history = [("default", "01/02/2024", 9.5, 7891234567890.0)]
+    lake.gold(DETAIL).load_history(frame(spark, "filial string, data string, preco double, ean double", history))
+    header, noon = ["Data", "Preco", "EAN", "Entregue", "Entrega", "Hora"], datetime(2024, 3, 2, 12)
+    sheet = [header, ["01/03/2024", 12, None, True, noon, datetime(1899, 12, 30, 14, 30)]]
+    columns = ["preco", "ean", "entregue", "entrega", "hora"]
+
+    refresh(lake, objects(spark, workbook_file(sheet)), [DETAIL])
+    typed = (12, None, True, noon, "14:30:00")
+    assert lake.silver(DETAIL).read().select(columns).collect() == [typed]
+    assert bag(lake.gold(DETAIL).read().select(columns)) == bag([typed, (9.5, 7891234567890.0, None, None, None)])
+
+    retyped = workbook_file([header[:3], ["02/03/2024", 0.5, "n/a"]], day=SECOND)
+    refresh(lake, objects(spark, retyped, first_id=1), [DETAIL])
+    assert bag(lake.silver(DETAIL).read().select("preco", "ean")) == bag([(12.0, None), (0.5, "n/a")])
+    assert bag(lake.gold(DETAIL).read().select("ean")) == bag([("7891234567890",), (None,), ("n/a",)])
+
+
+def test_workbooks_with_thousands_of_different_headers_between_them_all_load(spark, lake):
+    sheets = [[["Data", *(f"h{n}x{k}" for k in range(200))], ["01/03/2024", *range(200)]] for n in range(85)]
+    bronze_to_silver(lake, DETAIL, objects(spark, *(workbook_file(sheet, f"b{n}") for n, sheet in enumerate(sheets))))
+
+    silver = lake.silver(DETAIL).read()
+    own = [name for name in silver.columns if name.startswith("h")]
+    values = silver.unpivot([], own, "name", "value").dropna().collect()
+    values += silver.select(unpacked_cells(OVERFLOW)).select("column_name", F.expr("int(cell.cell_text)")).collect()
+    assert 0 < len(own) <= OWN_COLUMNS and bag(values) == bag((f"h{n}x{k}", k) for n in range(85) for k in range(200))
+
+
+def test_branch_and_date_reach_the_scan(spark, lake, tmp_path):
+    raw = objects(spark, *(workbook_file(SHEET, b, day) for b in ("default", "loja_a") for day in (FIRST, SECOND)))
+    raw.write.parquet(str(tmp_path / "raw"))
+    archive_objects(lake, raw)
+    for table, pushed in (
+        (spark.read.parquet(str(tmp_path / "raw")), r"PushedFilters: .*StringContains.*StringStartsWith"),
+        (lake.archive.read(), r"PartitionFilters: [^\]]*batch_date#\d+ = 2024-03-01[^\]]*branch#\d+ = loja_a-"),
+    ):
+        with setting(spark, "spark.sql.maxMetadataStringLength", 5_000):
+            chosen = chosen_objects(table, "Loja A", FIRST)
+            assert re.search(pushed, plan_of(chosen)) and bag(chosen.select("object_id")) == bag([(2,)])
+    opened = lake.archive.new_ids(with_key_parts(raw).where(F.col("batch_date") == SECOND)).inputFiles()
+    assert len(opened) == 2 and all(str(SECOND) in name for name in opened)

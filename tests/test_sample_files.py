@@ -1,6 +1,7 @@
 """The queries that decode raw files, against a sequential reading of the sample files."""
 
 from collections import namedtuple
+from contextlib import suppress
 
 import pytest
 
@@ -101,26 +102,26 @@ def test_report_lines_and_page_texts(result_of, folder, raw):
 
 def test_decoded_sales_add_up_to_the_totals_printed_in_the_files(raw):
     """The files check the decoder themselves: a lost or misplaced piece of text would break a sum."""
-    checked = 0
+    added, printed = [], []
     for file in model.usable_files(raw, "seller"):
         lines = [line for page in model.typewriter_lines(file["payload"]) for line in page]
-        amounts = [model.money(line.split("R$")[1]) for line in lines if line.count("R$") == 3]
-        totals = [model.money(line.split(":")[1]) for line in lines if line.startswith("Total Geral:")]
-        if totals and None not in amounts:
-            checked += sum(amounts) == totals[0]
-    assert checked > 0.8 * len(model.usable_files(raw, "seller"))
-
-
-def test_workbook_cells(result_of, folder, raw):
-    cells = model.grouped(result_of("workbook_cells").collect(), lambda cell: cell.object_id)
-    for file in map(model.read_file, raw):
-        if file["feed"] == "detail" and file["status"] == "ok":
-            assert max(cell.row_no for cell in cells[file["object_id"]]) == len(file["rows"])
-            assert {row[5] for row in file["rows"]} <= {
-                cell.number_value for cell in cells[file["object_id"]]
-            }
-        elif file["status"] in ("damaged", "empty"):
-            assert file["object_id"] not in cells
+        amounts = [line.split("R$")[1].strip() for line in lines if line.count("R$") == 3]
+        # A report that prints an amount without any digit does not say what it added up.
+        if "," not in amounts:
+            added.append(sum(map(model.money, amounts)))
+            printed.append(sum(model.money(line.split(":")[1]) for line in lines if line.startswith("Total Geral:")))
+    assert added == printed and len(added) == len(model.usable_files(raw, "seller")) - 1
+
+
+def test_workbook_cells(result_of, raw):
+    expected = []
+    for file in raw:
+        with suppress(Exception):
+            for (row_no, col_no), (kind, text) in model.sheet_cells(file["payload"]).items():
+                kind = "date" if kind == "time" else kind
+                values = map({kind: model.cell_value(kind, text)}.get, ("text", "number", "boolean", "date"))
+                expected.append((file["object_id"], row_no, col_no, kind, *values))
+    assert bag(result_of("workbook_cells")) == bag(expected) != bag([])
 
 
 def test_workbook_column_types(result_of):

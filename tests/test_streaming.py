@@ -79,14 +79,20 @@ def test_a_crash_after_writing_loses_nothing_and_doubles_nothing(spark, lake, in
 
     assert handled == [0, 1, 2, 2, 3]
     assert bag(lake.gold(SELLER).read().select("vendedor")) == bag([("ANA",), ("ANA",), ("BIA",)])
-    totals = (
-        handlers.seller_day_totals(lake)
-        .read()
-        .select("vendedor", "n_sales", "revenue", "supervisor_commission")
-    )
+    totals = handlers.seller_day_totals(lake).select("vendedor", "n_sales", "revenue", "supervisor_commission")
     assert bag(totals) == bag([("ANA", 2, Decimal(20), 0), ("BIA", 1, Decimal(10), 0)])
 
 
+@pytest.mark.parametrize("files_per_increment", [(1, 3), (3, 1)])
+def test_a_stream_on_a_new_checkpoint_loses_and_doubles_nothing(spark, lake, inbox, files_per_increment):
+    for sellers, size in zip((["ANA", "BIA"], ["EVA"]), files_per_increment):
+        for seller in sellers:
+            deliver(sales(spark, 18, seller), inbox)
+        stream = read_arrivals(spark, inbox, SCHEMAS["seller_batches"], size)
+        catch_up(stream, handlers.merge_rows(lake, SELLER), lake.checkpoint(f"of_{size}"))
+    assert bag(lake.gold(SELLER).read().select("vendedor")) == bag([("ANA",), ("BIA",), ("EVA",)])
+
+
 def test_arrival_counts_carry_over_a_restart(spark, lake, inbox):
     for hours in ([10, 18], [10]):
         deliver(objects(spark, *(workbook_file([], hour=hour) for hour in hours)), inbox)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support.frames import bag, frame
 from tests.support.workbooks import ERROR, biff, ooxml, record
-from tillhouse.operators.sheets import collect_schema, unite_sheets, united_columns
+from tillhouse.operators.sheets import OVERFLOW, collect_schema, unite_sheets, united_columns
 from tillhouse.sources.workbooks import ROWS_PER_PART, body_rows, read_workbooks, sheet_rows, typed_cells
 
 WRITERS = [
@@ -96,7 +96,7 @@ def test_a_schema_is_inferred_straight_from_workbook_bytes(spark):
     ]
     files = frame(spark, "bronze_objects", [(1, "a.xlsx", datetime(2024, 3, 2), biff(sheet))])
     rows = sheet_rows(read_workbooks(files))
-    table = unite_sheets(rows, collect_schema(united_columns(rows))).drop("workbook__key")
+    table = unite_sheets(rows, collect_schema(united_columns(rows))).drop("workbook__key", OVERFLOW)
 
     assert table.schema.simpleString() == (
         "struct<data:string,descri_o:string,n_venda:bigint,pago:boolean,qtd:bigint,valor_r:double>"

@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,10 +14,10 @@ from tillhouse.operators.report_parser import DEFAULT_LAYOUT, ReportLayout
 from tillhouse.plans.batches import silver_to_gold
 from tillhouse.plans.catalog import archive_objects
 from tillhouse.plans.ingest import bronze_to_silver
+from tillhouse.plans.masters import export_masters, import_masters
 from tillhouse.plans.refresh import chosen_objects, refresh
 from tillhouse.session import get_session
 from tillhouse.sources.folder import scan_folder
-from tillhouse.sources.masters import read_master_files
 from tillhouse.sources.tables import SCHEMAS
 from tillhouse.storage.lake import Lake
 from tillhouse.streaming.handlers import merge_files
@@ -27,11 +27,13 @@ Options = argparse.Namespace
 
 
 def _lake(spark: SparkSession, options: Options) -> Lake:
-    return Lake(spark, options.lake, match_by_day=options.match_by_day)
+    settings = {name: getattr(options, name) for name in ("match_by_day", "branch_groups", "keep_replaced")}
+    return Lake(spark, options.lake, **settings)
 
 
 def _feeds(options: Options) -> list[Feed]:
-    return [feed for feed in FEEDS if options.feed in (None, feed.name)]
+    chosen = [feed for feed in FEEDS if options.feed in (None, feed.name)]
+    return [feed.undeclared() for feed in chosen] if options.infer_types else chosen
 
 
 def _layout(options: Options) -> ReportLayout:
@@ -70,8 +72,20 @@ def run_gold(spark: SparkSession, options: Options) -> None:
 
 def run_history(spark: SparkSession, options: Options) -> None:
     """Start gold from a folder of master files, one per feed and branch."""
-    histories = {feed: read_master_files(spark, options.masters, feed) for feed in _feeds(options)}
-    _lake(spark, options).with_history(histories)
+    report = import_masters(_lake(spark, options), options.masters, _feeds(options))
+    report.where("status != 'imported'").select("object_key", "status", "message").show(truncate=False)
+
+
+def run_publish(spark: SparkSession, options: Options) -> None:
+    """Write gold as master files, one per feed and branch, for tools that read those."""
+    for feed in _feeds(options):
+        export_masters(_lake(spark, options), feed, options.masters).show(truncate=False)
+
+
+def run_undo(spark: SparkSession, options: Options) -> None:
+    """Withdraw the snapshots of a period from gold, which --keep-replaced makes possible."""
+    for feed in _feeds(options):
+        replace(_lake(spark, options), keep_replaced=True).gold(feed).undo(options.start, options.end).show()
 
 
 def run_watch(spark: SparkSession, options: Options) -> None:
@@ -96,6 +110,9 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--lake", required=True, help="root of the lake")
     lake.add_argument("--feed", choices=[feed.name for feed in FEEDS], help="default: both")
     lake.add_argument("--match-by-day", action="store_true", help="replace days however their date is spelt")
+    lake.add_argument("--branch-groups", type=int, default=Lake.branch_groups, help="partitions a day of new gold")
+    lake.add_argument("--keep-replaced", action="store_true", help="save replaced days, so merges can be undone")
+    lake.add_argument("--infer-types", action="store_true", help="type every column by its values")
     layout = argparse.ArgumentParser(add_help=False)
     layout.add_argument("--letterhead", nargs="+", help="words of the reports' letterhead")
     layout.add_argument("--contact-markers", nargs="+", help="what marks a phone number or an address")
@@ -118,7 +135,11 @@ def _parser() -> argparse.ArgumentParser:
     gold = command(run_gold, lake)
     gold.add_argument("--date", type=date.fromisoformat, required=True, help="batch date")
     gold.add_argument("--until", type=date.fromisoformat, help="last batch date of a range")
-    command(run_history, lake).add_argument("--masters", required=True, help="root of the master files")
+    for run in (run_history, run_publish):
+        command(run, lake).add_argument("--masters", required=True, help="root of the master files")
+    undo = command(run_undo, lake)
+    undo.add_argument("--start", type=datetime.fromisoformat, required=True, help="first time of extraction")
+    undo.add_argument("--end", type=datetime.fromisoformat, required=True, help="first time that stays")
     watch = command(run_watch, lake, layout)
     watch.add_argument("--objects", required=True, help="Parquet folder of raw objects")
     watch.add_argument("--files-per-increment", type=int, default=1000)

@@ -1,7 +1,7 @@
 """The two feeds that every branch delivers."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 
@@ -34,8 +34,12 @@ class Feed:
         """A row's revenue as a decimal."""
         return self.read_amount(self.amount_column)
 
+    def undeclared(self) -> "Feed":
+        """The same feed with every column typed by its values, for an export of unknown layout."""
+        return replace(self, columns={"filial": "string"})
 
-# A workbook with one row per product line. Columns beyond the usual ones are kept as text.
+
+# A workbook with one row per product line. Columns beyond the usual ones are typed by their cells.
 DETAIL = Feed(
     name="detail",
     folder="venda_detalhado",

@@ -18,3 +18,9 @@ def branch_list(names: Column | str) -> Column:
     """The stripped items of a comma-separated list; without any, just the head branch."""
     items = F.array_remove(F.transform(F.split(names, ","), strip), "")
     return F.when(F.size(items) > 0, items).otherwise(F.array(F.lit(DEFAULT_BRANCH)))
+
+
+def branch_folder(slug: Column | str) -> Column:
+    """A short name that any file system takes, and that tells branches apart whatever their slugs hold."""
+    readable = F.regexp_replace(F.substring(slug, 1, 32), "[^a-z0-9]", "_")
+    return F.concat(readable, F.lit("-"), F.substring(F.sha2(slug, 256), 1, 16))

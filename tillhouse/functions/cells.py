@@ -13,6 +13,7 @@ CELL = "struct<kind:string,cell_text:string>"
 _READERS = {
     "string": """CASE WHEN {kind} IN ('text', 'number') THEN {text}
                       WHEN {kind} = 'boolean' THEN string(try_cast({text} AS boolean))
+                      WHEN {kind} = 'time' THEN right({text}, 8)
                       WHEN {kind} = 'date' THEN replace({text}, ' 00:00:00') END""",
     "bigint": """CASE WHEN {kind} != 'number' THEN NULL
                       WHEN {text} RLIKE '^[+-]?[0-9]+([.]0*)?$'
@@ -37,7 +38,7 @@ def cell_type(cell: str) -> Column:
     """The narrowest type that holds the cell in the named column; null for empty and error cells."""
     kind = F.col(cell)["kind"]
     return (
-        F.when(kind == "text", "string")
+        F.when(kind.isin("text", "time"), "string")
         .when(kind == "number", F.nvl2(cell_value(cell, "bigint"), F.lit("bigint"), F.lit("double")))
         .when(kind == "boolean", "boolean")
         .when(kind == "date", "timestamp")
@@ -56,6 +57,24 @@ def cells_at(places: str, names: Iterable[str]) -> list[str]:
     return [f"get(cells, {places}[{index}]) AS `{name}`" for index, name in enumerate(names)]
 
 
+def others_than(wanted: Iterable[str], names: Column, places: Column) -> Column:
+    """The ``name`` and ``place`` of a sheet's columns, among those at ``places``, that are not wanted."""
+    named = F.transform(places, lambda place: F.struct(names[place].alias("name"), place.alias("place")))
+    return F.filter(named, lambda column: ~column["name"].isin(list(wanted)))
+
+
+def packed_cells(others: str) -> Column:
+    """The values of a row's ``cells`` in the columns that :func:`others_than` gave, as JSON; null for none."""
+    named = F.transform(others, lambda column: F.struct(column["name"], F.get("cells", column["place"]).alias("cell")))
+    filled = F.filter(named, lambda entry: ~entry["cell"]["kind"].isin("empty", "error"))
+    return F.when(F.size(others) > 0, F.nullif(F.to_json(F.map_from_entries(filled)), F.lit("{}")))
+
+
+def unpacked_cells(packed: str) -> Column:
+    """One row of ``column_name`` and ``cell`` for each value that :func:`packed_cells` holds."""
+    return F.explode(F.from_json(packed, f"map<string,{CELL}>")).alias("column_name", "cell")
+
+
 def common_type(types: Column) -> Column:
     """The narrowest type that holds all of an array of distinct types; ``void`` for none."""
     return (

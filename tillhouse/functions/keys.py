@@ -26,6 +26,18 @@ def master_key(feed: Feed, branch: Column) -> Column:
     return _key(feed, branch, F.lit(feed.master_file))
 
 
+def master_feed(key: Column) -> Column:
+    """The name of the feed whose master file a key stands for, or null."""
+    shapes = {feed.name: rf"^{feed.folder}/(?:[^/]+/)?\Q{feed.master_file}\E\z" for feed in FEEDS}
+    return F.coalesce(*(F.when(key.rlike(shape), name) for name, shape in shapes.items()))
+
+
+def key_prefixes(branch: str) -> list[str]:
+    """How the dated keys of a branch begin."""
+    folders = [f"{branch}/", ""] if branch == DEFAULT_BRANCH else [f"{branch}/"]
+    return [f"{feed.folder}/{folder}{feed.file_stem}_" for feed in FEEDS for folder in folders]
+
+
 def branch_of(key: Column) -> Column:
     """The branch whose folder a well-formed key lies in."""
     return F.coalesce(F.nullif(F.regexp_extract(key, "/([^/]+)/", 1), F.lit("")), F.lit(DEFAULT_BRANCH))

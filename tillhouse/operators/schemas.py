@@ -14,17 +14,21 @@ _WHOLE = {"tinyint", "smallint", "int", "bigint"}
 _FRACTIONAL = {"float", "double"}
 
 
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def ddl(schema: Schema) -> str:
     """A schema in the form that Spark's readers take."""
-    return ", ".join(f"`{name}` {column_type}" for name, column_type in schema.items())
+    return ", ".join(f"{quoted(name)} {column_type}" for name, column_type in schema.items())
 
 
 def wider_type(left: str, right: str) -> str:
     """The type that holds both: mixed numbers become double, any other mix becomes string."""
     types = {left, right} - {"void"}
-    if len(types) == 1:
-        return types.pop()
-    if types and types <= _WHOLE | _FRACTIONAL:
+    if len(types) <= 1:
+        return next(iter(types), "void")
+    if types <= _WHOLE | _FRACTIONAL:
         return "bigint" if types <= _WHOLE else "double"
     return "string"
 
@@ -38,16 +42,41 @@ def united_schema(*schemas: Schema) -> dict[str, str]:
     return united
 
 
+def _plain_digits(number: str) -> str:
+    """SQL that writes a floating-point number without an exponent, however large or small it is."""
+    text = f"string(abs({number}))"
+    digits = f"regexp_replace({text}, '[.]|0?E.*', '')"
+    point = f"(int(substring_index({text}, 'E', -1)) + 1)"
+    return f"""IF({number} < 0, '-', '') || CASE
+        WHEN NOT contains({text}, 'E') THEN regexp_replace({text}, '[.]0$', '')
+        WHEN {point} < 0 THEN '0.' || repeat('0', -{point}) || {digits}
+        WHEN {point} >= length({digits}) THEN rpad({digits}, {point}, '0')
+        ELSE left({digits}, {point}) || '.' || substr({digits}, {point} + 1) END"""
+
+
 def widened(name: str, column_type: str, wider: str) -> str:
     """SQL for a column in a wider type. As text, a value reads as it does in a workbook's cell."""
     if column_type == wider:
-        return f"`{name}`"
-    value = f"CAST(`{name}` AS {wider})"
-    if wider == "string" and column_type in (*_FRACTIONAL, "timestamp", "timestamp_ntz"):
-        return f"regexp_replace({value}, '([.]0| 00:00:00)$', '')"
+        return quoted(name)
+    if wider == "string" and column_type in _FRACTIONAL:
+        return _plain_digits(quoted(name))
+    value = f"CAST({quoted(name)} AS {wider})"
+    if wider == "string" and column_type.startswith("timestamp"):
+        return f"regexp_replace({value}, ' 00:00:00$', '')"
     return value
 
 
+def folded(variants: Schema) -> str:
+    """SQL for one column out of several of different types, of which a row fills one at most."""
+    wider = reduce(wider_type, variants.values(), "void")
+    return f"coalesce({', '.join([*(widened(*variant, wider) for variant in variants.items()), 'NULL'])})"
+
+
+def storable(schema: Schema) -> dict[str, str]:
+    """Without the columns that have had no value yet, and so no type."""
+    return {name: column_type for name, column_type in schema.items() if column_type != "void"}
+
+
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """Give rows exactly the columns of a wider schema, with nulls for those they lack."""
     present = dict(rows.dtypes)
@@ -55,7 +84,7 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
         name: widened(name, present[name], wanted) if name in present else f"CAST(NULL AS {wanted})"
         for name, wanted in schema.items()
     }
-    return rows.selectExpr(*(f"{value} AS `{name}`" for name, value in values.items()))
+    return rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items()))
 
 
 def union_widening(*tables: DataFrame) -> DataFrame:

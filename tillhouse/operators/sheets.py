@@ -4,17 +4,28 @@ These operators read sheet rows: ``object_key`` and ``modified_at`` for the work
 ``sheet_no``, ``row_no`` and ``cells``. Only the first sheet counts, and its row 0 is the header.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.cells import cell_type, cell_value, cells_at, column_names, common_type, places_of
+from tillhouse.functions.cells import (
+    cell_type,
+    cell_value,
+    cells_at,
+    column_names,
+    common_type,
+    others_than,
+    packed_cells,
+    places_of,
+)
 from tillhouse.operators.schemas import Schema
 
 WORKBOOK = ["object_key", "modified_at"]
-# The width of the widest possible sheet.
-MAX_COLUMNS = 16_384
+# However many different headers workbooks bring, a table gives this many a column of their own. The
+# values under all others are kept, by name and with their kind, in one further column.
+OWN_COLUMNS = 256
+OVERFLOW = "other__cells"
 
 
 def _headers(sheet_rows: DataFrame, workbook: Sequence[str] = WORKBOOK) -> DataFrame:
@@ -76,20 +87,24 @@ def united_columns(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
-def collect_schema(columns: DataFrame) -> dict[str, str]:
-    """Fetch ``column_name`` and ``column_type`` as a schema, refusing one of absurd width."""
-    found = columns.select("column_name", "column_type").sort("column_name").take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the workbooks have over {MAX_COLUMNS} different headers between them")
-    return dict(found)
+def collect_schema(columns: DataFrame, known: Collection[str] = ()) -> dict[str, str]:
+    """The columns of :func:`united_columns` that get one of their own: the ``known``, then the most widespread."""
+    is_known = F.col("column_name").isin(list(known))
+    ranked = columns.sort(is_known.desc(), F.desc("n_workbooks"), "column_name").select("column_name", "column_type")
+    found = ranked.take(max(OWN_COLUMNS, len(known)))
+    n_known = sum(name in known for name, _ in found)
+    return dict(sorted(found[: n_known + max(OWN_COLUMNS - len(known), 0)]))
 
 
 def unite_sheets(sheet_rows: DataFrame, schema: Schema) -> DataFrame:
     """The rows of all workbooks with a header, as one table whose columns are matched by name.
 
-    ``workbook__key`` says where a row is from. No header can be turned into that name.
+    ``workbook__key`` says where a row is from, and ``OVERFLOW`` has its values outside the schema. No
+    header can be turned into either name.
     """
-    places = _headers(sheet_rows).select(*WORKBOOK, places_of(schema, F.col("names")).alias("places"))
-    rows = _bodies(sheet_rows).join(places, WORKBOOK)
-    cells = rows.selectExpr("object_key AS workbook__key", *cells_at("places", schema))
+    names = F.col("names")
+    others = others_than(schema, names, F.transform(names, lambda _, place: place)).alias("others")
+    places = _headers(sheet_rows).select(*WORKBOOK, places_of(schema, names).alias("places"), others)
+    rows = _bodies(sheet_rows).join(places, WORKBOOK).withColumn(OVERFLOW, packed_cells("others"))
+    cells = rows.selectExpr("object_key AS workbook__key", *cells_at("places", schema), OVERFLOW)
     return cells.withColumns({name: cell_value(name, column_type) for name, column_type in schema.items()})

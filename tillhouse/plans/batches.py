@@ -1,16 +1,17 @@
 """Jobs on snapshots that are rows already: the rows that share ``filial`` and ``extracted_at``."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import Feed
-from tillhouse.functions.dates import local_time, parse_date
+from tillhouse.functions.cells import unpacked_cells
+from tillhouse.functions.dates import parse_date
 from tillhouse.operators.joins import broadcast_if_small, join_groups
 from tillhouse.operators.sales import AMOUNTS, has_all_amounts, with_amounts
-from tillhouse.operators.sheets import collect_schema, unite_sheets, united_columns
+from tillhouse.operators.sheets import OVERFLOW, collect_schema, unite_sheets, united_columns
 from tillhouse.operators.snapshots import latest_rows
 from tillhouse.plans.ingest import file_snapshots
 from tillhouse.storage import files
@@ -51,12 +52,6 @@ def save_replaced_rows(lake: Lake, feed: Feed, history: DataFrame, batches: Data
     return lake.log(f"undo/{feed.folder}", join_groups(history, broadcast_if_small(resent), feed.day_key))
 
 
-def restore_rows(lake: Lake, feed: Feed, saved: DataFrame, moment: datetime) -> MergeReport:
-    """Undo re-sends by merging saved rows as the snapshot of a moment. Later snapshots still count."""
-    restored = saved.drop("replaced_at").withColumn("extracted_at", local_time(moment))
-    return merge_batches(lake, feed, restored)
-
-
 def write_typed_sales(batches: DataFrame, path: str) -> DataFrame:
     """Store seller snapshots with real dates and decimals. Rows that resist are flagged, not dropped."""
     typed = with_amounts(batches, *AMOUNTS).withColumn("sale_date", parse_date("data_venda"))
@@ -82,8 +77,9 @@ def write_united_sheets(sheet_rows: DataFrame, path: str) -> DataFrame:
     schema = collect_schema(columns)
     table = files.create(sheet_rows.sparkSession, unite_sheets(sheet_rows, schema), path)
     filled = F.create_map(*(part for name in schema for part in (F.lit(name), F.count(name))))
-    counts = table.agg(filled.cast("map<string,bigint>").alias("filled"), F.count("*").alias("n_rows"))
-    counts = counts.select(F.explode("filled").alias("column_name", "n_values"), "n_rows")
-    return columns.join(counts, "column_name").select(
-        *columns.columns, "n_values", (F.col("n_rows") - F.col("n_values")).alias("n_nulls")
+    own = table.agg(filled.cast("map<string,bigint>").alias("filled")).select(F.explode("filled"))
+    counts = table.select(unpacked_cells(OVERFLOW)).groupBy("column_name").count().union(own)
+    n_values = F.zeroifnull("count")
+    return columns.join(counts, "column_name", "left").select(
+        *columns.columns, n_values.alias("n_values"), (table.count() - n_values).alias("n_nulls")
     )

@@ -62,7 +62,7 @@ def archive_objects(lake: Lake, objects: DataFrame) -> DataFrame:
     return lake.log("stray_keys", strays)
 
 
-def export_folder(objects: DataFrame, root: str) -> int:
-    """Lay out the last version of each dated key as a file below ``root``."""
+def export_folder(objects: DataFrame, root: str) -> DataFrame:
+    """Lay out the last version of each dated key as a file below ``root``; see :func:`write_files`."""
     current = broadcast_if_small(current_ids(with_dated_key(objects)))
     return write_files(objects.join(current, "object_id", "left_semi"), root)

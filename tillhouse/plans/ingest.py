@@ -1,30 +1,32 @@
 """Bronze to silver: raw files of any number of branches and days become rows."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import SELLER, Feed
-from tillhouse.functions.cells import cell_value, cells_at, places_of
+from tillhouse.functions.cells import cell_type, cell_value, cells_at, common_type, others_than, packed_cells, places_of
 from tillhouse.functions.page_layout import narrow_gaps
-from tillhouse.operators.joins import join_groups
+from tillhouse.operators.joins import broadcast_if_small, join_groups
 from tillhouse.operators.report_parser import DEFAULT_LAYOUT, ReportLayout, parse_sales
-from tillhouse.operators.sheets import collect_schema
+from tillhouse.operators.schemas import conform, storable
+from tillhouse.operators.sheets import OVERFLOW, collect_schema
 from tillhouse.plans.catalog import current_ids
 from tillhouse.plans.validation import decode_and_check, quarantine_files
 from tillhouse.session import background
 from tillhouse.sources.workbooks import body_rows
-from tillhouse.storage.gold import BOOKKEEPING, file_snapshot
+from tillhouse.storage import gold, silver
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.layout import PARTITION_COLUMN
 from tillhouse.storage.scratch import Stage, staging
-from tillhouse.storage.silver import BATCH
 
 ORIGIN = ["filial", "batch_date", "extracted_at", "object_id"]
 # Cells that do not fit their column's declared type, as a JSON object of their texts.
 MISFITS = "misfit_cells"
-_OWN_COLUMNS = {*ORIGIN, *BOOKKEEPING, MISFITS, "row_no"}
+# A sheet's column that is named like one of the lake's own, such as ``filial``, gets this prefix.
+ASIDE = "sheet__"
+_OWN_COLUMNS = {*gold.BOOKKEEPING, *silver.BOOKKEEPING, MISFITS, "row_no"}
 
 
 @dataclass(frozen=True)
@@ -43,32 +45,52 @@ class Delivery:
 def file_snapshots(feed: Feed, rows: DataFrame) -> DataFrame:
     """Silver rows in the form that gold merges, each file being one snapshot."""
     lineage = ["batch_date", "extracted_at", "object_id", feed.position_column]
-    return rows.withColumn("snapshot", file_snapshot()).drop(*lineage)
+    return rows.withColumn("snapshot", gold.file_snapshot()).drop(*lineage)
 
 
-def _stored_name(name: str) -> str:
-    """A sheet's column named like one of the lake's own, such as ``filial``, steps aside."""
-    return f"sheet__{name}" if name in _OWN_COLUMNS or PARTITION_COLUMN.fullmatch(name) else name
+def stored_name(name: str) -> str:
+    """The name under which the lake keeps a column that came from a file."""
+    return ASIDE + name if name in _OWN_COLUMNS else name
 
 
-def _workbook_rows(feed: Feed, parts: DataFrame) -> DataFrame:
-    # The blank stretch before a stray cell far to the right must not become thousands of columns.
-    used_names = F.expr("explode(transform(used, place -> names[place]))")
-    names = parts.where("part_no = 0").select(used_names.alias("column_name")).distinct()
-    declared = {name: column_type for name, column_type in feed.columns.items() if name not in ORIGIN}
-    schema = declared | collect_schema(names.withColumn("column_type", F.lit("string"))) | declared
-    stored = {_stored_name(name): column_type for name, column_type in schema.items()}
+def _with_facts(parts: DataFrame, facts: DataFrame) -> DataFrame:
+    """The parts of some files, with further columns by ``object_id``."""
+    return join_groups(parts, broadcast_if_small(facts), ["object_id"])
+
+
+def _undeclared_columns(parts: DataFrame, heads: DataFrame, declared: Collection[str]) -> DataFrame:
+    """Each further ``column_name`` with the ``column_type`` that holds all its cells, and ``n_workbooks``."""
+    # Going by the used places keeps the blank stretch before a stray cell from becoming columns.
+    others = heads.select("object_id", others_than(declared, F.col("names"), F.col("used")).alias("others"))
+    columns = _with_facts(parts, others.where("size(others) > 0")).select("part_no", "body", F.inline("others"))
+    own_cells = F.transform("body", lambda row: F.get(row, "place"))
+    cells = columns.select("name", "part_no", F.posexplode_outer(own_cells).alias("n", "cell"))
+    return cells.groupBy(F.col("name").alias("column_name")).agg(
+        common_type(F.collect_set(cell_type("cell"))).alias("column_type"),
+        F.count_if(F.expr("part_no = 0 AND nvl(n, 0) = 0")).alias("n_workbooks"),
+    )
 
-    rows = body_rows(parts.withColumn("places", places_of(schema, F.col("names"))))
-    cells = rows.selectExpr(*cells_at("places", stored), *ORIGIN, feed.position_column)
-    values = {name: cell_value(name, column_type) for name, column_type in stored.items()}
+
+def _workbook_rows(feed: Feed, parts: DataFrame, heads: DataFrame, known: Collection[str]) -> DataFrame:
+    declared = {name: column_type for name, column_type in feed.columns.items() if name not in ORIGIN}
+    known = {name.removeprefix(ASIDE) for name in known if name not in _OWN_COLUMNS} | {feed.date_column}
+    schema = declared | collect_schema(_undeclared_columns(parts, heads, declared), known)
+    stored = {stored_name(name): column_type for name, column_type in schema.items()}
+
+    names = F.col("names")
+    places = places_of(schema, names).alias("places"), others_than(schema, names, F.col("used")).alias("others")
+    rows = body_rows(_with_facts(parts, heads.select("object_id", *places)))
+    rows = rows.withColumn(OVERFLOW, packed_cells("others"))
+    cells = rows.selectExpr(*cells_at("places", stored), *ORIGIN, feed.position_column, OVERFLOW)
+    values = {name: F.lit(None) if own == "void" else cell_value(name, own) for name, own in stored.items()}
     misfits = [
         F.when(F.isnull(values[name]), cell_value(name, "string")).alias(name)
-        for name, column_type in stored.items()
+        for name, column_type in declared.items()
         if column_type != "string"
     ]
-    any_misfit = F.isnotnull(F.coalesce(F.lit(None), *misfits))
-    return cells.withColumns(values | {MISFITS: F.when(any_misfit, F.to_json(F.struct(misfits)))})
+    if misfits:
+        values[MISFITS] = F.when(F.isnotnull(F.coalesce(*misfits)), F.to_json(F.struct(misfits)))
+    return cells.withColumns(values)
 
 
 def _report_rows(feed: Feed, parts: DataFrame, layout: ReportLayout) -> DataFrame:
@@ -78,25 +100,40 @@ def _report_rows(feed: Feed, parts: DataFrame, layout: ReportLayout) -> DataFram
 
 
 def read_delivery(
-    feed: Feed, objects: DataFrame, park: Stage, layout: ReportLayout = DEFAULT_LAYOUT
+    feed: Feed,
+    objects: DataFrame,
+    park: Stage,
+    layout: ReportLayout = DEFAULT_LAYOUT,
+    known_columns: Collection[str] = (),
+    with_strays: bool = True,
+    current_only: bool = False,
 ) -> Delivery:
-    """Decode and check a feed's files once, and turn the usable ones into rows.
+    """Decode and check a feed's files once, and turn the usable ones, or each key's last, into rows.
 
-    The result is valid for as long as the tables that ``park`` makes.
+    ``known_columns`` are those that the receiving table has already. The result is valid for as long
+    as the tables that ``park`` makes.
     """
-    parts = park(decode_and_check(objects, feed))
+    parts = park(decode_and_check(objects, feed, with_strays))
+    files = parts.where("part_no = 0")
+    heads = files.where("status = 'ok'")
     usable = parts.where("status = 'ok'").withColumnRenamed("modified_at", "extracted_at")
-    rows = _report_rows(feed, usable, layout) if feed.name == SELLER.name else _workbook_rows(feed, usable)
-    return Delivery(feed, parts.where("part_no = 0"), park(rows))
+    if current_only:
+        heads = heads.join(current_ids(heads), "object_id", "left_semi")
+    if feed.name == SELLER.name:
+        rows = _report_rows(feed, _with_facts(usable, heads.select("object_id")) if current_only else usable, layout)
+    else:
+        rows = _workbook_rows(feed, usable, park(heads.select("object_id", "names", "used")), known_columns)
+    schema = dict(rows.dtypes)
+    return Delivery(feed, files, conform(park(conform(rows, storable(schema))), schema))
 
 
 def write_silver(lake: Lake, delivery: Delivery) -> DataFrame:
     """Store each key's last usable version as its batch, and quarantine the unusable files.
 
-    A file without rows clears its batch. Returns the files, which are logged, with their
-    ``status``, their ``n_rows`` and whether each ``is_current``.
+    A file without rows clears its batch, and one older than the stored batch changes nothing. Returns the
+    files, which are logged, with their ``status``, their ``n_rows`` and whether each ``is_current``.
     """
-    files = delivery.files.select("object_id", "object_key", "modified_at", "feed", *BATCH, "status")
+    files = delivery.files.select("object_id", "object_key", "modified_at", "feed", *silver.BATCH, "status")
     current = current_ids(files.where("status = 'ok'")).withColumn("is_current", F.lit(True))
     counts = delivery.rows.groupBy("object_id").agg(F.count("*").alias("n_rows"))
     read = files.join(current, "object_id", "left").join(counts, "object_id", "left")
@@ -105,7 +142,8 @@ def write_silver(lake: Lake, delivery: Delivery) -> DataFrame:
         read = lake.log("files_read", read.fillna({"is_current": False, "n_rows": 0}))
         batches = read.where("is_current")
         rows = join_groups(delivery.rows, batches.select("object_id"), ["object_id"], "left_semi")
-        lake.silver(delivery.feed).overwrite(rows, emptied=batches.where("n_rows = 0"))
+        emptied = batches.where("n_rows = 0").withColumnRenamed("modified_at", "extracted_at")
+        lake.silver(delivery.feed).overwrite(rows, emptied)
     return read
 
 
@@ -114,4 +152,5 @@ def bronze_to_silver(
 ) -> DataFrame:
     """Turn a feed's raw files into silver batches. Returns the report of :func:`write_silver`."""
     with staging(lake.spark) as park:
-        return write_silver(lake, read_delivery(feed, objects, park, layout))
+        known = lake.silver(feed).column_types()
+        return write_silver(lake, read_delivery(feed, objects, park, layout, known, current_only=True))

@@ -6,15 +6,18 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import FEEDS, Feed
+from tillhouse.functions.branches import branch_folder
+from tillhouse.functions.keys import key_prefixes
 from tillhouse.operators.joins import join_groups
 from tillhouse.operators.report_parser import DEFAULT_LAYOUT, ReportLayout
 from tillhouse.operators.sales import per_feed
 from tillhouse.plans.catalog import with_dated_key
 from tillhouse.plans.ingest import read_delivery, write_silver
+from tillhouse.plans.masters import without_waiting_branches
 from tillhouse.plans.requests import named_branches
 from tillhouse.session import background
 from tillhouse.storage.gold import MergeReport
@@ -49,18 +52,33 @@ def _stage(name: str) -> Iterator[None]:
         raise StageFailed(name) from error
 
 
+def _any(conditions: Sequence[Column]) -> Column:
+    """A balanced OR, since a chain of thousands would overflow the planner's stack."""
+    middle = len(conditions) // 2
+    return _any(conditions[:middle]) | _any(conditions[middle:]) if middle else conditions[0]
+
+
 def chosen_objects(
     objects: DataFrame, branches: str | DataFrame | None = None, batch_date: date | None = None
 ) -> DataFrame:
     """The raw objects of some branches and one batch date, where None takes them all.
 
     ``branches`` is a comma-separated list of names, of which an empty one means the head branch,
-    or a table with a ``filial`` column.
+    or a table with a ``filial`` column. The date and the names reach the scan, as filters on the
+    archive's partition columns or else on the key.
     """
     if branches is None and batch_date is None:
         return objects
+    key, is_archive = F.col("object_key"), {"branch", "batch_date"} <= set(objects.columns)
+    if batch_date is not None:
+        objects = objects.where(F.col("batch_date") == batch_date if is_archive else key.contains(f"_{batch_date}."))
     if isinstance(branches, str):
         branches = named_branches(objects.sparkSession, branches)
+        slugs = [row.filial for row in branches.collect()]
+        if is_archive:
+            objects = objects.where(F.col("branch").isin([branch_folder(F.lit(slug)) for slug in slugs]))
+        else:
+            objects = objects.where(_any([key.startswith(start) for slug in slugs for start in key_prefixes(slug)]))
     chosen = with_dated_key(objects)
     if batch_date is not None:
         chosen = chosen.where(F.col("batch_date") == batch_date)
@@ -85,11 +103,14 @@ def refresh(
     file can correct an old day that the evening file no longer holds. The first stage that fails
     raises :class:`StageFailed`. Every stage can be repeated.
     """
-    objects = chosen_objects(objects, branches, batch_date)
+    objects = without_waiting_branches(lake, chosen_objects(objects, branches, batch_date))
     files, merges = {}, {}
     with staging(lake.spark) as park, background(lake.spark) as start:
         # Decoding changes nothing in the lake, so the feeds need not wait for each other.
-        deliveries = {feed: start(read_delivery, feed, objects, park, layout) for feed in feeds}
+        deliveries = {
+            feed: start(read_delivery, feed, objects, park, layout, lake.silver(feed).column_types(), feed is feeds[0])
+            for feed in feeds
+        }
         for feed in feeds:
             with _stage(f"{feed.name} silver"):
                 files[feed] = write_silver(lake, deliveries[feed].result())

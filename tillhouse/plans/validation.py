@@ -1,6 +1,7 @@
 """Deciding which raw files can be used, and setting the others aside."""
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +17,15 @@ from tillhouse.storage.scratch import materialize, staging
 VERDICT = ["object_id", "object_key", "modified_at", "status", "message"]
 
 
-def decode_and_check(objects: DataFrame, feed: Feed) -> DataFrame:
-    """The decoded parts of the files in a feed's folder, each with its file's ``status`` and ``message``.
+def decode_and_check(objects: DataFrame, feed: Feed, with_strays: bool = True) -> DataFrame:
+    """The decoded parts of the files in a feed's folder. Part 0 has its file's ``status`` and ``message``.
 
     Checking and decoding are one pass over the bytes. Only an unusable file keeps its ``payload``.
+    ``with_strays`` adds the files that lie in no feed's folder, so that they get a verdict too.
     """
-    in_folder = describe(objects.where(F.col("object_key").startswith(f"{feed.folder}/")))
+    in_folder_of = {other.name: F.col("object_key").startswith(f"{other.folder}/") for other in FEEDS}
+    is_own = in_folder_of.pop(feed.name)
+    in_folder = describe(objects.where(~reduce(or_, in_folder_of.values()) if with_strays else is_own))
     if feed.name == SELLER.name:
         return _with_verdict(read_pdfs(in_folder, keep_payload=True), is_dated=F.lit(True))
     parts = read_workbooks(in_folder, keep_payload=True)
@@ -53,12 +57,7 @@ def quarantine_files(lake: Lake, checked_files: DataFrame) -> None:
 
 def validate(lake: Lake, objects: DataFrame) -> DataFrame:
     """Check every raw object and quarantine the unusable ones. Returns all verdicts, which are logged."""
-    in_a_folder = F.col("object_key").rlike("|".join(f"^{feed.folder}/" for feed in FEEDS))
-    strays = describe(objects.where(~in_a_folder)).withColumn("error", F.lit(None))
-    checked = [
-        _with_verdict(strays, is_dated=F.lit(False)),
-        *(decode_and_check(objects, feed).where("part_no = 0") for feed in FEEDS),
-    ]
+    checked = [decode_and_check(objects, feed, feed is FEEDS[0]).where("part_no = 0") for feed in FEEDS]
     with staging(lake.spark) as park:
         verdicts = park(reduce(DataFrame.union, (files.select(*VERDICT, "payload") for files in checked)))
         quarantine_files(lake, verdicts)

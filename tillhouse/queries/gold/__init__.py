@@ -1,22 +1,29 @@
 """Queries that merge into gold."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.quality import gold_totals
+from tillhouse.analytics.values import value_counts
 from tillhouse.feeds import DETAIL, FEEDS, SELLER, Feed
 from tillhouse.functions.branches import DEFAULT_BRANCH
+from tillhouse.functions.dates import local_time
+from tillhouse.operators.joins import broadcast_if_small, join_groups
 from tillhouse.operators.sales import per_feed
 from tillhouse.operators.snapshots import latest_rows, replace_days
 from tillhouse.plans.batches import backfill, merge_batches, save_replaced_rows, silver_to_gold, store_batches
 from tillhouse.plans.capture import capture_reports
+from tillhouse.plans.masters import export_masters, import_masters
 from tillhouse.plans.refresh import branch_outcomes, refresh
 from tillhouse.plans.requests import listed_branches
 from tillhouse.queries.silver import MAIN_DETAIL_COLUMNS
-from tillhouse.sources.tables import load, load_masters
+from tillhouse.sources.tables import load, load_batches, load_masters
 from tillhouse.storage.lake import Lake
+from tillhouse.storage.scratch import new_folder
 
 
 def _merged(spark: SparkSession, data_dir: str, feed: Feed, match_by_day: bool = False) -> DataFrame:
@@ -119,9 +126,52 @@ def refresh_detail_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The short refresh, of the head branch's detailed feed alone, and that branch's gold after it."""
     lake = Lake.scratch(spark).with_history({DETAIL: load(spark, data_dir, "detail_master")})
     refresh(lake, load(spark, data_dir, "bronze_objects"), feeds=[DETAIL], branches=DEFAULT_BRANCH)
-    return (
-        lake.gold(DETAIL)
-        .read()
-        .where(F.col("filial") == DEFAULT_BRANCH)
-        .select(*MAIN_DETAIL_COLUMNS, "filial")
-    )
+    return lake.gold(DETAIL).read_branch(DEFAULT_BRANCH).select(*MAIN_DETAIL_COLUMNS, "filial")
+
+
+def gold_branch_read(
+    spark: SparkSession, data_dir: str, names: Sequence[str] = (DEFAULT_BRANCH, "01", "São Brisal - 2")
+) -> DataFrame:
+    """The detailed histories of some branches, each read by its name without scanning the other groups."""
+    gold = Lake.scratch(spark).with_history({DETAIL: load(spark, data_dir, "detail_master")}).gold(DETAIL)
+    return reduce(DataFrame.union, map(gold.read_branch, names)).select(*DETAIL.columns).drop("canal")
+
+
+def gold_undo_resend(
+    spark: SparkSession, data_dir: str, start: datetime = datetime(2024, 3, 5, 12), end: datetime = datetime(2024, 3, 7)
+) -> DataFrame:
+    """Detailed gold after a period's snapshots were merged, undone and offered again, marking ``restored`` days."""
+    lake = Lake.scratch(spark, keep_replaced=True).with_history({DETAIL: load(spark, data_dir, "detail_master")})
+    batches, moment = load(spark, data_dir, "detail_batches"), F.col("extracted_at")
+    merge_batches(lake, DETAIL, batches)
+    restored = lake.gold(DETAIL).undo(start, end).withColumn("restored", F.lit(True))
+    merge_batches(lake, DETAIL, batches.where((moment >= local_time(start)) & (moment < local_time(end))))
+    rows = join_groups(lake.gold(DETAIL).read(), broadcast_if_small(restored), DETAIL.day_key, "left")
+    return rows.select(*DETAIL.columns, F.isnotnull("restored").alias("restored"))
+
+
+def master_files_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start gold from another lake's master files and count its values. An unreadable master is a row of nulls."""
+    lake, feeds = Lake.scratch(spark), [feed.undeclared() for feed in FEEDS]
+    report = import_masters(lake, load(spark, data_dir, "master_files"), feeds)
+    counts = per_feed({feed: lake.gold(feed).read() for feed in feeds}, lambda _, gold: value_counts(gold))
+    return counts.unionByName(report.where("status = 'unreadable'").select("feed", "filial"), allowMissingColumns=True)
+
+
+def detail_load_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh an imported detailed history from workbooks, with no column declared, and count gold's values."""
+    lake, feed = Lake.scratch(spark), DETAIL.undeclared()
+    import_masters(lake, load(spark, data_dir, "master_files"), [feed])
+    refresh(lake, load(spark, data_dir, "bronze_objects"), [feed])
+    return value_counts(lake.gold(feed).read())
+
+
+def master_files_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both merged histories as one file per branch, and give each file's control figures."""
+    lake, root = Lake.scratch(spark).with_history(load_masters(spark, data_dir)), new_folder(spark, "masters")
+
+    def published(feed: Feed, batches: DataFrame) -> DataFrame:
+        merge_batches(lake, feed, batches)
+        return export_masters(lake, feed, root)
+
+    return per_feed(load_batches(spark, data_dir), published)

@@ -19,7 +19,7 @@ MAIN_DETAIL_COLUMNS = ("data", "n_venda", "c_digo", "descri_o", "qtd", "valor_r"
 def _silver_from_bronze(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     lake = Lake.scratch(spark)
     bronze_to_silver(lake, feed, load(spark, data_dir, "bronze_objects"))
-    return lake.silver(feed).read(declared_only=True)
+    return lake.silver(feed).read()
 
 
 def detail_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,12 +53,7 @@ def silver_batch_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     def stored(feed: Feed, batches: DataFrame) -> DataFrame:
         store_batches(lake, feed, batches)
         runs = batches.groupBy(BATCH).agg(F.count_distinct("extracted_at").alias("n_runs"))
-        days = (
-            lake.silver(feed)
-            .read(declared_only=True)
-            .groupBy(*BATCH, "extracted_at", feed.date_column)
-            .count()
-        )
+        days = lake.silver(feed).read().groupBy(*BATCH, "extracted_at", feed.date_column).count()
         held = days.groupBy(*BATCH, "extracted_at").agg(
             F.sum("count").alias("n_rows"), F.count("*").alias("n_dates")
         )

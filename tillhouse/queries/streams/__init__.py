@@ -43,10 +43,8 @@ def stream_seller_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     sales = replay(spark, data_dir, "seller_batches")
     catch_up(sales, handlers.update_seller_day_totals(lake), lake.checkpoint("seller_day_totals"))
-    columns = [
-        "filial", "data_venda", "vendedor", "n_sales", "revenue", "seller_commission", "snapshot.extracted_at"
-    ]
-    return handlers.seller_day_totals(lake).read().select(columns)
+    columns = ["filial", "data_venda", "vendedor", "n_sales", "revenue", "seller_commission", "extracted_at"]
+    return handlers.seller_day_totals(lake).select(columns)
 
 
 def stream_bronze_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

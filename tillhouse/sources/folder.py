@@ -1,12 +1,10 @@
 """Bronze as a folder tree, with each raw file stored under its dated key."""
 
-import posixpath
-import uuid
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,16 +14,12 @@ from tillhouse.operators.schemas import ddl
 from tillhouse.session import ship_with_tasks
 from tillhouse.sources.tables import SCHEMAS
 from tillhouse.storage import files
+from tillhouse.storage.direct import Folder
+from tillhouse.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
-
-def open_root(root: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a qualified Hadoop address, and the folder's path within it."""
-    scheme, _, rest = root.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), posixpath.normpath(rest)
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else root)
+log = logging.getLogger(__name__)
 
 
 def _is_plain_path(key: Column) -> Column:
@@ -34,28 +28,26 @@ def _is_plain_path(key: Column) -> Column:
     return F.forall(names, lambda name: ~name.rlike(r"\A\.{0,2}\z|\x00") & (F.octet_length(name) < 256))
 
 
-def write_files(objects: DataFrame, root: str) -> int:
-    """Store each ``payload`` under its ``object_key`` and return how many files were written.
+def write_files(objects: DataFrame, root: str) -> DataFrame:
+    """Store each ``payload`` under its ``object_key``, and return all keys with ``is_written``.
 
-    Executors write under a name of their own and then rename, so a lost or repeated task never
-    leaves half a file under a key. Keys that could not be a path below ``root`` are left out.
+    A lost or repeated task never leaves half a file under a key. A key that could not be a path
+    below ``root`` is not written, and a warning says how many there were.
     """
-    root = files.qualified(objects.sparkSession, root)
+    folder = Folder.at(objects.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = open_root(root)
         for batch in batches:
-            for key, payload in zip(batch["object_key"].to_pylist(), batch["payload"]):
-                path = f"{folder}/{key}"
-                draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
-                store.create_dir(posixpath.dirname(path))
-                with store.open_output_stream(draft, compression=None) as stream:
-                    stream.write(payload.as_py())
-                store.move(draft, path)
-            yield batch.select(["object_key"])
+            wanted = batch.filter(batch["is_written"])
+            for key, payload in zip(wanted["object_key"].to_pylist(), wanted["payload"]):
+                folder.write(key, payload.as_py())
+            yield batch.drop_columns("payload")
 
-    storable = objects.select("object_key", "payload").where(_is_plain_path(F.col("object_key")))
-    return spread(storable).mapInArrow(write, "object_key string").count()
+    marked = objects.select("object_key", _is_plain_path(F.col("object_key")).alias("is_written"), "payload")
+    report = materialize(spread(marked).mapInArrow(write, "object_key string, is_written boolean"))
+    if refused := report.where("NOT is_written").count():
+        log.warning("%d keys cannot be a path below %s and were not written", refused, root)
+    return report
 
 
 def fetch_files(requests: DataFrame, root: str) -> DataFrame:
@@ -64,14 +56,12 @@ def fetch_files(requests: DataFrame, root: str) -> DataFrame:
     Executors open the files by name, so the tree is never listed. Any read error other than a
     missing file fails the job.
     """
-    root = files.qualified(requests.sparkSession, root)
+    folder = Folder.at(requests.sparkSession, root)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = open_root(root)
-
         def read(key: str) -> bytes | None:
             try:
-                with store.open_input_stream(f"{folder}/{key}", compression=None) as stream:
+                with folder.open(key) as stream:
                     return stream.read()
             except FileNotFoundError:
                 return None
@@ -87,26 +77,34 @@ def fetch_files(requests: DataFrame, root: str) -> DataFrame:
     return spread(paths).mapInArrow(fetch, schema)
 
 
-def list_files(spark: SparkSession, root: str, names: Mapping[str, str]) -> DataFrame:
-    """The files of all branches that match a name pattern, by feed folder, as a table of raw objects.
+def _empty_files(spark: SparkSession, globs: Sequence[str]) -> DataFrame:
+    """The files without bytes, which Spark's own reader passes over, in the columns that it gives."""
+    listed = (status for glob in globs for status in files.matches(spark, glob))
+    empty = [status for status in listed if status.getLen() == 0 and status.isFile()]
+    columns = {
+        "path": pa.array([status.getPath().toString() for status in empty], pa.string()),
+        "millis": pa.array([status.getModificationTime() for status in empty], pa.int64()),
+    }
+    return spark.createDataFrame(pa.table(columns)).select("path", F.timestamp_millis("millis"), F.lit(b""))
+
+
+def list_files(spark: SparkSession, root: str, names: Mapping[str, str], depth: int = 1) -> DataFrame:
+    """The files that match a name pattern, up to ``depth`` folders below a feed's, as a table of raw objects.
 
     A file's ``object_id`` is a hash of its key and its modification time.
     """
     root = files.qualified(spark, root)
     # Globs reach branch folders whose name starts with "_", which a plain listing would hide.
-    globs = [f"{root}/{folder}/{branch}{name}" for folder, name in names.items() for branch in ("", "*/")]
+    globs = [f"{root}/{folder}/{'*/' * n}{name}" for folder, name in names.items() for n in range(depth + 1)]
     if not (matching := [glob for glob in globs if files.count_matches(spark, glob)]):
         return files.empty_table(spark, SCHEMAS["bronze_objects"])
+    found = spark.read.format("binaryFile").load(matching).drop("length").union(_empty_files(spark, matching))
     key = F.substr("path", F.lit(len(root) + 2))
-    return (
-        spark.read.format("binaryFile")
-        .load(matching)
-        .select(
-            F.xxhash64(key, "modificationTime").alias("object_id"),
-            key.alias("object_key"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            F.col("content").alias("payload"),
-        )
+    return found.select(
+        F.xxhash64(key, "modificationTime").alias("object_id"),
+        key.alias("object_key"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.col("content").alias("payload"),
     )
 
 

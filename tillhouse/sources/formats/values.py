@@ -30,13 +30,14 @@ def date_cell(moment: datetime) -> Cell:
 
 
 def number_cell(value: float, is_date: bool, from_1904: bool) -> Cell:
-    """A stored number as a date, to the second, or in its shortest decimal form."""
+    """A stored number in its shortest decimal form, or as a date to the second. On day 0, that is a ``time``."""
     if not math.isfinite(value):
         return "error", "#NUM!"
     if is_date:
         # The 1900 system counts a 29 February 1900 as its day 60, which never was.
         epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 31 if value < 60 else 30)
         if (datetime.min - epoch).days < value < (datetime.max - epoch).days:
-            return date_cell(epoch + timedelta(seconds=round(value * 86400)))
+            kind, text = date_cell(epoch + timedelta(seconds=round(value * 86400)))
+            return "time" if 0 <= value < 1 else kind, text
     text = repr(value + 0.0)
     return "number", format(Decimal(text), "f") if "e" in text else text.removesuffix(".0")

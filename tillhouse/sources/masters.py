@@ -2,92 +2,130 @@
 
 Spark's own reader cannot take these files. Each has had its types inferred on its own, so they do
 not merge, and those written by pandas hold timestamps in nanoseconds. Executors read them with
-Arrow instead, one row group at a time.
+Arrow instead, a batch of rows at a time.
+
+A table of files has an ``object_key`` and either a ``payload`` or a folder in which that key lies.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import pyarrow as pa
-from pyarrow.parquet import ParquetFile
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyarrow.parquet import ParquetFile, ParquetWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.feeds import Feed
-from tillhouse.functions.keys import branch_of
-from tillhouse.operators.schemas import ddl, united_schema, widened
+from tillhouse.operators.partitioning import deal_out
+from tillhouse.operators.schemas import ddl, folded, quoted
 from tillhouse.session import ship_with_tasks
-from tillhouse.sources.folder import list_files, open_root
-from tillhouse.storage import files
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.direct import Folder
 
 ship_with_tasks(__name__)
 
 
-def _typed_columns(schema: pa.Schema) -> list[tuple[str, str]]:
-    return [
-        (field.name, from_arrow_type(field.type, prefer_timestamp_ntz=True).simpleString())
-        for field in schema
-    ]
+def _plain(values: pa.Array) -> tuple[str, pa.Array]:
+    """A column as one of the types that a workbook's column can have, and that type's name."""
+    if pa.types.is_dictionary(kind := values.type):
+        return _plain(values.dictionary_decode())
+    if pa.types.is_boolean(kind):
+        return "boolean", values
+    if pa.types.is_integer(kind):
+        return "bigint", values.cast(pa.int64())
+    if pa.types.is_floating(kind) or pa.types.is_decimal(kind):
+        numbers = values if kind == pa.float64() else values.cast(pa.string()).cast(pa.float64())
+        return "double", pc.if_else(pc.is_nan(numbers), None, numbers)
+    if pa.types.is_timestamp(kind) or pa.types.is_date(kind):
+        local = pc.local_timestamp(values) if pa.types.is_timestamp(kind) else values
+        return "timestamp_ntz", local.cast(pa.timestamp("us"), safe=False)
+    if pa.types.is_time(kind):
+        return "string", values.cast(pa.time32("s"), safe=False).cast(pa.string())
+    return "string", values.cast(pa.string())
+
 
+def _filled_columns(rows: pa.RecordBatch) -> dict[tuple[str, str], pa.Array]:
+    """The columns that hold a value, by name and type."""
+    columns = ((name, *_plain(values)) for name, values in zip(rows.column_names, rows.columns))
+    return {(name, kind): values for name, kind, values in columns if values.null_count < len(values)}
 
-def _footers(keys: DataFrame, root: str) -> DataFrame:
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = open_root(root)
-        for key in (key for batch in batches for key in batch["object_key"].to_pylist()):
-            with ParquetFile(f"{folder}/{key}", filesystem=store) as file:
-                columns = pa.array([_typed_columns(file.schema_arrow)], pa.map_(pa.string(), pa.string()))
-                yield pa.record_batch(
-                    {"object_key": [key], "n_groups": [file.num_row_groups], "columns": columns}
-                )
 
-    return keys.mapInArrow(describe, "object_key string, n_groups bigint, columns map<string,string>")
+def _files(batches: Iterator[pa.RecordBatch], folder: Folder | None) -> Iterator[tuple[dict, pa.NativeFile]]:
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        with folder.open_seekable(file["object_key"]) if folder else pa.BufferReader(file["payload"]) as source:
+            yield file, source
 
 
-def _rows(row_groups: DataFrame, root: str, variants: list[tuple[str, str]]) -> DataFrame:
-    """All rows, with one column for each pair of name and type that any file has."""
-    slots = {f"variant_{number}": column_type for number, (_, column_type) in enumerate(variants)}
-    schema = StructType.fromDDL(ddl({**slots, "object_key": "string"}))
+def inspect_masters(files: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """Read each file to its end: its ``error`` if it is no Parquet, else its ``row_groups`` and ``columns``.
+
+    ``columns`` maps those that hold a value to their type. A fault of the store fails the job instead.
+    """
+    schema = StructType.fromDDL("object_key string, error string, row_groups array<int>, columns map<string,string>")
     in_arrow = to_arrow_schema(schema)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = open_root(root)
-        for group in (group for batch in batches for group in batch.to_pylist()):
-            with ParquetFile(f"{folder}/{group['object_key']}", filesystem=store) as file:
-                own = _typed_columns(file.schema_arrow)
-                for rows in file.iter_batches(row_groups=[group["group_no"]]):
-                    values = [
-                        rows[variant[0]].cast(slot, safe=False)
-                        if variant in own
-                        else pa.nulls(len(rows), slot)
-                        for variant, slot in zip(variants, in_arrow.types)
-                    ]
-                    yield pa.record_batch(
-                        [*values, pa.repeat(group["object_key"], len(rows))], schema=in_arrow
-                    )
-
-    return row_groups.mapInArrow(read, schema)
-
-
-def read_master_files(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
-    """All branches' master files of a feed, united by name, with ``filial`` from each file's folder."""
-    root = files.qualified(spark, root)
-    keys = list_files(spark, root, {feed.folder: feed.master_file}).select("object_key")
-    footers = materialize(_footers(keys, root))
-    variants = sorted(map(tuple, footers.select(F.explode("columns")).distinct().collect()))
-    if not variants:
-        return files.empty_table(spark, feed.columns)
-
-    schema, readings = united_schema(*(dict([variant]) for variant in variants)), defaultdict(list)
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, source in _files(batches, folder):
+            try:
+                reader = ParquetFile(source)
+                columns = dict(variant for rows in reader.iter_batches() for variant in _filled_columns(rows))
+                found = {"row_groups": list(range(reader.num_row_groups)), "columns": columns}
+            except (ValueError, OSError, NotImplementedError) as error:
+                # Arrow reports broken pages as I/O errors. If the bytes themselves cannot be had, this raises.
+                source.seek(0)
+                while source.read(1 << 20):
+                    pass
+                found = {"error": str(error)}
+            yield pa.RecordBatch.from_pylist([{"object_key": file["object_key"], **found}], in_arrow)
+
+    return deal_out(files).mapInArrow(inspect, schema)
+
+
+def master_rows(files: DataFrame, inspected: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """The rows of all readable files, with ``master__key``, and each column in the type that holds all its values."""
+    variants = sorted(map(tuple, inspected.select(F.explode("columns")).distinct().collect()))
+    slots = defaultdict(dict)
     for number, (name, column_type) in enumerate(variants):
-        readings[name].append(F.expr(widened(f"variant_{number}", column_type, schema[name])))
-    row_groups = footers.where("n_groups > 0").selectExpr(
-        "object_key", "explode(sequence(0, n_groups - 1)) AS group_no"
-    )
-    rows = _rows(row_groups.repartition(spark.sparkContext.defaultParallelism), root, variants)
-    united = rows.select(
-        "object_key", *(F.coalesce(*values).alias(name) for name, values in readings.items())
-    )
-    return united.withColumn("filial", branch_of(F.col("object_key"))).drop("object_key")
+        slots[name][f"variant_{number}"] = column_type
+    stored = {slot: column_type for own in slots.values() for slot, column_type in own.items()}
+    schema = StructType.fromDDL(ddl({"master__key": "string", **stored}))
+    in_arrow = to_arrow_schema(schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, source in _files(batches, folder):
+            for rows in ParquetFile(source).iter_batches(row_groups=file["row_groups"]):
+                own = _filled_columns(rows)
+                values = [own.get(variant, pa.nulls(len(rows))) for variant in variants]
+                yield pa.record_batch([pa.repeat(file["object_key"], len(rows)), *values], schema=in_arrow)
+
+    work = files.join(inspected.where("size(row_groups) > 0").select("object_key", "row_groups"), "object_key")
+    if folder:
+        work = work.withColumn("row_groups", F.explode(F.transform("row_groups", lambda number: F.array(number))))
+    rows = deal_out(work).mapInArrow(read, schema)
+    return rows.selectExpr("master__key", *(f"{folded(own)} AS {quoted(name)}" for name, own in slots.items()))
+
+
+def write_masters(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Write the rows of each ``master__key`` as one Snappy Parquet file. Gives the keys, when it is evaluated.
+
+    One file has one writer, so a branch's rows stream through one task, a batch at a time. A file takes
+    its key's place only when it is complete.
+    """
+
+    def stretches(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
+        runs = pc.run_end_encode(batch["master__key"])
+        for key, (start, end) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
+            yield key, batch.drop_columns("master__key").slice(start, end - start)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, own in groupby((part for batch in batches for part in stretches(batch)), lambda part: part[0]):
+            _, first = next(own)
+            with folder.create(key) as stream, ParquetWriter(stream, first.schema, compression="snappy") as writer:
+                writer.write_batch(first)
+                for _, more in own:
+                    writer.write_batch(more)
+            yield pa.record_batch({"object_key": [key]})
+
+    return rows.repartition("master__key").sortWithinPartitions("master__key").mapInArrow(write, "object_key string")

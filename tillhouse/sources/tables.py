@@ -28,6 +28,8 @@ SCHEMAS = {
     },
     # Every stored version of the raw files.
     "bronze_objects": {"object_id": "bigint", **_STORED_FILE, "payload": "binary"},
+    # Every stored version of the master files of an older lake.
+    "master_files": {"object_id": "bigint", **_STORED_FILE, "payload": "binary"},
     # Reports and workbooks that were decoded elsewhere.
     "report_pages": {**_STORED_FILE, "page_no": "int", "page_text": "string"},
     "sheet_rows": {**_STORED_FILE, "sheet_no": "int", "row_no": "int", "cells": f"array<{CELL}>"},

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import CELL, cell_value, column_names
 from tillhouse.functions.payloads import SIGNATURES
-from tillhouse.operators.sheets import MAX_COLUMNS
 from tillhouse.session import ship_with_tasks
 from tillhouse.sources.decoding import decode_files
 from tillhouse.sources.formats.biff import first_sheet_cells as biff_cells
@@ -16,8 +15,8 @@ from tillhouse.sources.formats.ooxml import first_sheet_cells as ooxml_cells
 
 ship_with_tasks(__name__)
 
-# The height of the highest possible sheet.
-MAX_ROWS = 1_048_576
+# The size of the largest possible sheet.
+MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
 # Parquet readers load thousands of parts at a time, so each is kept small.
 ROWS_PER_PART = 64
 
@@ -37,19 +36,19 @@ def _sheet_parts(payload: bytes) -> Iterator[dict]:
     def dense(row: dict, length: int) -> list:
         return [row.get(col_no, empty) for col_no in range(length)]
 
-    header = dense(grid[0], width)
+    head = {"header": dense(grid[0], width), "used": used}
     for first in range(1, max(height, 2), ROWS_PER_PART):
         rows = [grid.pop(row_no, {}) for row_no in range(first, min(first + ROWS_PER_PART, height))]
         body = [dense(row, max(row, default=-1) + 1) for row in rows]
-        yield {"header": header, "body": body, "used": used}
+        yield {"body": body, **(head if first == 1 else {})}
 
 
 def read_workbooks(files: DataFrame, keep_payload: bool = False) -> DataFrame:
     """Decode each file's first sheet, legacy binary or OOXML, into parts of a few dozen rows.
 
-    Every part has its ``body`` rows and repeats the ``header`` and the column ``names``, so cells
-    find their column without a join. ``used`` lists the positions that have a header or a value
-    anywhere in the sheet. See :func:`decode_files` for the other columns.
+    Every part has its ``body`` rows. Part 0 also has the ``header``, the column ``names`` and, in ``used``,
+    the positions that have a header or a value anywhere in the sheet. See :func:`decode_files` for
+    the other columns.
     """
     fields = {"header": f"array<{CELL}>", "body": f"array<array<{CELL}>>", "used": "array<int>"}
     parts = decode_files(files, _sheet_parts, fields, keep_payload)
@@ -71,13 +70,12 @@ def body_rows(parts: DataFrame) -> DataFrame:
 
 def sheet_rows(parts: DataFrame) -> DataFrame:
     """Header and body rows in the shape that :mod:`tillhouse.operators.sheets` reads."""
-    header = F.array(F.when(F.col("part_no") == 0, F.col("header")))
-    rows = _rows(parts, F.concat(header, "body"), first_row_no=0)
+    rows = _rows(parts, F.concat(F.array("header"), "body"), first_row_no=0)
     return rows.where(F.isnotnull("cells")).withColumn("sheet_no", F.lit(0))
 
 
 def typed_cells(parts: DataFrame) -> DataFrame:
-    """One row per cell with a value, in the value column that matches its ``kind``."""
+    """One row per cell with a value, in the value column that matches its ``kind``. A time counts as a date."""
     cell = F.col("cell")
     values = {
         "kind": cell["kind"],
@@ -90,6 +88,7 @@ def typed_cells(parts: DataFrame) -> DataFrame:
         sheet_rows(parts)
         .select("*", F.posexplode("cells").alias("col_no", "cell"))
         .where(cell["kind"] != "empty")
+        .withColumn("cell", cell.withField("kind", F.when(cell["kind"] == "time", "date").otherwise(cell["kind"])))
         .withColumns(values)
         .drop("sheet_no", "cells", "cell")
     )

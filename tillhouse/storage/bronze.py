@@ -1,16 +1,24 @@
 """Bronze: raw payloads, byte for byte, by feed, branch and batch date."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.branches import branch_folder
 from tillhouse.operators.joins import broadcast_if_small, join_groups
 from tillhouse.operators.partitioning import cluster
 from tillhouse.storage import files
 from tillhouse.storage.scratch import staging
 
-PARTITIONS = {"feed": "string", "filial": "string", "batch_date": "date"}
+PLACE = {"feed": "string", "filial": "string", "batch_date": "date"}
+PARTITIONS = ["feed", "branch", "batch_date"]
+
+
+def _filed(rows: DataFrame) -> DataFrame:
+    return cluster(rows.withColumn("branch", branch_folder("filial")), PARTITIONS)
 
 
 @dataclass(frozen=True)
@@ -26,22 +34,26 @@ class Archive:
         "object_key": "string",
         "modified_at": "timestamp_ntz",
         "payload": "binary",
-        **PARTITIONS,
+        **PLACE,
     }
 
-    def read(self) -> DataFrame:
-        return files.read_table(self.spark, self.path, self.SCHEMA)
-
-    def add(self, objects: DataFrame) -> None:
-        """Append the documents that are not archived yet; of twins, the greatest id counts.
+    def read(self, batch_dates: Sequence[date] | None = None) -> DataFrame:
+        """The documents of some batch dates, or all. Filters on ``branch``, the folder's name, prune too."""
+        chosen = None if batch_dates is None else f"feed=*/branch=*/{files.one_of('batch_date', batch_dates)}"
+        return files.read_table(self.spark, self.path, self.SCHEMA | {"branch": "string"}, chosen)
 
-        The choice is made on keys alone, so payloads move only on their way to storage.
-        """
+    def new_ids(self, objects: DataFrame) -> DataFrame:
+        """The documents that are not archived yet; of twins, the greatest id. Other dates are not opened."""
         documents = objects.groupBy(self.DOCUMENT).agg(F.max("object_id").alias("object_id"))
-        new = documents.join(self.read().select(self.DOCUMENT), self.DOCUMENT, "left_anti")
-        new_ids = broadcast_if_small(new.select("object_id"))
-        rows = objects.join(new_ids, "object_id", "left_semi").select(*self.SCHEMA)
-        files.append(cluster(rows, PARTITIONS), self.path, PARTITIONS)
+        if files.exists(self.spark, self.path):
+            stored = self.read(objects.agg(F.collect_set("batch_date")).first()[0])
+            documents = documents.join(stored.select(self.DOCUMENT), self.DOCUMENT, "left_anti")
+        return documents.select("object_id")
+
+    def add(self, objects: DataFrame) -> None:
+        """Append the new documents. They are chosen by key, so payloads move only on their way to storage."""
+        rows = objects.join(broadcast_if_small(self.new_ids(objects)), "object_id", "left_semi")
+        files.append(_filed(rows.select(*self.SCHEMA)), self.path, PARTITIONS)
 
 
 @dataclass(frozen=True)
@@ -57,7 +69,7 @@ class CapturedReports:
         "received_at": "timestamp_ntz",
         "object_key": "string",
         "payload": "binary",
-        **PARTITIONS,
+        **PLACE,
     }
 
     def read(self) -> DataFrame:
@@ -84,7 +96,7 @@ class CapturedReports:
         )
         stored = self.read()
         rivals = stored.select(
-            "extraction_id", arrival.alias("rival_arrival"), F.struct(*PARTITIONS).alias("rival")
+            "extraction_id", arrival.alias("rival_arrival"), F.struct(*PLACE).alias("rival")
         )
         with staging(self.spark) as park:
             accepted = park(
@@ -93,11 +105,11 @@ class CapturedReports:
                 .where(F.isnull("rival") | (arrival < F.col("rival_arrival")))
             )
             vacated = accepted.where(F.isnotnull("rival")).select("rival.*").distinct()
-            touched = accepted.select(*PARTITIONS).union(vacated).distinct()
-            neighbours = join_groups(stored, touched, PARTITIONS, "left_semi")
+            touched = accepted.select(*PLACE).union(vacated).distinct()
+            neighbours = join_groups(stored, touched, PLACE, "left_semi")
             kept = neighbours.join(accepted.select("extraction_id"), "extraction_id", "left_anti")
             # Spark only replaces partitions that get rows, so a vacated one gets a row of nulls.
             rows = (
                 accepted.select(*self.SCHEMA).unionByName(kept).unionByName(vacated, allowMissingColumns=True)
             )
-            files.overwrite_partitions(cluster(rows, PARTITIONS), self.path, PARTITIONS)
+            files.overwrite_partitions(_filed(rows), self.path, PARTITIONS)

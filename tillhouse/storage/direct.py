@@ -2,6 +2,8 @@
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -67,11 +69,20 @@ class Folder:
         store, folder = self.located
         return store.open_input_stream(f"{folder}/{key}", compression=None, buffer_size=1 << 20)
 
-    def write(self, key: str, content: bytes) -> None:
-        """Write under a hidden name and then rename, so that a lost task leaves no half file under a key."""
+    def open_seekable(self, key: str) -> pa.NativeFile:
+        store, folder = self.located
+        return store.open_input_file(f"{folder}/{key}")
+
+    @contextmanager
+    def create(self, key: str) -> Iterator[pa.NativeFile]:
+        """Write under a hidden name and then rename, so that a failed or lost task leaves the key as it was."""
         store, folder = self.located
         parent = posixpath.dirname(f"{folder}/{key}")
         store.create_dir(parent)
         with store.open_output_stream(draft := f"{parent}/.{uuid.uuid4().hex}", compression=None) as stream:
-            stream.write(content)
+            yield stream
         store.move(draft, f"{folder}/{key}")
+
+    def write(self, key: str, content: bytes) -> None:
+        with self.create(key) as stream:
+            stream.write(content)

@@ -1,13 +1,12 @@
 """Reading and writing Parquet tables at any Hadoop file-system address."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
-from tillhouse.operators.schemas import Schema, conform, ddl
+from tillhouse.operators.schemas import Schema, conform, ddl, quoted
 
 
 def locate(spark: SparkSession, address: str):
@@ -21,9 +20,20 @@ def exists(spark: SparkSession, address: str) -> bool:
     return file_system.exists(path)
 
 
-def count_matches(spark: SparkSession, glob: str) -> int:
+def matches(spark: SparkSession, glob: str) -> Sequence:
+    """Hadoop's status objects for what a glob matches, in order of their paths."""
     file_system, path = locate(spark, glob)
-    return len(file_system.globStatus(path) or ())
+    return file_system.globStatus(path) or ()
+
+
+def count_matches(spark: SparkSession, glob: str) -> int:
+    return len(matches(spark, glob))
+
+
+def one_of(column: str, values: Iterable) -> str:
+    """The glob for the folders of some dates or numbers, or null, of a partition column."""
+    names = ("__HIVE_DEFAULT_PARTITION__" if value is None else str(value) for value in values)
+    return f"{column}={{{','.join(names)}}}"
 
 
 def qualified(spark: SparkSession, address: str) -> str:
@@ -41,33 +51,21 @@ def _strict_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
 
 
-def _stored(spark: SparkSession, path: str, partitions: str | None) -> str | None:
-    """The address to read, or None if nothing is there. A glob of partitions spares listing the others."""
-    if partitions is None:
-        return path if exists(spark, path) else None
-    return f"{path}/{partitions}" if count_matches(spark, f"{path}/{partitions}") else None
-
-
 def read_table(spark: SparkSession, path: str, schema: Schema, partitions: str | None = None) -> DataFrame:
-    """A table under a declared schema, which keeps the branch ``01`` text. Empty if absent."""
-    if not (address := _stored(spark, path, partitions)):
-        return empty_table(spark, schema)
-    return _strict_reader(spark).option("basePath", path).schema(ddl(schema)).parquet(address).select(*schema)
+    """A table under a declared schema, or an empty one if it is absent.
 
+    A glob of ``partitions`` spares listing the others.
+    """
+    address = path if partitions is None else f"{path}/{partitions}"
+    if not (count_matches(spark, address) if partitions else exists(spark, address)):
+        return empty_table(spark, schema)
+    rows = _strict_reader(spark).option("basePath", path).schema(ddl(schema)).parquet(address)
+    return rows.select(*map(quoted, schema))
 
-def open_table(spark: SparkSession, path: str, partitions: str | None = None) -> DataFrame | None:
-    """A table with the columns of all its files, or None if it has no files.
 
-    Executors read every file's footer, so a table that cannot be read raises here.
-    """
-    if not (address := _stored(spark, path, partitions)):
-        return None
-    try:
-        return _strict_reader(spark).option("basePath", path).parquet(address, mergeSchema=True)
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return None
-        raise
+def read_whole(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """An unpartitioned table that must be there."""
+    return _strict_reader(spark).schema(ddl(schema)).parquet(path)
 
 
 def _writer(rows: DataFrame, partitions: Sequence[str]) -> DataFrameWriter:

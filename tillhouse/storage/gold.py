@@ -2,28 +2,40 @@
 
 Every row carries the ``snapshot`` that supplied it. A day is only ever replaced by a newer
 snapshot, so merges can be repeated and can run in any order with the same result.
+
+A table is partitioned by day and group of branches, and a merge opens only the partitions that it
+is offered. It stages their new rows in the table's folder and notes that before it overwrites any,
+so the next writer can finish what a crash interrupted.
 """
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+import uuid
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.branches import branch_slug
 from tillhouse.functions.dates import calendar_day
-from tillhouse.operators.joins import broadcast_if_small, is_plainly_small, join_groups
+from tillhouse.operators.joins import broadcast_if_small, join_groups
 from tillhouse.operators.partitioning import cluster
-from tillhouse.operators.schemas import Schema, conform, united_schema
-from tillhouse.operators.snapshots import is_latest
+from tillhouse.operators.schemas import Schema, conform, storable, united_schema, widened
+from tillhouse.operators.snapshots import is_latest, latest_rows
 from tillhouse.storage import files
-from tillhouse.storage.layout import Layout
+from tillhouse.storage.notes import add_note, last_note
+from tillhouse.storage.replaced import ReplacedRows
+from tillhouse.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 # Snapshots are ordered field by field. Loaded history has none and is older than all of them.
 SNAPSHOT = "struct<batch_date:date,extracted_at:timestamp_ntz,object_id:bigint>"
-BOOKKEEPING = {"sale_date": "date", "snapshot": SNAPSHOT, "increment": "bigint"}
+PARTITIONS = {"sale_date": "date", "branch_group": "int"}
+BOOKKEEPING = {"snapshot": SNAPSHOT, "stream_no": "int", "increment": "bigint", **PARTITIONS}
+
+_DATE_TEXT = "date__text"
 
 
 def file_snapshot() -> Column:
@@ -36,6 +48,15 @@ def timed_snapshot() -> Column:
     return F.struct(F.to_date("extracted_at"), "extracted_at", F.lit(None)).cast(SNAPSHOT)
 
 
+def _rank() -> Column:
+    """Within a snapshot, the whole outranks its pieces, and a later stream's pieces those of an earlier one."""
+    return F.struct("snapshot", F.isnull("increment"), "stream_no")
+
+
+def _among(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
+    return join_groups(rows, broadcast_if_small(groups.select(*keys)), keys, how)
+
+
 @dataclass(frozen=True)
 class MergeReport:
     """What a merge did. ``days`` has one row for each branch and day that was offered."""
@@ -50,13 +71,36 @@ class MergeReport:
         return self.rows_before - self.rows_removed + self.rows_added
 
 
+@dataclass(frozen=True)
+class _State:
+    """The note beside a table. ``staged`` names a folder whose rows are yet to replace their partitions."""
+
+    schema: Schema
+    branch_groups: int
+    n_rows: int = 0
+    is_loading: bool = False
+    staged: str | None = None
+    streams: Sequence[str] = ()
+    undone_periods: Sequence[Sequence[str]] = ()
+
+    def group_of(self, branch: Column) -> Column:
+        return F.pmod(F.hash(branch), self.branch_groups)
+
+    @property
+    def is_undone(self) -> Column:
+        periods = F.lit([list(period) for period in self.undone_periods]).cast("array<array<timestamp_ntz>>")
+        moment = F.col("snapshot.extracted_at")
+        inside = F.exists(periods, lambda period: (moment >= period[0]) & (moment < period[1]))
+        return inside.eqNullSafe(True) if self.undone_periods else F.lit(False)
+
+
 @dataclass(frozen=True)
 class GoldTable:
     """A history as partitioned Snappy Parquet, for one writer at a time.
 
-    Days are matched by the exact text of ``date_column``, or by calendar day with
-    ``match_by_day``. Without a ``layout``, a new table gets one that suits its first rows.
-    Every merge leaves its decisions in a folder under ``log_path``.
+    Days are matched by the exact text of ``date_column``, or by calendar day with ``match_by_day``. A
+    new table has at least the declared ``columns`` and cuts each day into ``branch_groups`` partitions.
+    Every merge leaves its decisions under ``log_path``, and the versions that lose in ``replaced``.
     """
 
     spark: SparkSession
@@ -64,117 +108,194 @@ class GoldTable:
     log_path: str
     columns: Schema
     date_column: str
-    match_by_day: bool = False
-    layout: Layout | None = None
-
-    @property
-    def day_key(self) -> list[str]:
-        return ["filial", "sale_date" if self.match_by_day else self.date_column]
+    match_by_day: bool
+    branch_groups: int
+    replaced: ReplacedRows | None
 
     def read(self) -> DataFrame:
         """All rows under one schema. An absent table is empty; an unreadable one raises."""
-        stored, _ = self._open()
-        return stored
+        return self._rows(self._state())
+
+    def read_branch(self, name: str) -> DataFrame:
+        """The history of the branch that a name stands for. Only its own group's files are listed."""
+        state, slug = self._state(), branch_slug(F.lit(name))
+        group = self.spark.range(1, numPartitions=1).select(state.group_of(slug)).first()[0]
+        rows = self._rows(state, f"sale_date=*/branch_group={group}")
+        return rows.where((F.col("branch_group") == group) & (F.col("filial") == slug))
+
+    def schema(self) -> Schema:
+        """The table's columns, without opening it. One that has had no value yet is ``void``."""
+        return self._state().schema
+
+    def has_history(self) -> bool:
+        return last_note(self.spark, self.path) is not None and not self._state(may_be_loading=True).is_loading
 
     def load_history(self, history: DataFrame) -> None:
-        """Start the table from an existing history, which any snapshot may replace."""
-        if files.open_table(self.spark, self.path) is not None:
+        """Start the table from an existing history, which any snapshot may replace.
+
+        Columns are widened to their declared types now, so that the first merge need not rewrite them.
+        A load that was interrupted can be repeated.
+        """
+        if self.has_history():
             raise FileExistsError(f"{self.path} already holds a history")
-        layout = self._new_layout(history)
-        rows = self._stamped(history, layout, increment=None)
-        # Months are few enough for every task to write its own file of each.
-        rows = cluster(rows, layout.columns) if layout.branch_groups else rows
-        files.append(rows, self.path, layout.columns)
-
-    def merge(
-        self,
-        snapshots: DataFrame,
-        increment: int | None = None,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> MergeReport:
+        state = self._state(may_be_loading=True)
+        rows = self._stamped(history, state)
+        state = replace(state, schema=dict(rows.dtypes), n_rows=history.count(), is_loading=True)
+        add_note(self.spark, self.path, asdict(state))
+        self._overwrite(state, rows)
+
+    def merge(self, snapshots: DataFrame, increment: int | None = None, stream: str = "") -> MergeReport:
         """Replace each day by its newest version among ``snapshots``, unless gold's is as new.
 
-        ``snapshots`` needs a ``snapshot`` column and is read more than once. It may bring new
-        columns and wider types. Only partitions with a change are rewritten, except that widening
-        a stored column rewrites the table once.
+        ``snapshots`` has a ``snapshot`` column, or else counts as history, and is read more than once. It
+        may bring new columns and wider types. Only partitions with a change are rewritten, except that
+        widening a stored column rewrites the table once.
 
-        A stream that delivers one snapshot in pieces numbers them with ``increment``. Pieces then
-        add up, and a piece that gold already holds is ignored. ``combine`` can fold the rows of
-        the rewritten partitions before they are stored; the report counts them unfolded.
+        A stream that delivers a snapshot in pieces gives its identity and their ``increment``. Pieces then
+        add up, one that gold holds is ignored, and those of a stream that starts over take the place of
+        the earlier stream's.
         """
-        stored, stored_layout = self._open()
-        layout = stored_layout or self._new_layout(snapshots)
-        offered = self._stamped(snapshots, layout, increment)
-        stored, rows_before = (stored, stored.count()) if stored_layout else (offered.limit(0), 0)
-
-        versions = self._compare(stored, offered, layout)
-        n_removed, n_added, changed = versions.agg(
-            F.sum(F.when(F.col("is_outdated"), F.col("n_stored"))),
-            F.sum(F.when(F.col("is_accepted"), F.col("n_offered"))),
-            F.collect_set(F.when(F.col("is_accepted"), layout.partition)),
+        before = self._settled_state()
+        streams = list(dict.fromkeys([*before.streams, stream]))
+        piece = {"increment": increment, "stream_no": None if increment is None else streams.index(stream)}
+        offered = self._stamped(snapshots.withColumns({name: F.lit(n) for name, n in piece.items()}), before)
+        schema = dict(offered.dtypes)
+        offered = self._keyed(offered.where(~before.is_undone))
+        stored = self._keyed(conform(self._rows_near(before, offered), schema))
+
+        versions = self._compare(stored, offered)
+        n_removed, n_added = versions.selectExpr(
+            "zeroifnull(sum(n_stored) FILTER (WHERE is_outdated))",
+            "zeroifnull(sum(n_offered) FILTER (WHERE is_accepted))",
         ).first()
-        if changed:
-            schema = united_schema(dict(stored.dtypes), dict(offered.dtypes))
-            keeps_types = all(schema[name] == column_type for name, column_type in stored.dtypes)
-            rewritten = stored.where(layout.partition.isin(changed)) if keeps_types else stored
-            rows = self._apply(versions, conform(rewritten, schema), conform(offered, schema), layout)
-            files.overwrite_partitions(combine(rows) if combine else rows, self.path, layout.columns)
-
-        report = MergeReport(rows_before, n_removed or 0, n_added or 0, self._day_actions(versions))
+        report = MergeReport(before.n_rows, n_removed, n_added, self._day_actions(versions))
+        outdated, accepted = versions.where("is_outdated"), versions.where("is_accepted")
+        version = [*self._day_key, "snapshot"]
+        if self.replaced:
+            passed_over = _among(offered, versions.where("NOT is_latest AND n_stored = 0"), version)
+            self.replaced.save(_among(stored, outdated, self._day_key).union(passed_over), self._version_key)
+        if n_added:
+            if all(schema[name] == column_type for name, column_type in storable(before.schema).items()):
+                stored = _among(stored, accepted, PARTITIONS)
+            else:
+                stored = self._keyed(conform(self._rows(before), schema))
+            rows = _among(stored, outdated, self._day_key, "left_anti").union(_among(offered, accepted, version))
+            self._swap(replace(before, schema=schema, n_rows=report.rows_after, streams=streams), rows)
         log.info("%s: %d rows removed, %d rows after", self.path, report.rows_removed, report.rows_after)
         return report
 
-    def _open(self) -> tuple[DataFrame, Layout | None]:
-        stored = files.open_table(self.spark, self.path)
-        if stored is None:
-            return files.empty_table(self.spark, {**self.columns, **BOOKKEEPING}), None
-        layout = Layout.of_columns(stored.columns)
-        # Folder names carry no types, and a partition of undated rows gives no hint of one.
-        return conform(stored, {**dict(stored.dtypes), **layout.schema}), layout
-
-    def _new_layout(self, rows: DataFrame) -> Layout:
-        return self.layout or Layout.fitting(rows, self.date_column)
+    def undo(self, start: datetime, end: datetime) -> DataFrame:
+        """Withdraw the snapshots extracted from ``start`` up to ``end``, and ignore them in later merges.
 
-    def _stamped(self, rows: DataFrame, layout: Layout, increment: int | None) -> DataFrame:
-        """Rows with their date as text, the bookkeeping columns and their partition."""
-        rows = conform(rows, {**dict(rows.dtypes), self.date_column: "string", **BOOKKEEPING})
-        stamps = {"sale_date": calendar_day(self.date_column), "increment": F.lit(increment).cast("bigint")}
-        return layout.assign(rows.withColumns(stamps))
+        Each day that one of them supplies goes back to its newest saved version that was not withdrawn,
+        or disappears if it has none. Returns those days, which are logged.
+        """
+        if not self.replaced or not files.exists(self.spark, self.replaced.path):
+            raise ValueError("only merges into a lake with keep_replaced can be undone")
+        before = self._settled_state()
+        state = replace(before, undone_periods=[*before.undone_periods, [start.isoformat(), end.isoformat()]])
+        withdrawn = self._keyed(self._rows(state).where(state.is_undone))
+        days = withdrawn.groupBy(*dict.fromkeys([*self._day_key, *PARTITIONS])).count()
+        days = files.log_run(self.spark, days, f"{self.log_path}_undone")
+
+        stored = self._keyed(self._rows_near(state, days))
+        saved = self.replaced.read(dict(stored.dtypes), self._version_key).where(~state.is_undone)
+        saved = _among(saved, days, self._day_key).withColumn("version__rank", _rank())
+        newest = latest_rows(saved, self._day_key, "version__rank")
+        # A version that was offered again was also saved again.
+        restored = materialize(latest_rows(newest, [*self._day_key, "increment"], "saving__run"))
+        kept = _among(stored, days, PARTITIONS).where(~state.is_undone)
+        rows = kept.unionByName(restored, allowMissingColumns=True)
+        # Spark only replaces partitions that get rows, so one that is left without gets a row of nulls.
+        vacated = days.select(*PARTITIONS).subtract(rows.select(*PARTITIONS).distinct())
+        n_gained = restored.count() - (days.agg(F.sum("count")).first()[0] or 0)
+        self._swap(replace(state, n_rows=state.n_rows + n_gained), rows.unionByName(vacated, allowMissingColumns=True))
+        return days.select(self._day_key).withColumnRenamed(_DATE_TEXT, self.date_column)
 
-    def _compare(self, stored: DataFrame, offered: DataFrame, layout: Layout) -> DataFrame:
-        """Decide on every stored and offered version of the days in the partitions offered to.
+    @property
+    def _day_key(self) -> list[str]:
+        return ["filial", "sale_date" if self.match_by_day else _DATE_TEXT]
 
-        The decisions go to the log, from where they can still be read once gold has changed.
-        """
-        partitions = offered.select(layout.columns).distinct().select(layout.partition)
-        at_stake = stored.where(layout.partition.isin([name for (name,) in partitions.collect()]))
-        version = list(dict.fromkeys([*layout.columns, *self.day_key, "snapshot", "increment"]))
+    @property
+    def _version_key(self) -> list[str]:
+        return list(dict.fromkeys([*self._day_key, *BOOKKEEPING]))
+
+    def _state(self, may_be_loading: bool = False) -> _State:
+        if (note := last_note(self.spark, self.path)) is None:
+            if files.count_matches(self.spark, f"{self.path}/[^_.]*"):
+                raise ValueError(f"{self.path} holds files, but no note that says what they are")
+            return _State(united_schema(self.columns, {self.date_column: "void"}, BOOKKEEPING), self.branch_groups)
+        if note["is_loading"] and not may_be_loading:
+            raise ValueError(f"the history of {self.path} was not loaded to its end; load it again")
+        return _State(**note)
+
+    def _settled_state(self) -> _State:
+        """The state, after finishing a swap that an earlier writer left half done."""
+        state = self._state()
+        return self._overwrite(state, self._staged_rows(state)) if state.staged else state
+
+    def _staged_rows(self, state: _State) -> DataFrame:
+        return files.read_whole(self.spark, f"{self.path}/{state.staged}", storable(state.schema))
+
+    def _rows(self, state: _State, partitions: str | None = None) -> DataFrame:
+        rows = files.read_table(self.spark, self.path, storable(state.schema), partitions)
+        if state.staged:
+            staged = self._staged_rows(state)
+            rows = _among(rows, staged.select(*PARTITIONS).distinct(), PARTITIONS, "left_anti").union(staged)
+        return conform(rows.where(F.isnotnull("filial")), state.schema)
+
+    def _rows_near(self, state: _State, rows: DataFrame) -> DataFrame:
+        """The stored rows of the days and branch groups that occur among ``rows``."""
+        if not state.n_rows:
+            return files.empty_table(self.spark, state.schema)
+        found = rows.agg(*(F.collect_set(F.struct(name))[name] for name in PARTITIONS)).first()
+        return self._rows(state, "/".join(map(files.one_of, PARTITIONS, found)))
+
+    def _date_text(self, rows: DataFrame) -> Column:
+        return F.expr(widened(self.date_column, dict(rows.dtypes)[self.date_column], "string"))
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_DATE_TEXT, self._date_text(rows))
+
+    def _stamped(self, rows: DataFrame, state: _State) -> DataFrame:
+        """Rows in their partitions, under the schema that holds both them and the table."""
+        rows = conform(rows, united_schema(state.schema, dict(rows.dtypes)))
+        place = {"sale_date": calendar_day(self._date_text(rows)), "branch_group": state.group_of(F.col("filial"))}
+        return rows.withColumns(place)
+
+    def _compare(self, stored: DataFrame, offered: DataFrame) -> DataFrame:
+        """Decide on every stored and offered version. The log keeps the decisions once gold has changed."""
         versions = (
-            at_stake.select(*version, F.lit(True).alias("is_stored"))
-            .union(offered.select(*version, F.lit(False)))
-            .groupBy(version)
+            stored.select(*self._version_key, F.lit(True).alias("is_stored"))
+            .union(offered.select(*self._version_key, F.lit(False)))
+            .groupBy(self._version_key)
             .agg(
                 F.count_if("is_stored").alias("n_stored"), F.count_if(~F.col("is_stored")).alias("n_offered")
             )
-            # A snapshot that came whole outranks pieces of itself, so batch and stream can be mixed.
-            .withColumn("rank", F.struct("snapshot", F.isnull("increment")))
-            .withColumn("is_latest", is_latest(self.day_key, "rank"))
+            .withColumn("rank", _rank())
+            .withColumn("is_latest", is_latest(self._day_key, "rank"))
             .withColumn("is_outdated", F.expr("NOT is_latest AND n_stored > 0"))
             .withColumn("is_accepted", F.expr("is_latest AND n_stored = 0"))
         )
         return files.log_run(self.spark, versions.drop("rank"), self.log_path)
 
-    def _apply(self, versions: DataFrame, stored: DataFrame, offered: DataFrame, layout: Layout) -> DataFrame:
-        """The stored rows that are not outdated, and the offered rows that are accepted."""
-        version = [*self.day_key, "snapshot"]
-        outdated = broadcast_if_small(versions.where("is_outdated").select(self.day_key))
-        accepted = broadcast_if_small(versions.where("is_accepted").select(version))
-        kept = join_groups(stored, outdated, self.day_key, "left_anti")
-        added = join_groups(offered, accepted, version, "left_semi")
-        if is_plainly_small(versions):
-            # The joins are broadcast, so kept rows still lie in their partitions and need not move.
-            return kept.union(added.hint("rebalance", *layout.columns))
-        return kept.union(added).hint("rebalance", *layout.columns)
+    def _swap(self, state: _State, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` falls in. The note that names the staged rows commits them."""
+        state = replace(state, staged=f"_staged/{uuid.uuid4().hex}")
+        folder = f"{self.path}/{state.staged}"
+        staged = files.create(self.spark, conform(rows, storable(state.schema)), folder)
+        add_note(self.spark, self.path, asdict(state))
+        self._overwrite(state, staged)
+        file_system, path = files.locate(self.spark, folder)
+        file_system.delete(path, True)
+
+    def _overwrite(self, state: _State, rows: DataFrame) -> _State:
+        # In branch order, a file's row groups can be skipped by a reader of one branch.
+        rows = cluster(conform(rows, storable(state.schema)), PARTITIONS).sortWithinPartitions(*PARTITIONS, "filial")
+        files.overwrite_partitions(rows, self.path, PARTITIONS)
+        state = replace(state, staged=None, is_loading=False)
+        add_note(self.spark, self.path, asdict(state))
+        return state
 
     def _day_actions(self, versions: DataFrame) -> DataFrame:
         n_final = F.when(F.col("is_accepted"), F.col("n_offered")).when(F.col("is_latest"), F.col("n_stored"))
@@ -184,10 +305,10 @@ class GoldTable:
             .when(F.bool_or("is_accepted"), "extended")
             .otherwise("kept")
         )
-        days = versions.groupBy(self.day_key).agg(
+        days = versions.groupBy(self._day_key).agg(
             action.alias("action"),
             F.sum("n_stored").alias("rows_before"),
             F.sum(n_final).alias("rows_after"),
             F.sum("n_offered").alias("n_offered"),
         )
-        return days.where("n_offered > 0").drop("n_offered")
+        return days.where("n_offered > 0").drop("n_offered").withColumnRenamed(_DATE_TEXT, self.date_column)

@@ -11,7 +11,7 @@ from tillhouse.session import background
 from tillhouse.storage import files
 from tillhouse.storage.bronze import Archive, CapturedReports
 from tillhouse.storage.gold import GoldTable
-from tillhouse.storage.layout import Layout
+from tillhouse.storage.replaced import ReplacedRows
 from tillhouse.storage.scratch import new_folder
 from tillhouse.storage.silver import SilverTable
 
@@ -21,14 +21,16 @@ class Lake:
     """A lake under one root, which may be any Hadoop address, such as ``s3a://bucket/sales``.
 
     ``layer_roots`` moves layers elsewhere, as in ``{"gold": "s3a://gold-bucket"}``.
-    ``match_by_day`` and ``gold_layout`` apply to the gold tables; see :class:`GoldTable`.
+    ``match_by_day`` and ``branch_groups`` apply to the gold tables; see :class:`GoldTable`. With
+    ``keep_replaced``, merges save the versions that they replace, so that they can be undone.
     """
 
     spark: SparkSession
     root: str
     layer_roots: Mapping[str, str] = field(default_factory=dict)
     match_by_day: bool = False
-    gold_layout: Layout | None = None
+    branch_groups: int = 4
+    keep_replaced: bool = False
 
     @classmethod
     def scratch(cls, spark: SparkSession, **settings) -> "Lake":
@@ -55,8 +57,9 @@ class Lake:
 
     def gold_table(self, name: str, columns: Schema, date_column: str) -> GoldTable:
         path, log_path = self.path("gold", name), self.path("audit", f"merges/{name}")
+        replaced = ReplacedRows(self.spark, self.path("audit", f"replaced/{name}")) if self.keep_replaced else None
         return GoldTable(
-            self.spark, path, log_path, columns, date_column, self.match_by_day, self.gold_layout
+            self.spark, path, log_path, columns, date_column, self.match_by_day, self.branch_groups, replaced
         )
 
     def with_history(self, histories: Mapping[Feed, DataFrame]) -> "Lake":

@@ -8,11 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import Feed
+from tillhouse.functions.branches import branch_folder
+from tillhouse.operators.joins import broadcast_if_small, join_groups
 from tillhouse.operators.partitioning import cluster
-from tillhouse.operators.schemas import Schema
+from tillhouse.operators.schemas import Schema, conform, folded, quoted, storable
 from tillhouse.storage import files
+from tillhouse.storage.notes import add_note, last_note
 
 BATCH = ["filial", "batch_date"]
+PARTITIONS = ["branch", "batch_date"]
+# A cleared batch is one row without ``extracted_at``, whose ``cleared_at`` says when it was extracted.
+BOOKKEEPING = {
+    "filial": "string",
+    "batch_date": "date",
+    "extracted_at": "timestamp_ntz",
+    "object_id": "bigint",
+    "cleared_at": "timestamp_ntz",
+    "branch": "string",
+}
+
+
+def _variants(name: str, types: Sequence[str]) -> dict[str, str]:
+    """The stored columns of a name. A type other than its first gets one of its own, so no batch is rewritten."""
+    return {f"{name}__{column_type}" if n else name: column_type for n, column_type in enumerate(types)}
+
+
+def _versions(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy(BATCH).agg(F.max(F.struct(F.coalesce("extracted_at", "cleared_at"), "object_id")).alias(name))
 
 
 @dataclass(frozen=True)
@@ -23,28 +45,50 @@ class SilverTable:
     path: str
     feed: Feed
 
-    @property
-    def declared_schema(self) -> Schema:
-        lineage = {"extracted_at": "timestamp_ntz", "object_id": "bigint", self.feed.position_column: "int"}
-        return {**self.feed.columns, "batch_date": "date", **lineage}
-
-    def read(self, batch_dates: Sequence[date] | None = None, declared_only: bool = False) -> DataFrame:
-        """The batches of some dates, or all. ``declared_only`` skips the search for further columns."""
-        chosen = None if batch_dates is None else "filial=*/batch_date={%s}" % ",".join(map(str, batch_dates))
-        schema = dict(self.declared_schema)
-        if not declared_only and (stored := files.open_table(self.spark, self.path, chosen)) is not None:
-            schema |= {name: column_type for name, column_type in stored.dtypes if name not in schema}
-        rows = files.read_table(self.spark, self.path, schema, chosen).where(F.isnotnull("extracted_at"))
-        # Spark reads an empty partition value back as null, which a branch never is.
-        return rows.fillna({"filial": ""})
+    def column_types(self) -> dict[str, list[str]]:
+        """Each column's types, in the order in which batches brought them."""
+        declared = {**self.feed.columns, **BOOKKEEPING, self.feed.position_column: "int"}
+        return {name: [first] for name, first in declared.items()} | (last_note(self.spark, self.path) or {})
+
+    def read(self, batch_dates: Sequence[date] | None = None) -> DataFrame:
+        """The batches of some dates, or all, with each column in the widest type that it has had."""
+        return self._batches(batch_dates).drop("branch")
 
     def read_batch(self, branch: str, batch_date: date) -> DataFrame:
         """One batch; an absent one has no rows."""
-        return self.read([batch_date]).where(F.col("filial") == branch)
+        return self._batches([batch_date]).where(F.col("branch") == branch_folder(F.lit(branch))).drop("branch")
 
     def overwrite(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
-        """Replace the batches that ``rows`` falls in, and clear those that ``emptied`` lists."""
-        if emptied is not None and files.exists(self.spark, self.path):
-            # Spark only replaces partitions that get rows, so a cleared one gets a row of nulls.
-            rows = rows.unionByName(emptied.select(BATCH), allowMissingColumns=True)
-        files.overwrite_partitions(cluster(rows, BATCH), self.path, BATCH)
+        """Replace the batches that ``rows`` falls in, and clear those that ``emptied`` lists.
+
+        A batch stays if the stored one is later, by ``extracted_at`` and then ``object_id``.
+        """
+        types, written = self.column_types(), storable(BOOKKEEPING | dict(rows.dtypes))
+        types |= {name: [] for name in rows.columns if name not in types}
+        rows, stored_names = conform(rows, written), []
+        for name, column_type in written.items():
+            types[name] = list(dict.fromkeys([*types.get(name, ()), column_type]))
+            stored_names.append(list(_variants(name, types[name]))[types[name].index(column_type)])
+        if emptied is not None:
+            marks = emptied.select(*BATCH, "object_id", F.col("extracted_at").alias("cleared_at"))
+            rows = rows.unionByName(marks, allowMissingColumns=True)
+        rows = self._without_stale(rows).withColumn("branch", branch_folder("filial")).toDF(*stored_names)
+        add_note(self.spark, self.path, types)
+        files.overwrite_partitions(cluster(rows, PARTITIONS), self.path, PARTITIONS)
+
+    def _stored(self, schema: Schema, batch_dates: Sequence[date] | None) -> DataFrame:
+        chosen = None if batch_dates is None else f"branch=*/{files.one_of('batch_date', batch_dates)}"
+        return files.read_table(self.spark, self.path, schema, chosen)
+
+    def _batches(self, batch_dates: Sequence[date] | None) -> DataFrame:
+        columns = {name: _variants(name, types) for name, types in self.column_types().items()}
+        rows = self._stored(dict(variant for own in columns.values() for variant in own.items()), batch_dates)
+        rows = rows.selectExpr(*(f"{folded(variants)} AS {quoted(name)}" for name, variants in columns.items()))
+        return rows.where(F.isnotnull("extracted_at")).drop("cleared_at")
+
+    def _without_stale(self, rows: DataFrame) -> DataFrame:
+        if not files.exists(self.spark, self.path):
+            return rows
+        stored = self._stored(BOOKKEEPING, rows.agg(F.collect_set("batch_date")).first()[0])
+        stale = _versions(rows, "offered").join(_versions(stored, "stored"), BATCH).where("stored > offered")
+        return join_groups(rows, broadcast_if_small(stale.select(BATCH)), BATCH, "left_anti")

@@ -36,16 +36,15 @@ def hourly_arrivals(objects: DataFrame) -> DataFrame:
 def watch_arrivals(lake: Lake, objects: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the stored counts current. There is no watermark, so no file is too late to count."""
 
-    def publish(counts: DataFrame, _: int) -> None:
-        files.overwrite_partitions(counts, lake.path("audit", NAME), ["feed"])
+    def publish(changed_hours: DataFrame, _: int) -> None:
+        files.append(changed_hours, lake.path("audit", NAME))
 
     with setting(objects.sparkSession, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
-        return start(
-            hourly_arrivals(objects), publish, lake.checkpoint(NAME), interval, output_mode="complete"
-        )
+        return start(hourly_arrivals(objects), publish, lake.checkpoint(NAME), interval, output_mode="update")
 
 
 def stored_arrivals(lake: Lake) -> DataFrame:
-    """The counts as last published."""
+    """The counts as last published. They only grow, so an hour's greatest are its latest, replays or not."""
     schema = {"feed": "string", "hour_start": "timestamp_ntz", **dict.fromkeys(_COUNTS, "bigint")}
-    return files.read_table(lake.spark, lake.path("audit", NAME), schema)
+    published = files.read_table(lake.spark, lake.path("audit", NAME), schema)
+    return published.groupBy("feed", "hour_start").agg(*(F.max(name).alias(name) for name in _COUNTS))

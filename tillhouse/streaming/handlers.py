@@ -5,6 +5,7 @@ could never be dropped. The state is therefore the stored tables themselves, whi
 version of what they hold. That also makes every handler safe to repeat, in any order.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from tillhouse.operators.sales import AMOUNTS, count_and_amounts, with_amounts
 from tillhouse.plans.batches import timed_snapshots
 from tillhouse.plans.capture import pdf_responses
 from tillhouse.plans.ingest import read_delivery
+from tillhouse.plans.masters import without_waiting_branches
 from tillhouse.plans.validation import quarantine_files
 from tillhouse.session import background
 from tillhouse.storage.gold import GoldTable
@@ -37,45 +39,54 @@ def merge_files(lake: Lake, feeds: Sequence[Feed], layout: ReportLayout = DEFAUL
     """For raw objects: quarantine the unusable files of some feeds and merge the others into gold."""
 
     def handle(objects: DataFrame, _: int) -> None:
+        objects = without_waiting_branches(lake, objects)
         for feed in feeds:
             with staging(lake.spark) as park, background(lake.spark) as start:
-                delivery = read_delivery(feed, objects, park, layout)
+                delivery = read_delivery(feed, objects, park, layout, lake.gold(feed).schema(), feed is feeds[0])
                 start(quarantine_files, lake, delivery.files)
                 lake.gold(feed).merge(delivery.snapshots)
 
     return handle
 
 
-def merge_rows(lake: Lake, feed: Feed) -> Handler:
-    """For snapshot rows: merge them into gold, even if a snapshot is spread over increments."""
+def _merge_pieces(table: GoldTable) -> Handler:
+    """Increments are numbered anew for every checkpoint, so gold is also told which stream they are of."""
+    outside_a_stream = uuid.uuid4().hex
 
-    def handle(rows: DataFrame, increment: int) -> None:
-        lake.gold(feed).merge(timed_snapshots(rows), increment)
+    def merge(snapshots: DataFrame, increment: int) -> None:
+        stream = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        table.merge(snapshots, increment, stream or outside_a_stream)
 
-    return handle
+    return merge
+
+
+def merge_rows(lake: Lake, feed: Feed) -> Handler:
+    """For snapshot rows: merge them into gold, even if a snapshot is spread over increments."""
+    merge = _merge_pieces(lake.gold(feed))
+    return lambda rows, increment: merge(timed_snapshots(rows), increment)
 
 
-def seller_day_totals(lake: Lake) -> GoldTable:
-    """The table with one row of totals per branch, business day and seller."""
+def _seller_subtotals(lake: Lake) -> GoldTable:
     return lake.gold_table("seller_day_totals", _SELLER_DAY | _TOTALS, SELLER.date_column)
 
 
-def _add_up_pieces(totals: DataFrame) -> DataFrame:
-    """Fold the pieces of a snapshot. The latest increment's number stays, to recognise a replay."""
-    return totals.groupBy([name for name in totals.columns if name not in (*_TOTALS, "increment")]).agg(
-        F.sum("n_sales").alias("n_sales"),
-        *(total(name).alias(name) for name in AMOUNTS.values()),
-        F.max("increment").alias("increment"),
+def seller_day_totals(lake: Lake) -> DataFrame:
+    """The totals per branch, business day and seller. They are stored per piece of a day's latest snapshot."""
+    return (
+        _seller_subtotals(lake)
+        .read()
+        .groupBy(*_SELLER_DAY, "snapshot.extracted_at")
+        .agg(F.sum("n_sales").alias("n_sales"), *(total(name).alias(name) for name in AMOUNTS.values()))
     )
 
 
 def update_seller_day_totals(lake: Lake) -> Handler:
-    """For seller snapshot rows: keep :func:`seller_day_totals` at each day's latest snapshot."""
+    """For seller snapshot rows: keep :func:`seller_day_totals` current, rewriting only the days that they touch."""
+    merge = _merge_pieces(_seller_subtotals(lake))
 
     def handle(sales: DataFrame, increment: int) -> None:
         snapshots = timed_snapshots(with_amounts(sales, *AMOUNTS))
-        totals = snapshots.groupBy(*_SELLER_DAY, "snapshot").agg(*count_and_amounts())
         with staging(lake.spark) as park:
-            seller_day_totals(lake).merge(park(totals), increment, combine=_add_up_pieces)
+            merge(park(snapshots.groupBy(*_SELLER_DAY, "snapshot").agg(*count_and_amounts())), increment)
 
     return handle
