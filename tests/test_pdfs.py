@@ -70,6 +70,17 @@ def test_text_far_off_the_page_is_kept(spark):
     assert lines_of(spark, payload) == ["near", "far"]
 
 
+def test_strings_nest_brackets_to_any_depth(spark):
+    text = "x " + "(" * 500 + "a" + ")" * 500
+    content = b"BT /F 10 Tf (%s \\( z) Tj ET" % text.encode()
+    assert lines_of(spark, document(content, page_entries=b"/Note ((((endobj))))")) == [f"{text} ( z"]
+
+
+def test_the_widest_gaps_on_a_page_are_kept(spark):
+    content = b"BT /F 0.5 Tf 0 799.5 Td (a) Tj 450.3 0 Td (b) Tj -450.3 -0.5 Td (c) Tj 0 -700 Td (d) Tj ET"
+    assert decoded(spark, document(content)).first().page_text == "a" + " " * 1500 + "b\nc" + "\n" * 1400 + "d"
+
+
 def test_a_damaged_file_gives_an_error_and_no_page(spark):
     whole = document(drawn("first"), drawn("second"), compress=True)
     start = whole.index(b"stream\n") + 12

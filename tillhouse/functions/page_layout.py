@@ -16,16 +16,18 @@ PIECE = "struct<y:double,x:double,x_end:double,size:double,space:double,text:str
 BASELINE_TOLERANCE = 0.25
 AVERAGE_CHARACTER = 0.5
 WIDEST_LINE_SPACING = 1.5
-# Text drawn far off the page is kept, but is not preceded by megabytes of padding.
-MAX_PADDING = 1000
+# In points: the side of the largest page that PDF allows, and the finest step that a printer shows.
+LARGEST_PAGE, FINEST_STEP = 14_400, 0.06
 
 
 def _character_width(piece: Column) -> Column:
     return F.greatest(piece["space"], piece["size"] * AVERAGE_CHARACTER)
 
 
-def _padding(character: str, count: Column) -> Column:
-    return F.repeat(F.lit(character), F.least(count, F.lit(MAX_PADDING)).try_cast("int"))
+def _padding(character: str, count: Column, step: Column) -> Column:
+    """A gap that fits on a page is kept whole. Text drawn far beyond it follows after one page's worth."""
+    across_page = F.ceil(LARGEST_PAGE / F.greatest(step, F.lit(FINEST_STEP)))
+    return F.repeat(F.lit(character), F.least(count, across_page + 1).try_cast("int"))
 
 
 def _lines(pieces: Column) -> Column:
@@ -72,7 +74,7 @@ def _line_text(line: Column, cell_width: Column) -> Column:
             .otherwise(0)
         )
         return F.struct(
-            F.concat(so_far["text"], _padding(" ", spaces), piece["text"]).alias("text"),
+            F.concat(so_far["text"], _padding(" ", spaces, cell_width), piece["text"]).alias("text"),
             F.greatest(so_far["x_end"], piece["x_end"]).alias("x_end"),
         )
 
@@ -86,7 +88,7 @@ def _page_text(lines: Column, grid: Column) -> Column:
         above = F.coalesce(F.get(lines, index - 1)[0]["y"], grid["height"])
         steps = F.rint(F.try_divide(line[0]["y"] - above, grid["height"]))
         line_feeds = F.greatest(steps, F.least(index, F.lit(1)))
-        return F.concat(_padding("\n", line_feeds), _line_text(line, grid["width"]))
+        return F.concat(_padding("\n", line_feeds, grid["height"]), _line_text(line, grid["width"]))
 
     return F.array_join(F.transform(lines, placed), "")
 

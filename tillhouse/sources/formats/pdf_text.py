@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from struct import unpack
 
 from tillhouse.sources.formats.pdf_fonts import Font, load_font
-from tillhouse.sources.formats.pdf_objects import TOKEN, Document, string_bytes
+from tillhouse.sources.formats.pdf_objects import Document, string_bytes, tokens
 
 Matrix = tuple[float, float, float, float, float, float]
 Piece = tuple[float, float, float, float, float, str]
@@ -65,10 +65,7 @@ def _show(operands: list[bytes], style: _Style, line: Matrix, offset: float, pie
 def _draw(document: Document, content: bytes, resources: dict, style: _Style, fonts: dict) -> list[Piece]:
     """Follow the operators that place text and skip those that only paint."""
     pieces, operands, saved, line, offset = [], [], [], _IDENTITY, 0.0
-    tokens = TOKEN.findall(_INLINE_IMAGE.sub(b" ", content) if b"BI" in content else content)
-    if b"(" in tokens:
-        raise ValueError("a string is not closed")
-    for token in tokens:
+    for token in tokens(_INLINE_IMAGE.sub(b" ", content) if b"BI" in content else content):
         if token[0] in _OPERAND_START:
             operands.append(token)
             continue
