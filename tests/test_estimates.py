@@ -4,6 +4,7 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -13,6 +14,8 @@ from tests.support import model
 from tests.support.frames import bag, duck, frame, read_rows, write_tables
 from tests.support.odd_tables import odd_tables
 from tillhouse.analytics import customers, forecasts
+from tillhouse.analytics.commissions import rate_outliers
+from tillhouse.analytics.revenue import ticket_quantiles
 from tillhouse.analytics.seller_repair import repair_sellers
 from tillhouse.queries import business, sql
 from tillhouse.sources.tables import load
@@ -213,3 +216,22 @@ def test_repair_finds_sellers_whose_names_were_hidden(spark, samples):
 
     assert bag(found.select(hidden.columns)) == bag(hidden)
     assert found.where(is_hidden).selectExpr("avg(int(likely_seller = truth))").first()[0] > 0.75
+
+
+def test_quantiles_of_amounts_that_share_a_double_are_exact(spark):
+    amounts = {"a": [f"1234567890123456,{cents}" for cents in range(70, 80)], "b": ["9999999999999999,99"]}
+    sales = frame(spark, "seller_master", [{"filial": b, "valor_total": t} for b, own in amounts.items() for t in own])
+    low, top = Decimal("1234567890123456.70"), Decimal("9999999999999999.99")
+    cents = [low + Decimal(n) / 100 for n in range(10)]
+    assert bag(ticket_quantiles(sales)) == bag(
+        [("a", 10, cents[4], cents[8], cents[9]), ("b", 1, top, top, top), (None, 11, cents[5], cents[9], top)]
+    )
+
+
+def test_a_rate_of_any_size_counts_for_the_median_and_is_returned_exactly(spark):
+    usual, huge = ("100,00", "5,00"), ("0,01", "9999999999999999,99")
+    rows = [("ANA", *usual)] * 2 + [("ANA", *huge), ("BIA", *usual)] + [("BIA", *huge)] * 2
+    names = "vendedor", "valor_total", "comissao_vendedor"
+    found = rate_outliers(frame(spark, "seller_master", [dict(zip(names, row)) for row in rows]))
+    rate = 999_999_999_999_999_999 * 10_000
+    assert bag(found.select("vendedor", "rate_bp", "usual_bp")) == bag([("ANA", rate, 500), ("BIA", 500, rate)])

@@ -92,7 +92,7 @@ def rate_outliers(sales: DataFrame, tolerance_bp: int = 50) -> DataFrame:
     """
     # With the remainder taken off first, the division is exact and gives the floor.
     scaled, amount = F.col("comissao_vendedor") * 10_000, F.col("valor_total")
-    floor = ((scaled - F.pmod(scaled, amount)) / amount).try_cast("bigint")
+    floor = ((scaled - F.pmod(scaled, amount)) / amount).cast("decimal(38,0)")
     priced = with_amounts(sales, "valor_total", "comissao_vendedor").where(amount > 0)
     rated = with_computed(priced, {"rate_bp": floor})
 

@@ -112,5 +112,6 @@ def segments(sales: DataFrame, n_segments: int = 4, seed: int = 1) -> DataFrame:
         *((log - mean) / width if width else F.lit(0.0) for log, mean, width in zip(logs, means, widths))
     )
     points = customers.withColumn("features", array_to_vector(point))
-    model = KMeans(k=n_segments, seed=seed, maxIter=10, tol=0.01, predictionCol="segment").fit(points)
+    # Only the tolerance ends the search.
+    model = KMeans(k=n_segments, seed=seed, maxIter=2**31 - 1, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import TOTAL, ratio, total
+from tillhouse.operators.joins import broadcast_if_small, join_groups
 from tillhouse.operators.report_parser import UNKNOWN_SELLER
 from tillhouse.operators.sales import count_and_revenue, dated_sales, with_amounts
+from tillhouse.storage.scratch import materialize
 
 TICKET_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -87,18 +89,27 @@ def ticket_quantiles(
 ) -> DataFrame:
     """Quantiles of the sale amount per branch and, under a null branch, for the chain.
 
-    They come from mergeable sketches and are off by at most one ``accuracy``-th in rank. The
-    sketches hold doubles, which keep every cent of an amount of up to fifteen digits.
+    They come from mergeable sketches and are off by at most one ``accuracy``-th in rank. Sketches hold
+    doubles, and up to 201 very large amounts share one, so a second pass picks among those by rank.
     """
-    estimates = F.percentile_approx("valor_total", list(quantiles.values()), accuracy)
-    return (
-        with_amounts(sales, "valor_total")
-        .rollup("filial")
-        .agg(F.count("valor_total").alias("n_sales"), estimates.alias("estimates"))
-        .where("n_sales > 0")
-        .select(
-            "filial",
-            "n_sales",
-            *(F.col("estimates")[index].alias(name) for index, name in enumerate(quantiles)),
-        )
+    amounts = with_amounts(sales, "valor_total").where("valor_total IS NOT NULL")
+    amounts = amounts.selectExpr("explode(array(filial, NULL)) AS filial", "valor_total AS amount")
+    rough = F.col("amount").cast("double")
+    sketches = amounts.groupBy("filial").agg(
+        F.count("*").alias("n_sales"), F.percentile_approx(rough, list(quantiles.values()), accuracy).alias("all")
     )
+    up_to_estimate = (
+        join_groups(amounts, broadcast_if_small(materialize(sketches)), ["filial"])
+        .select("*", F.posexplode("all").alias("index", "estimate"))
+        .where(rough <= F.col("estimate"))
+        .groupBy("filial", "n_sales", "index", F.when(rough == F.col("estimate"), F.col("amount")).alias("amount"))
+        .count()
+        .withColumn("rank", F.sum("count").over(Window.partitionBy("filial", "index").orderBy("amount")))
+    )
+
+    def nearest(index: int, quantile: float) -> Column:
+        amount = F.when(F.col("index") == index, F.col("amount"))
+        return F.coalesce(F.min(F.when(F.col("rank") >= quantile * F.col("n_sales"), amount)), F.max(amount))
+
+    picks = (nearest(index, quantile).alias(name) for index, (name, quantile) in enumerate(quantiles.items()))
+    return up_to_estimate.groupBy("filial", "n_sales").agg(*picks)

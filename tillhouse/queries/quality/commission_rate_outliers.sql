@@ -1,7 +1,7 @@
 SELECT *, quantile_disc(rate_bp, 0.5) OVER (PARTITION BY filial, vendedor) AS usual_bp
 FROM (
     SELECT filial, vendedor, data_venda, numero_venda, amount AS valor_total, seller_share AS comissao_vendedor,
-           (scaled // cents - (scaled % cents < 0)::INT)::BIGINT AS rate_bp
+           (scaled // cents - (scaled % cents < 0)::INT)::DECIMAL(38, 0) AS rate_bp
     FROM (
         SELECT *, (seller_share::DECIMAL(38, 2) * 1000000)::HUGEINT AS scaled,
                (amount::DECIMAL(38, 2) * 100)::HUGEINT AS cents
