@@ -99,6 +99,13 @@ def test_silver_keeps_every_column_row_and_value_of_a_sheet(spark, lake):
     assert lake.silver(DETAIL).read_batch("01", SECOND).isEmpty()
 
 
+def test_a_long_sheet_is_loaded_whole_or_not_at_all(spark, lake):
+    rows = [["01/03/2024", n] for n in range(1, 200)]
+    raw = objects(spark, workbook_file([SHEET[0], *rows]), workbook_file([["Dia", "Nº Venda"], *rows], "undated"))
+    bronze_to_silver(lake, DETAIL, raw)
+    assert bag(lake.silver(DETAIL).read().select("row_no", "n_venda")) == bag((n, n) for n in range(1, 200))
+
+
 def test_a_stray_cell_far_to_the_right_adds_one_column(spark, lake):
     bronze_to_silver(lake, DETAIL, objects(spark, workbook_file([*SHEET, [None] * 16_000 + ["stray"]])))
     silver = lake.silver(DETAIL).read()

@@ -29,7 +29,8 @@ def decode_and_check(objects: DataFrame, feed: Feed, with_strays: bool = True) -
     if feed.name == SELLER.name:
         return _with_verdict(read_pdfs(in_folder, keep_payload=True), is_dated=F.lit(True))
     parts = read_workbooks(in_folder, keep_payload=True)
-    return _with_verdict(parts, is_dated=F.array_contains("names", DETAIL.date_column).eqNullSafe(True))
+    has_date_header = F.array_contains("names", DETAIL.date_column).eqNullSafe(True)
+    return _with_verdict(parts, is_dated=has_date_header | (F.col("part_no") > 0))
 
 
 def _with_verdict(parts: DataFrame, is_dated: Column) -> DataFrame:
