@@ -6,14 +6,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-CHUNK_BYTES = 1 << 20
+# How much text Spark sends to Python at once, and how much of it most operators work on at once.
+BATCH_BYTES, CHUNK_BYTES = 8 << 20, 1 << 20
 
 
 def whole_text(text: Column | str) -> Column:
@@ -32,7 +33,14 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array
 def map_texts(
     work: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
-    """One value per text, from a function of an array of texts. Each task has its own copy of ``work``."""
+    """One value per text, from a function of an array of texts. Each task has its own copy of ``work``.
+
+    The session's limit on the size of an Arrow batch is lowered to ``BATCH_BYTES``. Spark's default
+    holds tens of megabytes of text several times over, outside the heap, in every task.
+    """
+    spark = SparkSession.active()
+    if spark._jconf.arrowMaxBytesPerBatch() > BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

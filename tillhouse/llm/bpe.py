@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import map_texts, run_starts
+from tillhouse.llm.batches import map_texts, run_starts, struct_of
+from tillhouse.llm.rows import with_fields
 from tillhouse.llm.vocabulary import Vocabulary
 from tillhouse.operators.columns import with_computed
 from tillhouse.session import ship_with_tasks
@@ -125,6 +126,20 @@ def _decode_ids(vocabulary: Vocabulary, ids: pa.Array | None) -> str:
     return joined[0].as_py().decode(errors="replace")
 
 
+def _decode_lists(vocabulary: Vocabulary, lists: pa.Array) -> pa.Array:
+    return pa.array((_decode_ids(vocabulary, ids.values) for ids in lists), pa.string(), size=len(lists))
+
+
+def _packed(lists: pa.ListArray) -> pa.Array:
+    buffers = lists.offsets.to_numpy() * 4, lists.values.to_numpy().astype("<i4", copy=False)
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, *map(pa.py_buffer, buffers)])
+
+
+def _there_and_back(vocabulary: Vocabulary, packed: bool, texts: pa.Array) -> pa.Array:
+    ids = _encode_texts(vocabulary, texts)
+    return struct_of(token_ids=_packed(ids) if packed else ids, decoded=_decode_lists(vocabulary, ids))
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
     """Add ``token_ids``: the whole text's ids, with no truncation, padding or added tokens.
 
@@ -141,13 +156,19 @@ def decoded_text(ids: Column | str, vocabulary: Vocabulary) -> Column:
     Null and empty arrays give an empty text, null and unknown ids are skipped, and bytes that are
     not UTF-8 become U+FFFD.
     """
-
-    def spell(lists: pa.Array) -> pa.Array:
-        return pa.array((_decode_ids(vocabulary, ids.values) for ids in lists), pa.string(), size=len(lists))
-
-    return F.arrow_udf(spell, "string")(ids)
+    return F.arrow_udf(lambda lists: _decode_lists(vocabulary, lists), "string")(ids)
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
     """Add ``decoded``, as :func:`decoded_text` gives it. All rows stay, and an older ``decoded`` is replaced."""
     return with_computed(docs, {"decoded": decoded_text(ids_col, vocabulary)})
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, text_col: str = "text") -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two.
+
+    ``packed`` gives ``token_ids`` as the bytes that training jobs map into memory: 32 bits each, little-endian.
+    """
+    fields = f"token_ids {'binary' if packed else 'array<int>'}, decoded string"
+    both = map_texts(partial(_there_and_back, vocabulary, packed), text_col, fields, INDEX_BYTES)
+    return with_fields(docs, both, ["token_ids", "decoded"])

@@ -1,9 +1,7 @@
 """Ready-made queries over a folder of corpus tables: ``documents``, ``labels``, ``benchmark`` and ``pages``."""
 
-import hashlib
 from datetime import datetime, timezone
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +16,9 @@ from tillhouse.llm.starter_findings import starter_findings
 from tillhouse.llm.token_counts import count_tokens
 from tillhouse.llm.vocabulary import Vocabulary
 from tillhouse.operators.partitioning import spread
-from tillhouse.session import ship_with_tasks
 from tillhouse.sources.tables import table_path
 from tillhouse.storage.scratch import new_folder
 
-ship_with_tasks(__name__)
-
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -50,18 +45,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def _ids_sha256(lists: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
-
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them, to audit a tokenised corpus."""
-    vocabulary = Vocabulary.load()
-    encoded = bpe.encode(spread(load(spark, data_dir, "documents")), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(spread(load(spark, data_dir, "documents")), Vocabulary.load(), packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("token_ids").alias("ids_sha256"),
+        F.expr("length(token_ids) DIV 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
