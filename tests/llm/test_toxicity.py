@@ -56,7 +56,7 @@ def test_training_finds_words_stems_and_exceptions_and_is_not_fooled_by_copies(s
     lexicon = fit_lexicon(docs, frame(spark, LABELS, [*labels, labels[0], (None, 1), (5, None)]))
 
     assert {"zork", "grux*"} <= lexicon.weights.keys() and "gruxley" in lexicon.exceptions
-    assert all(term.startswith(("zork", "gru")) for term in lexicon.weights)
+    assert all(term.startswith(("zork", "grux")) for term in lexicon.weights)
     unseen = [" ".join(prose(word, word)) for word in ("gruxo", "gruxley", "bystander")]
     assert [score > 0.7 for score in in_order(score_toxicity(documents(spark, unseen), lexicon), "score")] == [
         True, False, False

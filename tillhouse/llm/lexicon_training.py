@@ -56,6 +56,12 @@ def _stems() -> Column:
     return F.array_compact(F.array(*(F.when(F.length("word") >= n, F.left("word", F.lit(n))) for n in _STEM_LENGTHS)))
 
 
+def _too_short(counts: dict[str, int]) -> set[str]:
+    """The stems that owe nearly all their toxic texts to one longer stem, and would only add false alarms."""
+    shortened = ((f"{term[:n]}*", term) for term in counts if term.endswith("*") for n in range(1, len(term) - 1))
+    return {short for short, term in shortened if short in counts and counts[term] >= 0.9 * counts[short]}
+
+
 def _choose_terms(counts: DataFrame, max_terms: int) -> Lexicon:
     all_toxic, all_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not (all_toxic and all_clean):
@@ -73,7 +79,9 @@ def _choose_terms(counts: DataFrame, max_terms: int) -> Lexicon:
     terms = counts.union(stems.withColumn("stem", F.concat("stem", F.lit("*"))))
     terms = terms.where((lift >= _MIN_LIFT) & (evidence >= _MIN_EVIDENCE)).orderBy(evidence.desc(), "word")
     weight = F.least(F.log(lift) / math.log(_FULL_LIFT), F.lit(1.0))
-    weights = dict(terms.limit(max_terms).select("word", weight).collect())
+    found = terms.limit(max_terms).select("word", "toxic", weight.alias("weight")).collect()
+    too_short = _too_short({row.word: row.toxic for row in found})
+    weights = {row.word: row.weight for row in found if row.word not in too_short}
 
     chosen = [term[:-1] for term in weights if term.endswith("*")]
     innocent = counts.where((clean >= _INNOCENT_TEXTS) & (lift < _MIN_LIFT))
