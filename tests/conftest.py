@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving time shows up anything that treats local times as instants.
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Keeps the working folder off the workers' path, as executors have no copy of the package.
+        .config("spark.executorEnv.PYTHONSAFEPATH", "1")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )

@@ -9,7 +9,7 @@ from tillhouse.plans.capture import capture_reports
 from tillhouse.plans.catalog import archive_objects, export_folder
 from tillhouse.plans.validation import validate
 from tillhouse.sources.folder import fetch_files, scan_folder
-from tillhouse.storage.direct import Folder
+from tillhouse.storage.direct import folder_at
 
 BRANCHES = ["default", "01", "_x_", "são_joão___2", "a b+%20"]
 
@@ -99,7 +99,7 @@ def test_tasks_reach_an_object_store_with_the_sessions_endpoint_and_credentials(
         session.conf.set(f"fs.s3a.{name}", value)
 
     for bucket, scheme, endpoint in (("raw", "http", "store.example:9000"), ("gold", "https", "gold.example")):
-        folder = Folder.at(session, f"s3a://{bucket}/sales/")
+        folder = folder_at(session, f"s3a://{bucket}/sales/")
         store, path = folder.located
         (options,) = store.__reduce__()[1]
         found = [options[name] for name in ("scheme", "endpoint_override", "secret_key", "force_virtual_addressing")]

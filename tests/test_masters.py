@@ -19,7 +19,7 @@ from tillhouse.plans.masters import export_masters, import_masters
 from tillhouse.plans.refresh import refresh
 from tillhouse.queries import gold
 from tillhouse.sources.masters import write_masters
-from tillhouse.storage.direct import Folder
+from tillhouse.storage.direct import folder_at
 
 KINDS = {int: "number", float: "number", bool: "boolean", datetime: "date"}
 
@@ -110,7 +110,7 @@ def test_publishing_again_replaces_the_files_and_a_failed_write_leaves_them_whol
     assert report["a/b"] == report[""] == report["é" * 128] == (None,) * 4
     unwritable = spark.range(1).select(F.lit(key).alias("master__key"), F.struct().alias("no_fields"))
     with pytest.raises(Exception, match="no child field"):
-        write_masters(unwritable, Folder.at(spark, str(root))).collect()
+        write_masters(unwritable, folder_at(spark, str(root))).collect()
     assert parquet.read_table(root / key).column_names == list(SELLER.columns)
 
 

@@ -15,7 +15,7 @@ from tillhouse.plans.ingest import MISFITS, stored_name
 from tillhouse.sources.folder import list_files
 from tillhouse.sources.masters import inspect_masters, master_rows, write_masters
 from tillhouse.storage import files
-from tillhouse.storage.direct import Folder
+from tillhouse.storage.direct import folder_at
 from tillhouse.storage.gold import BOOKKEEPING
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.scratch import materialize, staging
@@ -40,7 +40,7 @@ def import_masters(lake: Lake, source: DataFrame | str, feeds: Sequence[Feed] =
     has been imported. A further import adds only the days that gold lacks. Returns every object with
     its ``status`` and ``message``, which are logged.
     """
-    folder = Folder.at(lake.spark, source) if isinstance(source, str) else None
+    folder = folder_at(lake.spark, source) if isinstance(source, str) else None
     objects = list_files(lake.spark, source, {"*": "*.parquet*"}, depth=2).drop("payload") if folder else source
     wanted = F.isnull("feed") | F.col("feed").isin([feed.name for feed in feeds])
     with staging(lake.spark) as park:
@@ -88,7 +88,7 @@ def export_masters(lake: Lake, feed: Feed, root: str) -> DataFrame:
     Returns each ``filial`` with ``gold_key``, ``n_rows``, ``n_dates`` and ``amount`` as read back from its
     file. A branch that cannot be a folder's name gets no file and has nulls there.
     """
-    gold, folder = lake.gold(feed).read(), Folder.at(lake.spark, root)
+    gold, folder = lake.gold(feed).read(), folder_at(lake.spark, root)
     gold = conform(gold, storable(dict(gold.dtypes))).drop(*BOOKKEEPING)
     # The lake's own columns for odd cells are published only if some cell needed them.
     gold = gold.drop(*(name for name in {MISFITS, OVERFLOW} & {*gold.columns} if gold.dropna(subset=name).isEmpty()))

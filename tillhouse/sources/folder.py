@@ -14,7 +14,7 @@ from tillhouse.operators.schemas import ddl
 from tillhouse.session import ship_with_tasks
 from tillhouse.sources.tables import SCHEMAS
 from tillhouse.storage import files
-from tillhouse.storage.direct import Folder
+from tillhouse.storage.direct import folder_at
 from tillhouse.storage.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -34,7 +34,7 @@ def write_files(objects: DataFrame, root: str) -> DataFrame:
     A lost or repeated task never leaves half a file under a key. A key that could not be a path
     below ``root`` is not written, and a warning says how many there were.
     """
-    folder = Folder.at(objects.sparkSession, root)
+    folder = folder_at(objects.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,7 +56,7 @@ def fetch_files(requests: DataFrame, root: str) -> DataFrame:
     Executors open the files by name, so the tree is never listed. Any read error other than a
     missing file fails the job.
     """
-    folder = Folder.at(requests.sparkSession, root)
+    folder = folder_at(requests.sparkSession, root)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def read(key: str) -> bytes | None:

@@ -48,13 +48,6 @@ class Folder:
     address: str
     s3: dict[str, str | bool] | None = field(repr=False, default=None)
 
-    @classmethod
-    def at(cls, spark: SparkSession, address: str) -> "Folder":
-        scheme, _, rest = str(address).partition("://")
-        if scheme in ("s3", "s3a"):
-            return cls(address.rstrip("/"), s3_options(spark, rest.split("/")[0]))
-        return cls(files.qualified(spark, address))
-
     @cached_property
     def located(self) -> tuple[fs.FileSystem, str]:
         """Arrow's file system, and the folder's path within it."""
@@ -86,3 +79,11 @@ class Folder:
     def write(self, key: str, content: bytes) -> None:
         with self.create(key) as stream:
             stream.write(content)
+
+
+def folder_at(spark: SparkSession, address: str) -> Folder:
+    """The folder at an address as this session understands it."""
+    scheme, _, rest = str(address).partition("://")
+    if scheme in ("s3", "s3a"):
+        return Folder(address.rstrip("/"), s3_options(spark, rest.split("/")[0]))
+    return Folder(files.qualified(spark, address))
