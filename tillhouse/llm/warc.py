@@ -28,7 +28,7 @@ from tillhouse.llm.warc_format import (
 from tillhouse.operators.joins import broadcast_if_small, join_groups
 from tillhouse.operators.partitioning import deal_out
 from tillhouse.session import ship_with_tasks
-from tillhouse.storage.direct import Folder
+from tillhouse.storage.direct import Folder, folder_at
 from tillhouse.storage.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -114,7 +114,7 @@ def write_archives(
     original, payload = "IF(id < last, last, NULL) AS original", "IF(id < last, NULL, payload) AS payload"
     rows = rows.selectExpr("id", "url", "size", "digest", original, payload)
     captured = f"{captured_at.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
-    write = partial(_write, Folder.at(pages.sparkSession, root), captured, archive_bytes)
+    write = partial(_write, folder_at(pages.sparkSession, root), captured, archive_bytes)
     return materialize(rows.mapInArrow(write, "archive string, n_records bigint, n_bytes bigint"))
 
 
@@ -165,7 +165,7 @@ def read_archives(spark: SparkSession, root: str, manifest: DataFrame | None = N
     A record that fails validation is a row with only ``archive``, ``offset`` and ``error``. So is a damaged
     frame, after which the rest of that archive cannot be told apart. Empty files give no rows.
     """
-    folder = Folder.at(spark, root)
+    folder = folder_at(spark, root)
     if manifest is None:
         listing = spark.read.load(root, "binaryFile", pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
         manifest = listing.select(F.substr("path", F.lit(len(folder.address) + 2)).alias("archive"))
