@@ -22,6 +22,7 @@ from tillhouse.plans.refresh import StageFailed, branch_outcomes, chosen_objects
 from tillhouse.plans.requests import named_branches
 from tillhouse.plans.validation import validate
 from tillhouse.session import setting
+from tillhouse.sources.tables import load
 from tillhouse.storage.lake import Lake
 
 FIRST, SECOND = date(2024, 3, 1), date(2024, 3, 2)
@@ -172,6 +173,19 @@ def test_only_the_listed_branches_and_the_given_date_are_refreshed(spark, lake):
     assert bag(lake.gold(DETAIL).read().select("filial")) == bag([("default",), ("loja_a",)])
 
 
+def test_refreshing_one_branch_leaves_the_files_of_other_days_and_groups_in_place(spark, lake, samples):
+    folder, gold = str(samples / "sf0.001"), lake.gold(DETAIL)
+    gold.load_history(load(spark, folder, "detail_master"))
+    before = data_files(gold.path)
+
+    refresh(lake, load(spark, folder, "bronze_objects"), [DETAIL], "default")
+
+    supplied = gold.read().where("snapshot IS NOT NULL").select(F.input_file_name()).distinct().collect()
+    partitions = {Path(name).parts[-3:-1] for (name,) in supplied}
+    assert {Path(name).parts[:2] for name in before ^ data_files(gold.path)} == partitions
+    assert len({group for _, group in partitions}) == 1 and len(partitions) < len(before) / 4
+
+
 def test_a_failed_stage_is_named_and_stops_the_later_ones(spark, lake):
     lake.gold(DETAIL).load_history(frame(spark, "detail_master", [{"data": "2024-03-01", "filial": "default"}]))
     (stored,) = Path(lake.gold(DETAIL).path).rglob("*.parquet")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support.frames import bag, frame
 from tests.support.workbooks import ERROR, biff, ooxml, record
 from tillhouse.operators.sheets import OVERFLOW, collect_schema, unite_sheets, united_columns
+from tillhouse.plans.batches import write_united_sheets
 from tillhouse.sources.workbooks import ROWS_PER_PART, body_rows, read_workbooks, sheet_rows, typed_cells
 
 WRITERS = [
@@ -104,3 +105,13 @@ def test_a_schema_is_inferred_straight_from_workbook_bytes(spark):
     assert bag(table) == bag(
         [("01/03/2024", "Blusa", 101, True, 2, 59.9), ("02/03/2024", None, 102, False, 1, None)]
     )
+
+
+def test_headers_beyond_a_tables_own_columns_keep_their_values(spark, tmp_path):
+    def row(book: int, row_no: int, cells: list[tuple[str, str]]) -> tuple:
+        return str(book), datetime(2024, 3, 1), 0, row_no, cells
+
+    rows = [row(n, 0, [("text", f"h{n}x{k}") for k in range(200)]) for n in range(85)]
+    rows += [row(n, 1, [("error", "#N/A"), *[("number", "1")] * 199]) for n in range(85)]
+    described = write_united_sheets(frame(spark, "sheet_rows", rows), str(tmp_path / "united"))
+    assert bag(described.drop("column_name")) == {("bigint", 1, 1, 84): 85 * 199, ("void", 1, 0, 85): 85}
