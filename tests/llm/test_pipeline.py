@@ -41,3 +41,15 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
 
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).isEmpty()
+
+
+def test_every_stage_passes_on_repeated_rows_null_ids_long_texts_and_clashing_columns(spark, tmp_path):
+    rng, folder = random.Random(1), write_corpus(spark, tmp_path)
+    extra = ["score", "class_id", "id", "item_id", "start", "labels"]
+    texts = {1: " ".join(made_up_words(rng, 100_000)), 2: "twice", None: "no id"}
+    rows = [(n, texts[n], None, None, len(texts[n]), *extra) for n in (1, 2, 2, None)]
+    docs = given = frame(spark, ", ".join([SCHEMAS["documents"], *(f"{name} string" for name in extra)]), rows)
+    for _, stage in corpus_pipeline.STAGES:
+        assert docs.columns == given.columns
+        docs = stage(spark, docs, folder).checkpoint()
+    assert bag(docs.select(given.columns)) == bag(rows)
