@@ -33,6 +33,7 @@ def test_markup_of_any_state_becomes_blocks_of_text(spark):
         '<div><a href="/">Home</a> <a href="/b">News</a></div><p>read <a href="/c">this</a> too': "read this too",
         '<div class="has-sidebar"><p>no<article><header><h1>Title</h1></header><p>body text<div class="ad-box">no'
         '</div><p>on</p><section id="comments"><article>no</article></section></article>': "Title\n\nbody text\n\non",
+        '<h2 id="related-work">Related</h2><pre>x <span class="comment"># why</span></pre>': "Related\n\nx # why",
         "<div>" * 20_000 + "deep": "deep",
         "<p>word " * 50_000: "\n\n".join(["word"] * 50_000),
         "<a " * 50_000: "",

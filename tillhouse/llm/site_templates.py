@@ -34,7 +34,8 @@ _FURNITURE_WORDS = frozenset(
     " footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies"
     " reply share sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-_PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE_TAGS = _HEADINGS | {"p", "blockquote", "pre"}
 
 # In finding the article, text counts this many times if it is beside the headline, or marked as an article.
 _HEADLINE_BONUS, _MARKUP_BONUS = 4, 10
@@ -71,7 +72,9 @@ def _is_article(element: Element) -> bool:
 
 def _is_furniture(element: Element, in_article: bool) -> bool:
     attributes = element.attributes() if element.raw_attributes else {}
-    words = re.findall("[a-z]+", f"{attributes.get('class', '')} {attributes.get('id', '')}") if attributes else ()
+    # A heading is named after its own words, as in "related-work", and highlighted code has comments too.
+    is_named = attributes and element.tag not in _HEADINGS and element.parent.tag not in ("pre", "code")
+    words = re.findall("[a-z]+", f"{attributes.get('class', '')} {attributes.get('id', '')}") if is_named else ()
     return (
         element.tag in _FURNITURE_TAGS
         or attributes.get("role") in _FURNITURE_ROLES
