@@ -1,7 +1,10 @@
 """Running array code over a text column, a bounded amount of text at a time."""
 
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+import ctypes
+import platform
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +16,8 @@ from tillhouse.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# How much text Spark sends to Python at once, and how much of it most operators work on at once.
-BATCH_BYTES, CHUNK_BYTES = 8 << 20, 1 << 20
+# How much text passes between Spark and Python at once, and how much most operators work on at once.
+CHUNK_BYTES = 1 << 20
 
 
 def whole_text(text: Column | str) -> Column:
@@ -30,21 +33,55 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array
         yield texts.slice(start, end - start)
 
 
+def groups_of(items: Iterable, size_of: Callable, limit: int) -> Iterator[list]:
+    """Consecutive items, in lists that end once their sizes reach the limit."""
+    group, size = [], 0
+    for item in items:
+        group.append(item)
+        if (size := size + size_of(item)) >= limit:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Let Arrow and NumPy share one allocator, and give what they have freed back to the system afterwards.
+
+    Workers outlive their tasks, and an idle one would otherwise hold its peak through all later stages.
+    """
+    pool = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(pool)
+        pool.release_unused()
+        if platform.libc_ver()[0] == "glibc":
+            ctypes.CDLL(None).malloc_trim(0)
+
+
 def map_texts(
     work: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
-    """One value per text, from a function of an array of texts. Each task has its own copy of ``work``.
+    """One value per text, from a function of about ``chunk_bytes`` of texts. Each task has its own copy of it.
 
-    The session's limit on the size of an Arrow batch is lowered to ``BATCH_BYTES``. Spark's default
+    The session's limit on the size of an Arrow batch is lowered to ``CHUNK_BYTES``. Spark's default
     holds tens of megabytes of text several times over, outside the heap, in every task.
     """
     spark = SparkSession.active()
-    if spark._jconf.arrowMaxBytesPerBatch() > BATCH_BYTES:
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    if spark._jconf.arrowMaxBytesPerBatch() > CHUNK_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", CHUNK_BYTES)
+
+    def results_of(parts: list[pa.Array]) -> Iterator[pa.Array]:
+        results = work(pa.concat_arrays(parts))
+        return (results[start:end] for start, end in pairwise(offsets_of([len(part) for part in parts])))
 
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(work, chunks(batch, chunk_bytes))
+        with returning_memory():
+            for parts in groups_of(chain.from_iterable(map(chunks, batches)), lambda part: part.nbytes, chunk_bytes):
+                yield from results_of(parts)
 
     return F.arrow_udf(over_chunks, result_type)(whole_text(text))
 

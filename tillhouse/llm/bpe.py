@@ -24,7 +24,7 @@ from tillhouse.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-INDEX_BYTES = 12 << 20
+INDEX_BYTES = 4 << 20
 
 # A byte that UTF-8 never uses. It stands between pieces.
 _BORDER = b"\xff"

@@ -22,7 +22,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import map_texts, offsets_of, ranges, run_starts, struct_of, whole_text
+from tillhouse.llm.batches import map_texts, offsets_of, ranges, returning_memory, run_starts, struct_of, whole_text
 from tillhouse.llm.lsh_forest import Forest, Tries
 from tillhouse.llm.rows import filter_by_ids, with_fields
 from tillhouse.llm.words import Words, gram_hashes
@@ -143,8 +143,9 @@ def _search(settings: JoinSettings, depth: int, batches: Iterator[pa.RecordBatch
 
     tiles = groupby(chain.from_iterable(map(texts_of, batches)), lambda text: text.tile)
     links = chain.from_iterable(_search_tile(settings, forest, depth, list(texts)) for _, texts in tiles)
-    for rows in batched(links, 10_000):
-        yield pa.record_batch([list(column) for column in zip(*rows)], list(_LINK_COLUMNS))
+    with returning_memory():
+        for rows in batched(links, 10_000):
+            yield pa.record_batch([list(column) for column in zip(*rows)], list(_LINK_COLUMNS))
 
 
 def _place(distinct: DataFrame, settings: JoinSettings) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import base64
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
 from typing import BinaryIO
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.batches import whole_text
+from tillhouse.llm.batches import groups_of, whole_text
 from tillhouse.llm.warc_format import (
     DamagedArchive,
     FrameReader,
@@ -63,23 +63,11 @@ def _record(page: dict, captured: str) -> bytes:
     return format_record(headers, http if is_revisit else http + page["payload"])
 
 
-def _groups(items: Iterable, size_of, limit: int) -> Iterator[list]:
-    """Consecutive items, in lists that end once their sizes reach the limit."""
-    group, size = [], 0
-    for item in items:
-        group.append(item)
-        if (size := size + size_of(item)) >= limit:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 def _write(
     folder: Folder, captured: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     records = (_record(page, captured) for batch in batches for page in batch.to_pylist())
-    for number, group in enumerate(_groups(records, len, archive_bytes)):
+    for number, group in enumerate(groups_of(records, len, archive_bytes)):
         content = b"".join(compress_archive(group))
         name = f"pages-{TaskContext.get().partitionId():05d}-{number:05d}-{digest_of(content)[:16]}.warc.zst"
         folder.write(name, content)
@@ -152,7 +140,7 @@ def _rows(name: str, stream: BinaryIO) -> Iterator[dict]:
 def _read(folder: Folder, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for name in (name for batch in batches for name in batch["archive"].to_pylist()):
         with folder.open(name) as stream:
-            for rows in _groups(_rows(name, stream), lambda row: len(row.get("payload", b"")) + 1024, _BATCH_BYTES):
+            for rows in groups_of(_rows(name, stream), lambda row: len(row.get("payload", b"")) + 1024, _BATCH_BYTES):
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
 
