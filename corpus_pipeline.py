@@ -1,6 +1,10 @@
 """From raw documents to token ids for training: clean, de-duplicate, decontaminate, redact and encode.
 
 Each stage is written as Parquet and read back by the next, so a lost executor costs one task.
+
+In every stage, null and empty texts count as clean and stay, texts are read to their end, and a table
+without rows stays empty. Nulls in other columns, and further columns of any name, are passed on. Rows
+that share an id stay or go together where a stage decides by id, and rows without an id then stay.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +25,7 @@ from tillhouse.storage.scratch import new_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a lexicon learned from ``labels`` rejects."""
+    """Drop the documents that a lexicon learned from ``labels`` scores 0.7 or more. Without labels, none."""
     return drop_toxic(spread(docs), fit_lexicon(load(spark, sf_dir, "documents"), load(spark, sf_dir, "labels")))
 
 
@@ -42,10 +46,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``. The ``text`` is now the one decoded from the ids, empty for null."""
-    vocabulary = Vocabulary.load()
-    decoded = bpe.decoded_text("token_ids", vocabulary)
-    return bpe.encode(docs, vocabulary).withColumns({"text": decoded, "n_tokens": F.size("token_ids").cast("bigint")})
+    """Add ``token_ids`` and ``n_tokens``. The ``text`` is now the one decoded from the ids, empty for null.
+
+    Older columns of those two names are replaced, and one named ``decoded`` is dropped.
+    """
+    changed = {"text": F.col("decoded"), "n_tokens": F.size("token_ids").cast("bigint")}
+    return bpe.round_trip(docs, Vocabulary.load()).withColumns(changed).drop("decoded")
 
 
 STAGES = [
