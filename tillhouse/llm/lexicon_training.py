@@ -117,7 +117,7 @@ def fit_lexicon(
     and repeated rows, copies and near copies count once. Without texts of both labels, the lexicon is empty.
     """
     labels = labels.select(id_col, F.col(label_col).cast("boolean")).toDF("id", "label")
-    labels = F.broadcast(training_sample(labels, "label", "id", docs_per_label))
+    labels = F.broadcast(training_sample(labels, "label", "id", docs_per_label).distinct())
     sample = docs.select(id_col, text_col).toDF("id", "text").join(labels, "id").distinct()
     prepared = map_texts(partial(_prepare, Folder()), "text", "text string, bands array<bigint>")
     with staging(docs.sparkSession) as stage:

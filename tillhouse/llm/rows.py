@@ -33,10 +33,10 @@ def filter_by_ids(rows: DataFrame, id_col: str, ids: DataFrame, keep: bool) -> D
 def training_sample(rows: DataFrame, label: str, key: str, per_label: int) -> DataFrame:
     """All rows of a rare label, and about ``per_label`` of a frequent one, chosen by a hash of ``key``.
 
-    Rows without a label are left out. One count per label comes to the calling process.
+    Rows without a label are left out. One count per frequent label comes to the calling process.
     """
     rows = rows.where(F.col(label).isNotNull())
-    chosen = F.lit(False)
-    for value, count in rows.groupBy(label).count().collect():
-        chosen |= (F.col(label) == value) & (F.pmod(F.xxhash64(key), F.lit(count)) < per_label)
-    return rows.where(chosen)
+    if not (counts := rows.groupBy(label).count().where(F.col("count") > per_label).collect()):
+        return rows
+    count = F.create_map(*(F.lit(value) for entry in counts for value in entry))[F.col(label)]
+    return rows.where(F.pmod(F.xxhash64(key), F.coalesce(count, F.lit(1))) < per_label)
