@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.support import DOCS, documents, in_order, made_up_words
 from tests.support.frames import bag, frame, read_rows
+from tillhouse.llm import jaccard_join as join_module
 from tillhouse.llm import queries, rows
 from tillhouse.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_join
 from tillhouse.llm.lsh_forest import Forest, Tries
@@ -41,8 +42,24 @@ def test_crowds_chains_ties_and_odd_texts_equal_brute_force_across_small_blocks(
     odd = [None, None, "", " \n", "Two words", "two\tWORDS ", "two words more", "a " * 9, "a " * 5]
     texts = [*map(" ".join, lists), *odd]
     rng.shuffle(texts)
-    found = jaccard_join(documents(spark, texts), JoinSettings(block_texts=16))
-    assert in_order(found, "class_id", "n_links") == brute_force(texts)
+    docs, expected = documents(spark, texts), brute_force(texts)
+    assert in_order(jaccard_join(docs, JoinSettings(block_texts=16)), "class_id", "n_links") == expected
+    kept = drop_near_duplicates(docs, JoinSettings(block_texts=4))
+    assert in_order(kept, "doc_id") == sorted({class_id for class_id, _ in expected})
+
+
+def test_dropping_a_crowd_of_near_copies_moves_each_text_only_a_few_times(spark, monkeypatch):
+    words, tiles, moved = made_up_words(random.Random(0), 200), join_module._tiles, []
+
+    def counted(*arguments):
+        moved.append((found := tiles(*arguments).checkpoint()).count())
+        return found
+
+    monkeypatch.setattr(join_module, "_tiles", counted)
+    texts = [*(" ".join([*words, f"x{n}"]) for n in range(4_000)), " ".join(words[:150])]
+    kept = drop_near_duplicates(documents(spark, texts), JoinSettings(block_texts=32))
+    assert in_order(kept, "doc_id") == [0, 4_000]
+    assert sum(moved) < 5 * len(texts)
 
 
 def test_the_sample_documents_equal_brute_force(spark, samples):

@@ -9,7 +9,7 @@
 4. Tiles report link counts and a spanning forest, from which the classes are connected.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import batched, chain, groupby
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import map_texts, offsets_of, ranges, returning_memory, run_starts, struct_of, whole_text
@@ -35,6 +35,8 @@ ship_with_tasks(__name__)
 
 # A block holds about this much text at most, and ``JoinSettings.block_texts`` texts.
 BLOCK_BYTES = 2 << 20
+# Up to this many blocks of one home, comparing them all costs less than a second search.
+CROWD_BLOCKS = 8
 
 _LINK_COLUMNS = {"id": "bigint", "root": "bigint", "n_links": "bigint", "n_texts": "bigint", "weakest": "double"}
 
@@ -148,31 +150,40 @@ def _search(settings: JoinSettings, depth: int, batches: Iterator[pa.RecordBatch
             yield pa.record_batch([list(column) for column in zip(*rows)], list(_LINK_COLUMNS))
 
 
-def _place(distinct: DataFrame, settings: JoinSettings) -> DataFrame:
-    """For each text that is not alone under all its top nodes: those shared ``nodes``, and its ``block``.
+def _dealt(homed: DataFrame) -> DataFrame:
+    """Cut the texts of each ``home`` into the ``n_blocks`` that their ``load`` needs, and give each its ``block``."""
+    homes = homed.groupBy("home").agg(F.ceil(F.sum("load") / BLOCK_BYTES).alias("n_blocks"))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("id"), "n_blocks"))
+    return join_groups(homed, homes, ["home"]).withColumn("block", block)
 
-    A text goes to the fullest of its nodes, which is cut into as many blocks as its load needs.
-    """
+
+def _homed(distinct: DataFrame, settings: JoinSettings) -> DataFrame:
+    """For each text that is not alone under all its top nodes: those shared ``nodes``, and the fullest as ``home``."""
     forest = settings.forest
     load = F.greatest("n_bytes", F.lit(BLOCK_BYTES // settings.block_texts)).alias("load")
     filed = distinct.select("id", load, F.explode("labels").alias("label"))
     filed = filed.select("id", "load", F.shiftright("label", forest.bits_below(forest.top_depth)).alias("node"))
-    nodes = filed.groupBy("node").agg(F.sum("load").alias("load"), F.count("*").alias("size"))
-    members = join_groups(filed.drop("load"), nodes.where("size > 1"), ["node"])
-    fullest = F.max(F.struct("load", "node")).alias("home")
-    homes = members.groupBy("id").agg(fullest, F.collect_list("node").alias("nodes"))
-    share = F.pmod(F.xxhash64("id"), F.ceil(F.col("home.load") / BLOCK_BYTES))
-    return homes.select("id", "nodes", F.xxhash64("home.node", share).alias("block"))
-
-
-def _tiles(texts: DataFrame, distinct: DataFrame, placed: DataFrame) -> DataFrame:
-    """Each placed text once for every block that it meets under a node, with a tile's rows side by side."""
-    members = placed.select("id", "block", F.explode("nodes").alias("node"))
-    blocks = members.groupBy("node").agg(F.collect_set("block").alias("met"))
-    visits = join_groups(members, blocks, ["node"]).groupBy("id")
-    visits = visits.agg(F.min("block").alias("block"), F.array_distinct(F.flatten(F.collect_list("met"))).alias("met"))
-    needed = filter_by_ids(texts, "id", placed.select("id"), keep=True).dropDuplicates(["id", "text_hash"])
-    rows = visits.join(distinct, "id").join(needed, ["id", "text_hash"]).withColumn("met", F.explode("met"))
+    nodes = filed.groupBy("node").agg(F.sum("load").alias("total"), F.count("*").alias("size"))
+    members = join_groups(filed, nodes.where("size > 1"), ["node"]).groupBy("id", "load")
+    return members.agg(F.max(F.struct("total", "node")).node.alias("home"), F.collect_list("node").alias("nodes"))
+
+
+def _members(placed: DataFrame, crowd: Column | None = None) -> DataFrame:
+    """Each placed text under each of its nodes, with the ``crowd`` that it is known to be connected to."""
+    crowd = F.lit(None).cast("bigint") if crowd is None else crowd
+    return placed.select("id", "block", crowd.alias("crowd"), F.explode("nodes").alias("node"))
+
+
+def _visits(members: DataFrame) -> DataFrame:
+    """Each text's ``block`` and the blocks that it has ``met`` under a node, except those of its own crowd."""
+    blocks = members.groupBy("node", F.col("crowd").alias("other")).agg(F.collect_set("block").alias("met"))
+    visits = join_groups(members, blocks, ["node"]).where("crowd IS NULL OR NOT crowd <=> other").groupBy("id", "block")
+    return visits.agg(F.array_distinct(F.flatten(F.collect_list("met"))).alias("met"))
+
+
+def _tiles(texts: DataFrame, distinct: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each visiting text once for every block that it has met, with a tile's rows side by side."""
+    rows = visits.join(distinct, "id").join(texts, ["id", "text_hash"]).withColumn("met", F.explode("met"))
     tile = F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high")
     rows = rows.select(*tile, "block", "id", "copies", "labels", "text")
     return rows.repartition("low", "high").sortWithinPartitions("low", "high")
@@ -197,19 +208,37 @@ def _ascend(tiles: DataFrame, settings: JoinSettings, stage: Stage) -> DataFrame
     return links
 
 
-def jaccard_join(
-    docs: DataFrame, settings: JoinSettings = JoinSettings(), id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """One row per document: its integer id, ``class_id`` and ``n_links``.
+def _roots(links: DataFrame) -> DataFrame:
+    return connected_components(links.where("id != root").select("id", "root")).toDF("id", "root")
 
-    Two documents are linked if the Jaccard similarity of their sets of shingles is ``threshold`` or
-    more, ties included. Words are runs between white space, in lower case. ``n_links`` counts a
-    document's partners, its copies among them, and ``class_id`` is the least id that links lead to.
 
-    A text with fewer words than a shingle is one shingle. Null and blank texts are linked to nothing.
-    Rows with one id are one document, of whose texts a hash picks one, and rows without an id are left
-    out. Other columns are not read, and an empty table gives no rows.
+def _connecting_links(placed: DataFrame, search: Callable[[DataFrame], DataFrame], stage: Stage) -> DataFrame:
+    """Enough links to give the same classes as all of them, in time that is linear in a crowd of near copies.
+
+    The first block of a crowded home stands in for it, and its further blocks meet only that one. This
+    connects most of a crowd. A second search covers the pairs left out, unless they are connected by then.
     """
+    is_crowded = F.col("n_blocks") > CROWD_BLOCKS
+    first_block = F.xxhash64("home", F.lit(0).cast("bigint"))
+    is_further = is_crowded & (F.col("block") != first_block)
+    if (further := placed.where(is_further)).isEmpty():
+        return search(_visits(_members(placed)))
+    further_blocks = F.transform(F.sequence(F.lit(1), F.col("n_blocks") - 1), lambda n: F.xxhash64("home", n))
+    met = F.when(is_further, F.array(first_block)).otherwise(further_blocks)
+    spokes = placed.where(is_crowded).select("id", "block", met)
+    links = search(_visits(_members(placed.where(~is_further))).union(spokes))
+
+    rooted = placed.drop("n_blocks", "block").join(_roots(links), "id", "left")
+    crowds = rooted.groupBy("root").agg(F.sum("load").alias("total")).where(F.col("total") > BLOCK_BYTES)
+    known = join_groups(rooted, crowds.selectExpr("root", "root AS crowd"), ["root"], "left")
+    home = F.when(F.isnull("crowd"), F.col("home")).otherwise(F.xxhash64("crowd"))
+    members = _members(stage(_dealt(stage(known.withColumn("home", home)))), F.col("crowd"))
+    unfinished = _members(further).select("node").distinct()
+    return links.union(search(_visits(join_groups(members, unfinished, ["node"], "left_semi"))))
+
+
+def _classes(docs: DataFrame, settings: JoinSettings, id_col: str, text_col: str, all_links: bool) -> DataFrame:
+    """The rows of :func:`jaccard_join`. Without ``all_links``, ``n_links`` is not to be relied on."""
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), whole_text(text_col).alias("text"))
     texts = texts.where("id IS NOT NULL").withColumn("text_hash", F.xxhash64("text"))
     sketch = partial(_sketch, settings.forest, settings.shingle_words)
@@ -222,21 +251,44 @@ def jaccard_join(
         first = F.min(F.struct("id", "text_hash", "n_bytes", "labels")).alias("first")
         distinct = sketches.where("digest IS NOT NULL").groupBy("digest").agg(first, F.count("*").alias("copies"))
         distinct = stage(distinct.select("digest", "copies", "first.*"))
-        tiles = materialize(_tiles(texts, distinct, stage(_place(distinct, settings))))
-        links = _ascend(tiles, settings, stage)
+        placed = stage(_dealt(stage(_homed(distinct, settings))))
+        needed = filter_by_ids(texts, "id", placed.select("id"), keep=True).dropDuplicates(["id", "text_hash"])
 
-        roots = connected_components(links.where("id != root").select("id", "root")).toDF("id", "root")
+        def search(visits: DataFrame) -> DataFrame:
+            return _ascend(materialize(_tiles(needed, distinct, visits)), settings, stage)
+
+        links = search(_visits(_members(placed))) if all_links else _connecting_links(placed, search, stage)
         counts = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-        classes = distinct.join(roots, "id", "left").join(counts, "id", "left")
+        classes = distinct.join(_roots(links), "id", "left").join(counts, "id", "left")
         classes = classes.selectExpr("digest", "coalesce(root, id) AS root", "copies - 1 + nvl(n_links, 0) AS n_links")
         result = join_groups(sketches.select("id", "digest"), classes, ["digest"], "left")
         result = result.selectExpr("id", "coalesce(root, id)", "nvl(n_links, 0)")
         return materialize(result.toDF(id_col, "class_id", "n_links"))
 
 
+def jaccard_join(
+    docs: DataFrame, settings: JoinSettings = JoinSettings(), id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One row per document: its integer id, ``class_id`` and ``n_links``.
+
+    Two documents are linked if the Jaccard similarity of their sets of shingles is ``threshold`` or
+    more, ties included. Words are runs between white space, in lower case. ``n_links`` counts a
+    document's partners, its copies among them, and ``class_id`` is the least id that links lead to.
+
+    A text with fewer words than a shingle is one shingle. Null and blank texts are linked to nothing.
+    Rows with one id are one document, of whose texts a hash picks one, and rows without an id are left
+    out. Other columns are not read, and an empty table gives no rows.
+    """
+    return _classes(docs, settings, id_col, text_col, all_links=True)
+
+
 def drop_near_duplicates(
     docs: DataFrame, settings: JoinSettings = JoinSettings(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Keep the rows of each class's least id, and rows without an id, with all their columns."""
-    classes = jaccard_join(docs, settings, id_col, text_col)
+    """Keep the rows of each class's least id, and rows without an id, with all their columns.
+
+    The classes and the odd cases are those of :func:`jaccard_join`. No links are counted, so texts
+    that are known to be in one large class are not compared.
+    """
+    classes = _classes(docs, settings, id_col, text_col, all_links=False)
     return filter_by_ids(docs, id_col, classes.where(F.col(id_col) != F.col("class_id")).select(id_col), keep=False)
