@@ -173,6 +173,16 @@ def test_a_merge_neither_opens_nor_counts_the_days_that_it_is_not_offered(spark,
     assert (report.rows_before, report.rows_after) == (5, 4)
 
 
+def test_one_branch_that_resends_an_old_day_does_not_open_that_day_for_the_other_groups(spark, tmp_path):
+    gold = Lake(spark, str(tmp_path), branch_groups=64).gold(SELLER)
+    gold.load_history(frame(spark, ROWS, HISTORY))
+    (old_day_of_b,) = gold.read_branch("b").inputFiles()
+    Path(old_day_of_b.removeprefix("file://")).write_bytes(b"damaged on purpose, so that opening it would fail")
+    today = [(branch, "10/03/2024", "8") for branch in "ab"]
+    report = gold.merge(snapshot(spark, [("a", "02/03/2024", "9"), ("a", None, "9"), *today], 10))
+    assert (report.rows_removed, report.rows_added) == (3, 4)
+
+
 def test_history_is_loaded_in_the_declared_types_so_the_first_merge_leaves_other_days_alone(spark, lake):
     gold = lake.gold(DETAIL)
     gold.load_history(frame(spark, "detail_master", [{"filial": "a", "data": "01/03/2024", "c_digo": 7, "qtd": 1}]))

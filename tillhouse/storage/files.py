@@ -30,10 +30,19 @@ def count_matches(spark: SparkSession, glob: str) -> int:
     return len(matches(spark, glob))
 
 
+def folder_of(column: str, value) -> str:
+    """The folder of a date or number, or null, of a partition column."""
+    return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
+def any_of(globs: Iterable[str]) -> str:
+    """The glob for all that some globs match."""
+    return f"{{{','.join(globs)}}}"
+
+
 def one_of(column: str, values: Iterable) -> str:
-    """The glob for the folders of some dates or numbers, or null, of a partition column."""
-    names = ("__HIVE_DEFAULT_PARTITION__" if value is None else str(value) for value in values)
-    return f"{column}={{{','.join(names)}}}"
+    """The glob for the folders of some values of a partition column."""
+    return any_of(folder_of(column, value) for value in values)
 
 
 def qualified(spark: SparkSession, address: str) -> str:

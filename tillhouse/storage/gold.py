@@ -245,11 +245,15 @@ class GoldTable:
         return conform(rows.where(F.isnotnull("filial")), state.schema)
 
     def _rows_near(self, state: _State, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days and branch groups that occur among ``rows``."""
-        if not state.n_rows:
+        """The stored rows of exactly the partitions that ``rows`` falls in.
+
+        Their folders must be named to spare listing the table, so one row per day comes to the calling process.
+        """
+        days = rows.groupBy("sale_date").agg(F.collect_set("branch_group")).collect() if state.n_rows else []
+        if not days:
             return files.empty_table(self.spark, state.schema)
-        found = rows.agg(*(F.collect_set(F.struct(name))[name] for name in PARTITIONS)).first()
-        return self._rows(state, "/".join(map(files.one_of, PARTITIONS, found)))
+        folders = (f"{files.folder_of('sale_date', day)}/{files.one_of('branch_group', found)}" for day, found in days)
+        return self._rows(state, files.any_of(folders))
 
     def _date_text(self, rows: DataFrame) -> Column:
         return F.expr(widened(self.date_column, dict(rows.dtypes)[self.date_column], "string"))
