@@ -43,19 +43,41 @@ def test_crowds_chains_ties_and_odd_texts_equal_brute_force_across_small_blocks(
     texts = [*map(" ".join, lists), *odd]
     rng.shuffle(texts)
     docs, expected = documents(spark, texts), brute_force(texts)
-    assert in_order(jaccard_join(docs, JoinSettings(block_texts=16)), "class_id", "n_links") == expected
+    for block_texts in (16, 4):
+        assert in_order(jaccard_join(docs, JoinSettings(block_texts=block_texts)), "class_id", "n_links") == expected
     kept = drop_near_duplicates(docs, JoinSettings(block_texts=4))
     assert in_order(kept, "doc_id") == sorted({class_id for class_id, _ in expected})
 
 
-def test_dropping_a_crowd_of_near_copies_moves_each_text_only_a_few_times(spark, monkeypatch):
-    words, tiles, moved = made_up_words(random.Random(0), 200), join_module._tiles, []
+@pytest.fixture
+def moved(monkeypatch) -> list[int]:
+    """How many texts each search sent to its tiles."""
+    tiles, sizes = join_module._tiles, []
 
     def counted(*arguments):
-        moved.append((found := tiles(*arguments).checkpoint()).count())
+        sizes.append((found := tiles(*arguments).checkpoint()).count())
         return found
 
     monkeypatch.setattr(join_module, "_tiles", counted)
+    return sizes
+
+
+def test_the_links_within_tight_crowds_are_counted_without_comparing_their_pairs(spark, moved):
+    first, second = (made_up_words(random.Random(seed), 150) for seed in range(2))
+
+    def crowd(words: list[str], size: int) -> list[str]:
+        return [" ".join([*words[: n % 150], f"x{n}", *words[n % 150 + 1 :]]) for n in range(size)]
+
+    # This one is too far from the consensus to be counted with the crowd, yet is linked to all of it.
+    outlier = " ".join(first + second[:20])
+    texts = [*crowd(first, 3_000), *crowd(first, 10), outlier, *crowd(second, 1_000), " ".join(first[:100])]
+    found = in_order(jaccard_join(documents(spark, texts), JoinSettings(block_texts=32)), "class_id", "n_links")
+    assert found == [(0, 3_010)] * 3_011 + [(3_011, 999)] * 1_000 + [(4_011, 0)]
+    assert sum(moved) < 3 * len(texts)
+
+
+def test_dropping_a_crowd_of_near_copies_moves_each_text_only_a_few_times(spark, moved):
+    words = made_up_words(random.Random(0), 200)
     texts = [*(" ".join([*words, f"x{n}"]) for n in range(4_000)), " ".join(words[:150])]
     kept = drop_near_duplicates(documents(spark, texts), JoinSettings(block_texts=32))
     assert in_order(kept, "doc_id") == [0, 4_000]

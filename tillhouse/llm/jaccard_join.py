@@ -7,12 +7,15 @@
 3. The tiles are searched with ever shorter prefixes, and each new candidate is verified on its words.
    The links found so far tell how many are still hidden, and the search ends at the target recall.
 4. Tiles report link counts and a spanning forest, from which the classes are connected.
+
+A large crowd is first measured against its consensus. Jaccard distance obeys the triangle inequality,
+so the texts within half the allowed distance of it are all linked, and are counted instead of compared.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import batched, chain, groupby
+from itertools import batched, chain, compress, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -150,11 +153,30 @@ def _search(settings: JoinSettings, depth: int, batches: Iterator[pa.RecordBatch
             yield pa.record_batch([list(column) for column in zip(*rows)], list(_LINK_COLUMNS))
 
 
+def _near_consensus(settings: JoinSettings, texts: pa.Table) -> pa.Table:
+    """A block's own texts that lie within half the allowed distance of the shingles that most voters have."""
+    with returning_memory():
+        sets = _shingle_sets(texts["text"].to_pylist(), settings.shingle_words)
+        voters = list(compress(sets, texts["is_voter"].to_pylist()))
+        votes = np.zeros(max(shingles[-1] for shingles in sets) + 1, np.int32)
+        for shingles in voters:
+            votes[shingles] += 1
+        is_agreed = 2 * votes > len(voters)
+        sizes, shared = np.array([(len(shingles), is_agreed[shingles].sum()) for shingles in sets]).T
+    # Texts right on the bound are left to the search, so that rounding cannot invent a link.
+    is_near = shared / (sizes + is_agreed.sum() - shared) > (1 + settings.threshold) / 2 + 1e-9
+    return texts.filter(is_near & texts["is_own"].to_numpy()).select(["id", "copies", "crowd"])
+
+
+def _block(number: Column | int) -> Column:
+    """The block that has this number within a ``home``."""
+    return F.xxhash64("home", F.lit(number).cast("bigint"))
+
+
 def _dealt(homed: DataFrame) -> DataFrame:
     """Cut the texts of each ``home`` into the ``n_blocks`` that their ``load`` needs, and give each its ``block``."""
     homes = homed.groupBy("home").agg(F.ceil(F.sum("load") / BLOCK_BYTES).alias("n_blocks"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("id"), "n_blocks"))
-    return join_groups(homed, homes, ["home"]).withColumn("block", block)
+    return join_groups(homed, homes, ["home"]).withColumn("block", _block(F.pmod(F.xxhash64("id"), "n_blocks")))
 
 
 def _homed(distinct: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -174,6 +196,13 @@ def _members(placed: DataFrame, crowd: Column | None = None) -> DataFrame:
     return placed.select("id", "block", crowd.alias("crowd"), F.explode("nodes").alias("node"))
 
 
+def _members_by_crowd(known: DataFrame, stage: Stage) -> DataFrame:
+    """The members after dealing anew, so that each ``crowd`` has blocks of its own."""
+    home = F.when(F.isnull("crowd"), F.col("home")).otherwise(F.xxhash64("crowd"))
+    rehomed = stage(known.drop("n_blocks", "block").withColumn("home", home))
+    return _members(stage(_dealt(rehomed)), F.col("crowd"))
+
+
 def _visits(members: DataFrame) -> DataFrame:
     """Each text's ``block`` and the blocks that it has ``met`` under a node, except those of its own crowd."""
     blocks = members.groupBy("node", F.col("crowd").alias("other")).agg(F.collect_set("block").alias("met"))
@@ -219,24 +248,56 @@ def _connecting_links(placed: DataFrame, search: Callable[[DataFrame], DataFrame
     connects most of a crowd. A second search covers the pairs left out, unless they are connected by then.
     """
     is_crowded = F.col("n_blocks") > CROWD_BLOCKS
-    first_block = F.xxhash64("home", F.lit(0).cast("bigint"))
-    is_further = is_crowded & (F.col("block") != first_block)
+    is_further = is_crowded & (F.col("block") != _block(0))
     if (further := placed.where(is_further)).isEmpty():
         return search(_visits(_members(placed)))
-    further_blocks = F.transform(F.sequence(F.lit(1), F.col("n_blocks") - 1), lambda n: F.xxhash64("home", n))
-    met = F.when(is_further, F.array(first_block)).otherwise(further_blocks)
+    further_blocks = F.transform(F.sequence(F.lit(1), F.col("n_blocks") - 1), _block)
+    met = F.when(is_further, F.array(_block(0))).otherwise(further_blocks)
     spokes = placed.where(is_crowded).select("id", "block", met)
     links = search(_visits(_members(placed.where(~is_further))).union(spokes))
 
-    rooted = placed.drop("n_blocks", "block").join(_roots(links), "id", "left")
+    rooted = placed.join(_roots(links), "id", "left")
     crowds = rooted.groupBy("root").agg(F.sum("load").alias("total")).where(F.col("total") > BLOCK_BYTES)
     known = join_groups(rooted, crowds.selectExpr("root", "root AS crowd"), ["root"], "left")
-    home = F.when(F.isnull("crowd"), F.col("home")).otherwise(F.xxhash64("crowd"))
-    members = _members(stage(_dealt(stage(known.withColumn("home", home)))), F.col("crowd"))
+    members = _members_by_crowd(known, stage)
     unfinished = _members(further).select("node").distinct()
     return links.union(search(_visits(join_groups(members, unfinished, ["node"], "left_semi"))))
 
 
+def _gathered(placed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The texts of crowded homes, joined by those whose edits sent them to another of the crowd's nodes."""
+    under = crowded.select(F.col("home").alias("hub"), F.explode("nodes").alias("node")).groupBy("node", "hub").count()
+    hubs = under.groupBy("node").agg(F.max(F.struct("count", "hub")).hub).toDF("home", "hub")
+    return join_groups(placed, hubs, ["home"]).selectExpr("id", "load", "hub AS home")
+
+
+def _cliques(texts: DataFrame, distinct: DataFrame, settings: JoinSettings, crowded: DataFrame) -> DataFrame:
+    """The texts of each crowded home that are certain to be linked to one another, as a ``crowd``.
+
+    The home's first block votes on the consensus, and travels to every block so that all find the same one.
+    """
+    is_voter = F.col("block") == _block(0)
+    every_block = F.transform(F.sequence(F.lit(0), F.col("n_blocks") - 1), _block)
+    rows = crowded.join(distinct, "id").join(texts, ["id", "text_hash"])
+    rows = rows.withColumn("met", F.explode(F.when(is_voter, every_block).otherwise(F.array("block"))))
+    roles = is_voter.alias("is_voter"), F.expr("block = met AS is_own")
+    blocks = rows.select("met", "id", "copies", "text", F.col("home").alias("crowd"), *roles).groupBy("met")
+    return blocks.applyInArrow(lambda block: _near_consensus(settings, block), "id bigint, copies bigint, crowd bigint")
+
+
+def _counted_links(
+    placed: DataFrame, search: Callable[[DataFrame], DataFrame], cliques: Callable[[DataFrame], DataFrame], stage: Stage
+) -> DataFrame:
+    """All links. Those within a clique follow from its size, and only the other pairs are searched."""
+    if (crowded := placed.where(F.col("n_blocks") > CROWD_BLOCKS)).isEmpty():
+        return search(_visits(_members(placed)))
+    linked = stage(cliques(_dealt(stage(_gathered(placed, crowded)))))
+    totals = linked.groupBy("crowd").agg(F.min("id").alias("root"), F.sum("copies").alias("total"))
+    within = join_groups(linked, totals, ["crowd"]).selectExpr("id", "root", "total - copies AS n_links")
+    members = _members_by_crowd(placed.join(linked.select("id", "crowd"), "id", "left"), stage)
+    return search(_visits(members)).unionByName(within, allowMissingColumns=True)
+
+
 def _classes(docs: DataFrame, settings: JoinSettings, id_col: str, text_col: str, all_links: bool) -> DataFrame:
     """The rows of :func:`jaccard_join`. Without ``all_links``, ``n_links`` is not to be relied on."""
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), whole_text(text_col).alias("text"))
@@ -257,7 +318,10 @@ def _classes(docs: DataFrame, settings: JoinSettings, id_col: str, text_col: str
         def search(visits: DataFrame) -> DataFrame:
             return _ascend(materialize(_tiles(needed, distinct, visits)), settings, stage)
 
-        links = search(_visits(_members(placed))) if all_links else _connecting_links(placed, search, stage)
+        if all_links:
+            links = _counted_links(placed, search, partial(_cliques, needed, distinct, settings), stage)
+        else:
+            links = _connecting_links(placed, search, stage)
         counts = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
         classes = distinct.join(_roots(links), "id", "left").join(counts, "id", "left")
         classes = classes.selectExpr("digest", "coalesce(root, id) AS root", "copies - 1 + nvl(n_links, 0) AS n_links")
