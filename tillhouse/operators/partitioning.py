@@ -5,8 +5,9 @@ text or opening many output files. Large inputs have tasks to spare and are left
 """
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Below these sizes per core, a scan or a shuffle yields fewer tasks than there are cores.
 SMALL_SCAN_BYTES = 16 << 20
@@ -41,6 +42,11 @@ def cluster(rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
     return rows.repartition(cores, *partitions) if cores else rows.hint("rebalance", *partitions)
 
 
+def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
+    """How many tasks keep each one's share of some work the same as it grows, and all cores busy."""
+    return max(ceil(amount / per_task), spark.sparkContext.defaultParallelism)
+
+
 def deal_out(rows: DataFrame) -> DataFrame:
     """Deal out rows that each stand for much work, such as the names of files, however few bytes they are."""
     spark = rows.sparkSession

@@ -16,9 +16,10 @@ from tillhouse.operators.joins import join_groups
 from tillhouse.operators.report_parser import DEFAULT_LAYOUT, ReportLayout
 from tillhouse.operators.sales import per_feed
 from tillhouse.plans.catalog import with_dated_key
-from tillhouse.plans.ingest import read_delivery, write_silver
+from tillhouse.plans.ingest import write_silver
 from tillhouse.plans.masters import without_waiting_branches
 from tillhouse.plans.requests import named_branches
+from tillhouse.plans.resume import Decoding
 from tillhouse.session import background
 from tillhouse.storage.gold import MergeReport
 from tillhouse.storage.lake import Lake
@@ -101,22 +102,26 @@ def refresh(
 
     Gold gets every usable version of a key and not only the one in silver, because a morning
     file can correct an old day that the evening file no longer holds. The first stage that fails
-    raises :class:`StageFailed`. Every stage can be repeated.
+    raises :class:`StageFailed`. Every stage can be repeated, and a restart on the same files takes
+    over their decoded rows.
     """
     objects = without_waiting_branches(lake, chosen_objects(objects, branches, batch_date))
+    decodings = {feed: Decoding(lake, feed, objects, layout, feed is feeds[0]) for feed in feeds}
     files, merges = {}, {}
     with staging(lake.spark) as park, background(lake.spark) as start:
-        # Decoding changes nothing in the lake, so the feeds need not wait for each other.
-        deliveries = {
-            feed: start(read_delivery, feed, objects, park, layout, lake.silver(feed).column_types(), feed is feeds[0])
-            for feed in feeds
-        }
-        for feed in feeds:
-            with _stage(f"{feed.name} silver"):
-                files[feed] = write_silver(lake, deliveries[feed].result())
-        for feed in feeds:
-            with _stage(f"{feed.name} gold"):
-                merges[feed] = lake.gold(feed).merge(deliveries[feed].result().snapshots)
+        # Decoding changes no table of the lake, so the feeds need not wait for each other.
+        deliveries = {feed: start(decoding.delivery, park) for feed, decoding in decodings.items()}
+        try:
+            for feed in feeds:
+                with _stage(f"{feed.name} silver"):
+                    files[feed] = write_silver(lake, deliveries[feed].result())
+            for feed in feeds:
+                with _stage(f"{feed.name} gold"):
+                    merges[feed] = lake.gold(feed).merge(deliveries[feed].result().snapshots)
+        except StageFailed:
+            for decoding in decodings.values():
+                decoding.hand_over()
+            raise
     return RefreshReport(files, merges)
 
 

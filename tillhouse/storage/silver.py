@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import Feed
@@ -13,7 +13,10 @@ from tillhouse.operators.joins import broadcast_if_small, join_groups
 from tillhouse.operators.partitioning import cluster
 from tillhouse.operators.schemas import Schema, conform, folded, quoted, storable
 from tillhouse.storage import files
+from tillhouse.storage.direct import Folder
 from tillhouse.storage.notes import add_note, last_note
+from tillhouse.storage.scratch import materialize
+from tillhouse.storage.single_files import read_folders, write_by_key
 
 BATCH = ["filial", "batch_date"]
 PARTITIONS = ["branch", "batch_date"]
@@ -26,6 +29,9 @@ BOOKKEEPING = {
     "cleared_at": "timestamp_ntz",
     "branch": "string",
 }
+BATCH_FILE = "batch.snappy.parquet"
+
+_KEY = "batch__key"
 
 
 def _variants(name: str, types: Sequence[str]) -> dict[str, str]:
@@ -33,13 +39,23 @@ def _variants(name: str, types: Sequence[str]) -> dict[str, str]:
     return {f"{name}__{column_type}" if n else name: column_type for n, column_type in enumerate(types)}
 
 
-def _versions(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy(BATCH).agg(F.max(F.struct(F.coalesce("extracted_at", "cleared_at"), "object_id")).alias(name))
+def _version() -> Column:
+    return F.max(F.struct(F.coalesce("extracted_at", "cleared_at"), "object_id"))
+
+
+def _batch_folder() -> Column:
+    """A batch's folder within the table, as Spark's own writer names it."""
+    named = {name: F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in PARTITIONS}
+    return F.concat_ws("/", *(F.coalesce(own, F.lit(files.folder_of(name, None))) for name, own in named.items()))
 
 
 @dataclass(frozen=True)
 class SilverTable:
-    """A feed's batches as Snappy Parquet, partitioned by branch and batch date."""
+    """A feed's batches as Snappy Parquet, partitioned by branch and batch date.
+
+    Batches are many and small. On a mounted file system, Hadoop spends far longer on making a file than on
+    its rows, so there the tasks write and look up each batch by name. Other stores are left to Spark's writer.
+    """
 
     spark: SparkSession
     path: str
@@ -72,9 +88,26 @@ class SilverTable:
         if emptied is not None:
             marks = emptied.select(*BATCH, "object_id", F.col("extracted_at").alias("cleared_at"))
             rows = rows.unionByName(marks, allowMissingColumns=True)
-        rows = self._without_stale(rows).withColumn("branch", branch_folder("filial")).toDF(*stored_names)
+        rows, folder = rows.withColumn("branch", branch_folder("filial")), self._mounted_folder()
+        has_other_files = False
+        if files.exists(self.spark, self.path):
+            held = materialize(self._held_batches(rows, folder))
+            stale = held.where("stored > offered").select(BATCH).dropna()
+            rows = join_groups(rows, broadcast_if_small(stale), BATCH, "left_anti")
+            has_other_files = not held.where("has_other_files").isEmpty()
+        rows = rows.toDF(*stored_names)
         add_note(self.spark, self.path, types)
-        files.overwrite_partitions(cluster(rows, PARTITIONS), self.path, PARTITIONS)
+        # A file that is written by name would lie beside those that Spark named, instead of replacing them.
+        if folder is None or has_other_files:
+            files.overwrite_partitions(cluster(rows, PARTITIONS), self.path, PARTITIONS)
+        else:
+            keyed = rows.withColumn(_KEY, F.concat(_batch_folder(), F.lit(f"/{BATCH_FILE}")))
+            write_by_key(keyed, folder, _KEY).count()
+            self.spark.catalog.refreshByPath(self.path)
+
+    def _mounted_folder(self) -> Folder | None:
+        address = files.qualified(self.spark, self.path)
+        return Folder(address) if address.startswith("file:") else None
 
     def _stored(self, schema: Schema, batch_dates: Sequence[date] | None) -> DataFrame:
         chosen = None if batch_dates is None else f"branch=*/{files.one_of('batch_date', batch_dates)}"
@@ -86,9 +119,14 @@ class SilverTable:
         rows = rows.selectExpr(*(f"{folded(variants)} AS {quoted(name)}" for name, variants in columns.items()))
         return rows.where(F.isnotnull("extracted_at")).drop("cleared_at")
 
-    def _without_stale(self, rows: DataFrame) -> DataFrame:
-        if not files.exists(self.spark, self.path):
-            return rows
-        stored = self._stored(BOOKKEEPING, rows.agg(F.collect_set("batch_date")).first()[0])
-        stale = _versions(rows, "offered").join(_versions(stored, "stored"), BATCH).where("stored > offered")
-        return join_groups(rows, broadcast_if_small(stale.select(BATCH)), BATCH, "left_anti")
+    def _held_batches(self, rows: DataFrame, folder: Folder | None) -> DataFrame:
+        """The batches of ``rows`` that the table has: both versions, and whether each ``has_other_files``."""
+        offered = rows.groupBy(*BATCH, "branch").agg(_version().alias("offered"))
+        if folder is None:
+            stored = self._stored(BOOKKEEPING, rows.agg(F.collect_set("batch_date")).first()[0])
+            versions = stored.groupBy(BATCH).agg(_version().alias("stored"), F.lit(True).alias("has_other_files"))
+            return offered.join(versions, BATCH)
+        columns = {name: BOOKKEEPING[name] for name in ("extracted_at", "cleared_at", "object_id")}
+        stored = read_folders(offered.select(*BATCH, _batch_folder().alias(_KEY)), folder, _KEY, columns)
+        has_other_files = F.bool_or(F.col("file_name") != BATCH_FILE).alias("has_other_files")
+        return join_groups(offered, stored.groupBy(BATCH).agg(_version().alias("stored"), has_other_files), BATCH)
