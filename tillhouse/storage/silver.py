@@ -12,6 +12,7 @@ from tillhouse.functions.branches import branch_folder
 from tillhouse.operators.joins import broadcast_if_small, join_groups
 from tillhouse.operators.partitioning import cluster
 from tillhouse.operators.schemas import Schema, conform, folded, quoted, storable
+from tillhouse.session import setting
 from tillhouse.storage import files
 from tillhouse.storage.direct import Folder
 from tillhouse.storage.notes import add_note, last_note
@@ -32,6 +33,8 @@ BOOKKEEPING = {
 BATCH_FILE = "batch.snappy.parquet"
 
 _KEY = "batch__key"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_TASKS_PER_CORE = 4
 
 
 def _variants(name: str, types: Sequence[str]) -> dict[str, str]:
@@ -111,7 +114,9 @@ class SilverTable:
 
     def _stored(self, schema: Schema, batch_dates: Sequence[date] | None) -> DataFrame:
         chosen = None if batch_dates is None else f"branch=*/{files.one_of('batch_date', batch_dates)}"
-        return files.read_table(self.spark, self.path, schema, chosen)
+        # Spark would start a task for every folder that it lists.
+        with setting(self.spark, _LISTING_TASKS, _LISTING_TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism):
+            return files.read_table(self.spark, self.path, schema, chosen)
 
     def _batches(self, batch_dates: Sequence[date] | None) -> DataFrame:
         columns = {name: _variants(name, types) for name, types in self.column_types().items()}
