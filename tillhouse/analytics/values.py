@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import cell_value, unpacked_cells
-from tillhouse.operators.joins import join_groups
-from tillhouse.operators.schemas import storable, widened
+from tillhouse.operators.joins import broadcast_if_small, join_groups
+from tillhouse.operators.partitioning import tasks_for
+from tillhouse.operators.schemas import quoted, storable, widened
 from tillhouse.operators.sheets import OVERFLOW
 from tillhouse.plans.ingest import ASIDE, MISFITS, stored_name
 from tillhouse.storage.gold import BOOKKEEPING
 
+VALUES_PER_TASK = 2_000_000
+
+_SLICES_PER_TASK = 4
+_SLICE = "branch__slice"
 _KINDS = {"bigint": "number", "double": "number", "boolean": "boolean", "timestamp_ntz": "date"}
 _VALUE = ["filial", "column_name", "kind", "value_text"]
 
@@ -21,14 +26,26 @@ def _overflow_values(gold: DataFrame) -> DataFrame:
     return join_groups(cells, kinds, ["column_name"]).withColumn("value_text", cell_value("cell", "string"))
 
 
-def value_counts(gold: DataFrame) -> DataFrame:
-    """Per branch, ``column_name`` and distinct ``value_text``: the column's ``kind`` and ``n_rows``."""
+def value_counts(gold: DataFrame, values_per_task: int = VALUES_PER_TASK) -> DataFrame:
+    """Per branch, ``column_name`` and distinct ``value_text``: the column's ``kind`` and ``n_rows``.
+
+    A task holds every distinct value that it meets, and a few megabytes of Parquet have millions. So tasks
+    are sized by their number of values, and get whole branches, or slices of a large one, in which these repeat.
+    """
     schema = storable(dict(gold.drop(*BOOKKEEPING, MISFITS, OVERFLOW, stored_name("filial")).dtypes))
     entries = []
     for name, column_type in schema.items():
         text = F.expr(widened(name, column_type, "string"))
         entries += F.lit(name.removeprefix(ASIDE)), F.lit(_KINDS.get(column_type, "text")), text
-    values = gold.select("filial", F.stack(F.lit(len(schema)), *entries)).toDF(*_VALUE)
+
+    n_tasks = tasks_for(gold.sparkSession, gold.count() * len(schema), values_per_task)
+    n_slices = F.ceil(F.count("*") * len(schema) * _SLICES_PER_TASK / values_per_task)
+    sliced = join_groups(gold, broadcast_if_small(gold.groupBy("filial").agg(n_slices.alias(_SLICE))), ["filial"])
+    sliced = sliced.withColumn(_SLICE, F.pmod(F.xxhash64(*map(quoted, schema)), F.col(_SLICE)))
+    values = sliced.repartition(n_tasks, "filial", _SLICE).select(
+        _SLICE, "filial", F.stack(F.lit(len(schema)), *entries).alias(*_VALUE[1:])
+    )
+    counts = values.where("value_text IS NOT NULL").groupBy(_SLICE, *_VALUE).count().drop(_SLICE)
     if OVERFLOW in gold.columns:
-        values = values.union(_overflow_values(gold).select(_VALUE))
-    return values.where("value_text IS NOT NULL").groupBy(_VALUE).agg(F.count("*").alias("n_rows"))
+        counts = counts.union(_overflow_values(gold).where("value_text IS NOT NULL").groupBy(_VALUE).count())
+    return counts.repartition(n_tasks, *_VALUE).groupBy(_VALUE).agg(F.sum("count").alias("n_rows"))
