@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import model
 from tests.support.files import objects, workbook_file
-from tests.support.frames import bag, frame, read_rows
+from tests.support.frames import bag, frame, plan_of, read_rows
 from tillhouse.feeds import DETAIL, FEEDS, SELLER
 from tillhouse.plans.masters import export_masters, import_masters
 from tillhouse.plans.refresh import refresh
@@ -114,6 +114,20 @@ def test_publishing_again_replaces_the_files_and_a_failed_write_leaves_them_whol
     assert parquet.read_table(root / key).column_names == list(SELLER.columns)
 
 
+def test_a_long_branch_is_published_whole_by_a_task_of_its_own_that_does_not_sort_it(spark, tmp_path):
+    n_long, n_short = 300_000, 100
+    key = F.when(F.col("id") < 2 * n_long, F.col("id") % 2).otherwise(F.col("id") % n_short + 2).cast("string")
+    rows = spark.range(2 * n_long + 3 * n_short).withColumn("master__key", key)
+    written = write_masters(rows, folder_at(spark, str(tmp_path)))
+    assert ["Sort" in writer for writer in plan_of(written).split("MapInArrow")[1:]] == [False, True]
+
+    tasks = dict(written.select("object_key", F.spark_partition_id()).collect())
+
+    assert [list(tasks.values()).count(tasks[name]) for name in "01"] == [1, 1]
+    assert sorted(parquet.read_table(tmp_path / "1")["id"].to_pylist()) == list(range(1, 2 * n_long, 2))
+    assert Counter(parquet.read_metadata(file).num_rows for file in tmp_path.iterdir()) == {n_long: 2, 3: n_short}
+
+
 def test_the_sample_masters_are_imported_value_for_value(spark, samples):
     folder, expected = str(samples / "sf0.01"), []
     for feed in FEEDS:

@@ -9,11 +9,10 @@ A table of files has an ``object_key`` and either a ``payload`` or a folder in w
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import groupby, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.parquet import ParquetFile, ParquetWriter
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,6 +22,7 @@ from tillhouse.operators.partitioning import deal_out
 from tillhouse.operators.schemas import ddl, folded, quoted
 from tillhouse.session import ship_with_tasks
 from tillhouse.storage.direct import Folder
+from tillhouse.storage.single_files import write_by_key
 
 ship_with_tasks(__name__)
 
@@ -113,19 +113,4 @@ def write_masters(rows: DataFrame, folder: Folder) -> DataFrame:
     One file has one writer, so a branch's rows stream through one task, a batch at a time. A file takes
     its key's place only when it is complete.
     """
-
-    def stretches(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
-        runs = pc.run_end_encode(batch["master__key"])
-        for key, (start, end) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
-            yield key, batch.drop_columns("master__key").slice(start, end - start)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, own in groupby((part for batch in batches for part in stretches(batch)), lambda part: part[0]):
-            _, first = next(own)
-            with folder.create(key) as stream, ParquetWriter(stream, first.schema, compression="snappy") as writer:
-                writer.write_batch(first)
-                for _, more in own:
-                    writer.write_batch(more)
-            yield pa.record_batch({"object_key": [key]})
-
-    return rows.repartition("master__key").sortWithinPartitions("master__key").mapInArrow(write, "object_key string")
+    return write_by_key(rows, folder, "master__key")
