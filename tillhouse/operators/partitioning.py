@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 # Below these sizes per core, a scan or a shuffle yields fewer tasks than there are cores.
 SMALL_SCAN_BYTES = 16 << 20
 SMALL_SHUFFLE_BYTES = 1 << 20
+# Above this size per core, a scan has so many tasks that the wait for the last ones no longer matters.
+LARGE_SCAN_BYTES = 512 << 20
+# Decoding this much takes a few seconds.
+SHORT_TASK_BYTES = 4 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -30,6 +34,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if cores else rows
 
 
+def spread_finely(rows: DataFrame) -> DataFrame:
+    """Deal rows that cost far more than their bytes out to short tasks, equally many for every core."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    if size >= cores * LARGE_SCAN_BYTES:
+        return rows
+    return rows.repartition(cores * max(ceil(size / (cores * SHORT_TASK_BYTES)), 1))
+
+
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by keys whose groups are known to be of bounded size."""
     cores = _cores_if_below(rows, SMALL_SHUFFLE_BYTES)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.partitioning import spread
+from tillhouse.operators.partitioning import spread_finely
 from tillhouse.operators.schemas import Schema, ddl
 from tillhouse.session import ship_with_tasks
 from tillhouse.sources import formats
@@ -58,4 +58,4 @@ def decode_files(files: DataFrame, decode: Decoder, fields: Schema, keep_payload
                     )
                     origins, parts = [], []
 
-    return spread(files).mapInArrow(decode_batches, StructType(carried.fields + added.fields))
+    return spread_finely(files).mapInArrow(decode_batches, StructType(carried.fields + added.fields))
