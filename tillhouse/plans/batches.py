@@ -11,13 +11,14 @@ from tillhouse.functions.cells import unpacked_cells
 from tillhouse.functions.dates import parse_date
 from tillhouse.operators.joins import broadcast_if_small, join_groups
 from tillhouse.operators.sales import AMOUNTS, has_all_amounts, with_amounts
+from tillhouse.operators.schemas import conform, storable
 from tillhouse.operators.sheets import OVERFLOW, collect_schema, unite_sheets, united_columns
 from tillhouse.operators.snapshots import latest_rows
 from tillhouse.plans.ingest import file_snapshots
 from tillhouse.storage import files
 from tillhouse.storage.gold import MergeReport, timed_snapshot
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, staging
 from tillhouse.storage.silver import BATCH
 
 
@@ -43,7 +44,11 @@ def backfill(lake: Lake, feed: Feed, batches: DataFrame, first: date, last: date
 
 def silver_to_gold(lake: Lake, feed: Feed, batch_dates: Sequence[date] | None = None) -> MergeReport:
     """Merge the stored silver batches of some batch dates, or of all. Absent batches change nothing."""
-    return lake.gold(feed).merge(file_snapshots(feed, lake.silver(feed).read(batch_dates)))
+    snapshots = file_snapshots(feed, lake.silver(feed).read(batch_dates))
+    schema = dict(snapshots.dtypes)
+    # A merge goes over its snapshots several times, and silver has a file for every batch.
+    with staging(lake.spark) as park:
+        return lake.gold(feed).merge(conform(park(conform(snapshots, storable(schema))), schema))
 
 
 def save_replaced_rows(lake: Lake, feed: Feed, history: DataFrame, batches: DataFrame) -> DataFrame:
